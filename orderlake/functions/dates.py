@@ -1,10 +1,13 @@
 """Checked date parameters, and calendar expressions that ignore the session's time zone."""
 
+from collections.abc import Iterable
 from datetime import date, datetime, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from orderlake.functions.columns import any_of
+
 _EPOCH = datetime(1970, 1, 1)
 
 
@@ -33,6 +36,17 @@ def time_literal(value: datetime | str) -> Column:
     return F.lit(as_time(value).isoformat()).cast("timestamp_ntz")
 
 
+def is_one_of(column: str, days: Iterable[date]) -> Column:
+    """A date column holds one of `days`. Runs of days become ranges, which scans can skip by."""
+    runs: list[list[date]] = []
+    for day in sorted(days):
+        if runs and (day - runs[-1][1]).days <= 1:
+            runs[-1][1] = day
+        else:
+            runs.append([day, day])
+    return any_of(F.col(column).between(*map(date_literal, run)) for run in runs)
+
+
 def month_of(column: Column | str) -> Column:
     """The first day of the month of a date or time."""
     return F.trunc(F.to_date(column), "month")

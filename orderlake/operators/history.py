@@ -35,12 +35,12 @@ def is_open_ended() -> Column:
     return F.col("valid_to") == date_literal(OPEN_END)
 
 
-def one_per_key(updates: DataFrame, key: Names, ranking: Names = "seq") -> DataFrame:
-    """The last update of each key. Updates with a null key are left out."""
-    return keep_latest(updates.where(~any_null(key)), key, ranking)
+def one_per_key(updates: DataFrame, key: Names, ranking: Names | None = None) -> DataFrame:
+    """The last update of each key by the `ranking` columns. Updates with a null key are left out."""
+    return keep_latest(updates.where(~any_null(key)), key, ranking or _arrival_order(updates))
 
 
-def one_per_key_and_day(updates: DataFrame, key: Names, ranking: Names = "seq") -> DataFrame:
+def one_per_key_and_day(updates: DataFrame, key: Names, ranking: Names | None = None) -> DataFrame:
     """The last update of each key and effective date. Updates that lack either are left out."""
     return one_per_key(updates, [*names(key), EFFECTIVE_DATE], ranking)
 
@@ -154,7 +154,7 @@ def merge_batch(
     tracked: Sequence[str],
     effective_date: date | str,
     run_time: datetime | str,
-    ranking: Names = "seq",
+    ranking: Names | None = None,
 ) -> DataFrame:
     """The whole dimension after one batch of updates, all effective on the same day.
 
@@ -166,7 +166,7 @@ def merge_batch(
 
 
 def as_single_batch(
-    updates: DataFrame, key: Names, effective_date: date | str, ranking: Names = "seq"
+    updates: DataFrame, key: Names, effective_date: date | str, ranking: Names | None = None
 ) -> DataFrame:
     """The last update of each key, dated `effective_date`."""
     day = date_literal(effective_date)
@@ -212,7 +212,7 @@ def splice(
     updates: DataFrame,
     key: Names,
     tracked: Sequence[str],
-    ranking: Names = "seq",
+    ranking: Names | None = None,
 ) -> DataFrame:
     """The history rebuilt with each update placed at its effective date, however far back.
 
@@ -224,6 +224,11 @@ def splice(
     statements = stored.unionByName(
         updates.withColumn("_is_update", F.lit(True)), allowMissingColumns=True
     )
-    precedence = ["_is_update", *names(ranking), "valid_to", *tracked]
+    precedence = ["_is_update", *names(ranking or _arrival_order(updates)), "valid_to", *tracked]
     daily = one_per_key_and_day(statements, key, precedence)
     return build_versions(daily, EFFECTIVE_DATE, key, tracked)
+
+
+def _arrival_order(updates: DataFrame) -> list[str]:
+    """The arrival number. Without one the content decides, so that reruns at least agree."""
+    return ["seq"] if "seq" in updates.columns else updates.columns

@@ -1,4 +1,4 @@
-"""Joining on keys where null is a value like any other."""
+"""Joins with null keys or hot keys."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,3 +11,13 @@ def join_null_safe(left: DataFrame, right: DataFrame, key: Names, how: str = "in
     twins = {name: f"_right_{name}" for name in names(key)}
     same_key = all_of(F.col(name).eqNullSafe(F.col(twin)) for name, twin in twins.items())
     return left.join(right.withColumnsRenamed(twins), same_key, how).drop(*twins.values())
+
+
+def narrow_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that match the distinct `keys`, and on a hash collision a few more.
+
+    Matching on hashes keeps the key side small. It also gives that side a shuffle of its own,
+    without which adaptive execution could not split a hot key of `rows`.
+    """
+    digest = F.xxhash64(*keys.columns)
+    return rows.join(keys.select(digest.alias("_digest")), digest == F.col("_digest"), "left_semi")

@@ -49,7 +49,7 @@ def run_merge(
     tracked: Sequence[str],
     effective_date: date | str | None,
     run_time: datetime | str,
-    ranking: Names = "seq",
+    ranking: Names | None = None,
 ) -> MergeReport:
     """Merge the updates and write the whole new dimension to `output_path`.
 

@@ -19,6 +19,7 @@ from orderlake.operators.history import (
     one_per_key_and_day,
     with_validity,
 )
+from orderlake.operators.joins import narrow_to
 from orderlake.operators.latest import latest_orders, version_ranking
 from orderlake.operators.marts import customer_figures, revenue_figures, sales
 from orderlake.plans.gold import CUSTOMER_SUMMARY, DAILY_REVENUE
@@ -44,7 +45,9 @@ KEPT = "KEPT"
 INSERTED = "INSERTED"
 UPDATED = "UPDATED"
 
-_ORDER = StructType([*ORDER_FEED, *subset(SILVER_ORDERS, "seq", INGESTION_DATE, "_dq_amount_valid")])
+_ORDER = StructType(
+    [*ORDER_FEED, *subset(SILVER_ORDERS, "seq", INGESTION_DATE, "_dq_amount_valid")]
+)
 
 
 class MaintainedTable(ABC):
@@ -64,14 +67,20 @@ class MaintainedTable(ABC):
 
 
 class CurrentOrders(MaintainedTable):
-    """One row per order. A clean row replaces it only by ranking strictly higher."""
+    """One row per order. A clean row replaces it only by ranking strictly higher.
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.table = KeyedTable(spark, path, StructType([*_ORDER, *fields(action=TEXT)]), "order_id")
+    The columns in `without` are not stored.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, without: Sequence[str] = ()):
+        stored = [field for field in _ORDER if field.name not in without]
+        self.columns = [field.name for field in stored]
+        schema = StructType([*stored, *fields(action=TEXT)])
+        self.table = KeyedTable(spark, path, schema, "order_id")
 
     def seed(self, silver: DataFrame) -> None:
         """Store the latest version of each silver order as version 0."""
-        orders = latest_orders(silver).select(*_ORDER.names, F.lit(KEPT).alias("action"))
+        orders = latest_orders(silver).select(*self.columns, F.lit(KEPT).alias("action"))
         self.table.upsert(0, orders)
 
     def _write_version(self, rows: DataFrame, version: int) -> None:
@@ -83,7 +92,7 @@ class CurrentOrders(MaintainedTable):
             latest_orders(rows)
             .join(stored.select("order_id", F.struct("*").alias(PREVIOUS)), "order_id", "left")
             .where(previous.isNull() | outranks)
-            .select(*_ORDER.names, action.alias("action"), PREVIOUS)
+            .select(*self.columns, action.alias("action"), PREVIOUS)
         )
         self.table.upsert(version, changed)
 
@@ -111,8 +120,9 @@ class OrderActivity(MaintainedTable):
                 F.sum("rows_seen").alias("rows_seen"),
                 F.min("first_loaded").alias("first_loaded"),
             )
+            .select("order_id", "latest.*", "rows_seen", "first_loaded")
         )
-        self.table.upsert(version, merged.select("order_id", "latest.*", "rows_seen", "first_loaded"))
+        self.table.upsert(version, merged)
 
 
 class DailyRevenue(MaintainedTable):
@@ -134,7 +144,7 @@ class DailyRevenue(MaintainedTable):
     )
 
     def __init__(self, spark: SparkSession, path: str):
-        self.orders = CurrentOrders(spark, f"{path}/orders")
+        self.orders = CurrentOrders(spark, f"{path}/orders", without=["customer_id", "product_id"])
         self.table = KeyedTable(
             spark, f"{path}/{DAILY_REVENUE}", self._SCHEMA, ["order_date", "region"]
         )
@@ -183,7 +193,7 @@ class CustomerSummary(MaintainedTable):
     )
 
     def __init__(self, spark: SparkSession, path: str):
-        self.orders = CurrentOrders(spark, f"{path}/orders")
+        self.orders = CurrentOrders(spark, f"{path}/orders", without=["product_id"])
         self.table = KeyedTable(spark, f"{path}/{CUSTOMER_SUMMARY}", self._SCHEMA, "customer_id")
 
     def _write_version(self, rows: DataFrame, version: int) -> None:
@@ -191,7 +201,7 @@ class CustomerSummary(MaintainedTable):
         owners = F.array_compact(F.array("customer_id", f"{PREVIOUS}.customer_id"))
         changed = self.orders.table.changes(version)
         touched = changed.select(F.explode(owners).alias("customer_id")).distinct()
-        their_orders = self.orders.table.read(version).join(touched, "customer_id", "left_semi")
+        their_orders = narrow_to(self.orders.table.read(version), touched)
         figures = touched.join(customer_figures(their_orders), "customer_id", "left")
         self.table.upsert(version, figures, delete_where=F.col("total_orders").isNull())
 

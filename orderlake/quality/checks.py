@@ -55,16 +55,21 @@ class Check(ABC):
 
 
 def verdict(
-    passed: Column, severity: str, measured: Column, actual: Column, expected: Column, message: Column
+    passed: Column,
+    severity: str,
+    measured: Column,
+    actual: Column | str,
+    expected: Column | str,
+    message: Column | str,
 ) -> Column:
     """The columns that a check contributes to the report, as a struct."""
     return record(
         status=F.when(passed, PASSED).otherwise(FAILED),
         severity=F.lit(severity),
         measured=measured.cast("double"),
-        actual=actual,
-        expected=expected,
-        message=message,
+        actual=F.lit(actual),
+        expected=F.lit(expected),
+        message=F.lit(message),
     )
 
 
@@ -79,8 +84,8 @@ class NotEmpty(Check):
         return F.count("*")
 
     def judge(self, measure: Column) -> Column:
-        message = _text("The table holds ", measure, " rows")
-        return verdict(measure > 0, self.severity, measure, _text(measure), _text("> 0"), message)
+        message = F.format_string("The table holds %d rows", measure)
+        return verdict(measure > 0, self.severity, measure, measure.cast("string"), "> 0", message)
 
 
 @dataclass(frozen=True)
@@ -140,7 +145,8 @@ class ValidValues(_ColumnCheck):
 
     def measure(self, table: DataFrame) -> DataFrame:
         value = named(self.subject)
-        found = table.where(is_unexpected(value, self.allowed)).groupBy(value.alias("value")).count()
+        unexpected = table.where(is_unexpected(value, self.allowed))
+        found = unexpected.groupBy(value.cast("string").alias("value")).count()
         frequent = found.orderBy(F.desc("count"), "value").limit(self.listed)
         return (
             found.select("count")
@@ -149,7 +155,7 @@ class ValidValues(_ColumnCheck):
                 record(
                     values=F.count("count"),
                     rows=total("count"),
-                    examples=F.sort_array(F.collect_list(_text("'", F.col("value"), "'"))),
+                    examples=F.sort_array(F.collect_list(F.format_string("'%s'", "value"))),
                 )
             )
         )
@@ -161,9 +167,9 @@ class ValidValues(_ColumnCheck):
             values == 0,
             self.severity,
             values,
-            _text(values, " unexpected values", lead_in, examples),
-            _text(f"one of {_distinct_non_null(self.allowed)}"),
-            _text(measure["rows"], f" rows have an unexpected {self.subject}"),
+            F.format_string("%d unexpected values%s%s", values, lead_in, examples),
+            f"one of {_distinct_non_null(self.allowed)}",
+            _counted(measure["rows"], f"rows have an unexpected {self.subject}"),
         )
 
 
@@ -229,23 +235,23 @@ def judge_drift(count: Column, previous: Column, threshold_pct: float, severity:
         change <= previous * F.lit(Decimal(str(threshold_pct))),
         severity,
         F.try_divide(change, previous),
-        _text(count, " rows (", shown, "% change)"),
-        _text(f"Within {float(threshold_pct)}% of ", previous),
-        _text("The number of rows went from ", previous, " to ", count),
+        F.format_string("%d rows (%s%% change)", count, shown.cast("string")),
+        F.format_string(f"Within {float(threshold_pct)}%% of %d", previous),
+        F.format_string("The number of rows went from %d to %d", previous, count),
     )
     first = verdict(
         F.lit(True),
         INFO,
         F.lit(None),
-        _text(count),
-        _text("N/A (no previous count)"),
-        _text("There is no earlier batch to compare with"),
+        count.cast("string"),
+        "N/A (no previous count)",
+        "There is no earlier batch to compare with",
     )
     return F.when(previous > 0, compared).otherwise(first)
 
 
 def is_unexpected(value: Column, allowed: Collection) -> Column:
-    """The value is neither null nor allowed. A null in `allowed` would make NOT IN pass anything."""
+    """The value is neither null nor allowed. A null in `allowed` is ignored."""
     return value.isNotNull() & ~value.isin(_distinct_non_null(allowed))
 
 
@@ -318,13 +324,13 @@ def enforce(report: DataFrame) -> list[Row]:
 
 
 def _passes_at_zero(measure: Column, severity: str, unit: str, finding: str) -> Column:
-    actual, message = _text(measure, f" {unit}"), _text(measure, f" {finding}")
-    return verdict(measure == 0, severity, measure, actual, _text(f"0 {unit}"), message)
+    actual, message = _counted(measure, unit), _counted(measure, finding)
+    return verdict(measure == 0, severity, measure, actual, f"0 {unit}", message)
 
 
 def _distinct_non_null(values: Collection) -> list:
     return [value for value in dict.fromkeys(values) if value is not None]
 
 
-def _text(*pieces: Column | str) -> Column:
-    return F.concat(*(F.lit(piece).cast("string") for piece in pieces))
+def _counted(count: Column, things: str) -> Column:
+    return F.concat(count.cast("string"), F.lit(f" {things}"))

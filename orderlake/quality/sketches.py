@@ -80,17 +80,14 @@ def hot_keys(table: DataFrame, columns: Sequence[str], min_share: float = 0.0025
     A frequent-items sketch names at most 2 / `min_share` candidates per column and misses no hot
     value. A second scan counts only those, so the many rare keys are never shuffled.
     """
-    candidates = table.stat.freqItems(list(columns), min_share / 2).first()
-    row_count = table.count()
-    screened = table.select(
-        *(
-            F.when(named(name).isin([v for v in values if v is not None]), named(name)).alias(name)
-            for name, values in zip(columns, candidates)
-        )
+    sketched = table.select(*columns).stat.freqItems(list(columns), min_share / 2).toDF(*columns)
+    candidates = sketched.unpivot([], None, "column_name", "values").select(
+        "column_name", F.explode("values").alias("key_value")
     )
+    row_count = table.count()
     return (
-        screened.unpivot([], list(columns), "column_name", "key_value")
-        .where(F.col("key_value").isNotNull())
+        table.unpivot([], list(columns), "column_name", "key_value")
+        .join(F.broadcast(candidates), candidates.columns, "left_semi")
         .groupBy("column_name", "key_value")
         .agg(F.count("*").alias("approx_rows"))
         .where(F.col("approx_rows") >= min_share * row_count)

@@ -49,9 +49,11 @@ _TABLE_SIZES = _UNION.join(
     f"SELECT '{table}' AS table_name, count(*) AS size FROM {table}" for table in _RULE_TABLES
 )
 _TABLE_VALUES = _UNION.join(
-    f"""SELECT '{table}' AS table_name, column_name, value, count(*) AS n
+    f"""SELECT '{table}' AS table_name, column_name, count(*) AS n,
+           if(column_type = 'DOUBLE' AND text = '-0.0', '0.0', text) AS value
     FROM (SELECT COLUMNS(*)::VARCHAR FROM {table})
-    UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*))) GROUP BY ALL"""
+    UNPIVOT INCLUDE NULLS (text FOR column_name IN (COLUMNS(*)))
+    JOIN (DESCRIBE {table}) USING (column_name) GROUP BY ALL"""
     for table in _RULE_TABLES
 )
 

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from orderlake.operators.cleaning import clean_orders
+from orderlake.functions.order_rules import MANDATORY_KEYS
+from orderlake.operators.cleaning import clean_orders, drop_unusable, standardise
 from orderlake.plans.incremental import (
     AttributeHistory,
     CustomerSummary,
@@ -18,9 +19,16 @@ from orderlake.plans.incremental import (
 )
 from orderlake.queries.history import KEY, TRACKED
 from orderlake.queries.tables import load
-from orderlake.schemas import CUSTOMER, INGESTION_DATE, ORDER_FEED, SILVER_ORDERS, subset
+from orderlake.schemas import (
+    CORRUPT_RECORD,
+    CUSTOMER,
+    INGESTION_DATE,
+    ORDER_FEED,
+    SILVER_ORDERS,
+    subset,
+)
 from orderlake.sources.parquet import read_table
-from orderlake.sources.replay import replay
+from orderlake.sources.replay import Replay
 from orderlake.sources.scratch import scratch_folder
 from orderlake.streaming.appends import (
     append_writer,
@@ -32,17 +40,17 @@ from orderlake.streaming.runner import read_stream, run_available
 from orderlake.streaming.updates import WindowMetrics, quality_windows, update_writer
 
 
-class _Replay:
-    """A stored table as the stream `rows`, delivered in the order of one of its columns."""
+class _Feed:
+    """A stored table as the stream `rows`, and scratch paths for a job that reads it."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, table_name: str, order: str = "seq"):
-        self._table, self._order = load(spark, data_dir, table_name), order
-        self._inbox, self.work = scratch_folder(spark), scratch_folder(spark)
-        self.output, self.progress = f"{self.work}/output", f"{self.work}/progress"
-        self.rows = read_stream(spark, self._inbox, self._table.schema)
+    def __init__(self, table: DataFrame, order: str = "seq"):
+        self._replay = Replay(table, order)
+        self.rows = read_stream(table.sparkSession, self._replay.inbox, table.schema)
+        self.output = scratch_folder(table.sparkSession)
+        self.progress = scratch_folder(table.sparkSession)
 
     def run(self, *writers: DataStreamWriter) -> None:
-        replay(self._table, self._order, self._inbox, lambda: run_available(*writers))
+        self._replay.deliver(lambda: run_available(*writers))
 
     def append(self, rows: DataFrame) -> DataFrame:
         self.run(append_writer(rows, self.output, self.progress))
@@ -55,53 +63,61 @@ class _Replay:
 
 def stream_silver_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean table after each bronze row has gone either there or to quarantine."""
-    bronze = _Replay(spark, data_dir, "bronze_orders")
-    quarantine = f"{bronze.work}/quarantine"
-    bronze.run(*cleaning_writers(bronze.rows, bronze.output, quarantine, bronze.progress))
+    feed = _Feed(load(spark, data_dir, "bronze_orders"))
+    feed.run(*cleaning_writers(feed.rows, feed.output, scratch_folder(spark), feed.progress))
     columns = subset(SILVER_ORDERS, "seq", *ORDER_FEED.names, INGESTION_DATE, "_dq_amount_valid")
-    return read_table(spark, bronze.output, StructType(columns))
+    return read_table(spark, feed.output, StructType(columns))
 
 
 def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everything passed on when identical resends within an ingestion day are suppressed."""
-    bronze = _Replay(spark, data_dir, "bronze_orders", order=INGESTION_DATE)
-    return bronze.append(first_occurrences(bronze.rows))
+    feed = _Feed(_versions(spark, data_dir).drop("seq"), order=INGESTION_DATE)
+    return feed.append(first_occurrences(feed.rows))
 
 
 def stream_orders_with_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable bronze row, enriched with its customer's current attributes."""
-    bronze = _Replay(spark, data_dir, "bronze_orders")
-    orders = clean_orders(bronze.rows).select("seq", "order_id", KEY, "order_amount", "order_date")
-    return bronze.append(with_current_customer(orders, load(spark, data_dir, "dim_customer")))
+    columns = ["seq", "order_id", KEY, "order_amount", "order_date", CORRUPT_RECORD]
+    feed = _Feed(load(spark, data_dir, "bronze_orders").select(*columns))
+    orders = standardise(drop_unusable(feed.rows), ids=[KEY], codes=[])
+    return feed.append(with_current_customer(orders, load(spark, data_dir, "dim_customer")))
 
 
 def stream_current_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest state of every order, upserted batch by batch."""
-    bronze = _Replay(spark, data_dir, "bronze_orders")
-    orders = bronze.update(clean_orders(bronze.rows), OrderActivity(spark, bronze.output))
+    feed = _Feed(load(spark, data_dir, "bronze_orders").drop("_source_system", "_source_file"))
+    orders = feed.update(clean_orders(feed.rows), OrderActivity(spark, feed.output))
     return orders.drop(INGESTION_DATE)
 
 
 def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live daily revenue, from which corrected and cancelled sales are taken back."""
-    bronze = _Replay(spark, data_dir, "bronze_orders")
-    return bronze.update(clean_orders(bronze.rows), DailyRevenue(spark, bronze.output))
+    feed = _Feed(_versions(spark, data_dir))
+    return feed.update(clean_orders(feed.rows), DailyRevenue(spark, feed.output))
 
 
 def stream_customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live lifetime figures per customer, which follow orders that move between customers."""
-    bronze = _Replay(spark, data_dir, "bronze_orders")
-    return bronze.update(clean_orders(bronze.rows), CustomerSummary(spark, bronze.output))
+    feed = _Feed(_versions(spark, data_dir))
+    return feed.update(clean_orders(feed.rows), CustomerSummary(spark, feed.output))
 
 
 def stream_quality_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume and faults per source in 24-hour windows that slide by six hours."""
-    bronze = _Replay(spark, data_dir, "bronze_orders", order="_ingestion_timestamp")
-    return bronze.update(quality_windows(bronze.rows), WindowMetrics(spark, bronze.output))
+    judged = [*MANDATORY_KEYS, "order_amount", CORRUPT_RECORD]
+    bronze = load(spark, data_dir, "bronze_orders")
+    loaded_at = "_ingestion_timestamp"
+    feed = _Feed(bronze.select(*judged, "_source_system", loaded_at), order=loaded_at)
+    return feed.update(quality_windows(feed.rows), WindowMetrics(spark, feed.output))
 
 
 def stream_scd2_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer history built from nothing but the updates, late ones put in their place."""
-    updates = _Replay(spark, data_dir, "customer_updates")
-    history = AttributeHistory(spark, updates.output, CUSTOMER, KEY, TRACKED)
-    return updates.update(updates.rows, history)
+    feed = _Feed(load(spark, data_dir, "customer_updates"))
+    return feed.update(feed.rows, AttributeHistory(spark, feed.output, CUSTOMER, KEY, TRACKED))
+
+
+def _versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze without the lineage that plays no part in choosing among an order's versions."""
+    bronze = load(spark, data_dir, "bronze_orders")
+    return bronze.drop("_source_system", "_source_file", "_ingestion_timestamp")

@@ -17,12 +17,15 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
     """The values in the names of the `column=value` folders directly under `path`."""
-    file_system, location = _locate(spark, path)
-    if not file_system.exists(location):
-        return []
-    children = (status.getPath().getName() for status in file_system.listStatus(location))
-    prefix = f"{column}="
-    return [name.removeprefix(prefix) for name in children if name.startswith(prefix)]
+    file_system, pattern = _locate(spark, f"{path.rstrip('/')}/{column}=*")
+    folders = file_system.globStatus(pattern) or []
+    return [folder.getPath().getName().removeprefix(f"{column}=") for folder in folders]
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    file_system, location = _locate(spark, source)
+    if not file_system.rename(location, _locate(spark, target)[1]):
+        raise OSError(f"could not move {source} to {target}")
 
 
 def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:

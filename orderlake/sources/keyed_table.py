@@ -1,6 +1,7 @@
 """A Parquet table that is updated by key, in numbered all-or-nothing steps."""
 
 from functools import reduce
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql.types import StructField, StructType
 
 from orderlake.functions.columns import Names, names
 from orderlake.operators.latest import keep_latest
-from orderlake.schemas import FLAG
+from orderlake.schemas import FLAG, WHOLE, fields
 from orderlake.sources.files import exists, partition_values
 from orderlake.sources.literals import empty_table
 from orderlake.sources.parquet import read_table
@@ -35,7 +36,12 @@ class KeyedTable:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, key: Names, compact_after: int = 16
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        key: Names,
+        compact_after: int = 16,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
@@ -58,7 +64,10 @@ class KeyedTable:
         return self._visible(rows)
 
     def lookup(self, keys: DataFrame, as_of: int | None = None) -> DataFrame:
-        """The rows that match `keys`, whose columns are the table's key or a part of it."""
+        """The rows that match `keys`, whose columns are the table's key or a part of it.
+
+        Spark broadcasts the keys of a small batch, so the table is then scanned but not shuffled.
+        """
         parts = self._parts(as_of)
         matching = self._scan(parts).join(keys.distinct(), keys.columns, "left_semi")
         return self._visible(self._resolve(matching, len(parts)))
@@ -69,11 +78,11 @@ class KeyedTable:
         return read_table(self.spark, self._folder(_CHANGES, version), schema)
 
     def upsert(self, version: int, rows: DataFrame, delete_where: Column | None = None) -> None:
-        """Insert or replace `rows`, which have each key once, and remove those in `delete_where`."""
+        """Insert or replace `rows`, one per key; those that meet `delete_where` are removed."""
         marked = rows if delete_where is None else rows.withColumn(DELETED, delete_where)
         self._write(marked, _CHANGES, version)
-        if len(self._parts(version - 1)) >= self.compact_after:
-            parts = [*self._parts(version - 1), (_CHANGES, version)]
+        parts = [*self._parts(version - 1), (_CHANGES, version)]
+        if len(parts) > self.compact_after:
             self.replace(version, self._visible(self._resolve(self._scan(parts), len(parts))))
 
     def replace(self, version: int, rows: DataFrame) -> None:
@@ -104,17 +113,17 @@ class KeyedTable:
         return parts
 
     def _scan(self, parts: list[tuple[str, int]]) -> DataFrame:
-        stored = StructType([*self.schema, StructField(DELETED, FLAG)])
+        """All rows in `parts`. The column `changes` is their version, or null in the snapshot."""
+        stored = StructType([*self.schema, *fields(**{DELETED: FLAG, _CHANGES: WHOLE})])
+        reader = self.spark.read.schema(stored).option("basePath", self.path)
         scans = [
-            read_table(self.spark, self._folder(kind, version), stored).withColumn(
-                "_version", F.lit(version)
-            )
-            for kind, version in parts
+            reader.parquet(*(self._folder(*part) for part in same_kind)).drop(_SNAPSHOT)
+            for _, same_kind in groupby(parts, key=lambda part: part[0])
         ]
         return reduce(DataFrame.unionByName, scans) if scans else empty_table(self.spark, stored)
 
     def _resolve(self, rows: DataFrame, part_count: int) -> DataFrame:
-        return keep_latest(rows, self.key, "_version") if part_count > 1 else rows
+        return keep_latest(rows, self.key, _CHANGES) if part_count > 1 else rows
 
     def _visible(self, rows: DataFrame) -> DataFrame:
         return rows.where(~F.col(DELETED).eqNullSafe(True)).select(*self.schema.names)

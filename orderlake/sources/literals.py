@@ -1,20 +1,20 @@
 """Tiny tables that are spelled out in the query plan, so that they need no Python worker."""
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 
 def literal_table(spark: SparkSession, rows: Sequence[Sequence], schema: StructType) -> DataFrame:
-    """A table of the given `rows`, of which there must be at least one."""
-    structs = [
-        F.struct(*(F.lit(value).cast(f.dataType).alias(f.name) for value, f in zip(row, schema)))
-        for row in rows
-    ]
-    return spark.range(1, numPartitions=1).select(F.inline(F.array(*structs)))
+    """A table of the given `rows`, in one partition."""
+    text = json.dumps([dict(zip(schema.names, row)) for row in rows], default=str)
+    parsed = F.from_json(F.lit(text), ArrayType(schema), {"mode": "FAILFAST"})
+    return spark.range(1, numPartitions=1).select(F.inline(parsed))
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
-    return literal_table(spark, [[None] * len(schema)], schema).limit(0)
+    """A table that the optimizer knows to be empty."""
+    return literal_table(spark, [], schema).limit(0)

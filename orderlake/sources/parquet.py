@@ -19,7 +19,8 @@ from orderlake.sources.literals import empty_table
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The columns of `schema` from a table. This also works for a table without rows."""
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
+    table = spark.read.schema(schema).parquet(path)
+    return table if table.columns == schema.names else table.select(*schema.names)
 
 
 def read_evolved(spark: SparkSession, path: str) -> DataFrame:
@@ -69,6 +70,12 @@ def replace_dates(rows: DataFrame, path: str, *subfolders: str) -> None:
     writer.mode("overwrite").parquet(path)
 
 
+def replace_date(rows: DataFrame, path: str) -> None:
+    """`replace_dates` for rows of a single date, which need no shuffle to be kept together."""
+    writer = rows.write.partitionBy(INGESTION_DATE).option("partitionOverwriteMode", "dynamic")
+    writer.mode("overwrite").parquet(path)
+
+
 def blank_dates(spark: SparkSession, path: str, schema: StructType, days: Collection[date]) -> None:
     """Replace the given dates with no rows, which `replace_dates` cannot express."""
     for day in days:
