@@ -6,6 +6,7 @@ from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 Names = str | Sequence[str]
 
@@ -35,3 +36,17 @@ def any_null(columns: Names) -> Column:
 def record(**values: Column) -> Column:
     """A struct with the given field names."""
     return F.struct(*(value.alias(name) for name, value in values.items()))
+
+
+def hashed_key(key: Names) -> list[Column]:
+    """The key columns behind their hash: the same groups, but quicker to sort into.
+
+    Spark sorts by the first eight bytes and compares whole rows only where those agree. In ids
+    with a common prefix they nearly always agree, and in hashes nearly never.
+    """
+    return [F.hash(*names(key)), *map(F.col, names(key))]
+
+
+def key_digest(schema: StructType, key: Names) -> Column:
+    """A 64-bit hash of the key under its types in `schema`, so that it agrees between tables."""
+    return F.xxhash64(*(F.col(name).try_cast(schema[name].dataType) for name in names(key)))

@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.dates import time_literal
-from orderlake.functions.numbers import whole_quotient
 from orderlake.functions.order_rules import (
     has_keys,
     has_valid_amount,
@@ -16,16 +15,19 @@ from orderlake.functions.order_rules import (
     rejection_reason,
 )
 from orderlake.functions.text import standard_code, trimmed
-from orderlake.operators.latest import latest_orders_per_date
-from orderlake.schemas import CORRUPT_RECORD, INGESTION_DATE
-from orderlake.sources.scratch import materialize
+from orderlake.operators.latest import (
+    ORDER_ON_DATE,
+    WINNER,
+    latest_orders_per_date,
+    outranked,
+    version_ranking,
+)
+from orderlake.schemas import CORRUPT_RECORD, INGESTION_DATE, WHOLE
 
 # `order_id` is in neither list: it is matched exactly as it was sent.
 ID_COLUMNS = ("customer_id", "product_id")
 CODE_COLUMNS = ("order_status", "region")
 
-_COPIES_PER_BLOCK = 10_000
-
 
 def drop_unusable(bronze: DataFrame) -> DataFrame:
     """Leave out corrupt rows and rows with a null or blank mandatory key."""
@@ -66,44 +68,15 @@ def discarded_rows(bronze: DataFrame) -> DataFrame:
     """Every raw row that `to_silver` leaves out, with the `reason`.
 
     A usable row is discarded as a DUPLICATE if it is an older version or a further copy of the
-    row that is kept; `kept_seq` points to that row.
-    """
-    key = [INGESTION_DATE, "order_id"]
-    usable = bronze.where(is_usable())
-    contested = (
-        usable.groupBy(*key)
-        .agg(
-            F.max(F.struct("order_date", "seq"))["seq"].alias("kept_seq"),
-            F.count("*").alias("_versions"),
-        )
-        .where(F.col("_versions") > 1)
-        .drop("_versions")
-    )
-    rivals = usable.join(materialize(contested), key)
-    is_kept = F.col("seq") == F.col("kept_seq")
-    duplicates = rivals.where(~is_kept).unionByName(surplus_copies(rivals.where(is_kept)))
-    return unusable_rows(bronze).unionByName(
-        duplicates.withColumn("reason", F.lit("DUPLICATE")), allowMissingColumns=True
-    )
-
-
-def surplus_copies(rows: DataFrame, block: int = _COPIES_PER_BLOCK) -> DataFrame:
-    """All but one copy of each distinct row.
-
-    Copies are counted before the shuffle and written out again in blocks that are spread over
-    tasks, so a row repeated a billion times burdens no single task.
+    row that is kept. `kept_seq` points to that row, if the table has arrival numbers.
     """
-    surplus = F.col("_surplus")
-    counted = rows.groupBy(*rows.columns).agg((F.count("*") - 1).alias("_surplus"))
-    blocks = counted.where(surplus > 0).withColumn(
-        "_block", F.explode(F.sequence(F.lit(0), whole_quotient(surplus - 1, block)))
-    )
-    in_block = F.least(F.lit(block), surplus - F.col("_block") * block)
-    return (
-        blocks.repartition(*blocks.columns)
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), in_block)))
-        .select(*rows.columns)
+    number = F.col("seq") if "seq" in bronze.columns else F.lit(None).cast(WHOLE)
+    duplicates = (
+        outranked(bronze.where(is_usable()), ORDER_ON_DATE, version_ranking(bronze), number)
+        .withColumnRenamed(WINNER, "kept_seq")
+        .withColumn("reason", F.lit("DUPLICATE"))
     )
+    return unusable_rows(bronze).unionByName(duplicates, allowMissingColumns=True)
 
 
 def intake_counts(bronze: DataFrame) -> DataFrame:

@@ -7,12 +7,12 @@ before any window over a key, so the calendar bounds the window even for a hot k
 from collections.abc import Sequence
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from orderlake.functions.columns import Names, any_null, any_of, names
 from orderlake.functions.dates import date_literal, time_literal
-from orderlake.operators.latest import keep_latest
+from orderlake.operators.latest import keep_latest, keep_latest_per_day
 from orderlake.schemas import VALIDITY
 from orderlake.sources.scratch import materialize
 
@@ -30,19 +30,23 @@ CHANGED = "CHANGED"
 UNCHANGED = "UNCHANGED"
 REFUSED = "REFUSED"
 
+# The day on which a row opens a version; null if it opens none.
+_START = "_start"
+
 
 def is_open_ended() -> Column:
     return F.col("valid_to") == date_literal(OPEN_END)
 
 
 def one_per_key(updates: DataFrame, key: Names, ranking: Names | None = None) -> DataFrame:
-    """The last update of each key by the `ranking` columns. Updates with a null key are left out."""
+    """The last update of each key by the `ranking` columns. Updates without a key are left out."""
     return keep_latest(updates.where(~any_null(key)), key, ranking or _arrival_order(updates))
 
 
 def one_per_key_and_day(updates: DataFrame, key: Names, ranking: Names | None = None) -> DataFrame:
     """The last update of each key and effective date. Updates that lack either are left out."""
-    return one_per_key(updates, [*names(key), EFFECTIVE_DATE], ranking)
+    dated = updates.where(~any_null([*names(key), EFFECTIVE_DATE]))
+    return keep_latest_per_day(dated, key, EFFECTIVE_DATE, ranking or _arrival_order(updates))
 
 
 def classify(
@@ -96,17 +100,16 @@ def decide(
         .otherwise(CHANGED)
     )
     accepted = change_type.isin(NEW, CHANGED)
-    among_accepted = Window.partitionBy(*names(key), "_accepted").orderBy(EFFECTIVE_DATE)
     return (
         classify(dimension, updates, key, tracked)
         .withColumn("_before", F.lag(F.when(~too_early, values)).over(in_time))
         .withColumn(CHANGE_TYPE, in_turn)
-        .withColumn("_accepted", accepted)
+        .withColumn(_START, F.when(accepted, day))
         .select(
             *updates.columns,
             CHANGE_TYPE,
-            F.coalesce(F.lead(day).over(among_accepted), date_literal(OPEN_END)).alias("valid_to"),
-            (accepted & F.lag(day).over(among_accepted).isNull()).alias("closes_stored"),
+            F.coalesce(_next_start(in_time), date_literal(OPEN_END)).alias("valid_to"),
+            (accepted & (F.count(_START).over(in_time) == 1)).alias("closes_stored"),
         )
     )
 
@@ -180,15 +183,19 @@ def with_validity(statements: DataFrame, day: str, key: Names, tracked: Sequence
     `valid_from`, `valid_to` and `is_current` are added too, and have meaning only on these rows.
     """
     in_time = Window.partitionBy(*names(key)).orderBy(day)
-    next_start = F.lead(day).over(Window.partitionBy(*names(key), OPENS_VERSION).orderBy(day))
     values = F.struct(*tracked)
-    marked = statements.withColumn(OPENS_VERSION, ~values.eqNullSafe(F.lag(values).over(in_time)))
-    return marked.withColumns(
-        {
-            "valid_from": F.col(day),
-            "valid_to": F.coalesce(next_start, date_literal(OPEN_END)),
-            "is_current": next_start.isNull(),
-        }
+    opens = ~values.eqNullSafe(F.lag(values).over(in_time))
+    validity = {
+        OPENS_VERSION: F.col(_START).isNotNull(),
+        "valid_from": F.col(day),
+        "valid_to": F.coalesce("_next_start", date_literal(OPEN_END)),
+        "is_current": F.col("_next_start").isNull(),
+    }
+    return (
+        statements.withColumn(_START, F.when(opens, F.col(day)))
+        .withColumn("_next_start", _next_start(in_time))
+        .withColumns(validity)
+        .drop(_START, "_next_start")
     )
 
 
@@ -201,7 +208,7 @@ def build_versions(
 ) -> DataFrame:
     """A gap-free history from one statement per key and value of the column `day`.
 
-    Each version keeps the `attributes` of the statement that opened it, by default the tracked ones.
+    A version keeps the `attributes` of the statement that opened it, by default the tracked ones.
     """
     versions = with_validity(statements, day, key, tracked).where(F.col(OPENS_VERSION))
     return versions.select(*names(key), *(attributes or tracked), *VALIDITY.names)
@@ -229,6 +236,10 @@ def splice(
     return build_versions(daily, EFFECTIVE_DATE, key, tracked)
 
 
+def _next_start(in_time: WindowSpec) -> Column:
+    return F.expr(f"lead({_START}) IGNORE NULLS").over(in_time)
+
+
 def _arrival_order(updates: DataFrame) -> list[str]:
     """The arrival number. Without one the content decides, so that reruns at least agree."""
     return ["seq"] if "seq" in updates.columns else updates.columns

@@ -1,9 +1,15 @@
-"""Joins with null keys or hot keys."""
+"""Joins with null keys, with hot keys, and between a small batch and a large table."""
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.functions.columns import Names, all_of, names
+from orderlake.functions.columns import Names, all_of, key_digest, names
+from orderlake.operators.skew import SALT, HotKeys
+
+# The Bloom filter of `narrow_to` has at most 2^20 words of 64 bits, however many keys it holds.
+_LOG_FILTER_WORDS = 20
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, key: Names, how: str = "inner") -> DataFrame:
@@ -13,11 +19,33 @@ def join_null_safe(left: DataFrame, right: DataFrame, key: Names, how: str = "in
     return left.join(right.withColumnsRenamed(twins), same_key, how).drop(*twins.values())
 
 
+def salted_join(
+    facts: DataFrame, lookup: DataFrame, key: Names, how: str = "inner", hot: HotKeys | None = None
+) -> DataFrame:
+    """`join_null_safe` to a `lookup` with one row per key, with the hot keys of `facts` split up.
+
+    Spark still broadcasts a lookup that it knows to be small. Pass `hot` to save the scan that
+    finds the hot keys.
+    """
+    hot = HotKeys.find(facts, key) if hot is None else hot
+    on = [*names(key), SALT]
+    return join_null_safe(hot.spread(facts), hot.replicate(lookup), on, how).drop(SALT)
+
+
 def narrow_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that match the distinct `keys`, and on a hash collision a few more.
+    """All rows that match `keys` in its columns, and some that do not. `rows` is not shuffled.
 
-    Matching on hashes keeps the key side small. It also gives that side a shuffle of its own,
-    without which adaptive execution could not split a hot key of `rows`.
+    The keys are broadcast as a Bloom filter of fixed size. Of the other rows it lets about one in
+    a thousand through for a million keys, and one in fifteen for ten million.
     """
-    digest = F.xxhash64(*keys.columns)
-    return rows.join(keys.select(digest.alias("_digest")), digest == F.col("_digest"), "left_semi")
+    digest = key_digest(rows.schema, keys.columns)
+    word = F.shiftrightunsigned(digest, 64 - _LOG_FILTER_WORDS)
+    marks = reduce(Column.bitwiseOR, (_bit(F.shiftright(digest, shift)) for shift in (0, 6, 12)))
+    bloom = keys.groupBy(word.alias("_word")).agg(F.bit_or(marks).alias("_marks"))
+    is_marked = (word == F.col("_word")) & (F.col("_marks").bitwiseAND(marks) == marks)
+    return rows.join(F.broadcast(bloom), is_marked, "left_semi")
+
+
+def _bit(number: Column) -> Column:
+    """A 64-bit word with the one bit set that the last six bits of `number` name."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), number.bitwiseAND(63).cast("int"))

@@ -1,13 +1,17 @@
-"""Choosing one row per key."""
+"""Choosing one row per key: the greatest by some ranking columns, nulls lowest."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from orderlake.functions.columns import Names, names
+from orderlake.functions.columns import Names, hashed_key, names
+from orderlake.operators.skew import SALT, HotKeys
 from orderlake.schemas import INGESTION_DATE
+from orderlake.sources.scratch import materialize
 
-_BY_ARRIVAL_NUMBER = ("order_date", INGESTION_DATE, "seq")
-_BY_CONTENT = (
+# Which version of an order is the latest. The order time decides first, so that a stale resend
+# never wins. Rows loaded straight from files have no arrival number; their content breaks ties.
+BY_ARRIVAL_NUMBER = ("order_date", INGESTION_DATE, "seq")
+BY_CONTENT = (
     "order_date",
     "_ingestion_timestamp",
     "order_amount",
@@ -17,25 +21,65 @@ _BY_CONTENT = (
     "product_id",
 )
 
+ORDER_ON_DATE = (INGESTION_DATE, "order_id")
+
+WINNER = "_winner"
+_PLACE = "_place"
+
 
 def keep_latest(rows: DataFrame, key: Names, ranking: Names) -> DataFrame:
-    """Exactly one row per key: the greatest by the `ranking` columns, nulls lowest.
+    """Exactly one row per key.
 
     Spark applies this group limit before the shuffle as well as after it, so a hot key sends one
     row per input partition however many rows it has.
     """
-    newest_first = Window.partitionBy(*names(key)).orderBy(*map(F.desc_nulls_last, names(ranking)))
-    numbered = rows.withColumn("_place", F.row_number().over(newest_first))
-    return numbered.where(F.col("_place") == 1).drop("_place")
+    numbered = rows.withColumn(_PLACE, F.row_number().over(_newest_first(key, ranking)))
+    return numbered.where(F.col(_PLACE) == 1).drop(_PLACE)
 
 
-def version_ranking(orders: DataFrame) -> tuple[str, ...]:
-    """The columns that decide which version of an order is the latest.
+def keep_latest_per_day(rows: DataFrame, key: Names, day: str, ranking: Names) -> DataFrame:
+    """Exactly one row per key and value of the column `day`, which must not be null.
+
+    The result is partitioned by key and sorted by day, so windows over a key's days cost no second
+    shuffle. Hot keys are thinned out beforehand, which leaves each with one row per day at most.
+    """
+    if hot := HotKeys.find(rows, key):
+        thinned = keep_latest(rows.where(hot.is_hot()), [*names(key), day], ranking)
+        rows = rows.where(~hot.is_hot()).unionByName(thinned)
+    in_time = Window.partitionBy(*names(key)).orderBy(day, *_descending(ranking))
+    is_repeat = F.col(day).eqNullSafe(F.lag(day).over(in_time))
+    return rows.withColumn("_is_repeat", is_repeat).where(~F.col("_is_repeat")).drop("_is_repeat")
+
 
-    The order time decides first, so that a stale resend never wins, and then the time of arrival.
-    Rows loaded straight from files have no arrival number; their content breaks the last ties.
+def outranked(rows: DataFrame, key: Names, ranking: Names, label: Column) -> DataFrame:
+    """The rows that `keep_latest` leaves out, with the `label` of the row it keeps as `WINNER`.
+
+    Keys must not be null. All rows take part here, so a hot key is ranked in salted pieces, and
+    only the first of each piece goes on to a final.
     """
-    return _BY_ARRIVAL_NUMBER if "seq" in orders.columns else _BY_CONTENT
+    is_first = F.col(_PLACE) == 1
+
+    def ranked(candidates: DataFrame, group: Names) -> DataFrame:
+        window = _newest_first(group, ranking)
+        return candidates.withColumns(
+            {_PLACE: F.row_number().over(window), WINNER: F.first(label).over(window)}
+        )
+
+    hot = HotKeys.find(rows, key)
+    placed = ranked(rows.where(~hot.is_hot()), key)
+    if hot:
+        pieces = ranked(hot.spread(rows.where(hot.is_hot())), [*names(key), SALT])
+        pieces = materialize(pieces.drop(SALT, WINNER))
+        final = ranked(pieces.where(is_first), key)
+        winners = F.broadcast(final.where(is_first).select(*names(key), WINNER))
+        beaten = pieces.where(~is_first).join(winners, names(key))
+        placed = placed.unionByName(final).unionByName(beaten)
+    return placed.where(~is_first).drop(_PLACE)
+
+
+def version_ranking(orders: DataFrame) -> tuple[str, ...]:
+    """The ranking of order versions that the columns of `orders` allow."""
+    return BY_ARRIVAL_NUMBER if "seq" in orders.columns else BY_CONTENT
 
 
 def latest_orders(versions: DataFrame) -> DataFrame:
@@ -45,5 +89,12 @@ def latest_orders(versions: DataFrame) -> DataFrame:
 
 def latest_orders_per_date(versions: DataFrame) -> DataFrame:
     """The latest version of each order within each ingestion date."""
-    ranking = [column for column in version_ranking(versions) if column != INGESTION_DATE]
-    return keep_latest(versions, [INGESTION_DATE, "order_id"], ranking)
+    return keep_latest(versions, ORDER_ON_DATE, version_ranking(versions))
+
+
+def _descending(ranking: Names) -> list[Column]:
+    return [F.desc_nulls_last(name) for name in names(ranking)]
+
+
+def _newest_first(key: Names, ranking: Names) -> WindowSpec:
+    return Window.partitionBy(*hashed_key(key)).orderBy(*_descending(ranking))

@@ -10,7 +10,7 @@ from orderlake.functions.dates import month_of, time_literal
 from orderlake.functions.numbers import average_money, to_money, total
 from orderlake.functions.order_rules import is_completed, is_sale
 from orderlake.operators.ranks import with_descending_rank
-from orderlake.operators.timeline import VERSION, versions_on_days
+from orderlake.operators.timeline import VERSION, handovers, with_version
 from orderlake.sources.scratch import materialize
 
 
@@ -130,19 +130,19 @@ def customer_360(orders: DataFrame, dimension: DataFrame) -> DataFrame:
         F.zeroifnull("cities").alias("city_count"),
         F.zeroifnull("orders").alias("total_orders"),
         "last_order_date",
-        F.zeroifnull("revenue").alias("total_lifetime_revenue"),
+        F.zeroifnull("revenue").cast("double").alias("total_lifetime_revenue"),
     )
-    revenue = "total_lifetime_revenue"
-    ranked = with_descending_rank(materialize(customers), revenue, "revenue_rank")
-    return ranked.withColumn(revenue, F.col(revenue).cast("double"))
+    return with_descending_rank(materialize(customers), "total_lifetime_revenue", "revenue_rank")
 
 
 def revenue_by_city(orders: DataFrame, dimension: DataFrame) -> DataFrame:
-    """Monthly sales by the city where the customer lived on the day of the order."""
+    """Monthly sales by the city where the customer lived on the day of the order.
+
+    Sales are summed per customer and day first, so even a marketplace brings one row a day.
+    """
     daily = sales(orders).groupBy("customer_id", "order_date").agg(*sales_totals())
-    placed = versions_on_days(
-        daily, "order_date", dimension, "customer_id", ["customer_name", "city"]
-    )
+    changes = handovers(dimension, "customer_id", ["customer_name", "city"])
+    placed = with_version(daily, "order_date", changes, "customer_id")
     return placed.groupBy(
         month_of("order_date").alias("order_month"),
         F.col(VERSION).isNotNull().alias("matched"),

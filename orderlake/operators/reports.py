@@ -8,13 +8,13 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlake.functions.columns import record
+from orderlake.functions.columns import hashed_key, record
 from orderlake.functions.dates import date_literal, month_number, month_of
 from orderlake.functions.numbers import is_finite, to_money, total
 from orderlake.functions.order_rules import CANCELLED, PENDING, is_completed, is_sale
 from orderlake.operators.latest import latest_orders, version_ranking
 from orderlake.operators.marts import sales, sales_totals
-from orderlake.operators.ranks import with_predecessor, with_stretch
+from orderlake.operators.ranks import with_predecessor
 from orderlake.operators.series import Calendar, revenue_series
 from orderlake.schemas import INGESTION_DATE
 
@@ -163,7 +163,7 @@ def restatements(silver: DataFrame, closing_day: date | str) -> DataFrame:
         amount=F.when(is_sale(), F.col("order_amount")),
     )
     views = (
-        silver.groupBy("order_id")
+        silver.groupBy(*hashed_key("order_id"))
         .agg(
             F.max(F.when(F.col(INGESTION_DATE) <= closing, version)).alias("reported"),
             F.max(version).alias("current"),
@@ -197,14 +197,8 @@ def restatements(silver: DataFrame, closing_day: date | str) -> DataFrame:
 def status_transitions(silver: DataFrame) -> DataFrame:
     """How orders change status from one load to the next, and how many days that takes."""
     state = ["order_status", "order_date", INGESTION_DATE]
-    loads = with_stretch(silver.select("order_id", "seq", *state), "seq", "_stretch").distinct()
-    steps = with_predecessor(
-        loads,
-        "order_id",
-        order=[INGESTION_DATE, "seq"],
-        chunk=[INGESTION_DATE, "_stretch"],
-        value=F.struct(*state),
-    )
+    loads = silver.select("order_id", "seq", *state)
+    steps = with_predecessor(loads, "order_id", INGESTION_DATE, "seq", F.struct(*state))
     before = F.col("previous")
     wait = F.datediff(INGESTION_DATE, before[INGESTION_DATE])
     is_stale = F.coalesce(

@@ -15,7 +15,8 @@ from orderlake.functions.columns import Names, names, record
 from orderlake.functions.dates import date_literal, month_number
 from orderlake.functions.numbers import total
 from orderlake.operators.history import is_open_ended
-from orderlake.operators.latest import keep_latest
+from orderlake.operators.latest import keep_latest, keep_latest_per_day
+from orderlake.operators.skew import SALT, HotKeys
 
 # A struct of valid_from, valid_to and the attributes; null where no version holds.
 VERSION = "version"
@@ -46,17 +47,40 @@ def snapshot(
     )
 
 
-def versions_on_days(
-    days: DataFrame, day: str, dimension: DataFrame, key: Names, attributes: Sequence[str]
-) -> DataFrame:
-    """Add `VERSION` to `days`, which has at most one row per key and value of the column `day`.
+def handovers(dimension: DataFrame, key: Names, attributes: Sequence[str]) -> DataFrame:
+    """One row per key and day on which another `VERSION`, or none, may begin to hold.
 
-    The days asked for are sorted in among the days on which the version changes, and each takes
-    the last change before it. A range join would compare every day with every version of its key.
+    Each version accounts for the days from its start to the next start. If it ends sooner, an
+    older version can show again, but only one that outlasts its own successor. Those alone are
+    carried along: none in a sound history, and never more than one per calendar day.
     """
-    changes = _handovers(dimension, key, attributes).select(
-        *names(key), F.col(_DAY).alias(day), F.struct(VERSION).alias("_change")
+    in_time = Window.partitionBy(*names(key)).orderBy("valid_from")
+    earlier = in_time.rowsBetween(Window.unboundedPreceding, -1)
+    own, end, successor = _version(attributes), F.col("valid_to"), F.col("_successor")
+    outlasting = F.collect_list(F.when(end > successor["valid_to"], own)).over(earlier)
+    rivals = F.array_append(F.filter("_outlasting", lambda older: older["valid_to"] > end), own)
+    ends = F.filter(
+        "_rivals.valid_to", lambda day: successor.isNull() | (day < successor["valid_from"])
     )
+    holder = F.array_max(F.filter("_rivals", lambda rival: rival["valid_to"] > F.col(_DAY)))
+    return (
+        _one_per_start(dimension, key, attributes)
+        .withColumn("_successor", F.lead(F.struct("valid_from", "valid_to")).over(in_time))
+        .withColumn("_outlasting", outlasting)
+        .withColumn("_rivals", rivals)
+        .withColumn(_DAY, F.explode(F.array_union(F.array("valid_from"), ends)))
+        .select(*names(key), _DAY, holder.alias(VERSION))
+    )
+
+
+def with_version(rows: DataFrame, day: str, changes: DataFrame, key: Names) -> DataFrame:
+    """Add the `VERSION` that held on each row's `day`, given the `changes` from `handovers`.
+
+    The rows are sorted in among the changes, and each takes the last change before it. A range
+    join would instead compare every row with every version of its key. All rows of a key meet in
+    one task, so hot keys must have been aggregated or salted.
+    """
+    marks = changes.select(*names(key), F.col(_DAY).alias(day), F.struct(VERSION).alias("_change"))
     is_asked = F.col("_change").isNull()
     so_far = (
         Window.partitionBy(*names(key))
@@ -64,7 +88,7 @@ def versions_on_days(
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
-        days.unionByName(changes, allowMissingColumns=True)
+        rows.unionByName(marks, allowMissingColumns=True)
         .withColumn(VERSION, F.last("_change", ignorenulls=True).over(so_far)[VERSION])
         .where(is_asked)
         .drop("_change")
@@ -72,17 +96,22 @@ def versions_on_days(
 
 
 def as_of_join(
-    facts: DataFrame, moment: str, dimension: DataFrame, key: Names, attributes: Sequence[str]
+    facts: DataFrame,
+    moment: str,
+    dimension: DataFrame,
+    key: Names,
+    attributes: Sequence[str],
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Each fact once, with the version that held on the day of its column `moment`.
 
-    Adds `matched`, the attributes and `valid_from`. Facts are joined on key and day, which spreads
-    a hot key over its days. `facts` is read twice, so it should be a stored table.
+    Adds `matched`, the attributes and `valid_from`. Hot keys are salted. If `facts` is costly to
+    compute, pass the `hot` keys of the table that it comes from.
     """
-    dated = facts.withColumn(_DAY, F.to_date(moment))
-    on = [*names(key), _DAY]
-    found = versions_on_days(dated.select(*on).distinct(), _DAY, dimension, key, attributes)
-    return dated.join(found, on, "left").select(
+    hot = HotKeys.find(facts, key) if hot is None else hot
+    dated = hot.spread(facts).withColumn(_DAY, F.to_date(moment))
+    changes = hot.replicate(handovers(dimension, key, attributes))
+    return with_version(dated, _DAY, changes, [*names(key), SALT]).select(
         *facts.columns,
         F.col(VERSION).isNotNull().alias("matched"),
         *(F.col(VERSION)[name].alias(name) for name in [*attributes, "valid_from"]),
@@ -95,7 +124,7 @@ def repair(dimension: DataFrame, key: Names, tracked: Sequence[str]) -> DataFram
     version, values = F.col(VERSION), F.col("_values")
     held = F.when(version.isNotNull(), version.dropFields("valid_from", "valid_to"))
     return (
-        _handovers(dimension, key, tracked)
+        handovers(dimension, key, tracked)
         .withColumn("_values", held)
         .withColumn("_continues", values.eqNullSafe(F.lag(values).over(in_time)))
         .where(~F.col("_continues"))
@@ -183,7 +212,7 @@ def monthly_headcount(
     in_time = Window.partitionBy(*names(key)).orderBy(_DAY)
     first_seen = month_number(F.date_sub(_DAY, 1)) + 1 - month_number(origin)
     seen = (
-        _handovers(dimension, key, attributes)
+        handovers(dimension, key, attributes)
         .withColumn("_month", F.greatest(first_seen, F.lit(0)))
         .withColumn("_overtaken", month.eqNullSafe(F.lead(month).over(in_time)))
         .where(~F.col("_overtaken") & (month <= last))
@@ -233,28 +262,4 @@ def _covers_a_day() -> Column:
 def _one_per_start(dimension: DataFrame, key: Names, attributes: Sequence[str]) -> DataFrame:
     """Of versions that start on the same day, the longest: it hides the others throughout."""
     proper = dimension.where(_covers_a_day())
-    return keep_latest(proper, [*names(key), "valid_from"], ["valid_to", *attributes])
-
-
-def _handovers(dimension: DataFrame, key: Names, attributes: Sequence[str]) -> DataFrame:
-    """One row per key and day on which another `VERSION`, or none, may begin to hold.
-
-    Each version accounts for the days from its start to the next start. If it ends sooner, an
-    older version can show again, but only one that outlasted the start of its own successor. Those
-    alone are carried along: none in a sound history, and never more than one per calendar day.
-    """
-    in_time = Window.partitionBy(*names(key)).orderBy("valid_from")
-    earlier = in_time.rowsBetween(Window.unboundedPreceding, -1)
-    own, end, next_start = _version(attributes), F.col("valid_to"), F.col("_next_start")
-    overlaid = F.collect_list(F.when(end > next_start, own)).over(earlier)
-    rivals = F.array_append(F.filter("_overlaid", lambda older: older["valid_to"] > end), own)
-    ends = F.filter("_rivals.valid_to", lambda day: next_start.isNull() | (day < next_start))
-    holder = F.array_max(F.filter("_rivals", lambda rival: rival["valid_to"] > F.col(_DAY)))
-    return (
-        _one_per_start(dimension, key, attributes)
-        .withColumn("_next_start", F.lead("valid_from").over(in_time))
-        .withColumn("_overlaid", overlaid)
-        .withColumn("_rivals", rivals)
-        .withColumn(_DAY, F.explode(F.array_union(F.array("valid_from"), ends)))
-        .select(*names(key), _DAY, holder.alias(VERSION))
-    )
+    return keep_latest_per_day(proper, key, "valid_from", ["valid_to", *attributes])

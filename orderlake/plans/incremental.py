@@ -3,30 +3,26 @@
 Batch jobs and streams share these classes. `apply(rows, version)` writes one new version of a
 table from the versions below it, so repeating it after a failure counts nothing twice. A stream
 passes its batch number; a batch job leaves the version out and gets the next one.
+
+A batch scans the stored rows, but shuffles and rewrites only those of its own keys. The tables of
+orders take a `ranking` of versions; pass `BY_CONTENT` for rows without arrival numbers.
 """
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from orderlake.functions.columns import Names, names
-from orderlake.operators.history import (
-    EFFECTIVE_DATE,
-    OPENS_VERSION,
-    one_per_key_and_day,
-    with_validity,
-)
-from orderlake.operators.joins import narrow_to
-from orderlake.operators.latest import latest_orders, version_ranking
+from orderlake.functions.columns import Names, hashed_key, names
+from orderlake.operators.history import EFFECTIVE_DATE, OPENS_VERSION, one_per_key, with_validity
+from orderlake.operators.latest import BY_ARRIVAL_NUMBER, keep_latest
 from orderlake.operators.marts import customer_figures, revenue_figures, sales
 from orderlake.plans.gold import CUSTOMER_SUMMARY, DAILY_REVENUE
 from orderlake.schemas import (
     DAY,
     FLAG,
-    INGESTION_DATE,
     MONEY,
     NUMBER,
     ORDER_FEED,
@@ -45,54 +41,68 @@ KEPT = "KEPT"
 INSERTED = "INSERTED"
 UPDATED = "UPDATED"
 
-_ORDER = StructType(
-    [*ORDER_FEED, *subset(SILVER_ORDERS, "seq", INGESTION_DATE, "_dq_amount_valid")]
-)
-
 
 class MaintainedTable(ABC):
-    """A stored table together with the rule for folding a batch of rows into it."""
+    """A stored `table`, and the rule for folding a batch with the columns `inputs` into it."""
 
     table: KeyedTable
+    inputs: list[str]
 
     def apply(self, rows: DataFrame, version: int | None = None) -> None:
-        self._write_version(rows, self.table.last_version() + 1 if version is None else version)
+        version = self.table.last_version() + 1 if version is None else version
+        self._write_version(rows.select(*self.inputs), version)
 
     def read(self) -> DataFrame:
         return self.table.read()
 
     @abstractmethod
     def _write_version(self, rows: DataFrame, version: int) -> None:
-        """Write `version`, reading nothing newer than `version - 1`."""
+        """Write `version` from `rows` and the table as of `version - 1`."""
 
 
 class CurrentOrders(MaintainedTable):
     """One row per order. A clean row replaces it only by ranking strictly higher.
 
-    The columns in `without` are not stored.
+    The columns in `without` are stored only if the ranking needs them.
     """
 
-    def __init__(self, spark: SparkSession, path: str, without: Sequence[str] = ()):
-        stored = [field for field in _ORDER if field.name not in without]
-        self.columns = [field.name for field in stored]
-        schema = StructType([*stored, *fields(action=TEXT)])
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        ranking: Sequence[str] = BY_ARRIVAL_NUMBER,
+        without: Sequence[str] = (),
+    ):
+        self.ranking = ranking
+        self.inputs = ["order_id", *_ranked_columns(ranking, without)]
+        schema = StructType([*subset(SILVER_ORDERS, *self.inputs), *fields(action=TEXT)])
         self.table = KeyedTable(spark, path, schema, "order_id")
 
     def seed(self, silver: DataFrame) -> None:
-        """Store the latest version of each silver order as version 0."""
-        orders = latest_orders(silver).select(*self.columns, F.lit(KEPT).alias("action"))
-        self.table.upsert(0, orders)
+        """Start the table with the latest version of each silver order."""
+        if self.table.last_version() >= 0:
+            raise ValueError(f"{self.table.path} already holds orders")
+        orders = keep_latest(silver, "order_id", self.ranking)
+        self.table.replace(0, orders.withColumn("action", F.lit(KEPT)))
 
     def _write_version(self, rows: DataFrame, version: int) -> None:
-        stored = self.table.lookup(rows.select("order_id"), version - 1)
-        previous, ranking = F.col(PREVIOUS), version_ranking(rows)
-        outranks = F.struct(*ranking) > F.struct(*(previous[name].alias(name) for name in ranking))
-        action = F.when(previous["action"].isin(KEPT, UPDATED), UPDATED).otherwise(INSERTED)
+        stored = self.table.past_rows(version - 1, rows.select("order_id"))
+        content, is_stored = self.inputs[1:], F.col("action").isNotNull()
+        was_seeded = F.col(PREVIOUS)["action"].isin(KEPT, UPDATED)
+
+        def rank(side: str) -> Column:
+            return F.struct(*(F.col(side)[name].alias(name) for name in self.ranking))
+
         changed = (
-            latest_orders(rows)
-            .join(stored.select("order_id", F.struct("*").alias(PREVIOUS)), "order_id", "left")
-            .where(previous.isNull() | outranks)
-            .select(*self.columns, action.alias("action"), PREVIOUS)
+            rows.unionByName(stored, allowMissingColumns=True)
+            .groupBy(*hashed_key("order_id"))
+            .agg(
+                F.max(F.when(~is_stored, F.struct(*content))).alias("arrived"),
+                F.max(F.when(is_stored, F.struct(*content, "action"))).alias(PREVIOUS),
+            )
+            .where(F.col(PREVIOUS).isNull() | (rank("arrived") > rank(PREVIOUS)))
+            .select("order_id", "arrived.*", PREVIOUS)
+            .withColumn("action", F.when(was_seeded, UPDATED).otherwise(INSERTED))
         )
         self.table.upsert(version, changed)
 
@@ -100,27 +110,27 @@ class CurrentOrders(MaintainedTable):
 class OrderActivity(MaintainedTable):
     """The latest version of each order, how many clean rows it had, and when the first came."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        schema = StructType([*_ORDER, *fields(rows_seen=WHOLE, first_loaded=TIME)])
+    def __init__(self, spark: SparkSession, path: str, ranking: Sequence[str] = BY_ARRIVAL_NUMBER):
+        self._content = _ranked_columns(ranking)
+        self.inputs = list(dict.fromkeys(["order_id", *self._content, "_ingestion_timestamp"]))
+        order = subset(SILVER_ORDERS, "order_id", *self._content)
+        schema = StructType([*order, *fields(rows_seen=WHOLE, first_loaded=TIME)])
         self.table = KeyedTable(spark, path, schema, "order_id")
 
     def _write_version(self, rows: DataFrame, version: int) -> None:
-        arrived = rows.select(
-            *_ORDER.names,
-            F.lit(1).alias("rows_seen"),
-            F.col("_ingestion_timestamp").alias("first_loaded"),
-        )
-        ranking = version_ranking(rows)
-        content = [name for name in _ORDER.names if name not in ("order_id", *ranking)]
+        stored = self.table.past_rows(version - 1, rows.select("order_id"))
+        rows_seen = F.zeroifnull("seen_before") + F.col("arrived")
         merged = (
-            arrived.unionByName(self.table.lookup(rows.select("order_id"), version - 1))
-            .groupBy("order_id")
+            rows.unionByName(stored, allowMissingColumns=True)
+            .groupBy(*hashed_key("order_id"))
             .agg(
-                F.max(F.struct(*ranking, *content)).alias("latest"),
-                F.sum("rows_seen").alias("rows_seen"),
-                F.min("first_loaded").alias("first_loaded"),
+                F.max(F.struct(*self._content)).alias("latest"),
+                F.max("rows_seen").alias("seen_before"),
+                F.count_if(F.col("rows_seen").isNull()).alias("arrived"),
+                F.min(F.coalesce("first_loaded", "_ingestion_timestamp")).alias("first_loaded"),
             )
-            .select("order_id", "latest.*", "rows_seen", "first_loaded")
+            .where(F.col("arrived") > 0)
+            .select("order_id", "latest.*", rows_seen.alias("rows_seen"), "first_loaded")
         )
         self.table.upsert(version, merged)
 
@@ -143,8 +153,10 @@ class DailyRevenue(MaintainedTable):
         )
     )
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.orders = CurrentOrders(spark, f"{path}/orders", without=["customer_id", "product_id"])
+    def __init__(self, spark: SparkSession, path: str, ranking: Sequence[str] = BY_ARRIVAL_NUMBER):
+        unused = ["customer_id", "product_id"]
+        self.orders = CurrentOrders(spark, f"{path}/orders", ranking, without=unused)
+        self.inputs = self.orders.inputs
         self.table = KeyedTable(
             spark, f"{path}/{DAILY_REVENUE}", self._SCHEMA, ["order_date", "region"]
         )
@@ -192,16 +204,16 @@ class CustomerSummary(MaintainedTable):
         )
     )
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.orders = CurrentOrders(spark, f"{path}/orders", without=["product_id"])
+    def __init__(self, spark: SparkSession, path: str, ranking: Sequence[str] = BY_ARRIVAL_NUMBER):
+        self.orders = CurrentOrders(spark, f"{path}/orders", ranking, without=["product_id"])
+        self.inputs = self.orders.inputs
         self.table = KeyedTable(spark, f"{path}/{CUSTOMER_SUMMARY}", self._SCHEMA, "customer_id")
 
     def _write_version(self, rows: DataFrame, version: int) -> None:
         self.orders.apply(rows, version)
-        owners = F.array_compact(F.array("customer_id", f"{PREVIOUS}.customer_id"))
-        changed = self.orders.table.changes(version)
-        touched = changed.select(F.explode(owners).alias("customer_id")).distinct()
-        their_orders = narrow_to(self.orders.table.read(version), touched)
+        owner = F.explode(F.array("customer_id", f"{PREVIOUS}.customer_id")).alias("customer_id")
+        touched = self.orders.table.changes(version).select(owner).dropna().distinct()
+        their_orders = self.orders.table.read(version, near=touched)
         figures = touched.join(customer_figures(their_orders), "customer_id", "left")
         self.table.upsert(version, figures, delete_where=F.col("total_orders").isNull())
 
@@ -217,8 +229,8 @@ class AttributeHistory(MaintainedTable):
         self, spark: SparkSession, path: str, record: StructType, key: Names, tracked: Sequence[str]
     ):
         self.record, self.key, self.tracked = record, names(key), tracked
-        bookkeeping = fields(seq=WHOLE, **{OPENS_VERSION: FLAG})
-        schema = StructType([*record, *VALIDITY, *bookkeeping])
+        self.inputs = [*record.names, EFFECTIVE_DATE, "seq"]
+        schema = StructType([*record, *VALIDITY, *fields(seq=WHOLE, **{OPENS_VERSION: FLAG})])
         self.table = KeyedTable(spark, path, schema, [*self.key, "valid_from"])
 
     def read(self) -> DataFrame:
@@ -226,9 +238,14 @@ class AttributeHistory(MaintainedTable):
         return versions.select(*self.record.names, *VALIDITY.names)
 
     def _write_version(self, rows: DataFrame, version: int) -> None:
-        columns = [*self.record.names, EFFECTIVE_DATE, "seq"]
-        stored = self.table.lookup(rows.select(*self.key), version - 1)
-        known = stored.withColumnRenamed("valid_from", EFFECTIVE_DATE).select(*columns)
-        statements = one_per_key_and_day(rows.select(*columns).unionByName(known), self.key)
+        stored = self.table.past_rows(version - 1, rows.select(*self.key))
+        known = stored.withColumnRenamed("valid_from", EFFECTIVE_DATE).select(*self.inputs)
+        statements = one_per_key(rows.unionByName(known), [*self.key, EFFECTIVE_DATE])
         dated = with_validity(statements, EFFECTIVE_DATE, self.key, self.tracked)
         self.table.upsert(version, dated.drop(EFFECTIVE_DATE))
+
+
+def _ranked_columns(ranking: Sequence[str], without: Sequence[str] = ()) -> list[str]:
+    """The columns of an order besides its id. The ranking leads, so a struct of them sorts by it."""
+    placed = {"order_id", *ranking, *without}
+    return [*ranking, *(n for n in [*ORDER_FEED.names, "_dq_amount_valid"] if n not in placed)]

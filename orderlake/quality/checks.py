@@ -135,7 +135,7 @@ class NoDuplicates(_ColumnCheck):
 class ValidValues(_ColumnCheck):
     """A column holds only `allowed` values or null. Measures the distinct unexpected values.
 
-    The report names the `listed` most frequent ones, so its size does not depend on the data.
+    The report names the `listed` most frequent ones, so it stays short however many there are.
     """
 
     kind = "valid_values"
@@ -148,14 +148,15 @@ class ValidValues(_ColumnCheck):
         unexpected = table.where(is_unexpected(value, self.allowed))
         found = unexpected.groupBy(value.cast("string").alias("value")).count()
         frequent = found.orderBy(F.desc("count"), "value").limit(self.listed)
+        examples = frequent.select(F.format_string("'%s'", "value").alias("example"))
         return (
             found.select("count")
-            .unionByName(frequent.select("value"), allowMissingColumns=True)
+            .unionByName(examples, allowMissingColumns=True)
             .agg(
                 record(
                     values=F.count("count"),
                     rows=total("count"),
-                    examples=F.sort_array(F.collect_list(F.format_string("'%s'", "value"))),
+                    examples=F.sort_array(F.collect_list("example")),
                 )
             )
         )

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from orderlake.operators import history, timeline
 from orderlake.operators.cleaning import clean_orders
-from orderlake.operators.latest import latest_orders_per_date
+from orderlake.operators.latest import BY_ARRIVAL_NUMBER, keep_latest_per_day, latest_orders
+from orderlake.operators.skew import HotKeys
 from orderlake.plans.dimension import run_merge
-from orderlake.queries.tables import RUN_TIME, load, load_orders, table_path
+from orderlake.queries.tables import RUN_TIME, load, table_path
 from orderlake.schemas import INGESTION_DATE
 from orderlake.sources.parquet import create_table
-from orderlake.sources.scratch import materialize, scratch_folder
+from orderlake.sources.scratch import scratch_folder
 
 # The customer dimension: a new name or city opens a version, a new segment does not.
 KEY = "customer_id"
@@ -57,7 +58,8 @@ def scd2_history_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scd2_order_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history of each order's status, amount and region, by the date it was loaded."""
-    loads = latest_orders_per_date(clean_orders(load(spark, data_dir, "bronze_orders")))
+    clean = clean_orders(load(spark, data_dir, "bronze_orders"))
+    loads = keep_latest_per_day(clean, "order_id", INGESTION_DATE, BY_ARRIVAL_NUMBER)
     tracked = ["order_status", "order_amount", "region"]
     attributes = ["customer_id", *tracked]
     return _store(history.build_versions(loads, INGESTION_DATE, "order_id", tracked, attributes))
@@ -72,9 +74,10 @@ def scd2_as_of_snapshot(
 
 def scd2_orders_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order with the version of its customer that held on the day it was placed."""
-    orders = load_orders(spark, data_dir).select("order_id", KEY, "order_date", "order_amount")
-    dimension = _dimension(spark, data_dir)
-    return timeline.as_of_join(materialize(orders), "order_date", dimension, KEY, TRACKED)
+    silver, dimension = load(spark, data_dir, "silver_orders"), _dimension(spark, data_dir)
+    orders = latest_orders(silver).select("order_id", KEY, "order_date", "order_amount")
+    hot = HotKeys.find(silver, KEY)
+    return timeline.as_of_join(orders, "order_date", dimension, KEY, TRACKED, hot)
 
 
 def scd2_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:

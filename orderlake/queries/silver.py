@@ -97,7 +97,8 @@ def orders_current_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = CurrentOrders(spark, f"{scratch_folder(spark)}/orders")
     orders.seed(load(spark, data_dir, "silver_orders"))
     orders.apply(clean_orders(load(spark, data_dir, "bronze_orders")))
-    return orders.read()
+    bookkeeping = ["seq", INGESTION_DATE, "_dq_amount_valid", "action"]
+    return orders.read().select(*ORDER_FEED.names, *bookkeeping)
 
 
 def _dates_of(bronze: DataFrame) -> Calendar:

@@ -4,6 +4,8 @@ The table is delivered in waves. After each wave the stream is started afresh fr
 progress, and stopped when it has caught up.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
@@ -28,96 +30,109 @@ from orderlake.schemas import (
     subset,
 )
 from orderlake.sources.parquet import read_table
-from orderlake.sources.replay import Replay
-from orderlake.sources.scratch import scratch_folder
+from orderlake.sources.replay import deliver_in_waves
+from orderlake.sources.scratch import scratch_folder, temporary_folder
 from orderlake.streaming.appends import (
-    append_writer,
+    DAILY_CONTENT,
+    ENRICHMENT,
     cleaning_writers,
-    first_occurrences,
-    with_current_customer,
+    enrichment_writer,
+    first_occurrence_writer,
 )
 from orderlake.streaming.runner import read_stream, run_available
 from orderlake.streaming.updates import WindowMetrics, quality_windows, update_writer
 
-
-class _Feed:
-    """A stored table as the stream `rows`, and scratch paths for a job that reads it."""
-
-    def __init__(self, table: DataFrame, order: str = "seq"):
-        self._replay = Replay(table, order)
-        self.rows = read_stream(table.sparkSession, self._replay.inbox, table.schema)
-        self.output = scratch_folder(table.sparkSession)
-        self.progress = scratch_folder(table.sparkSession)
-
-    def run(self, *writers: DataStreamWriter) -> None:
-        self._replay.deliver(lambda: run_available(*writers))
-
-    def append(self, rows: DataFrame) -> DataFrame:
-        self.run(append_writer(rows, self.output, self.progress))
-        return read_table(rows.sparkSession, self.output, rows.schema)
-
-    def update(self, rows: DataFrame, target: MaintainedTable) -> DataFrame:
-        self.run(update_writer(rows, target, self.progress))
-        return target.read()
+_LOADED_AT = "_ingestion_timestamp"
+_VERSION = ("seq", *ORDER_FEED.names, INGESTION_DATE)
 
 
 def stream_silver_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean table after each bronze row has gone either there or to quarantine."""
-    feed = _Feed(load(spark, data_dir, "bronze_orders"))
-    feed.run(*cleaning_writers(feed.rows, feed.output, scratch_folder(spark), feed.progress))
-    columns = subset(SILVER_ORDERS, "seq", *ORDER_FEED.names, INGESTION_DATE, "_dq_amount_valid")
-    return read_table(spark, feed.output, StructType(columns))
+    clean, quarantine = scratch_folder(spark), scratch_folder(spark)
+    _replay(
+        load(spark, data_dir, "bronze_orders"),
+        lambda rows, progress: cleaning_writers(rows, clean, quarantine, progress),
+    )
+    columns = subset(SILVER_ORDERS, *_VERSION, "_dq_amount_valid")
+    return read_table(spark, clean, StructType(columns))
 
 
 def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everything passed on when identical resends within an ingestion day are suppressed."""
-    feed = _Feed(_versions(spark, data_dir).drop("seq"), order=INGESTION_DATE)
-    return feed.append(first_occurrences(feed.rows))
+    output = scratch_folder(spark)
+    _replay(
+        _bronze(spark, data_dir, *DAILY_CONTENT.names),
+        lambda rows, progress: [first_occurrence_writer(rows, output, progress)],
+        order=INGESTION_DATE,
+    )
+    return read_table(spark, output, DAILY_CONTENT)
 
 
 def stream_orders_with_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable bronze row, enriched with its customer's current attributes."""
-    columns = ["seq", "order_id", KEY, "order_amount", "order_date", CORRUPT_RECORD]
-    feed = _Feed(load(spark, data_dir, "bronze_orders").select(*columns))
-    orders = standardise(drop_unusable(feed.rows), ids=[KEY], codes=[])
-    return feed.append(with_current_customer(orders, load(spark, data_dir, "dim_customer")))
+    columns = ["seq", "order_id", KEY, "order_amount", "order_date"]
+    dimension, output = load(spark, data_dir, "dim_customer"), scratch_folder(spark)
+
+    def job(rows: DataFrame, progress: str) -> list[DataStreamWriter]:
+        orders = standardise(drop_unusable(rows), ids=[KEY], codes=[])
+        return [enrichment_writer(orders, dimension, output, progress)]
+
+    _replay(_bronze(spark, data_dir, *columns), job)
+    return read_table(spark, output, StructType([*subset(SILVER_ORDERS, *columns), *ENRICHMENT]))
 
 
 def stream_current_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest state of every order, upserted batch by batch."""
-    feed = _Feed(load(spark, data_dir, "bronze_orders").drop("_source_system", "_source_file"))
-    orders = feed.update(clean_orders(feed.rows), OrderActivity(spark, feed.output))
-    return orders.drop(INGESTION_DATE)
+    bronze = _bronze(spark, data_dir, *_VERSION, _LOADED_AT)
+    orders = _maintain(OrderActivity(spark, scratch_folder(spark)), bronze, clean_orders)
+    return orders.select(*ORDER_FEED.names, "seq", "_dq_amount_valid", "rows_seen", "first_loaded")
 
 
 def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live daily revenue, from which corrected and cancelled sales are taken back."""
-    feed = _Feed(_versions(spark, data_dir))
-    return feed.update(clean_orders(feed.rows), DailyRevenue(spark, feed.output))
+    bronze = _bronze(spark, data_dir, *_VERSION)
+    return _maintain(DailyRevenue(spark, scratch_folder(spark)), bronze, clean_orders)
 
 
 def stream_customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live lifetime figures per customer, which follow orders that move between customers."""
-    feed = _Feed(_versions(spark, data_dir))
-    return feed.update(clean_orders(feed.rows), CustomerSummary(spark, feed.output))
+    bronze = _bronze(spark, data_dir, *_VERSION)
+    return _maintain(CustomerSummary(spark, scratch_folder(spark)), bronze, clean_orders)
 
 
 def stream_quality_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume and faults per source in 24-hour windows that slide by six hours."""
-    judged = [*MANDATORY_KEYS, "order_amount", CORRUPT_RECORD]
-    bronze = load(spark, data_dir, "bronze_orders")
-    loaded_at = "_ingestion_timestamp"
-    feed = _Feed(bronze.select(*judged, "_source_system", loaded_at), order=loaded_at)
-    return feed.update(quality_windows(feed.rows), WindowMetrics(spark, feed.output))
+    bronze = _bronze(spark, data_dir, *MANDATORY_KEYS, "order_amount", "_source_system", _LOADED_AT)
+    metrics = WindowMetrics(spark, scratch_folder(spark))
+    return _maintain(metrics, bronze, quality_windows, order=_LOADED_AT)
 
 
 def stream_scd2_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer history built from nothing but the updates, late ones put in their place."""
-    feed = _Feed(load(spark, data_dir, "customer_updates"))
-    return feed.update(feed.rows, AttributeHistory(spark, feed.output, CUSTOMER, KEY, TRACKED))
+    history = AttributeHistory(spark, scratch_folder(spark), CUSTOMER, KEY, TRACKED)
+    return _maintain(history, load(spark, data_dir, "customer_updates"), lambda updates: updates)
+
+
+def _bronze(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    return load(spark, data_dir, "bronze_orders").select(*columns, CORRUPT_RECORD)
+
+
+def _replay(
+    table: DataFrame, job: Callable[[DataFrame, str], list[DataStreamWriter]], order: str = "seq"
+) -> None:
+    """Stream `table` by `order` through a `job`, which takes the stream and a progress path."""
+    spark = table.sparkSession
+    with temporary_folder(spark) as inbox, temporary_folder(spark) as progress:
+        writers = job(read_stream(spark, f"{inbox}/*", table.schema, batch_bytes=None), progress)
+        for _ in deliver_in_waves(table, order, inbox):
+            run_available(*writers)
 
 
-def _versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bronze without the lineage that plays no part in choosing among an order's versions."""
-    bronze = load(spark, data_dir, "bronze_orders")
-    return bronze.drop("_source_system", "_source_file", "_ingestion_timestamp")
+def _maintain(
+    target: MaintainedTable,
+    table: DataFrame,
+    prepare: Callable[[DataFrame], DataFrame],
+    order: str = "seq",
+) -> DataFrame:
+    _replay(table, lambda rows, progress: [update_writer(prepare(rows), target, progress)], order)
+    return target.read()

@@ -28,6 +28,9 @@ MONEY = DecimalType(38, 2)
 CORRUPT_RECORD = "_corrupt_record"
 INGESTION_DATE = "_ingestion_date"
 
+# Names the micro-batch that appended a row. Only tables written by streams have it.
+LOAD_ID = "_load_id"
+
 
 def fields(**types: DataType) -> list[StructField]:
     """Nullable fields in the order given."""

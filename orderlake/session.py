@@ -31,3 +31,8 @@ def build_session(
             .config(map=_LOCAL_SETTINGS)
         )
     return builder.config(map=settings or {}).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that share the rows of a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

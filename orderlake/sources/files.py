@@ -11,8 +11,9 @@ def _locate(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    file_system, location = _locate(spark, path)
-    return file_system.exists(location)
+    """Whether anything matches `path`, which may hold wildcards."""
+    file_system, pattern = _locate(spark, path)
+    return bool(file_system.globStatus(pattern))
 
 
 def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
@@ -28,10 +29,20 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
-    """Make a folder with a fresh name under `parent`. It is removed when the application ends."""
-    path = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
-    file_system, location = _locate(spark, path)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return path
+class TemporaryFolder:
+    """A folder with a fresh name under `parent`.
+
+    It is removed when the application ends or, if it is used in a `with` block, when that does.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent.rstrip('/')}/orderlake-{uuid.uuid4().hex}"
+        self._file_system, self._location = _locate(spark, self.path)
+        self._file_system.mkdirs(self._location)
+        self._file_system.deleteOnExit(self._location)
+
+    def __enter__(self) -> str:
+        return self.path
+
+    def __exit__(self, *_exception) -> None:
+        self._file_system.delete(self._location, True)

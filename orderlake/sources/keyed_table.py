@@ -2,37 +2,46 @@
 
 from functools import reduce
 from itertools import groupby
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from orderlake.functions.columns import Names, names
+from orderlake.operators.joins import narrow_to
 from orderlake.operators.latest import keep_latest
 from orderlake.schemas import FLAG, WHOLE, fields
 from orderlake.sources.files import exists, partition_values
 from orderlake.sources.literals import empty_table
 from orderlake.sources.parquet import read_table
 
-# Optional columns of an upsert: the row that is being replaced, and a mark that removes the key.
+# An optional column of an upsert: the row that is being replaced.
 PREVIOUS = "_previous"
-DELETED = "_deleted"
 
+_DELETED = "_deleted"
 _CHANGES = "changes"
 _SNAPSHOT = "snapshot"
 
 
+class _Part(NamedTuple):
+    """One folder of the table. Parts sort in the order in which they are written."""
+
+    version: int
+    kind: str
+
+
 class KeyedTable:
-    """One row per non-null key, stored as a snapshot and the changes made since.
+    """One row per key, stored as a snapshot and the changes made since.
 
     Version N is the folder `changes=N` or `snapshot=N` under `path`, and counts once Spark has
     marked it `_SUCCESS`. Earlier folders are never touched, so a failed write leaves the previous
     version readable. A writer that derives version N only from versions below N can safely repeat
     it, as a restarted stream does.
 
-    An upsert writes only the rows that changed. After `compact_after` of them they are folded into
-    a new snapshot; folders older than the last two snapshots may then be expired. There must be
-    only one writer at a time.
+    An upsert writes only the rows that changed, whose keys must not be null. After `compact_after`
+    upserts they are folded into a new snapshot, and folders older than the last two snapshots are
+    no longer needed. There must be only one writer at a time.
     """
 
     def __init__(
@@ -51,79 +60,80 @@ class KeyedTable:
 
     def last_version(self) -> int:
         """The number of the last complete version, or -1 if there is none."""
-        return max((version for _, version in self._parts(None)), default=-1)
+        return max((part.version for part in self._parts(None)), default=-1)
 
-    def read(self, as_of: int | None = None) -> DataFrame:
-        """The table as it stood after version `as_of`, by default after the last one."""
+    def read(self, as_of: int | None = None, near: DataFrame | None = None) -> DataFrame:
+        """The table as it stood after version `as_of`, by default after the last one.
+
+        With `near`, most rows that do not match it in its columns are left out as they are scanned.
+        """
         parts = self._parts(as_of)
-        rows = self._scan(parts[:1])
-        if len(parts) > 1:
-            recent = self._scan(parts[1:])
-            unchanged = rows.join(recent.select(*self.key), self.key, "left_anti")
-            rows = unchanged.unionByName(self._resolve(recent, len(parts) - 1))
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            return rows if near is None else narrow_to(rows, near)
+
+        rows = wanted(self._scan(parts[:1]))
+        if later := parts[1:]:
+            recent = self._scan(later)
+            newest = keep_latest(recent, self.key, _CHANGES) if len(later) > 1 else recent
+            rows = rows.join(recent, self.key, "left_anti").unionByName(wanted(newest))
         return self._visible(rows)
 
-    def lookup(self, keys: DataFrame, as_of: int | None = None) -> DataFrame:
-        """The rows that match `keys`, whose columns are the table's key or a part of it.
+    def past_rows(self, as_of: int, keys: DataFrame) -> DataFrame:
+        """The current and superseded rows of `keys`, and of a few other keys, without a shuffle.
 
-        Spark broadcasts the keys of a small batch, so the table is then scanned but not shuffled.
+        This suits a merge that ranks stored and new rows together anyway.
         """
-        parts = self._parts(as_of)
-        matching = self._scan(parts).join(keys.distinct(), keys.columns, "left_semi")
-        return self._visible(self._resolve(matching, len(parts)))
+        return self._visible(narrow_to(self._scan(self._parts(as_of)), keys))
 
     def changes(self, version: int) -> DataFrame:
         """The rows of one upsert, with `PREVIOUS` if its writer supplied it."""
         schema = StructType([*self.schema, StructField(PREVIOUS, self.schema)])
-        return read_table(self.spark, self._folder(_CHANGES, version), schema)
+        return read_table(self.spark, self._folder(_Part(version, _CHANGES)), schema)
 
     def upsert(self, version: int, rows: DataFrame, delete_where: Column | None = None) -> None:
         """Insert or replace `rows`, one per key; those that meet `delete_where` are removed."""
-        marked = rows if delete_where is None else rows.withColumn(DELETED, delete_where)
-        self._write(marked, _CHANGES, version)
-        parts = [*self._parts(version - 1), (_CHANGES, version)]
-        if len(parts) > self.compact_after:
-            self.replace(version, self._visible(self._resolve(self._scan(parts), len(parts))))
+        marked = rows if delete_where is None else rows.withColumn(_DELETED, delete_where)
+        self._write(marked, _Part(version, _CHANGES))
+        if len(self._parts(version)) > self.compact_after:
+            self.replace(version, self.read(version))
 
     def replace(self, version: int, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
-        self._write(rows.select(*self.schema.names), _SNAPSHOT, version)
+        self._write(rows.select(*self.schema.names), _Part(version, _SNAPSHOT))
 
-    def _write(self, rows: DataFrame, kind: str, version: int) -> None:
+    def _write(self, rows: DataFrame, part: _Part) -> None:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.mode("overwrite").parquet(self._folder(kind, version))
+        writer.mode("overwrite").parquet(self._folder(part))
 
-    def _folder(self, kind: str, version: int) -> str:
-        return f"{self.path}/{kind}={version}"
+    def _folder(self, part: _Part) -> str:
+        return f"{self.path}/{part.kind}={part.version}"
 
-    def _parts(self, as_of: int | None) -> list[tuple[str, int]]:
+    def _parts(self, as_of: int | None) -> list[_Part]:
         """The complete folders that make up a version: its last snapshot, then the changes."""
-        folders = [
-            (kind, int(number))
+        stored = [
+            _Part(int(version), kind)
             for kind in (_CHANGES, _SNAPSHOT)
-            for number in partition_values(self.spark, self.path, kind)
-            if as_of is None or int(number) <= as_of
+            for version in partition_values(self.spark, self.path, kind)
+            if as_of is None or int(version) <= as_of
         ]
         parts = []
-        for kind, version in sorted(folders, key=lambda f: (f[1], f[0] == _SNAPSHOT), reverse=True):
-            if exists(self.spark, f"{self._folder(kind, version)}/_SUCCESS"):
-                parts.insert(0, (kind, version))
-                if kind == _SNAPSHOT:
+        for part in sorted(stored, reverse=True):
+            if exists(self.spark, f"{self._folder(part)}/_SUCCESS"):
+                parts.insert(0, part)
+                if part.kind == _SNAPSHOT:
                     break
         return parts
 
-    def _scan(self, parts: list[tuple[str, int]]) -> DataFrame:
+    def _scan(self, parts: list[_Part]) -> DataFrame:
         """All rows in `parts`. The column `changes` is their version, or null in the snapshot."""
-        stored = StructType([*self.schema, *fields(**{DELETED: FLAG, _CHANGES: WHOLE})])
+        stored = StructType([*self.schema, *fields(**{_DELETED: FLAG, _CHANGES: WHOLE})])
         reader = self.spark.read.schema(stored).option("basePath", self.path)
         scans = [
-            reader.parquet(*(self._folder(*part) for part in same_kind)).drop(_SNAPSHOT)
-            for _, same_kind in groupby(parts, key=lambda part: part[0])
+            reader.parquet(*map(self._folder, same_kind)).drop(_SNAPSHOT)
+            for _, same_kind in groupby(parts, key=lambda part: part.kind)
         ]
         return reduce(DataFrame.unionByName, scans) if scans else empty_table(self.spark, stored)
 
-    def _resolve(self, rows: DataFrame, part_count: int) -> DataFrame:
-        return keep_latest(rows, self.key, _CHANGES) if part_count > 1 else rows
-
     def _visible(self, rows: DataFrame) -> DataFrame:
-        return rows.where(~F.col(DELETED).eqNullSafe(True)).select(*self.schema.names)
+        return rows.where(~F.col(_DELETED).eqNullSafe(True)).select(*self.schema.names)

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderlake.functions.dates import as_date, date_literal
-from orderlake.schemas import INGESTION_DATE
-from orderlake.sources.files import partition_values
+from orderlake.schemas import INGESTION_DATE, LOAD_ID
+from orderlake.sources.files import exists, partition_values
 from orderlake.sources.literals import empty_table
 
 
@@ -23,6 +23,11 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return table if table.columns == schema.names else table.select(*schema.names)
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """`read_table` for a table that no run may have written yet."""
+    return read_table(spark, path, schema) if exists(spark, path) else empty_table(spark, schema)
+
+
 def read_evolved(spark: SparkSession, path: str) -> DataFrame:
     """A table with the columns of all its files; older files give null for newer columns."""
     return spark.read.parquet(path, mergeSchema=True)
@@ -33,47 +38,58 @@ def stored_dates(spark: SparkSession, path: str) -> list[date]:
     return sorted(map(as_date, partition_values(spark, path, INGESTION_DATE)))
 
 
-def read_dates(
-    spark: SparkSession,
-    path: str,
-    first: date | str,
-    last: date | str,
-    schema: StructType | None = None,
+def dates_in(rows: DataFrame) -> set[date]:
+    """The ingestion dates that occur in `rows`."""
+    return {row[INGESTION_DATE] for row in rows.select(INGESTION_DATE).distinct().collect()}
+
+
+def read_partitions(
+    spark: SparkSession, path: str, days: Collection[date], schema: StructType
 ) -> DataFrame:
-    """The rows ingested from `first` through `last`, by default with all columns they have.
+    """The given dates of a table stored by ingestion date. No other date's files are listed."""
+    folders = [_date_folder(path, day) for day in stored_dates(spark, path) if day in days]
+    if not folders:
+        return empty_table(spark, schema)
+    table = spark.read.schema(schema).option("basePath", path).parquet(*folders)
+    return table.select(*schema.names)
+
+
+def read_dates(spark: SparkSession, path: str, first: date | str, last: date | str) -> DataFrame:
+    """The rows ingested from `first` through `last`, with all columns that they have.
 
     If the table is stored by ingestion date, the files of other dates are not even listed.
     """
     first, last = as_date(first), as_date(last)
     if first > last:
         raise ValueError(f"the date range starts on {first}, after its end on {last}")
-    reader = spark.read.schema(schema) if schema else spark.read
-    wanted = [_date_folder(path, day) for day in stored_dates(spark, path) if first <= day <= last]
-    if wanted:
-        table = reader.option("basePath", path).parquet(*wanted, mergeSchema=True)
+    folders = [_date_folder(path, day) for day in stored_dates(spark, path) if first <= day <= last]
+    if folders:
+        table = spark.read.option("basePath", path).parquet(*folders, mergeSchema=True)
     else:
-        table = reader.parquet(path)
+        table = spark.read.parquet(path)
     return table.where(F.col(INGESTION_DATE).between(date_literal(first), date_literal(last)))
 
 
 def append_by_date(rows: DataFrame, path: str) -> None:
     """Add rows to a table stored by ingestion date. No existing file is touched."""
+    _require_layout(rows.sparkSession, path, by_load=False)
     _by_date(rows).mode("append").parquet(path)
 
 
-def replace_dates(rows: DataFrame, path: str, *subfolders: str) -> None:
-    """Replace the partitions that occur in `rows`, and leave all others as they are.
+def append_load(rows: DataFrame, path: str, load_id: str) -> None:
+    """`append_by_date` that is safe to repeat: a load has its own folder within each date."""
+    _require_layout(rows.sparkSession, path, by_load=True)
+    _replace_partitions(_by_date(rows.withColumn(LOAD_ID, F.lit(load_id)), LOAD_ID), path)
 
-    A partition is an ingestion date, further divided by the columns in `subfolders`.
-    """
-    writer = _by_date(rows, *subfolders).option("partitionOverwriteMode", "dynamic")
-    writer.mode("overwrite").parquet(path)
+
+def replace_dates(rows: DataFrame, path: str) -> None:
+    """Replace the ingestion dates that occur in `rows`, and leave all others as they are."""
+    _replace_partitions(_by_date(rows), path)
 
 
 def replace_date(rows: DataFrame, path: str) -> None:
     """`replace_dates` for rows of a single date, which need no shuffle to be kept together."""
-    writer = rows.write.partitionBy(INGESTION_DATE).option("partitionOverwriteMode", "dynamic")
-    writer.mode("overwrite").parquet(path)
+    _replace_partitions(rows.write.partitionBy(INGESTION_DATE), path)
 
 
 def blank_dates(spark: SparkSession, path: str, schema: StructType, days: Collection[date]) -> None:
@@ -99,5 +115,17 @@ def _by_date(rows: DataFrame, *subfolders: str) -> DataFrameWriter:
     return rows.hint("rebalance", INGESTION_DATE).write.partitionBy(INGESTION_DATE, *subfolders)
 
 
+def _replace_partitions(writer: DataFrameWriter, path: str) -> None:
+    writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(path)
+
+
+def _require_layout(spark: SparkSession, path: str, by_load: bool) -> None:
+    """Spark cannot read a table in which only some files lie in a folder of their load."""
+    other_layout = "*.parquet" if by_load else f"{LOAD_ID}=*"
+    days = stored_dates(spark, path)
+    if days and exists(spark, f"{_date_folder(path, days[0])}/{other_layout}"):
+        raise ValueError(f"{path} must be filled either by streams or by batch runs, not by both")
+
+
 def _date_folder(path: str, day: date) -> str:
     return f"{path.rstrip('/')}/{INGESTION_DATE}={day.isoformat()}"

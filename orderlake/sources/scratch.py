@@ -1,38 +1,49 @@
 """Intermediate tables in the shared folder named by `spark.checkpoint.dir`."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.sources.files import make_temporary_folder
+from orderlake.sources.files import TemporaryFolder
+from orderlake.sources.parquet import create_table
 
 _SETTING = "spark.checkpoint.dir"
 
 
-def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    configured = spark.conf.get(_SETTING, None) or context.getCheckpointDir()
-    if configured:
-        return configured
-    if not context.master.startswith("local"):
-        raise ValueError(f"set {_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="orderlake-"))
-    return context.getCheckpointDir()
+def temporary_folder(spark: SparkSession) -> TemporaryFolder:
+    """A new, empty folder that lasts for one `with` block."""
+    return TemporaryFolder(spark, _shared_folder(spark))
 
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder that lasts until the application ends."""
-    return make_temporary_folder(spark, _shared_folder(spark), "orderlake")
+    return temporary_folder(spark).path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into scratch space and return a scan of the result.
 
-    Unlike a cache, the table survives the loss of executors. It also makes a good join side: its
-    size is known, so Spark broadcasts it only below the broadcast threshold, and above it both
-    sides get a plain shuffle, which adaptive execution needs in order to split a hot key.
+    Unlike a cache, the table survives the loss of executors. Its size is known too, so in a join
+    Spark broadcasts it only if it is below the broadcast threshold.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return create_table(rows, f"{scratch_folder(rows.sparkSession)}/rows")
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """`materialize` for a table that is not needed after the `with` block."""
+    with temporary_folder(rows.sparkSession) as folder:
+        yield create_table(rows, f"{folder}/rows")
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    configured = spark.conf.get(_SETTING, None) or context.getCheckpointDir()
+    if configured:
+        return configured
+    if not context.master.startswith("local"):
+        raise ValueError(f"set {_SETTING} to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="orderlake-"))
+    return context.getCheckpointDir()

@@ -1,20 +1,36 @@
-"""Streams that only ever add rows. Spark's file sink commits each of them exactly once."""
+"""Streams that only ever add rows to a table, each row exactly once."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructField, StructType
 
-from orderlake.functions.dates import utc_instant
 from orderlake.functions.order_rules import is_corrupt
 from orderlake.operators.cleaning import clean_orders, unusable_rows
+from orderlake.operators.joins import narrow_to, salted_join
 from orderlake.operators.timeline import current_versions
-from orderlake.schemas import INGESTION_DATE, ORDER_FEED, TIME
+from orderlake.schemas import (
+    CUSTOMER,
+    FLAG,
+    INGESTION_DATE,
+    LINEAGE,
+    LOAD_ID,
+    ORDER_FEED,
+    TEXT,
+    fields,
+    subset,
+)
+from orderlake.sources.parquet import append_load, dates_in, read_partitions
 from orderlake.sources.scratch import materialize
+from orderlake.streaming.runner import load_writer
 
+# What `first_occurrence_writer` compares and writes.
+DAILY_CONTENT = StructType([LINEAGE[INGESTION_DATE], *ORDER_FEED])
 
-def append_writer(rows: DataFrame, path: str, progress_path: str) -> DataStreamWriter:
-    """Append the stream `rows` to a Parquet table."""
-    return rows.writeStream.format("parquet").options(path=path, checkpointLocation=progress_path)
+_ATTRIBUTES = ("customer_name", "city", "segment")
+
+# What `enrichment_writer` adds to an order.
+ENRICHMENT = StructType([*fields(matched=FLAG), *subset(CUSTOMER, *_ATTRIBUTES)])
 
 
 def cleaning_writers(
@@ -22,42 +38,60 @@ def cleaning_writers(
 ) -> list[DataStreamWriter]:
     """Send each bronze row to the clean table or, with a reason, to quarantine.
 
-    These are two streams rather than one with two writes, so that each sink commits atomically.
+    These are two streams rather than one with two writes, so that Spark's file sink can commit
+    each table atomically.
     """
-    writers = [
-        append_writer(clean_orders(bronze), clean_path, f"{progress_path}/clean"),
-        append_writer(unusable_rows(bronze), quarantine_path, f"{progress_path}/quarantine"),
+
+    def writer(rows: DataFrame, path: str, name: str) -> DataStreamWriter:
+        options = {"path": path, "checkpointLocation": f"{progress_path}/{name}"}
+        return rows.writeStream.format("parquet").partitionBy(INGESTION_DATE).options(**options)
+
+    return [
+        writer(clean_orders(bronze), clean_path, "clean"),
+        writer(unusable_rows(bronze), quarantine_path, "quarantine"),
     ]
-    return [writer.partitionBy(INGESTION_DATE) for writer in writers]
 
 
-def first_occurrences(bronze: DataFrame, open_days: int = 1) -> DataFrame:
-    """The readable rows of a stream, without those whose content already came on the same date.
+def first_occurrence_writer(bronze: DataFrame, path: str, progress_path: str) -> DataStreamWriter:
+    """Pass on the readable rows, but none whose content already came on the same ingestion date.
 
-    Only the latest `open_days` ingestion dates are remembered, so the stream must deliver its dates
-    in order to within that many days. The order's own date plays no part in this.
+    The stream's only state is what it has written for the dates of the current micro-batch, so a
+    day that is over is forgotten. A watermark would bound the state too, but it would lose late
+    rows, and `dropDuplicates` on a stream sends every copy of a row to the same task.
     """
-    content = [INGESTION_DATE, *ORDER_FEED.names]
-    return (
-        bronze.where(~is_corrupt())
-        .select(*content, utc_instant(F.col(INGESTION_DATE).cast(TIME)).alias("_day"))
-        # State compares keys by their bytes; adding 0 turns -0.0 into 0.0.
-        .withColumn("order_amount", F.col("order_amount") + 0.0)
-        .withWatermark("_day", f"{open_days} days")
-        .dropDuplicates()
-        .drop("_day")
-    )
-
-
-def with_current_customer(orders: DataFrame, dimension: DataFrame) -> DataFrame:
-    """Add `matched` and the customer's current name, city and segment to each order row.
-
-    The dimension is reduced to one row per customer once, here, and not in every micro-batch. A
-    running stream therefore sees changes to it only after a restart.
+    written = StructType([*DAILY_CONTENT, StructField(LOAD_ID, TEXT)])
+
+    def pass_on(batch: DataFrame, load_id: str) -> None:
+        open_days = read_partitions(batch.sparkSession, path, dates_in(batch), written)
+        firsts = (
+            batch.unionByName(open_days.where(F.col(LOAD_ID) != load_id), allowMissingColumns=True)
+            .groupBy(*DAILY_CONTENT.names)
+            .agg(F.count(LOAD_ID).alias("_passed_on"))
+            .where(F.col("_passed_on") == 0)
+        )
+        append_load(firsts.select(*DAILY_CONTENT.names), path, load_id)
+
+    readable = bronze.where(~is_corrupt()).select(*DAILY_CONTENT.names)
+    return load_writer(readable, pass_on, progress_path)
+
+
+def enrichment_writer(
+    orders: DataFrame, dimension: DataFrame, path: str, progress_path: str
+) -> DataStreamWriter:
+    """Append each order row with `matched` and its customer's current name, city and segment.
+
+    The dimension is reduced to one row per customer once, here, so a running stream sees changes
+    to it only after a restart. Unlike a stream-static join, a micro-batch then shuffles only the
+    customers that it needs, and spreads a marketplace's orders over many tasks.
     """
-    attributes = ["customer_name", "city", "segment"]
-    current = current_versions(dimension, "customer_id", attributes)
-    customers = materialize(current.select("customer_id", *attributes, "is_current"))
-    return orders.join(customers, "customer_id", "left").select(
-        *orders.columns, F.col("is_current").isNotNull().alias("matched"), *attributes
-    )
+    current = current_versions(dimension, "customer_id", _ATTRIBUTES)
+    customers = materialize(current.select("customer_id", *_ATTRIBUTES, "is_current"))
+
+    def enrich(batch: DataFrame, load_id: str) -> None:
+        needed = narrow_to(customers, batch.select("customer_id"))
+        enriched = salted_join(batch, needed, "customer_id", "left").select(
+            *batch.columns, F.col("is_current").isNotNull().alias("matched"), *_ATTRIBUTES
+        )
+        enriched.write.mode("overwrite").parquet(f"{path}/{LOAD_ID}={load_id}")
+
+    return load_writer(orders, enrich, progress_path)

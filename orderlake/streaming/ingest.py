@@ -7,12 +7,10 @@ from pyspark.sql.types import StructType
 
 from orderlake.functions.dates import utc_wall_clock
 from orderlake.plans.bronze import bronze_rows, report_files, with_lineage
-from orderlake.schemas import FLAG, ORDER_FEED, TEXT, WHOLE, fields
+from orderlake.schemas import FLAG, LOAD_ID, ORDER_FEED, TEXT, WHOLE, fields
 from orderlake.sources.landing import inspect_files, read_lines
-from orderlake.sources.parquet import overwrite_table, read_table, replace_dates
-from orderlake.streaming.runner import BATCH_BYTES
-
-LOAD_ID = "_load_id"
+from orderlake.sources.parquet import append_load, overwrite_table, read_or_empty
+from orderlake.streaming.runner import BATCH_BYTES, load_writer
 
 _FILE_LOG = StructType(fields(file_name=TEXT, header=TEXT, accepted=FLAG, data_lines=WHOLE))
 
@@ -35,20 +33,16 @@ def ingest_writer(
     does not list is its modification time in UTC, not the time of the run.
     """
 
-    def load(lines: DataFrame, batch_id: int) -> None:
-        stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        load_id = f"{stream_id}-{batch_id}"
+    def load(lines: DataFrame, load_id: str) -> None:
         files = inspect_files(lines, schema, by_name)
         files = with_lineage(files, source_system, utc_wall_clock(F.col("modified_at")), manifest)
         logged = overwrite_table(files, f"{progress_path}/files/{LOAD_ID}={load_id}")
-        rows = bronze_rows(lines, report_files(logged, schema), schema)
-        replace_dates(rows.withColumn(LOAD_ID, F.lit(load_id)), bronze_path, LOAD_ID)
+        append_load(bronze_rows(lines, report_files(logged, schema), schema), bronze_path, load_id)
 
     stream = read_lines(spark.readStream.option("maxBytesPerTrigger", BATCH_BYTES), source_path)
-    writer = stream.writeStream.foreachBatch(load)
-    return writer.option("checkpointLocation", f"{progress_path}/stream")
+    return load_writer(stream, load, f"{progress_path}/stream")
 
 
 def file_log(spark: SparkSession, progress_path: str) -> DataFrame:
     """Every file that the stream has seen, with its header and whether it was accepted."""
-    return read_table(spark, f"{progress_path}/files", _FILE_LOG)
+    return read_or_empty(spark, f"{progress_path}/files", _FILE_LOG)

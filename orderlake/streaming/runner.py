@@ -5,6 +5,7 @@ scheduler, or call its `start()` to keep it running.
 """
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -12,15 +13,32 @@ from pyspark.sql.types import StructType
 
 log = logging.getLogger(__name__)
 
-# The input of one micro-batch, and hence of any one task, is limited to this many bytes.
-BATCH_BYTES = 64 * 1024**3
+# A backlog is worked off in micro-batches of this many bytes, so that a stop loses little work.
+BATCH_BYTES = 256 * 1024**3
 
 
 def read_stream(
-    spark: SparkSession, path: str, schema: StructType, batch_bytes: int = BATCH_BYTES
+    spark: SparkSession, path: str, schema: StructType, batch_bytes: int | None = BATCH_BYTES
 ) -> DataFrame:
-    """The Parquet files under `path` as a stream, oldest file first."""
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(path)
+    """The Parquet files under `path` as a stream, oldest file first.
+
+    Without `batch_bytes` a micro-batch takes all new files. A job with a watermark needs that if
+    the files were not written in the order of their rows' times.
+    """
+    limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
+    return spark.readStream.schema(schema).options(**limit).parquet(path)
+
+
+def load_writer(
+    rows: DataFrame, load: Callable[[DataFrame, str], None], progress_path: str
+) -> DataStreamWriter:
+    """Call `load` with each micro-batch and an id, which recurs only if the batch is repeated."""
+
+    def with_id(batch: DataFrame, number: int) -> None:
+        stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        load(batch, f"{stream_id}-{number}")
+
+    return rows.writeStream.foreachBatch(with_id).option("checkpointLocation", progress_path)
 
 
 def run_available(*writers: DataStreamWriter) -> None:

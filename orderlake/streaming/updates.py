@@ -25,7 +25,7 @@ def update_writer(
     def apply(batch: DataFrame, batch_id: int) -> None:
         target.apply(batch, first_version + batch_id)
 
-    writer = rows.writeStream.outputMode("update").foreachBatch(apply)
+    writer = rows.select(*target.inputs).writeStream.outputMode("update").foreachBatch(apply)
     return writer.option("checkpointLocation", progress_path)
 
 
@@ -74,6 +74,7 @@ class WindowMetrics(MaintainedTable):
     )
 
     def __init__(self, spark: SparkSession, path: str):
+        self.inputs = self._SCHEMA.names
         self.table = KeyedTable(spark, path, self._SCHEMA, ["window_start", "_source_system"])
 
     def _write_version(self, rows: DataFrame, version: int) -> None:
