@@ -16,8 +16,9 @@ from orderlake.plans.gold import check_gold, run_gold
 from orderlake.plans.medallion import Lakehouse, run_medallion
 from orderlake.plans.silver import load_quarantine, load_silver
 from orderlake.quality.checks import DRIFT_THRESHOLD_PCT, enforce, run_checks
+from orderlake.queries.catalog import all_queries, purpose
 from orderlake.session import build_session
-from orderlake.sources.parquet import read_dates
+from orderlake.sources.parquet import create_table, read_dates
 from orderlake.streaming.ingest import ingest_writer
 from orderlake.streaming.runner import run_available
 
@@ -68,13 +69,28 @@ def medallion(spark: SparkSession, args: argparse.Namespace) -> None:
     run_medallion(spark, args.source_path, lakehouse, args.source_system, args.run_time)
 
 
+def query(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a ready-made query over a folder of Parquet tables."""
+    result = all_queries()[args.name](spark, args.data_dir)
+    if args.output_path:
+        create_table(result, args.output_path)
+    else:
+        result.show(truncate=40)
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="orderlake", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
     now = as_time(datetime.now(timezone.utc))
 
-    def add(command: Command, *paths: str) -> Callable[..., argparse.Action]:
-        sub = commands.add_parser(command.__name__, help=command.__doc__)
+    def add(command: Command, *paths: str, epilog: str = "") -> Callable[..., argparse.Action]:
+        sub = commands.add_parser(
+            command.__name__,
+            help=command.__doc__,
+            description=command.__doc__,
+            epilog=epilog,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         sub.set_defaults(command=command)
         for path in paths:
             sub.add_argument(path)
@@ -106,6 +122,12 @@ def build_parser() -> argparse.ArgumentParser:
 
     option = add(medallion, "source_path", "lakehouse_path")
     option("--source-system", required=True)
+
+    queries = all_queries()
+    listing = "\n".join(f"  {name:27}{purpose(function)}" for name, function in queries.items())
+    option = add(query, "data_dir", epilog=f"queries:\n{listing}")
+    option("name", choices=queries, metavar="name")
+    option("--output-path", help="write the result here instead of showing its first rows")
     return parser
 
 

@@ -30,3 +30,8 @@ def plain_number(column: Column | str) -> Column:
     """Text such as ` -12.50` as a double; null for anything else, NaN and exponents included."""
     text = F.trim(column)
     return F.when(text.rlike(_PLAIN_NUMBER), text.try_cast("double"))
+
+
+def loose_spelling(column: Column | str) -> Column:
+    """The text in upper case and without any white space. Only for suggesting matches."""
+    return F.upper(F.regexp_replace(column, r"[\s\p{Z}]", ""))

@@ -3,35 +3,41 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _REGULARISATION = 0.001
 
+# No label is taken as quite certain, so the weights stay finite even if the outcomes never overlap.
+_DOUBT = 0.005
+
 
 @dataclass(frozen=True)
 class Classifier:
     """A fitted model. Its features are given as columns, in the same order for every call."""
 
-    model: LogisticRegressionModel
+    model: GeneralizedLinearRegressionModel
 
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[Column], label: str) -> "Classifier":
-        """Learn the boolean column `label`. Unless both outcomes occur, every score will be 0.5."""
-        examples = rows.select(_vector(features), F.col(label).cast("double").alias("label"))
-        examples.persist()
+        """Learn the boolean column `label`. Unless both outcomes occur, every score will be 0.5.
+
+        With few features, reweighted least squares needs far fewer passes than a gradient method.
+        """
+        learner = GeneralizedLinearRegression(family="binomial", regParam=_REGULARISATION, tol=0.01)
+        target = F.when(F.col(label), 1 - _DOUBT).otherwise(_DOUBT)
+        examples = rows.select(_vector(features), target.alias("label")).persist()
         try:
-            learnable = tuple(examples.agg(F.min("label"), F.max("label")).first()) == (0.0, 1.0)
-            learner = LogisticRegression(regParam=_REGULARISATION, tol=1e-4)
+            learnable = examples.agg(F.min("label") < F.max("label")).first()[0]
             return cls(learner.fit(examples if learnable else _coin_toss(rows, len(features))))
         finally:
             examples.unpersist()
 
     @classmethod
     def load(cls, path: str) -> "Classifier":
-        return cls(LogisticRegressionModel.load(path))
+        return cls(GeneralizedLinearRegressionModel.load(path))
 
     def save(self, path: str) -> None:
         self.model.save(path)
@@ -54,11 +60,12 @@ class Scored:
 
 
 def area_under_curve(rows: DataFrame, score: str, label: str) -> float | None:
-    """The area under the ROC curve, from a histogram of 10,001 score levels.
+    """The area under the ROC curve, or None unless both outcomes occur.
 
-    It is None unless both outcomes occur.
+    It is read off a histogram of the log odds in steps of 0.001, which has under 50,000 levels.
     """
-    levels = rows.groupBy(F.floor(F.col(score) * 10_000)).agg(
+    log_odds = F.ln((F.col(score) + 1e-9) / (1 - F.col(score) + 1e-9))
+    levels = rows.groupBy(F.floor(log_odds * 1000)).agg(
         F.count_if(F.col(label)), F.count_if(~F.col(label))
     )
     well_ordered = positives = negatives = 0

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.numbers import is_finite
+from orderlake.operators.ranks import FREQUENCY, histogram
 
 
 def magnitude() -> Column:
@@ -14,12 +15,13 @@ def magnitude() -> Column:
 def price_levels(orders: DataFrame) -> DataFrame:
     """Per product, null being one: `product_orders` and the median magnitude, `usual_magnitude`.
 
-    The median keeps a count per distinct value. Magnitudes are cut to hundredths first, which
-    bounds that state for a best seller and, unlike a sketch, gives the same result on every run.
+    The median is read off a histogram in steps of a hundredth. That bounds its size even for a
+    best seller and, unlike a sketch, gives the same result on every run.
     """
-    return orders.groupBy("product_id").agg(
-        F.count("*").alias("product_orders"),
-        (F.median(F.rint(magnitude() * 100)) / 100).alias("usual_magnitude"),
+    steps = histogram(orders.withColumn("step", F.rint(magnitude() * 100)), "product_id", "step")
+    return steps.groupBy("product_id").agg(
+        F.sum(FREQUENCY).alias("product_orders"),
+        (F.percentile("step", 0.5, F.col(FREQUENCY)) / 100).alias("usual_magnitude"),
     )
 
 

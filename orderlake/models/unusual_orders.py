@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.columns import record
 from orderlake.models.prices import magnitude, price_gap, price_levels
-from orderlake.operators.joins import join_null_safe
+from orderlake.operators.joins import salted_join
 from orderlake.operators.ranks import with_descending_rank
-from orderlake.sources.scratch import materialize
+from orderlake.operators.skew import HotKeys
+from orderlake.sources.scratch import materialize, materialized
+
+_DESCRIBED = ("order_id", "customer_id", "product_id", "order_amount", "order_date", "region")
 
 # A customer's own habits count as much as everyone's once they have this many other orders.
 _PRIOR_ORDERS = 3
@@ -26,28 +29,31 @@ _PRICE_GAP_SCALE = 0.15
 
 def rank_unusual(orders: DataFrame) -> DataFrame:
     """Every order with its `anomaly_score`, its `main_reason`, and its `anomaly_rank` from 1."""
-    described = ["order_id", "customer_id", "product_id", "order_amount", "order_date", "region"]
-    facts = materialize(orders.select(*described)).withColumn("hour", F.hour("order_date"))
+    with materialized(orders.select(*_DESCRIBED)) as stored:
+        scored = materialize(_score(stored.withColumn("hour", F.hour("order_date"))))
+    return with_descending_rank(scored, "anomaly_score", "anomaly_rank")
+
+
+def _score(facts: DataFrame) -> DataFrame:
     order_count, mean, variance = facts.agg(
         F.count("*"), F.zeroifnull(F.avg(magnitude())), F.var_pop(magnitude())
     ).first()
 
     profiled = facts
     for key, profile in (
-        (["product_id"], price_levels(facts)),
-        (["region", "hour"], _region_hours(facts)),
         (["customer_id", "region"], _customer_habits(facts)),
+        (["product_id"], materialize(price_levels(facts))),
+        (["region", "hour"], materialize(_region_hours(facts))),
     ):
-        profiled = join_null_safe(profiled, materialize(profile), key)
+        profiled = salted_join(profiled, profile, key, hot=HotKeys.find(facts, key))
 
     terms = _surprisals(order_count, mean, variance or 1.0)
     reasons = [record(size=F.col(name), reason=F.lit(name)) for name in terms]
-    scored = profiled.withColumns(terms).select(
-        *described,
+    return profiled.withColumns(terms).select(
+        *_DESCRIBED,
         F.round(sum(map(F.col, terms)), 4).alias("anomaly_score"),
         F.greatest(*reasons)["reason"].alias("main_reason"),
     )
-    return with_descending_rank(materialize(scored), "anomaly_score", "anomaly_rank")
 
 
 def _region_hours(facts: DataFrame) -> DataFrame:

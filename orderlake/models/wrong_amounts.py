@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from orderlake.functions.dates import date_literal
 from orderlake.models.classifier import Classifier, Scored, area_under_curve
 from orderlake.models.prices import magnitude, price_gap, price_levels
-from orderlake.operators.joins import join_null_safe
+from orderlake.operators.joins import salted_join
 from orderlake.sources.parquet import create_table
 from orderlake.sources.scratch import materialize
 
@@ -34,7 +34,7 @@ class WrongAmountModel:
 
     def score(self, orders: DataFrame) -> DataFrame:
         """The orders with a finite amount above 0, and their `score` from 0 to 1."""
-        priced = join_null_safe(_scorable(orders), self.prices, "product_id", "left")
+        priced = salted_join(_scorable(orders), self.prices, "product_id", "left")
         score = self.classifier.score(_features(self.prices))
         return priced.select(*orders.columns, score.alias("score"))
 
@@ -46,16 +46,15 @@ def train_and_score(
 
     Later verdicts are used only to measure the model. `model_path` must not exist yet.
     """
+    split = F.when(F.col("reviewed_on") < date_literal(test_from), TRAIN).otherwise(TEST)
     verdicts = reviews.where(F.col("is_wrong").isNotNull()).select(
-        "order_id",
-        F.when(F.col("reviewed_on") < date_literal(test_from), TRAIN).otherwise(TEST).alias("split"),
-        F.col("is_wrong").alias("label"),
+        "order_id", split.alias("split"), F.col("is_wrong").alias("label")
     )
     amounts = _scorable(orders).select("order_id", "product_id", "order_amount")
     labelled = materialize(amounts.join(verdicts, "order_id", "left").fillna({"split": UNLABELLED}))
 
     prices = create_table(price_levels(labelled), f"{model_path}/prices")
-    training = join_null_safe(labelled.where(F.col("split") == TRAIN), prices, "product_id")
+    training = salted_join(labelled.where(F.col("split") == TRAIN), prices, "product_id")
     classifier = Classifier.fit(training, _features(prices), "label")
     classifier.save(f"{model_path}/classifier")
 
@@ -80,4 +79,5 @@ def _features(prices: DataFrame) -> list[Column]:
     gap = F.zeroifnull(price_gap())
     below, above = (F.least(F.greatest(side, F.lit(0.0)), F.lit(1.0)) for side in (-gap, gap))
     rarity = 1 / F.coalesce("product_orders", F.lit(1))
-    return [below, below * below, above, above * above, rarity, rarity * F.abs(magnitude() - typical)]
+    untypical = F.abs(magnitude() - typical)
+    return [below, below * below, above, above * above, rarity, rarity * untypical]

@@ -110,7 +110,7 @@ def row_accounting(bronze: DataFrame) -> DataFrame:
 
 
 def spelling_variants(bronze: DataFrame, codes: Sequence[str] = CODE_COLUMNS) -> DataFrame:
-    """The raw spellings that each source sends for `codes`, and what standardising makes of them."""
+    """The raw spellings of `codes` that each source sends, and their standard forms."""
     standard = standard_code("raw_value")
     return (
         bronze.where(~is_corrupt())

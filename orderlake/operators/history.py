@@ -236,6 +236,32 @@ def splice(
     return build_versions(daily, EFFECTIVE_DATE, key, tracked)
 
 
+def with_inferred_members(
+    dimension: DataFrame, facts: DataFrame, moment: str, key: Names
+) -> DataFrame:
+    """The dimension plus a placeholder version for each key whose facts came before its history.
+
+    A placeholder has `is_inferred` set and no attributes. It holds from the key's first fact until
+    its first version, or is current if there is none, so that the next update closes it.
+    """
+    first_facts = facts.groupBy(*names(key)).agg(F.min(F.to_date(moment)).alias("valid_from"))
+    histories = dimension.groupBy(*names(key)).agg(F.min("valid_from").alias("_known_since"))
+    placeholders = (
+        first_facts.dropna()
+        .join(histories, names(key), "left")
+        .select(
+            *names(key),
+            "valid_from",
+            F.coalesce("_known_since", date_literal(OPEN_END)).alias("valid_to"),
+            F.col("_known_since").isNull().alias("is_current"),
+            F.lit(True).alias("is_inferred"),
+        )
+        .where(F.col("valid_from") < F.col("valid_to"))
+    )
+    extended = dimension.unionByName(placeholders, allowMissingColumns=True)
+    return extended.fillna({"is_inferred": False})
+
+
 def _next_start(in_time: WindowSpec) -> Column:
     return F.expr(f"lead({_START}) IGNORE NULLS").over(in_time)
 

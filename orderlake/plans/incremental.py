@@ -246,6 +246,6 @@ class AttributeHistory(MaintainedTable):
 
 
 def _ranked_columns(ranking: Sequence[str], without: Sequence[str] = ()) -> list[str]:
-    """The columns of an order besides its id. The ranking leads, so a struct of them sorts by it."""
+    """An order's columns besides its id. The ranking leads, so a struct of them sorts by it."""
     placed = {"order_id", *ranking, *without}
     return [*ranking, *(n for n in [*ORDER_FEED.names, "_dq_amount_valid"] if n not in placed)]

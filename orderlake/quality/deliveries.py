@@ -1,7 +1,7 @@
 """Feedback for the owners of a source: what is wrong with the files they delivered.
 
-Both reports read the archive of deliveries: `files` (file_name, header) and `lines` (seq,
-file_name, line). They judge by the same rules as the bronze job.
+The reports read the archive of deliveries: `files` (file_name, source_system, arrived_at, header)
+and `lines` (seq, file_name, line). They judge by the same rules as the bronze job.
 """
 
 from collections.abc import Mapping
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from orderlake.functions.columns import record
+from orderlake.functions.columns import hashed_key, record
 from orderlake.functions.csv_lines import (
     WRONG_WIDTH,
     convert,
@@ -77,3 +77,33 @@ def parse_errors(
         .select("seq", "file_name", F.inline(F.array(*errors)))
         .where(F.col("error").isNotNull())
     )
+
+
+def resent_files(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per file, how many data lines are new and how many repeat a line that arrived before.
+
+    The ingest stream knows a file only by its name, so a file sent again under another name is
+    loaded twice. `is_resend` marks these files: they have data, but none of it is new.
+    """
+    data = lines.where(~is_blank("line"))
+    sizes = data.groupBy("file_name").agg(F.count("*").alias("data_lines"))
+    first_deliveries = (
+        data.join(files, "file_name")
+        .groupBy(*hashed_key("line"))
+        .agg(F.min(F.struct("arrived_at", "file_name"))["file_name"].alias("file_name"))
+        .groupBy("file_name")
+        .agg(F.count("*").alias("new_lines"))
+    )
+    total, new = F.zeroifnull("data_lines"), F.zeroifnull("new_lines")
+    return (
+        files.join(sizes, "file_name", "left")
+        .join(first_deliveries, "file_name", "left")
+        .select(
+            "file_name",
+            "source_system",
+            total.alias("data_lines"),
+            new.alias("new_lines"),
+            (total - new).alias("repeated_lines"),
+            ((total > 0) & (new == 0)).alias("is_resend"),
+        )
+    )

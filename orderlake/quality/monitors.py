@@ -16,7 +16,7 @@ from orderlake.functions.order_rules import (
     is_corrupt,
     is_usable,
 )
-from orderlake.functions.text import is_blank, is_filled, standard_code
+from orderlake.functions.text import is_blank, is_filled, loose_spelling, standard_code
 from orderlake.operators.ranks import FREQUENCY, histogram, quantile_position
 from orderlake.operators.series import fill_days, ingestion_calendar
 from orderlake.quality.checks import (
@@ -268,3 +268,21 @@ def join_problems(orders: DataFrame, dimension: DataFrame, key: str = "customer_
             (F.col("order_count") * current).alias("joined_rows"),
         )
     )
+
+
+def near_miss_keys(orders: DataFrame, dimension: DataFrame, key: str = "customer_id") -> DataFrame:
+    """The keys of orders that the dimension lacks, but has in another case or with other spacing.
+
+    `suggested_key` is the least of the `candidates` that the dimension has.
+    """
+    known = dimension.select(key).distinct()
+    spellings = known.groupBy(loose_spelling(key).alias("_spelling")).agg(
+        F.min(key).alias("suggested_key"), F.count("*").alias("candidates")
+    )
+    return (
+        orders.groupBy(key)
+        .agg(F.count("*").alias("order_count"))
+        .join(known, key, "left_anti")
+        .join(spellings, loose_spelling(key) == F.col("_spelling"))
+        .drop("_spelling")
+    )

@@ -43,7 +43,7 @@ def daily_quantiles(
     shares: Mapping[str, float] = QUANTILES,
     rank_error: float = 0.0005,
 ) -> DataFrame:
-    """Quantiles of the finite values per ingestion date, each off by at most `rank_error` in rank."""
+    """Quantiles of each ingestion date's finite values, off by at most `rank_error` in rank."""
     estimates = F.percentile_approx(column, list(shares.values()), round(1 / rank_error))
     return (
         table.where(is_finite(column))

@@ -86,6 +86,14 @@ SELECT seq, file_name, error, bad_value, field_count::INT AS field_count FROM (
     UNION ALL SELECT *, 'BAD_DATE', date_text FROM parsed WHERE bad_date AND NOT wrong_width)
 WHERE declared"""
 
+RESENT_FILES = """
+WITH numbered AS (
+    SELECT file_name, row_number() OVER (PARTITION BY line ORDER BY arrived_at, file_name) AS copy
+    FROM landing_lines JOIN landing_files USING (file_name) WHERE trim(line, ' ') <> '')
+SELECT file_name, source_system, count(copy) AS data_lines, count(*) FILTER (copy = 1) AS new_lines,
+       count(*) FILTER (copy > 1) AS repeated_lines, coalesce(min(copy) > 1, false) AS is_resend
+FROM landing_files LEFT JOIN numbered USING (file_name) GROUP BY ALL"""
+
 
 def _described(table: str) -> str:
     return f"""

@@ -10,7 +10,7 @@ from orderlake.operators.cleaning import clean_orders
 from orderlake.operators.latest import BY_ARRIVAL_NUMBER, keep_latest_per_day, latest_orders
 from orderlake.operators.skew import HotKeys
 from orderlake.plans.dimension import run_merge
-from orderlake.queries.tables import RUN_TIME, load, table_path
+from orderlake.queries.tables import RUN_TIME, load, load_orders, table_path
 from orderlake.schemas import INGESTION_DATE
 from orderlake.sources.parquet import create_table
 from orderlake.sources.scratch import scratch_folder
@@ -56,6 +56,12 @@ def scd2_history_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return _store(timeline.repair(_dimension(spark, data_dir), KEY, TRACKED))
 
 
+def scd2_inferred_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dimension with placeholders for customers who ordered before it knew of them."""
+    dimension, orders = _dimension(spark, data_dir), load_orders(spark, data_dir)
+    return _store(history.with_inferred_members(dimension, orders, "order_date", KEY))
+
+
 def scd2_order_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history of each order's status, amount and region, by the date it was loaded."""
     clean = clean_orders(load(spark, data_dir, "bronze_orders"))

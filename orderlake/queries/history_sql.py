@@ -89,7 +89,8 @@ _STATEMENTS = f"""
           SELECT *, effective_date AS valid_from FROM customer_updates
           WHERE customer_id IS NOT NULL)
     QUALIFY row_number() OVER (
-        PARTITION BY customer_id, valid_from ORDER BY seq DESC NULLS LAST, {GREATEST_VERSION}) = 1"""
+        PARTITION BY customer_id, valid_from
+        ORDER BY seq DESC NULLS LAST, {GREATEST_VERSION}) = 1"""
 
 SPLICED_DIMENSION = versions_from(
     _STATEMENTS, "customer_id", "valid_from", "customer_name, city", "customer_name, city"
@@ -97,7 +98,8 @@ SPLICED_DIMENSION = versions_from(
 
 _DAILY_ORDERS = f"""
     WITH {CLEAN} FROM clean
-    QUALIFY row_number() OVER (PARTITION BY order_id, _ingestion_date ORDER BY {NEWEST_FIRST}) = 1"""
+    QUALIFY row_number() OVER (
+        PARTITION BY order_id, _ingestion_date ORDER BY {NEWEST_FIRST}) = 1"""
 
 ORDER_HISTORY = versions_from(
     _DAILY_ORDERS,
@@ -124,6 +126,19 @@ SELECT customer_id, customer_name, city, day AS valid_from,
        valid_to = {OPEN_END} AS is_current
 FROM runs QUALIFY covered"""
 
+DIMENSION_WITH_PLACEHOLDERS = f"""
+WITH {ORDERS},
+early AS (
+    SELECT o.customer_id, min(order_date)::DATE AS first_day
+    FROM orders o ANTI JOIN dim_customer d
+      ON d.customer_id = o.customer_id AND valid_from <= order_date::DATE
+    WHERE order_date::DATE < {OPEN_END} GROUP BY ALL)
+SELECT *, false AS is_inferred FROM dim_customer
+UNION ALL BY NAME
+SELECT customer_id, first_day AS valid_from, coalesce(min(d.valid_from), {OPEN_END}) AS valid_to,
+       count(d.valid_from) = 0 AS is_current, true AS is_inferred
+FROM early LEFT JOIN dim_customer d USING (customer_id) GROUP BY customer_id, first_day"""
+
 CUSTOMERS_ON_A_DAY = f"""
 SELECT customer_id, customer_name, city, segment, valid_from, valid_to,
        count(*) OVER (PARTITION BY customer_id) AS covering_rows
@@ -173,7 +188,8 @@ WITH days AS (
     SELECT unnest(generate_series(DATE '2022-01-01', DATE '2025-08-01', INTERVAL 1 MONTH))::DATE
         AS day),
 present AS (
-    SELECT customer_id, day, city FROM days JOIN dim_customer ON valid_from <= day AND day < valid_to
+    SELECT customer_id, day, city
+    FROM days JOIN dim_customer ON valid_from <= day AND day < valid_to
     QUALIFY row_number() OVER (PARTITION BY customer_id, day ORDER BY {GREATEST_VERSION}) = 1),
 moves AS (
     SELECT b.day, a.city AS origin, b.city AS destination

@@ -43,12 +43,10 @@ def dq_rule_table_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_warehouse_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The critical checks on the single and composite keys of other warehouse tables."""
-    reports = [
-        run_checks(
-            load_as_stored(spark, data_dir, name), name, [NotEmpty(), NoNulls(key), NoDuplicates(key)]
-        )
-        for name, key in _WAREHOUSE_KEYS.items()
-    ]
+    reports = []
+    for name, key in _WAREHOUSE_KEYS.items():
+        checks = [NotEmpty(), NoNulls(key), NoDuplicates(key)]
+        reports.append(run_checks(load_as_stored(spark, data_dir, name), name, checks))
     return reduce(DataFrame.unionByName, reports).select(
         "table_name",
         "check_type",
@@ -106,6 +104,12 @@ def dq_customer_join_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitors.join_problems(load_orders(spark, data_dir), dimension)
 
 
+def dq_near_miss_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer ids that miss the dimension only by case or white space, with the likely match."""
+    dimension = load(spark, data_dir, "dim_customer")
+    return monitors.near_miss_keys(load_orders(spark, data_dir), dimension)
+
+
 def dq_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistics of each source column, per source system."""
     return profiles.column_profile(_readable(spark, data_dir), ORDER_FEED.names, "_source_system")
@@ -113,7 +117,8 @@ def dq_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_category_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each day's statuses, regions and products are from those stored in silver."""
-    batches, history = clean_orders(_bronze(spark, data_dir)), load(spark, data_dir, "silver_orders")
+    batches = clean_orders(_bronze(spark, data_dir))
+    history = load(spark, data_dir, "silver_orders")
     return profiles.category_drift(batches, history, ["order_status", "region", "product_id"])
 
 

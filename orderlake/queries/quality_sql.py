@@ -217,10 +217,19 @@ SELECT customer_id,
        order_count, current_rows, order_count * current_rows AS joined_rows
 FROM customers WHERE current_rows <> 1"""
 
+NEAR_MISS_KEYS = rf"""
+WITH {ORDERS}
+SELECT o.customer_id, count(DISTINCT order_id) AS order_count, min(d.customer_id) AS suggested_key,
+       count(DISTINCT d.customer_id) AS candidates
+FROM (FROM orders ANTI JOIN dim_customer USING (customer_id)) o
+JOIN dim_customer d ON upper(regexp_replace(o.customer_id, '[\s\pZ]', '', 'g'))
+                     = upper(regexp_replace(d.customer_id, '[\s\pZ]', '', 'g'))
+GROUP BY ALL"""
+
 
 def _profile_of(name: str) -> str:
-    numbers = {"order_amount": "if(isfinite(order_amount), order_amount, NULL)", "order_date": "NULL"}
-    number = numbers.get(name, f"length({name})")
+    finite = "if(isfinite(order_amount), order_amount, NULL)"
+    number = {"order_amount": finite, "order_date": "NULL"}.get(name, f"length({name})")
     moment = name if name == "order_date" else "NULL"
     return f"""
     SELECT _source_system, '{name}' AS column_name, count(*) AS row_count,

@@ -13,7 +13,8 @@ from orderlake.queries.shared_sql import (
 
 _ORDERS = f"{CLEAN}, {orders_of('clean')}"
 
-CLEAN_ROWS = f"WITH {CLEAN} SELECT seq, {FEED_COLUMNS}, _ingestion_date, _dq_amount_valid FROM clean"
+CLEAN_ROWS = f"""
+WITH {CLEAN} SELECT seq, {FEED_COLUMNS}, _ingestion_date, _dq_amount_valid FROM clean"""
 
 FIRST_OCCURRENCES = f"""
 SELECT DISTINCT _ingestion_date, {FEED_COLUMNS} FROM bronze_orders WHERE _corrupt_record IS NULL"""

@@ -18,8 +18,8 @@ NAN, INFINITY = float("nan"), float("inf")
 
 ODD_KEYS = [None, "", "  ", "\t"]
 ODD_AMOUNTS = [None, NAN, INFINITY, -INFINITY, 0.0, -0.0, 0.004, 1.005, -1.005, 2.675, 1e9 + 0.005]
-ODD_STATUSES = [None, "", " ", " completed ", "COMPLETED\t", "COMPLETED ", "annulé", "Pending"]
-REGIONS = [None, "NORTH", "NORTH", "SOUTH", "FORÊT", "FORÊT", "Ａ", "\U0001f30d"]
+ODD_STATUSES = [None, "", " ", " completed ", "COMPLETED\t", "COMPLETED\u00a0", "annulé", "Pending"]
+REGIONS = [None, "NORTH", "NORTH", "SOUTH", "FORÊT", "FORE\u0302T", "Ａ", "\U0001f30d"]
 ODD_TIMES = [
     None,
     datetime(1970, 1, 1),
@@ -68,7 +68,9 @@ def write_awkward_tables(folder: Path, seed: int = 7, size: int = 600) -> str:
     """Write all tables to `folder`. With a `size` of 0, those that grow with the data are empty."""
     maker = _Maker(seed)
     carried = [f for f in schemas.BRONZE_ORDERS if f.name not in ("product_id", "order_amount")]
-    added = fields(order_amount=TEXT, sales_channel=TEXT, discount_amount=NUMBER, delivery_note=TEXT)
+    added = fields(
+        order_amount=TEXT, sales_channel=TEXT, discount_amount=NUMBER, delivery_note=TEXT
+    )
     files = maker.files()
     tables = {
         "bronze_orders": (maker.many(maker.bronze_row, size), schemas.BRONZE_ORDERS),
@@ -186,7 +188,7 @@ class _Maker(random.Random):
         return [*listed, ("no_lines.csv", "till", datetime(2025, 4, 1), HEADER)]
 
     def line(self, seq: int, files: list[tuple]) -> tuple:
-        name, _, _, header = self.mostly(self.choice(files[:-1]), [("unlisted.csv", 0, 0, "")], 0.02)
+        name, *_, header = self.mostly(self.choice(files[:-1]), [("unlisted.csv", "")], 0.02)
         row = self.bronze_row(seq) | {
             "order_id": self.mostly(self.key("O", 60), ODD_KEYS, 0.1),
             "order_amount": self.mostly(f"{self.uniform(1, 99):.2f}", AMOUNT_TEXTS),

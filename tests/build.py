@@ -40,6 +40,11 @@ def order(seq: int, order_id: str | None, day: int = 1, **changes) -> dict:
     return row | changes
 
 
+def line(order_id: str, amount: str = "10") -> str:
+    """A completed order of the first of May as a line of a landed file."""
+    return f"{order_id},C1,P1,{amount},COMPLETED,2025-05-01 09:00:00,NORTH"
+
+
 def arrow_table(records: list[dict | tuple], schema: StructType) -> pa.Table:
     named = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in records]
     return pa.Table.from_pylist(named, to_arrow_schema(schema))
@@ -61,7 +66,7 @@ def silver_frame(spark: SparkSession, *orders: dict) -> DataFrame:
 def write_table(folder: Path, name: str, records: list[dict | tuple], schema: StructType) -> str:
     folder.mkdir(parents=True, exist_ok=True)
     path = str(folder / f"{name}.parquet")
-    pq.write_table(arrow_table(records, schema), path)
+    pq.write_table(arrow_table(records, schema), path, row_group_size=100)
     return path
 
 

@@ -23,6 +23,7 @@ EXACT = {
     bronze.bronze_ingest_restart: bronze_sql.ROWS_PER_FILE,
     bronze.landing_header_check: bronze_sql.HEADER_VERDICTS,
     bronze.landing_parse_errors: bronze_sql.PARSE_ERRORS,
+    bronze.landing_resent_files: bronze_sql.RESENT_FILES,
     bronze.schema_drift_report: bronze_sql.SCHEMA_DRIFT,
     bronze.schema_evolution_append: bronze_sql.EVOLVED_BRONZE,
     silver.silver_daily_run: silver_sql.LATEST_PARTITION,
@@ -54,6 +55,7 @@ EXACT = {
     history.scd2_replay_batches: history_sql.REPLAYED_DIMENSION,
     history.scd2_backdated_updates: history_sql.SPLICED_DIMENSION,
     history.scd2_history_repair: history_sql.REPAIRED_DIMENSION,
+    history.scd2_inferred_members: history_sql.DIMENSION_WITH_PLACEHOLDERS,
     history.scd2_order_history: history_sql.ORDER_HISTORY,
     history.scd2_as_of_snapshot: history_sql.CUSTOMERS_ON_A_DAY,
     history.scd2_orders_as_of: history_sql.ORDERS_WITH_VERSION,
@@ -71,6 +73,7 @@ EXACT = {
     quality.dq_file_scorecard: quality_sql.FILE_SCORECARD,
     quality.dq_late_arrivals: quality_sql.LATE_ARRIVALS,
     quality.dq_customer_join_check: quality_sql.JOIN_PROBLEMS,
+    quality.dq_near_miss_keys: quality_sql.NEAR_MISS_KEYS,
     quality.dq_column_profile: quality_sql.COLUMN_PROFILE,
     quality.dq_category_drift: quality_sql.CATEGORY_DRIFT,
     quality.dq_learned_rules: quality_sql.LEARNED_RULE_RESULTS,
@@ -89,14 +92,21 @@ EXACT = {
     models.revenue_forecast: models_sql.REVENUE_FORECAST,
 }
 
-OPEN_ENDED = [
-    quality.dq_suite_report,
+# The definition states all columns but the listed ones, which hold wording or come from a model.
+PARTLY_EXACT = {
+    quality.dq_suite_report: (quality_sql.SUITE_MEASURES, ["actual", "expected", "message"]),
+    models.dq_wrong_amount_model: (models_sql.REVIEW_SPLITS, ["score"]),
+    models.dq_unsupervised_anomalies: (
+        models_sql.RANKED_ORDERS,
+        ["anomaly_score", "main_reason", "anomaly_rank"],
+    ),
+    models.customer_segments: (models_sql.BUYING_HABITS, ["segment"]),
+    models.customer_repeat_model: (models_sql.CUSTOMERS_AT_CUTOFF, ["score"]),
+}
+
+ESTIMATED = [
     quality.approx_column_cardinality,
     quality.approx_amount_quantiles,
     quality.approx_active_customers,
     quality.approx_hot_keys,
-    models.dq_wrong_amount_model,
-    models.dq_unsupervised_anomalies,
-    models.customer_segments,
-    models.customer_repeat_model,
 ]

@@ -55,3 +55,8 @@ def large_dir():
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory):
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_awkward_tables(tmp_path_factory.mktemp("empty"), size=0)

@@ -1,6 +1,7 @@
 """Running SQL definitions, and comparing results regardless of row order."""
 
 import math
+from collections.abc import Sequence
 from pathlib import Path
 
 import duckdb
@@ -35,14 +36,26 @@ def assert_rows(actual: DataFrame | list[tuple], expected: list[tuple]) -> None:
     assert len(found) == len(wanted), f"found {len(found)} rows, expected {len(wanted)}"
 
 
-def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
-    """The same columns, types and rows as the SQL definition gives."""
-    found, wanted = actual.toArrow(), run_sql(sql, data_dir)
+def assert_matches_sql(
+    actual: DataFrame, sql: str, data_dir: str, open_columns: Sequence[str] = ()
+) -> None:
+    """The same columns, types and rows as the SQL gives. `open_columns` need only be filled."""
+    result, wanted = actual.toArrow(), run_sql(sql, data_dir)
+    assert result.select(open_columns).to_pandas().notna().all(axis=None)
+    found = result.drop_columns(open_columns)
     assert found.column_names == wanted.column_names
     assert found.schema.types == wanted.schema.types
     assert_rows(rows(found), rows(wanted))
 
 
+def forget_last_commit(progress_path: str) -> None:
+    """Leave the streams under a path as if they had died just after writing their last batch."""
+    for commits in Path(progress_path).rglob("commits"):
+        last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
+        for name in (str(last), f".{last}.crc"):
+            (commits / name).unlink()
+
+
 def _close(left, right) -> bool:
     if isinstance(left, float) and isinstance(right, float):
         both_nan = math.isnan(left) and math.isnan(right)
