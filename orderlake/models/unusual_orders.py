@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.columns import record
 from orderlake.models.prices import magnitude, price_gap, price_levels
-from orderlake.operators.joins import salted_join
+from orderlake.operators.joins import lookup_join, salted_join
 from orderlake.operators.ranks import with_descending_rank
-from orderlake.operators.skew import HotKeys
 from orderlake.sources.scratch import materialize, materialized
 
 _DESCRIBED = ("order_id", "customer_id", "product_id", "order_amount", "order_date", "region")
@@ -39,13 +38,9 @@ def _score(facts: DataFrame) -> DataFrame:
         F.count("*"), F.zeroifnull(F.avg(magnitude())), F.var_pop(magnitude())
     ).first()
 
-    profiled = facts
-    for key, profile in (
-        (["customer_id", "region"], _customer_habits(facts)),
-        (["product_id"], materialize(price_levels(facts))),
-        (["region", "hour"], materialize(_region_hours(facts))),
-    ):
-        profiled = salted_join(profiled, profile, key, hot=HotKeys.find(facts, key))
+    profiled = salted_join(facts, _customer_habits(facts), ["customer_id", "region"])
+    profiled = lookup_join(profiled, materialize(price_levels(facts)), "product_id")
+    profiled = lookup_join(profiled, materialize(_region_hours(facts)), ["region", "hour"])
 
     terms = _surprisals(order_count, mean, variance or 1.0)
     reasons = [record(size=F.col(name), reason=F.lit(name)) for name in terms]

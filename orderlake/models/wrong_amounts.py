@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from orderlake.functions.dates import date_literal
 from orderlake.models.classifier import Classifier, Scored, area_under_curve
 from orderlake.models.prices import magnitude, price_gap, price_levels
-from orderlake.operators.joins import salted_join
+from orderlake.operators.joins import lookup_join
 from orderlake.sources.parquet import create_table
 from orderlake.sources.scratch import materialize
 
@@ -34,7 +34,7 @@ class WrongAmountModel:
 
     def score(self, orders: DataFrame) -> DataFrame:
         """The orders with a finite amount above 0, and their `score` from 0 to 1."""
-        priced = salted_join(_scorable(orders), self.prices, "product_id", "left")
+        priced = lookup_join(_scorable(orders), self.prices, "product_id", "left")
         score = self.classifier.score(_features(self.prices))
         return priced.select(*orders.columns, score.alias("score"))
 
@@ -54,7 +54,7 @@ def train_and_score(
     labelled = materialize(amounts.join(verdicts, "order_id", "left").fillna({"split": UNLABELLED}))
 
     prices = create_table(price_levels(labelled), f"{model_path}/prices")
-    training = salted_join(labelled.where(F.col("split") == TRAIN), prices, "product_id")
+    training = lookup_join(labelled.where(F.col("split") == TRAIN), prices, "product_id")
     classifier = Classifier.fit(training, _features(prices), "label")
     classifier.save(f"{model_path}/classifier")
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.columns import Names, any_null, any_of, names
 from orderlake.functions.dates import date_literal, time_literal
+from orderlake.operators.joins import lookup_join
 from orderlake.operators.latest import keep_latest, keep_latest_per_day
 from orderlake.schemas import VALIDITY
 from orderlake.sources.scratch import materialize
@@ -117,7 +118,7 @@ def decide(
 def apply_decisions(
     dimension: DataFrame, decisions: DataFrame, key: Names, run_time: datetime | str
 ) -> DataFrame:
-    """The whole dimension after the `decisions`, which are read twice and should be stored.
+    """The whole dimension after the `decisions`, which should be a stored table.
 
     Only current rows can close, so earlier history passes through without a shuffle. Closed and
     added rows are stamped with the time of the run.
@@ -128,16 +129,12 @@ def apply_decisions(
 
     end = F.col("_end")
     ends = decisions.where("closes_stored").select(*names(key), F.col(EFFECTIVE_DATE).alias("_end"))
-    formerly_current = (
-        dimension.where("is_current")
-        .join(ends, names(key), "left")
-        .withColumns(
-            {
-                "valid_to": F.coalesce(end, "valid_to"),
-                "is_current": end.isNull(),
-                UPDATED_AT: F.when(end.isNull(), F.col(UPDATED_AT)).otherwise(stamp),
-            }
-        )
+    formerly_current = lookup_join(dimension.where("is_current"), ends, key, "left").withColumns(
+        {
+            "valid_to": F.coalesce(end, "valid_to"),
+            "is_current": end.isNull(),
+            UPDATED_AT: F.when(end.isNull(), F.col(UPDATED_AT)).otherwise(stamp),
+        }
     )
     added = decisions.where(F.col(CHANGE_TYPE).isin(NEW, CHANGED)).withColumns(
         {"valid_from": F.col(EFFECTIVE_DATE), "is_current": is_open_ended(), UPDATED_AT: stamp}

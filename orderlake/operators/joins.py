@@ -6,8 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.columns import Names, all_of, key_digest, names
+from orderlake.functions.numbers import total
 from orderlake.operators.skew import SALT, HotKeys
 
+BROADCAST_BYTES = 48 * 1024**2
+
 # The Bloom filter of `narrow_to` has at most 2^20 words of 64 bits, however many keys it holds.
 _LOG_FILTER_WORDS = 20
 
@@ -19,16 +22,28 @@ def join_null_safe(left: DataFrame, right: DataFrame, key: Names, how: str = "in
     return left.join(right.withColumnsRenamed(twins), same_key, how).drop(*twins.values())
 
 
-def salted_join(
-    facts: DataFrame, lookup: DataFrame, key: Names, how: str = "inner", hot: HotKeys | None = None
+def lookup_join(
+    facts: DataFrame, lookup: DataFrame, key: Names, how: str = "inner", small: bool | None = None
 ) -> DataFrame:
-    """`join_null_safe` to a `lookup` with one row per key, with the hot keys of `facts` split up.
+    """`join_null_safe` to a stored `lookup` with one row per key, however hot a key of `facts` is.
 
-    Spark still broadcasts a lookup that it knows to be small. Pass `hot` to save the scan that
-    finds the hot keys.
+    The lookup is broadcast if it `is_small`, and otherwise the join is salted. Pass `small` if the
+    lookup has been measured already.
     """
-    hot = HotKeys.find(facts, key) if hot is None else hot
-    on = [*names(key), SALT]
+    if is_small(lookup) if small is None else small:
+        return join_null_safe(facts, F.broadcast(lookup), key, how)
+    return salted_join(facts, lookup, key, how)
+
+
+def is_small(table: DataFrame) -> bool:
+    """Whether a table may be broadcast. Its rows are measured, as its files are compressed."""
+    row_bytes = F.octet_length(F.struct("*").cast("string")) + 8 * len(table.columns)
+    return table.agg(total(row_bytes)).first()[0] <= BROADCAST_BYTES
+
+
+def salted_join(facts: DataFrame, lookup: DataFrame, key: Names, how: str = "inner") -> DataFrame:
+    """`join_null_safe` to a `lookup` with one row per key, splitting the hot keys of `facts`."""
+    hot, on = HotKeys.find(facts, key), [*names(key), SALT]
     return join_null_safe(hot.spread(facts), hot.replicate(lookup), on, how).drop(SALT)
 
 

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.functions.columns import Names, key_digest, names
+from orderlake.functions.columns import Names, key_digest, named, names
 from orderlake.session import shuffle_partitions
 
 SALT = "_salt"
@@ -26,6 +26,9 @@ _MAX_HOT_KEYS = 256
 # A hot key is cut into pieces of this share of what an average task gets.
 _PIECE_SIZE = 1 / 8
 
+# The types that enter a salt. A computed double can differ in its last digits on a second attempt.
+_EXACT_TYPES = ("string", "bigint", "int", "date", "timestamp", "timestamp_ntz")
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -59,10 +62,12 @@ class HotKeys:
     def spread(self, rows: DataFrame) -> DataFrame:
         """Add `SALT`, which cuts a hot key into pieces and is 0 for all other keys.
 
-        The salt follows the input partition. That also splits exact copies of a row, and unlike a
-        random number it is the same when a lost task runs again.
+        The salt is a hash of the row and its input partition, so exact copies are split too. Unlike
+        a random number it is the same when a lost task runs again.
         """
-        return rows.withColumn(SALT, F.spark_partition_id() % self._piece_count())
+        exact = [named(name) for name, kind in rows.dtypes if kind in _EXACT_TYPES]
+        piece = F.pmod(F.hash(F.spark_partition_id(), *exact), self._piece_count())
+        return rows.withColumn(SALT, F.when(self.is_hot(), piece).otherwise(0))
 
     def replicate(self, rows: DataFrame) -> DataFrame:
         """Repeat each row for every `SALT` that `spread` can give its key."""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.order_rules import MANDATORY_KEYS, ORDER_STATUSES
+from orderlake.operators.joins import lookup_join
 from orderlake.quality.checks import (
     DRIFT_THRESHOLD_PCT,
     Check,
@@ -51,6 +52,6 @@ def release_batches(bronze: DataFrame, released_path: str) -> DataFrame:
 
     withdrawn = (stopped_days - released_days).intersection(stored_dates(spark, released_path))
     blank_dates(spark, released_path, bronze.schema, withdrawn)
-    released = bronze.join(outcomes.where(F.col("outcome") != STOP), BATCH, "left_semi")
+    released = lookup_join(bronze, outcomes.where(F.col("outcome") != STOP).select(*BATCH), BATCH)
     replace_dates(released.select(*bronze.columns), released_path)
     return outcomes

@@ -19,6 +19,7 @@ from orderlake.functions.csv_lines import (
     split_line,
 )
 from orderlake.functions.text import is_blank
+from orderlake.operators.joins import lookup_join
 from orderlake.schemas import ORDER_FEED
 
 FIELD_ERRORS = {"order_amount": "BAD_AMOUNT", "order_date": "BAD_DATE"}
@@ -71,8 +72,7 @@ def parse_errors(
         found = record(error=F.lit(error), bad_value=text, field_count=F.lit(len(schema)))
         errors.append(F.when(~wrong_width & unreadable, found))
     return (
-        lines.where(~is_blank("line"))
-        .join(declared, "file_name", "left_semi")
+        lookup_join(lines.where(~is_blank("line")), declared.select("file_name"), "file_name")
         .withColumn("fields", split_line("line", schema.names, list(field_errors)))
         .select("seq", "file_name", F.inline(F.array(*errors)))
         .where(F.col("error").isNotNull())
@@ -88,7 +88,7 @@ def resent_files(files: DataFrame, lines: DataFrame) -> DataFrame:
     data = lines.where(~is_blank("line"))
     sizes = data.groupBy("file_name").agg(F.count("*").alias("data_lines"))
     first_deliveries = (
-        data.join(files, "file_name")
+        lookup_join(data, files.select("file_name", "arrived_at"), "file_name")
         .groupBy(*hashed_key("line"))
         .agg(F.min(F.struct("arrived_at", "file_name"))["file_name"].alias("file_name"))
         .groupBy("file_name")

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from orderlake.functions.numbers import is_finite
 from orderlake.functions.order_rules import has_trusted_amount
+from orderlake.operators.joins import lookup_join
 from orderlake.operators.ranks import exact_quantiles, histogram
 from orderlake.quality.checks import is_unexpected
 from orderlake.schemas import INGESTION_DATE, NUMBER, TEXT, fields
@@ -63,8 +64,9 @@ class LearnedRules:
         allowed = dict(by_column.collect())
         amount = F.col("order_amount")
         tested = is_finite(amount) & F.col("low").isNotNull()
+        facts = clean.select(INGESTION_DATE, "product_id", amount, *_CODE_COUNTERS)
         return (
-            clean.join(self.ranges, "product_id", "left")
+            lookup_join(facts, self.ranges, "product_id", "left")
             .groupBy(INGESTION_DATE)
             .agg(
                 F.count("*").alias("row_count"),

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructField, StructType
 
 from orderlake.functions.order_rules import is_corrupt
 from orderlake.operators.cleaning import clean_orders, unusable_rows
-from orderlake.operators.joins import narrow_to, salted_join
+from orderlake.operators.joins import is_small, lookup_join, narrow_to
 from orderlake.operators.timeline import current_versions
 from orderlake.schemas import (
     CUSTOMER,
@@ -81,15 +81,16 @@ def enrichment_writer(
     """Append each order row with `matched` and its customer's current name, city and segment.
 
     The dimension is reduced to one row per customer once, here, so a running stream sees changes
-    to it only after a restart. Unlike a stream-static join, a micro-batch then shuffles only the
-    customers that it needs, and spreads a marketplace's orders over many tasks.
+    to it only after a restart. If it is too large to be broadcast, a micro-batch shuffles only the
+    customers that it needs and salts a marketplace's orders, which a stream-static join cannot do.
     """
     current = current_versions(dimension, "customer_id", _ATTRIBUTES)
     customers = materialize(current.select("customer_id", *_ATTRIBUTES, "is_current"))
+    small = is_small(customers)
 
     def enrich(batch: DataFrame, load_id: str) -> None:
-        needed = narrow_to(customers, batch.select("customer_id"))
-        enriched = salted_join(batch, needed, "customer_id", "left").select(
+        needed = customers if small else narrow_to(customers, batch.select("customer_id"))
+        enriched = lookup_join(batch, needed, "customer_id", "left", small).select(
             *batch.columns, F.col("is_current").isNotNull().alias("matched"), *_ATTRIBUTES
         )
         enriched.write.mode("overwrite").parquet(f"{path}/{LOAD_ID}={load_id}")

@@ -5,8 +5,8 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from orderlake.operators import skew
-from orderlake.operators.joins import narrow_to, salted_join
+from orderlake.operators import joins, skew
+from orderlake.operators.joins import is_small, lookup_join, narrow_to
 from orderlake.operators.latest import WINNER, outranked
 from orderlake.operators.ranks import (
     exact_quantiles,
@@ -16,7 +16,7 @@ from orderlake.operators.ranks import (
 )
 from orderlake.operators.skew import HotKeys
 from orderlake.operators.timeline import as_of_join
-from orderlake.queries import gold, history, quality, silver
+from orderlake.queries import bronze, gold, history, quality, silver, streams
 from tests.catalog import EXACT
 from tests.helpers import assert_matches_sql, rows
 
@@ -24,8 +24,9 @@ SIZE = 30_000
 
 
 @pytest.fixture(autouse=True)
-def like_a_cluster(configure):
+def like_a_cluster(configure, monkeypatch):
     """Many small tasks, and no side of a join small enough to be broadcast."""
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     configure("spark.sql.files.maxPartitionBytes", "8k")
@@ -56,9 +57,15 @@ def test_only_the_hot_key_is_found(facts):
     assert not HotKeys.find(facts.limit(0), "key")
 
 
+def test_a_table_is_judged_by_its_bytes_and_not_by_its_rows(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 10_000)
+    assert is_small(spark.range(100))
+    assert not is_small(spark.range(2).select(F.repeat(F.lit("x"), 5000)))
+
+
 def test_a_salted_join_matches_every_fact_once_also_across_key_types(spark, facts):
     lookup = spark.range(SIZE).select(F.col("id").cast("int").alias("key"), F.col("id").alias("x"))
-    found = collect_spread(salted_join(facts, lookup, "key"))
+    found = collect_spread(lookup_join(facts.coalesce(2), lookup, "key"))
     assert list(found.id) == list(range(SIZE)) and found.x.equals(found.key)
 
 
@@ -105,12 +112,14 @@ def test_narrowing_keeps_every_match_and_little_else(spark, facts):
 @pytest.mark.parametrize(
     "query",
     [
+        bronze.bronze_ingest,
         silver.silver_quarantine,
         gold.order_status_transitions,
         history.scd2_order_history,
         history.scd2_orders_as_of,
-        history.scd2_backdated_updates,
-        quality.dq_amount_zscore,
+        history.scd2_replay_batches,
+        quality.dq_learned_rules,
+        streams.stream_orders_with_city,
     ],
     ids=lambda query: query.__name__,
 )
