@@ -31,9 +31,6 @@ CHANGED = "CHANGED"
 UNCHANGED = "UNCHANGED"
 REFUSED = "REFUSED"
 
-# The day on which a row opens a version; null if it opens none.
-_START = "_start"
-
 
 def is_open_ended() -> Column:
     return F.col("valid_to") == date_literal(OPEN_END)
@@ -87,8 +84,10 @@ def decide(
 
     `updates` has one row per key and `EFFECTIVE_DATE`. No loop over the dates is needed: once an
     update is not too early, the key's state equals that update whether it changed anything or not,
-    so the next one only has to be compared with it. Adds `CHANGE_TYPE`, the `valid_to` that an
-    accepted update's version gets, and `closes_stored`, which marks a key's first accepted update.
+    so the next one only has to be compared with it.
+
+    Adds `CHANGE_TYPE`, the validity that an accepted update's version gets, and `closes_stored`,
+    which marks a key's first accepted update.
     """
     in_time = Window.partitionBy(*names(key)).orderBy(EFFECTIVE_DATE)
     day, values, before = F.col(EFFECTIVE_DATE), F.struct(*tracked), F.col("_before")
@@ -101,18 +100,16 @@ def decide(
         .otherwise(CHANGED)
     )
     accepted = change_type.isin(NEW, CHANGED)
-    return (
+    judged = (
         classify(dimension, updates, key, tracked)
         .withColumn("_before", F.lag(F.when(~too_early, values)).over(in_time))
         .withColumn(CHANGE_TYPE, in_turn)
-        .withColumn(_START, F.when(accepted, day))
-        .select(
-            *updates.columns,
-            CHANGE_TYPE,
-            F.coalesce(_next_start(in_time), date_literal(OPEN_END)).alias("valid_to"),
-            (accepted & (F.count(_START).over(in_time) == 1)).alias("closes_stored"),
-        )
+        .withColumn(OPENS_VERSION, accepted)
+        .withColumn("closes_stored", accepted & (F.count_if(accepted).over(in_time) == 1))
     )
+    dated = _with_intervals(judged, EFFECTIVE_DATE, in_time)
+    carried = [name for name in updates.columns if name not in VALIDITY.names]
+    return dated.select(*carried, CHANGE_TYPE, *VALIDITY.names, "closes_stored")
 
 
 def apply_decisions(
@@ -136,9 +133,7 @@ def apply_decisions(
             UPDATED_AT: F.when(end.isNull(), F.col(UPDATED_AT)).otherwise(stamp),
         }
     )
-    added = decisions.where(F.col(CHANGE_TYPE).isin(NEW, CHANGED)).withColumns(
-        {"valid_from": F.col(EFFECTIVE_DATE), "is_current": is_open_ended(), UPDATED_AT: stamp}
-    )
+    added = decisions.where(F.col(CHANGE_TYPE).isin(NEW, CHANGED)).withColumn(UPDATED_AT, stamp)
     return (
         dimension.where(~F.col("is_current").eqNullSafe(True))
         .unionByName(formerly_current, allowMissingColumns=True)
@@ -182,18 +177,7 @@ def with_validity(statements: DataFrame, day: str, key: Names, tracked: Sequence
     in_time = Window.partitionBy(*names(key)).orderBy(day)
     values = F.struct(*tracked)
     opens = ~values.eqNullSafe(F.lag(values).over(in_time))
-    validity = {
-        OPENS_VERSION: F.col(_START).isNotNull(),
-        "valid_from": F.col(day),
-        "valid_to": F.coalesce("_next_start", date_literal(OPEN_END)),
-        "is_current": F.col("_next_start").isNull(),
-    }
-    return (
-        statements.withColumn(_START, F.when(opens, F.col(day)))
-        .withColumn("_next_start", _next_start(in_time))
-        .withColumns(validity)
-        .drop(_START, "_next_start")
-    )
+    return _with_intervals(statements.withColumn(OPENS_VERSION, opens), day, in_time)
 
 
 def build_versions(
@@ -259,8 +243,15 @@ def with_inferred_members(
     return extended.fillna({"is_inferred": False})
 
 
-def _next_start(in_time: WindowSpec) -> Column:
-    return F.expr(f"lead({_START}) IGNORE NULLS").over(in_time)
+def _with_intervals(marked: DataFrame, day: str, in_time: WindowSpec) -> DataFrame:
+    """Let each row hold from its `day` until the key's next row with `OPENS_VERSION`."""
+    next_start = F.expr(f"lead(if({OPENS_VERSION}, `{day}`, NULL)) IGNORE NULLS").over(in_time)
+    validity = {
+        "valid_from": F.col(day),
+        "valid_to": F.coalesce("_next_start", date_literal(OPEN_END)),
+        "is_current": F.col("_next_start").isNull(),
+    }
+    return marked.withColumn("_next_start", next_start).withColumns(validity).drop("_next_start")
 
 
 def _arrival_order(updates: DataFrame) -> list[str]:

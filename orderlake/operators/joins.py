@@ -9,7 +9,7 @@ from orderlake.functions.columns import Names, all_of, key_digest, names
 from orderlake.functions.numbers import total
 from orderlake.operators.skew import SALT, HotKeys
 
-BROADCAST_BYTES = 48 * 1024**2
+BROADCAST_BYTES = 32 * 1024**2
 
 # The Bloom filter of `narrow_to` has at most 2^20 words of 64 bits, however many keys it holds.
 _LOG_FILTER_WORDS = 20

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from orderlake.functions.columns import Names, names, record
 from orderlake.functions.dates import date_literal, month_number
 from orderlake.functions.numbers import total
-from orderlake.operators.history import is_open_ended
+from orderlake.operators.history import OPEN_END, is_open_ended
 from orderlake.operators.latest import keep_latest, keep_latest_per_day
 from orderlake.operators.skew import SALT, HotKeys
 
@@ -56,20 +56,28 @@ def handovers(dimension: DataFrame, key: Names, attributes: Sequence[str]) -> Da
     """
     in_time = Window.partitionBy(*names(key)).orderBy("valid_from")
     earlier = in_time.rowsBetween(Window.unboundedPreceding, -1)
-    own, end, successor = _version(attributes), F.col("valid_to"), F.col("_successor")
-    outlasting = F.collect_list(F.when(end > successor["valid_to"], own)).over(earlier)
-    rivals = F.array_append(F.filter("_outlasting", lambda older: older["valid_to"] > end), own)
-    ends = F.filter(
-        "_rivals.valid_to", lambda day: successor.isNull() | (day < successor["valid_from"])
-    )
-    holder = F.array_max(F.filter("_rivals", lambda rival: rival["valid_to"] > F.col(_DAY)))
+    own, end, next_start = _version(attributes), F.col("valid_to"), F.col("_next_start")
+    successor = {
+        "_next_start": F.coalesce(F.lead("valid_from").over(in_time), date_literal(OPEN_END)),
+        "_next_end": F.lead("valid_to").over(in_time),
+    }
+    outlasting = F.collect_list(F.when(end > F.col("_next_end"), own)).over(earlier)
+
+    def handover(day: Column, version: Column) -> Column:
+        return F.struct(day.alias(_DAY), version.alias(VERSION))
+
+    def fall_back(day: Column) -> Column:
+        return handover(day, F.array_max(F.filter("_older", lambda old: old["valid_to"] > day)))
+
+    start = F.array(handover(F.col("valid_from"), own))
+    later_ends = F.filter("_older.valid_to", lambda day: (day > end) & (day < next_start))
+    in_gap = F.transform(F.array_union(F.array(end), later_ends), fall_back)
+    until_next = F.when(end < next_start, F.concat(start, in_gap)).otherwise(start)
     return (
         _one_per_start(dimension, key, attributes)
-        .withColumn("_successor", F.lead(F.struct("valid_from", "valid_to")).over(in_time))
-        .withColumn("_outlasting", outlasting)
-        .withColumn("_rivals", rivals)
-        .withColumn(_DAY, F.explode(F.array_union(F.array("valid_from"), ends)))
-        .select(*names(key), _DAY, holder.alias(VERSION))
+        .withColumns(successor)
+        .withColumn("_older", outlasting)
+        .select(*names(key), F.inline(until_next))
     )
 
 
@@ -91,6 +99,7 @@ def with_version(rows: DataFrame, day: str, changes: DataFrame, key: Names) -> D
         rows.unionByName(marks, allowMissingColumns=True)
         .withColumn(VERSION, F.last("_change", ignorenulls=True).over(so_far)[VERSION])
         .where(is_asked)
+        .withColumn(VERSION, F.when(F.col(VERSION)["valid_to"] > F.col(day), F.col(VERSION)))
         .drop("_change")
     )
 
@@ -128,7 +137,7 @@ def repair(dimension: DataFrame, key: Names, tracked: Sequence[str]) -> DataFram
         .withColumn("_values", held)
         .withColumn("_continues", values.eqNullSafe(F.lag(values).over(in_time)))
         .where(~F.col("_continues"))
-        .withColumn("valid_to", F.lead(_DAY).over(in_time))
+        .withColumn("valid_to", F.coalesce(F.lead(_DAY).over(in_time), date_literal(OPEN_END)))
         .where(values.isNotNull())
         .select(*names(key), "_values.*", F.col(_DAY).alias("valid_from"), "valid_to")
         .withColumn("is_current", is_open_ended())

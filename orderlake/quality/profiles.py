@@ -70,14 +70,14 @@ def category_drift(
 
     seen = cells(batches, batch).groupBy(batch, "column_name", "value").count()
     usual = cells(baseline).groupBy("column_name", "value").agg(F.count("*").alias("usual"))
-    sizes = seen.groupBy(batch, "column_name").agg(F.sum("count").alias("row_count"))
+    sizes = batches.groupBy(batch).agg(F.count("*").alias("row_count"))
 
     usual_share = F.try_divide(F.zeroifnull("usual"), F.lit(baseline.count()))
     excess = F.col("count") / F.col("row_count") - usual_share
     unseen = F.col("usual").isNull()
     compared = join_null_safe(seen, usual, ["column_name", "value"], "left")
     return (
-        join_null_safe(compared, sizes, [batch, "column_name"])
+        join_null_safe(compared, sizes, batch)
         .groupBy(batch, "column_name", "row_count")
         .agg(
             F.sum(F.when(excess < 0, 0.0).otherwise(excess)).alias("distance"),

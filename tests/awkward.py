@@ -23,6 +23,7 @@ REGIONS = [None, "NORTH", "NORTH", "SOUTH", "FORÊT", "FORE\u0302T", "Ａ", "\U0
 ODD_TIMES = [
     None,
     datetime(1970, 1, 1),
+    datetime(9999, 12, 31),
     datetime(2026, 3, 31, 23, 59, 59, 999999),
     datetime(2025, 3, 9, 2, 30),
     datetime(2025, 3, 31, 23, 59, 59, 999999),
@@ -181,7 +182,7 @@ class _Maker(random.Random):
         return f"O{number}", day, self.choice([None, True, False, False])
 
     def files(self) -> list[tuple]:
-        names = ["a b+c%20.csv", "_hidden.csv", "in/folder=1:2.csv"]
+        names = ["a b+c%20.csv", "_hidden.csv", "in/folder=1:2.csv", "forêt [1]*.csv"]
         names += [f"file_{number}.csv" for number in range(len(HEADERS) - len(names))]
         arrivals = (datetime(2025, 4, 1, 23, 30) + timedelta(hours=n // 2 * 9) for n in range(99))
         listed = [(name, "shop", at, header) for name, at, header in zip(names, arrivals, HEADERS)]

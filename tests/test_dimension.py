@@ -129,6 +129,14 @@ def test_replaying_many_dates_at_once_equals_merging_them_in_turn(spark, awkward
     assert rows(at_once) == rows(in_turn)
 
 
+def test_an_update_dated_at_the_open_end_leaves_one_current_row(spark, tmp_path):
+    records = [(1, "new", "Flo", "Lund", None, may(7)), (2, "new", "Flo", "Oslo", None, OPEN_END)]
+    stored = write_table(tmp_path, "stored", [], CUSTOMER_DIMENSION)
+    updates = write_table(tmp_path, "updates", records, CUSTOMER_UPDATES)
+    report = run_merge(spark, stored, updates, f"{tmp_path}/merged", KEY, TRACKED, None, RUN_TIME)
+    assert rows(report.dimension, "city", "is_current") == [("Lund", False), ("Oslo", True)]
+
+
 def test_splicing_updates_into_a_damaged_history_gives_a_sound_one(spark, awkward_dir):
     damaged = load(spark, awkward_dir, "dim_customer")
     spliced = splice(damaged, load(spark, awkward_dir, "customer_updates"), KEY, TRACKED)
