@@ -1,4 +1,4 @@
-"""The batch jobs as commands for a scheduler. The exit status is 1 if later jobs must not run."""
+"""The jobs as commands for a scheduler. The exit status is 1 if later jobs must not run."""
 
 import argparse
 import logging
@@ -9,23 +9,29 @@ from pyspark.sql import SparkSession
 
 from orderlake.errors import JobStopped
 from orderlake.functions.dates import as_date, as_time
+from orderlake.operators.cleaning import clean_orders
+from orderlake.operators.latest import version_ranking
 from orderlake.plans.bronze import run_bronze
 from orderlake.plans.dimension import run_merge
 from orderlake.plans.gate import order_checks
 from orderlake.plans.gold import check_gold, run_gold
+from orderlake.plans.incremental import CustomerSummary, DailyRevenue, OrderActivity
 from orderlake.plans.medallion import Lakehouse, run_medallion
 from orderlake.plans.silver import load_quarantine, load_silver
 from orderlake.quality.checks import DRIFT_THRESHOLD_PCT, enforce, run_checks
 from orderlake.queries.catalog import all_queries, purpose
 from orderlake.session import build_session
-from orderlake.sources.parquet import create_table, read_dates
+from orderlake.sources.parquet import create_table, overwrite_table, read_dates
 from orderlake.streaming.ingest import ingest_writer
-from orderlake.streaming.runner import run_available
+from orderlake.streaming.runner import read_stream, run_available
+from orderlake.streaming.updates import update_writer
 
 log = logging.getLogger(__name__)
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
+_LIVE_TABLES = {"orders": OrderActivity, "revenue": DailyRevenue, "customers": CustomerSummary}
+
 
 def bronze(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append landed CSV files to bronze."""
@@ -69,6 +75,15 @@ def medallion(spark: SparkSession, args: argparse.Namespace) -> None:
     run_medallion(spark, args.source_path, lakehouse, args.source_system, args.run_time)
 
 
+def stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fold the bronze files that are new since the last run into a live table."""
+    rows = read_stream(spark, args.bronze_path, spark.read.parquet(args.bronze_path).schema)
+    target = _LIVE_TABLES[args.table](spark, f"{args.state_path}/table", version_ranking(rows))
+    run_available(update_writer(clean_orders(rows), target, f"{args.state_path}/progress"))
+    if args.publish_path:
+        overwrite_table(target.read(), args.publish_path)
+
+
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query over a folder of Parquet tables."""
     result = all_queries()[args.name](spark, args.data_dir)
@@ -123,6 +138,10 @@ def build_parser() -> argparse.ArgumentParser:
     option = add(medallion, "source_path", "lakehouse_path")
     option("--source-system", required=True)
 
+    option = add(stream, "bronze_path", "state_path")
+    option("--table", choices=_LIVE_TABLES, required=True)
+    option("--publish-path", help="afterwards, write the whole table here as plain Parquet")
+
     queries = all_queries()
     listing = "\n".join(f"  {name:27}{purpose(function)}" for name, function in queries.items())
     option = add(query, "data_dir", epilog=f"queries:\n{listing}")

@@ -1,5 +1,7 @@
 """The business rules for a single order row, stated once for all jobs and monitors."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,14 +24,14 @@ def is_corrupt() -> Column:
     return F.col(CORRUPT_RECORD).isNotNull()
 
 
-def has_keys() -> Column:
+def has_keys(keys: Sequence[str] = MANDATORY_KEYS) -> Column:
     """No mandatory key is null or blank."""
-    return all_of(is_filled(key) for key in MANDATORY_KEYS)
+    return all_of(is_filled(key) for key in keys)
 
 
-def is_usable() -> Column:
+def is_usable(keys: Sequence[str] = MANDATORY_KEYS) -> Column:
     """The row may go on to silver."""
-    return ~is_corrupt() & has_keys()
+    return ~is_corrupt() & has_keys(keys)
 
 
 def rejection_reason() -> Column:

@@ -32,11 +32,12 @@ def forecast_revenue(orders: DataFrame, training: Calendar, days_ahead: int = 14
     )
     region = Window.partitionBy("region")
     slope = F.sum("covariation").over(region) / F.sum("variation").over(region)
+    same_weekday = F.sequence(F.col("weekday") - 7, F.lit(days_ahead), F.lit(7))
     fitted = F.col("mean_revenue") + F.col("daily_trend") * (F.col("ahead") - F.col("mean_day"))
     return (
         weekdays.withColumn("daily_trend", slope)
-        .withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(days_ahead))))
-        .where(F.col("ahead") % 7 == F.col("weekday"))
+        .withColumn("ahead", F.explode(same_weekday))
+        .where(F.col("ahead") > 0)
         .select(
             "region",
             F.date_add(date_literal(training.last), "ahead").alias("forecast_date"),

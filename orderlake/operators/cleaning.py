@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.dates import time_literal
 from orderlake.functions.order_rules import (
+    MANDATORY_KEYS,
     has_keys,
     has_valid_amount,
     is_corrupt,
@@ -29,9 +30,9 @@ ID_COLUMNS = ("customer_id", "product_id")
 CODE_COLUMNS = ("order_status", "region")
 
 
-def drop_unusable(bronze: DataFrame) -> DataFrame:
-    """Leave out corrupt rows and rows with a null or blank mandatory key."""
-    return bronze.where(is_usable()).drop(CORRUPT_RECORD)
+def drop_unusable(bronze: DataFrame, keys: Sequence[str] = MANDATORY_KEYS) -> DataFrame:
+    """Leave out corrupt rows and rows in which one of the mandatory `keys` is null or blank."""
+    return bronze.where(is_usable(keys)).drop(CORRUPT_RECORD)
 
 
 def standardise(

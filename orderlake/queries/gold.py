@@ -13,8 +13,8 @@ from orderlake.plans.gold import CUSTOMER_SUMMARY, DAILY_REVENUE, run_gold
 from orderlake.plans.incremental import DailyRevenue
 from orderlake.plans.medallion import Lakehouse, catch_up, run_medallion
 from orderlake.queries.bronze import UNLISTED_SOURCE
-from orderlake.queries.tables import RUN_TIME, load, load_orders, table_path
-from orderlake.sources.parquet import append_by_date, overwrite_table
+from orderlake.queries.tables import RUN_TIME, load, load_orders, store_by_date, table_path
+from orderlake.sources.parquet import overwrite_table
 from orderlake.sources.replay import restore_files
 from orderlake.sources.scratch import scratch_folder
 
@@ -126,7 +126,7 @@ def medallion_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
 def medallion_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer summary after a catch-up on bronze that stops halfway and is resumed."""
     lakehouse = Lakehouse.under(scratch_folder(spark))
-    append_by_date(load(spark, data_dir, "silver_orders"), lakehouse.silver)
+    store_by_date(spark, data_dir, "silver_orders", lakehouse.silver)
     bronze = load(spark, data_dir, "bronze_orders")
     catch_up(bronze, lakehouse, RUN_TIME, max_dates=ingestion_calendar(bronze).length // 2)
     return catch_up(bronze, lakehouse, RUN_TIME).customer_summary.drop("_last_updated")

@@ -13,23 +13,21 @@ from orderlake.operators.evolution import conform
 from orderlake.operators.series import Calendar, ingestion_calendar
 from orderlake.plans.incremental import CurrentOrders
 from orderlake.plans.silver import backfill_silver, load_quarantine, load_silver, run_silver
-from orderlake.queries.tables import RUN_TIME, load, load_as_stored, table_path
+from orderlake.queries.tables import RUN_TIME, load, load_as_stored, store_by_date, table_path
 from orderlake.schemas import CORRUPT_RECORD, INGESTION_DATE, ORDER_FEED, SILVER_ORDERS
 from orderlake.sources.literals import empty_table
-from orderlake.sources.parquet import append_by_date, read_table
-from orderlake.sources.scratch import scratch_folder
+from orderlake.sources.parquet import read_table
+from orderlake.sources.scratch import scratch_folder, temporary_folder
 
 log = logging.getLogger(__name__)
 
 
 def silver_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The partition that the daily job writes for the latest date of bronze."""
-    work = scratch_folder(spark)
-    bronze = load(spark, data_dir, "bronze_orders")
-    append_by_date(bronze, f"{work}/bronze")
-    with _unless_empty():
-        run_date = _dates_of(bronze).last
-        report = run_silver(spark, f"{work}/bronze", f"{work}/silver", run_date, RUN_TIME)
+    with _unless_empty(), temporary_folder(spark) as bronze:
+        run_date = _dates_of(load(spark, data_dir, "bronze_orders")).last
+        store_by_date(spark, data_dir, "bronze_orders", bronze)
+        report = run_silver(spark, bronze, scratch_folder(spark), run_date, RUN_TIME)
         return report.written.select(*SILVER_ORDERS.names)
     return empty_table(spark, SILVER_ORDERS)
 
@@ -46,7 +44,7 @@ def silver_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_partition_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each date of stored silver, after the job has run twice for the first date of bronze."""
     silver = f"{scratch_folder(spark)}/silver"
-    append_by_date(load(spark, data_dir, "silver_orders"), silver)
+    store_by_date(spark, data_dir, "silver_orders", silver)
     with _unless_empty():
         run_date = _dates_of(load(spark, data_dir, "bronze_orders")).first
         for _ in range(2):

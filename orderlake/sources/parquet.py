@@ -1,13 +1,13 @@
 """The ways the layers read and write Parquet.
 
-Writes are rebalanced, not coalesced: adaptive execution then merges small outputs into few files
-and spreads a very large ingestion date over many tasks.
+A task writes one file for each ingestion date that it holds. Rows whose dates are mixed, as after a
+shuffle by order, should therefore pass through `gather_dates` before they are written by date.
 """
 
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -70,26 +70,38 @@ def read_dates(spark: SparkSession, path: str, first: date | str, last: date | s
     return table.where(F.col(INGESTION_DATE).between(date_literal(first), date_literal(last)))
 
 
+def gather_dates(rows: DataFrame) -> DataFrame:
+    """Bring each date's rows together. Adaptive execution spreads a large date over many tasks."""
+    return rows.hint("rebalance", INGESTION_DATE)
+
+
+def gather_dates_if_mixed(table: DataFrame) -> DataFrame:
+    """`gather_dates`, unless a scan of the date column shows that the shuffle would save few files.
+
+    That is the usual case for a stored table, whose rows lie in the order of their arrival.
+    """
+    pairs = table.select(F.spark_partition_id().alias("task"), INGESTION_DATE).distinct()
+    files, tasks, dates = pairs.agg(
+        F.count("*"), F.approx_count_distinct("task"), F.approx_count_distinct(INGESTION_DATE)
+    ).first()
+    return table if files <= 2 * (tasks + dates) else gather_dates(table)
+
+
 def append_by_date(rows: DataFrame, path: str) -> None:
     """Add rows to a table stored by ingestion date. No existing file is touched."""
     _require_layout(rows.sparkSession, path, by_load=False)
-    _by_date(rows).mode("append").parquet(path)
+    rows.write.partitionBy(INGESTION_DATE).mode("append").parquet(path)
 
 
 def append_load(rows: DataFrame, path: str, load_id: str) -> None:
     """`append_by_date` that is safe to repeat: a load has its own folder within each date."""
     _require_layout(rows.sparkSession, path, by_load=True)
-    _replace_partitions(_by_date(rows.withColumn(LOAD_ID, F.lit(load_id)), LOAD_ID), path)
+    _replace_partitions(rows.withColumn(LOAD_ID, F.lit(load_id)), path, INGESTION_DATE, LOAD_ID)
 
 
 def replace_dates(rows: DataFrame, path: str) -> None:
     """Replace the ingestion dates that occur in `rows`, and leave all others as they are."""
-    _replace_partitions(_by_date(rows), path)
-
-
-def replace_date(rows: DataFrame, path: str) -> None:
-    """`replace_dates` for rows of a single date, which need no shuffle to be kept together."""
-    _replace_partitions(rows.write.partitionBy(INGESTION_DATE), path)
+    _replace_partitions(rows, path, INGESTION_DATE)
 
 
 def blank_dates(spark: SparkSession, path: str, schema: StructType, days: Collection[date]) -> None:
@@ -100,7 +112,10 @@ def blank_dates(spark: SparkSession, path: str, schema: StructType, days: Collec
 
 
 def overwrite_table(rows: DataFrame, path: str) -> DataFrame:
-    """Replace a whole table with few, well-sized files, and return a scan of it."""
+    """Replace a whole table with few, well-sized files, and return a scan of it.
+
+    The rows are rebalanced, not coalesced, which would also cut the aggregation to a few tasks.
+    """
     rows.hint("rebalance").write.mode("overwrite").parquet(path)
     return read_table(rows.sparkSession, path, rows.schema)
 
@@ -111,12 +126,9 @@ def create_table(rows: DataFrame, path: str) -> DataFrame:
     return read_table(rows.sparkSession, path, rows.schema)
 
 
-def _by_date(rows: DataFrame, *subfolders: str) -> DataFrameWriter:
-    return rows.hint("rebalance", INGESTION_DATE).write.partitionBy(INGESTION_DATE, *subfolders)
-
-
-def _replace_partitions(writer: DataFrameWriter, path: str) -> None:
-    writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(path)
+def _replace_partitions(rows: DataFrame, path: str, *columns: str) -> None:
+    writer = rows.write.partitionBy(*columns).option("partitionOverwriteMode", "dynamic")
+    writer.mode("overwrite").parquet(path)
 
 
 def _require_layout(spark: SparkSession, path: str, by_load: bool) -> None:

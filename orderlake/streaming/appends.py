@@ -20,7 +20,7 @@ from orderlake.schemas import (
     fields,
     subset,
 )
-from orderlake.sources.parquet import append_load, dates_in, read_partitions
+from orderlake.sources.parquet import append_load, dates_in, gather_dates, read_partitions
 from orderlake.sources.scratch import materialize
 from orderlake.streaming.runner import load_writer
 
@@ -69,7 +69,7 @@ def first_occurrence_writer(bronze: DataFrame, path: str, progress_path: str) ->
             .agg(F.count(LOAD_ID).alias("_passed_on"))
             .where(F.col("_passed_on") == 0)
         )
-        append_load(firsts.select(*DAILY_CONTENT.names), path, load_id)
+        append_load(gather_dates(firsts.drop("_passed_on")), path, load_id)
 
     readable = bronze.where(~is_corrupt()).select(*DAILY_CONTENT.names)
     return load_writer(readable, pass_on, progress_path)

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from orderlake.functions.dates import utc_wall_clock
-from orderlake.plans.bronze import bronze_rows, report_files, with_lineage
+from orderlake.plans.bronze import parse_files, with_lineage
 from orderlake.schemas import FLAG, LOAD_ID, ORDER_FEED, TEXT, WHOLE, fields
 from orderlake.sources.landing import inspect_files, read_lines
 from orderlake.sources.parquet import append_load, overwrite_table, read_or_empty
@@ -37,7 +37,7 @@ def ingest_writer(
         files = inspect_files(lines, schema, by_name)
         files = with_lineage(files, source_system, utc_wall_clock(F.col("modified_at")), manifest)
         logged = overwrite_table(files, f"{progress_path}/files/{LOAD_ID}={load_id}")
-        append_load(bronze_rows(lines, report_files(logged, schema), schema), bronze_path, load_id)
+        append_load(parse_files(lines, logged, schema).rows, bronze_path, load_id)
 
     stream = read_lines(spark.readStream.option("maxBytesPerTrigger", BATCH_BYTES), source_path)
     return load_writer(stream, load, f"{progress_path}/stream")

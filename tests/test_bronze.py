@@ -5,9 +5,11 @@ from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from orderlake.plans.bronze import append_evolving, run_bronze
-from orderlake.schemas import LANDING_FILES, LANDING_LINES, ORDER_FEED
+from orderlake.schemas import LANDING_FILES, LANDING_LINES, ORDER_FEED, TEXT, WHOLE, fields
+from orderlake.sources.landing import read_csv
 from orderlake.sources.parquet import append_by_date, read_evolved, stored_dates
 from orderlake.sources.replay import restore_files
 from orderlake.streaming.ingest import file_log, ingest_writer
@@ -70,6 +72,17 @@ def test_a_file_with_another_header_is_refused_and_reported(spark, landing, bron
     assert rows(spark.read.parquet(bronze), "order_id") == [("O1",)]
 
 
+def test_the_plain_scan_takes_any_schema_and_raises_on_another_header(spark, landing):
+    write_csv(landing, "stock.csv", "item,count", "nails,3", "screws,many")
+    schema = StructType(fields(item=TEXT, count=WHOLE))
+    assert rows(read_csv(spark, str(landing), schema)) == [
+        ("nails", 3, None, "stock.csv"),
+        ("screws", None, "screws,many", "stock.csv"),
+    ]
+    with pytest.raises(ValueError, match="stock.csv"):
+        read_csv(spark, str(landing))
+
+
 def test_by_name_matches_columns_in_any_order_and_reports_the_differences(spark, landing, bronze):
     write_csv(landing, "a.csv", "REGION,note,order_id,region", "NORTH,hello,O1,SOUTH")
     (layout,) = run_bronze(spark, str(landing), bronze, "shop", RUN_TIME, by_name=True).layouts

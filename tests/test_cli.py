@@ -31,6 +31,15 @@ def test_the_layers_can_be_run_one_by_one(spark, tmp_path):
     assert rows(revenue, "total_revenue", "avg_order_value") == [(15.0, 7.5)]
 
 
+def test_a_live_table_follows_the_files_that_land(spark, tmp_path):
+    landing, bronze, progress, state, published = (tmp_path / name for name in "abcde")
+    for name, lines in (("a.csv", [line("O1")]), ("b.csv", [line("O1", "12"), line("O2")])):
+        write_csv(landing, name, HEADER, *lines)
+        run("bronze", landing, bronze, "--source-system", "shop", "--progress-path", progress)
+        run("stream", bronze, state, "--table", "revenue", "--publish-path", published)
+    assert rows(spark.read.parquet(str(published)), "total_revenue", "total_orders") == [(22.0, 2)]
+
+
 def test_the_dimension_command_writes_what_the_query_returns(spark, small_dir, tmp_path):
     inputs = [table_path(small_dir, name) for name in ("dim_customer", "customer_updates")]
     columns = ["--key", "customer_id", "--tracked", "customer_name", "city"]

@@ -3,13 +3,14 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderlake.operators.joins import narrow_to
 from orderlake.operators.marts import daily_revenue
 from orderlake.quality.checks import NoNulls, NotEmpty, RowCountNear, ValidRows, run_checks
 from orderlake.queries import history
 from orderlake.queries.tables import load, load_orders, table_path
-from orderlake.sources.parquet import read_dates
+from orderlake.sources.parquet import gather_dates_if_mixed, read_dates
 
 
 @pytest.fixture
@@ -63,3 +64,12 @@ def test_narrowing_shuffles_only_the_keys(spark, small_dir, plan):
     keys = load(spark, small_dir, "amount_reviews").select("order_id")
     text = plan(narrow_to(load(spark, small_dir, "silver_orders"), keys))
     assert shuffles(text) == 1 and "BroadcastHashJoin" in text
+
+
+def test_a_table_is_shuffled_by_date_only_if_its_tasks_hold_many_dates(spark, plan):
+    def dated(day_number):
+        day = F.date_from_unix_date(day_number.cast("int")).alias("_ingestion_date")
+        return spark.range(10_000, numPartitions=10).select(day)
+
+    assert shuffles(plan(gather_dates_if_mixed(dated(F.col("id") / 100)))) == 0
+    assert shuffles(plan(gather_dates_if_mixed(dated(F.col("id") % 100)))) == 1
