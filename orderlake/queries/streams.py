@@ -29,6 +29,7 @@ from orderlake.schemas import (
     SILVER_ORDERS,
     subset,
 )
+from orderlake.session import derived_session
 from orderlake.sources.parquet import read_table
 from orderlake.sources.replay import deliver_in_waves
 from orderlake.sources.scratch import scratch_folder, temporary_folder
@@ -40,7 +41,12 @@ from orderlake.streaming.appends import (
     first_occurrence_writer,
 )
 from orderlake.streaming.runner import read_stream, run_available
-from orderlake.streaming.updates import WindowMetrics, quality_windows, update_writer
+from orderlake.streaming.updates import (
+    WINDOW_SETTINGS,
+    WindowMetrics,
+    quality_windows,
+    update_writer,
+)
 
 _LOADED_AT = "_ingestion_timestamp"
 _VERSION = ("seq", *ORDER_FEED.names, INGESTION_DATE)
@@ -102,6 +108,7 @@ def stream_customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_quality_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume and faults per source in 24-hour windows that slide by six hours."""
+    spark = derived_session(spark, WINDOW_SETTINGS)
     bronze = _bronze(spark, data_dir, *MANDATORY_KEYS, "order_amount", "_source_system", _LOADED_AT)
     metrics = WindowMetrics(spark, scratch_folder(spark))
     return _maintain(metrics, bronze, quality_windows, order=_LOADED_AT)

@@ -7,8 +7,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # No stream here waits for a watermark to emit, so batches without data have nothing to do.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 # On one machine, listing folders directly is faster than starting a job for it.
@@ -33,6 +31,11 @@ def build_session(
     return builder.config(map=settings or {}).getOrCreate()
 
 
+def derived_session(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
+    """A copy of `spark` with other `settings`. `newSession` would lose those set at run time."""
+    return SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession(), settings)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that share the rows of a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

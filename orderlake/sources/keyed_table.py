@@ -95,8 +95,9 @@ class KeyedTable:
         """Insert or replace `rows`, one per key; those that meet `delete_where` are removed."""
         marked = rows if delete_where is None else rows.withColumn(_DELETED, delete_where)
         self._write(marked, _Part(version, _CHANGES))
-        if len(self._parts(version)) > self.compact_after:
-            self.replace(version, self.read(version))
+        # This version may still be redone, so only the one before it can become a snapshot.
+        if len(self._parts(version - 1)) > self.compact_after:
+            self.replace(version - 1, self.read(version - 1))
 
     def replace(self, version: int, rows: DataFrame) -> None:
         """Make `rows` the whole table."""

@@ -12,6 +12,13 @@ from orderlake.plans.incremental import MaintainedTable
 from orderlake.schemas import FLAG, TEXT, TIME, WHOLE, fields
 from orderlake.sources.keyed_table import KeyedTable
 
+# Session settings for `quality_windows`. Its state is a few rows per source, yet each shuffle
+# partition commits a state store in every micro-batch. It emits nothing in a batch without data.
+WINDOW_SETTINGS = {
+    "spark.sql.shuffle.partitions": "2",
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
+
 
 def update_writer(
     rows: DataFrame, target: MaintainedTable, progress_path: str, first_version: int = 0
@@ -34,7 +41,8 @@ def quality_windows(
 ) -> DataFrame:
     """Volume and faults per source in sliding windows of load time, which start at midnight.
 
-    A window is forgotten once the stream is `lateness` past its end.
+    Rows are counted where they are read, and only the counts are shuffled. A window is forgotten
+    once the stream is `lateness` past its end. Open the stream with the `WINDOW_SETTINGS`.
     """
     readable = ~is_corrupt()
     return (

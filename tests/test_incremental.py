@@ -31,6 +31,13 @@ def test_upserts_and_deletes_read_the_same_before_and_after_compaction(spark, tm
     assert rows(table.read(as_of=1)) == [(1, "a"), (2, "b"), (3, "b")]
 
 
+def test_a_version_can_be_redone_with_other_rows_even_when_it_is_time_to_compact(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), PAIRS, "id", compact_after=1)
+    for version, key in ((0, 1), (1, 2), (1, 3), (2, 4), (2, 5)):
+        table.upsert(version, frame(spark, [(key, "a")], PAIRS))
+    assert rows(table.read(), "id") == [(1,), (3,), (5,)]
+
+
 def test_a_failed_merge_leaves_the_previous_table_readable(spark, tmp_path):
     orders = CurrentOrders(spark, str(tmp_path / "orders"))
     orders.seed(silver_frame(spark, order(1, "O1")))

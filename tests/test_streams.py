@@ -9,9 +9,15 @@ from orderlake.operators.history import OPEN_END
 from orderlake.plans.incremental import AttributeHistory, DailyRevenue, OrderActivity
 from orderlake.queries.history import KEY, TRACKED
 from orderlake.schemas import BRONZE_ORDERS, CUSTOMER, CUSTOMER_DIMENSION, CUSTOMER_UPDATES
+from orderlake.session import derived_session, shuffle_partitions
 from orderlake.streaming.appends import cleaning_writers, enrichment_writer, first_occurrence_writer
 from orderlake.streaming.runner import read_stream, run_available
-from orderlake.streaming.updates import WindowMetrics, quality_windows, update_writer
+from orderlake.streaming.updates import (
+    WINDOW_SETTINGS,
+    WindowMetrics,
+    quality_windows,
+    update_writer,
+)
 from tests.build import frame, may, order, write_table
 from tests.helpers import forget_last_commit, rows
 
@@ -113,6 +119,13 @@ def test_open_windows_keep_counting_after_a_restart(spark, drill):
     ]
 
 
+def test_a_stream_can_have_its_own_settings_without_changing_the_session(spark, configure):
+    configure("spark.sql.files.maxPartitionBytes", "1m")
+    derived = derived_session(spark, WINDOW_SETTINGS)
+    assert derived.conf.get("spark.sql.files.maxPartitionBytes") == "1m"
+    assert (shuffle_partitions(derived), shuffle_partitions(spark)) == (2, 8)
+
+
 def test_a_backdated_update_can_make_an_earlier_one_open_a_version(spark, tmp_path):
     drill = Drill(spark, tmp_path, CUSTOMER_UPDATES)
     history = AttributeHistory(spark, drill.output, CUSTOMER, KEY, TRACKED)
