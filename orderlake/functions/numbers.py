@@ -25,6 +25,11 @@ def to_money(column: str) -> Column:
     return F.when(is_finite(column), F.col(column).cast(MONEY))
 
 
+def rounded(score: Column, digits: int) -> Column:
+    """A score cut to `digits` decimals. Spark's `round` takes a slow detour through decimals."""
+    return F.rint(score * 10**digits) / 10**digits
+
+
 def total(column: Column | str) -> Column:
     """Aggregate: the sum, which is 0 if there is nothing to add."""
     return F.coalesce(F.sum(column), F.lit(0))

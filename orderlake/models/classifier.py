@@ -8,6 +8,8 @@ from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinear
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.functions.numbers import rounded
+
 _REGULARISATION = 0.001
 
 # No label is taken as quite certain, so the weights stay finite even if the outcomes never overlap.
@@ -48,7 +50,7 @@ class Classifier:
         It is rounded, because the last digits of a fit depend on the order in which tasks finish.
         """
         terms = (feature * float(w) for feature, w in zip(features, self.model.coefficients))
-        return F.round(1 / (1 + F.exp(-sum(terms, F.lit(self.model.intercept)))), 8)
+        return rounded(1 / (1 + F.exp(-sum(terms, F.lit(self.model.intercept)))), 8)
 
 
 @dataclass(frozen=True)

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.columns import record
+from orderlake.functions.numbers import rounded
 from orderlake.models.prices import magnitude, price_gap, price_levels
 from orderlake.operators.joins import lookup_join, salted_join
 from orderlake.operators.ranks import with_descending_rank
@@ -46,7 +47,7 @@ def _score(facts: DataFrame) -> DataFrame:
     reasons = [record(size=F.col(name), reason=F.lit(name)) for name in terms]
     return profiled.withColumns(terms).select(
         *_DESCRIBED,
-        F.round(sum(map(F.col, terms)), 4).alias("anomaly_score"),
+        rounded(sum(map(F.col, terms)), 4).alias("anomaly_score"),
         F.greatest(*reasons)["reason"].alias("main_reason"),
     )
 

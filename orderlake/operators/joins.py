@@ -11,7 +11,7 @@ from orderlake.operators.skew import SALT, HotKeys
 
 BROADCAST_BYTES = 32 * 1024**2
 
-# The Bloom filter of `narrow_to` has at most 2^20 words of 64 bits, however many keys it holds.
+# The Bloom filter of `split_by` has at most 2^20 words of 64 bits, however many keys it holds.
 _LOG_FILTER_WORDS = 20
 
 
@@ -48,17 +48,23 @@ def salted_join(facts: DataFrame, lookup: DataFrame, key: Names, how: str = "inn
 
 
 def narrow_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """All rows that match `keys` in its columns, and some that do not. `rows` is not shuffled.
+    """All rows that match `keys` in its columns, and a few that do not."""
+    candidates, _ = split_by(rows, keys)
+    return candidates
 
-    The keys are broadcast as a Bloom filter of fixed size. Of the other rows it lets about one in
-    a thousand through for a million keys, and one in fifteen for ten million.
+
+def split_by(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that may match `keys` in its columns, and those that cannot. Neither is shuffled.
+
+    The keys are broadcast as a Bloom filter of fixed size. It mistakes one row in 2,500 for a match
+    if there are a million keys, and one in 18 if there are ten million.
     """
     digest = key_digest(rows.schema, keys.columns)
     word = F.shiftrightunsigned(digest, 64 - _LOG_FILTER_WORDS)
     marks = reduce(Column.bitwiseOR, (_bit(F.shiftright(digest, shift)) for shift in (0, 6, 12)))
     bloom = keys.groupBy(word.alias("_word")).agg(F.bit_or(marks).alias("_marks"))
     is_marked = (word == F.col("_word")) & (F.col("_marks").bitwiseAND(marks) == marks)
-    return rows.join(F.broadcast(bloom), is_marked, "left_semi")
+    return tuple(rows.join(F.broadcast(bloom), is_marked, how) for how in ("semi", "anti"))
 
 
 def _bit(number: Column) -> Column:

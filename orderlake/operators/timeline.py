@@ -17,6 +17,7 @@ from orderlake.functions.numbers import total
 from orderlake.operators.history import OPEN_END, is_open_ended
 from orderlake.operators.latest import keep_latest, keep_latest_per_day
 from orderlake.operators.skew import SALT, HotKeys
+from orderlake.sources.scratch import materialize
 
 # A struct of valid_from, valid_to and the attributes; null where no version holds.
 VERSION = "version"
@@ -88,7 +89,10 @@ def with_version(rows: DataFrame, day: str, changes: DataFrame, key: Names) -> D
     join would instead compare every row with every version of its key. All rows of a key meet in
     one task, so hot keys must have been aggregated or salted.
     """
-    marks = changes.select(*names(key), F.col(_DAY).alias(day), F.struct(VERSION).alias("_change"))
+    # Unless they are stored, the changes get too few tasks beside the far larger `rows`.
+    marks = materialize(changes).select(
+        *names(key), F.col(_DAY).alias(day), F.struct(VERSION).alias("_change")
+    )
     is_asked = F.col("_change").isNull()
     so_far = (
         Window.partitionBy(*names(key))

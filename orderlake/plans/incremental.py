@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from orderlake.functions.columns import Names, hashed_key, names
 from orderlake.operators.history import EFFECTIVE_DATE, OPENS_VERSION, one_per_key, with_validity
+from orderlake.operators.joins import narrow_to
 from orderlake.operators.latest import BY_ARRIVAL_NUMBER, keep_latest
 from orderlake.operators.marts import customer_figures, revenue_figures, sales
 from orderlake.plans.gold import CUSTOMER_SUMMARY, DAILY_REVENUE
@@ -104,7 +105,7 @@ class CurrentOrders(MaintainedTable):
             .select("order_id", "arrived.*", PREVIOUS)
             .withColumn("action", F.when(was_seeded, UPDATED).otherwise(INSERTED))
         )
-        self.table.upsert(version, changed)
+        self.table.upsert(version, changed, new_where=F.col(PREVIOUS).isNull())
 
 
 class OrderActivity(MaintainedTable):
@@ -130,9 +131,10 @@ class OrderActivity(MaintainedTable):
                 F.min(F.coalesce("first_loaded", "_ingestion_timestamp")).alias("first_loaded"),
             )
             .where(F.col("arrived") > 0)
-            .select("order_id", "latest.*", rows_seen.alias("rows_seen"), "first_loaded")
+            .withColumn("rows_seen", rows_seen)
+            .select("order_id", "latest.*", "rows_seen", "first_loaded", "seen_before")
         )
-        self.table.upsert(version, merged)
+        self.table.upsert(version, merged, new_where=F.col("seen_before").isNull())
 
 
 class DailyRevenue(MaintainedTable):
@@ -213,7 +215,7 @@ class CustomerSummary(MaintainedTable):
         self.orders.apply(rows, version)
         owner = F.explode(F.array("customer_id", f"{PREVIOUS}.customer_id")).alias("customer_id")
         touched = self.orders.table.changes(version).select(owner).dropna().distinct()
-        their_orders = self.orders.table.read(version, near=touched)
+        their_orders = narrow_to(self.orders.table.read(version), touched)
         figures = touched.join(customer_figures(their_orders), "customer_id", "left")
         self.table.upsert(version, figures, delete_where=F.col("total_orders").isNull())
 
@@ -242,7 +244,7 @@ class AttributeHistory(MaintainedTable):
         known = stored.withColumnRenamed("valid_from", EFFECTIVE_DATE).select(*self.inputs)
         statements = one_per_key(rows.unionByName(known), [*self.key, EFFECTIVE_DATE])
         dated = with_validity(statements, EFFECTIVE_DATE, self.key, self.tracked)
-        self.table.upsert(version, dated.drop(EFFECTIVE_DATE))
+        self.table.upsert(version, dated)
 
 
 def _ranked_columns(ranking: Sequence[str], without: Sequence[str] = ()) -> list[str]:

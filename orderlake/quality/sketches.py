@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.columns import named, record
 from orderlake.functions.numbers import is_finite
+from orderlake.operators.joins import narrow_to
 from orderlake.schemas import INGESTION_DATE
 
 # 2^14 registers give a standard error of 0.8 percent in at most 16 KB.
@@ -81,13 +82,10 @@ def hot_keys(table: DataFrame, columns: Sequence[str], min_share: float = 0.0025
     value. A second scan counts only those, so the many rare keys are never shuffled.
     """
     sketched = table.select(*columns).stat.freqItems(list(columns), min_share / 2).toDF(*columns)
-    candidates = sketched.unpivot([], None, "column_name", "values").select(
-        "column_name", F.explode("values").alias("key_value")
-    )
+    candidates = sketched.select(F.explode(F.concat(*columns)).alias("key_value"))
     row_count = table.count()
     return (
-        table.unpivot([], list(columns), "column_name", "key_value")
-        .join(F.broadcast(candidates), candidates.columns, "left_semi")
+        narrow_to(table.unpivot([], list(columns), "column_name", "key_value").dropna(), candidates)
         .groupBy("column_name", "key_value")
         .agg(F.count("*").alias("approx_rows"))
         .where(F.col("approx_rows") >= min_share * row_count)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from orderlake.functions.columns import Names, names
-from orderlake.operators.joins import narrow_to
+from orderlake.operators.joins import narrow_to, split_by
 from orderlake.operators.latest import keep_latest
 from orderlake.schemas import FLAG, WHOLE, fields
 from orderlake.sources.files import exists, partition_values
@@ -19,9 +19,11 @@ from orderlake.sources.parquet import read_table
 # An optional column of an upsert: the row that is being replaced.
 PREVIOUS = "_previous"
 
+_NEW = "_new"
 _DELETED = "_deleted"
 _CHANGES = "changes"
 _SNAPSHOT = "snapshot"
+_BOOKKEEPING = fields(**{_NEW: FLAG, _DELETED: FLAG, _CHANGES: WHOLE})
 
 
 class _Part(NamedTuple):
@@ -62,21 +64,17 @@ class KeyedTable:
         """The number of the last complete version, or -1 if there is none."""
         return max((part.version for part in self._parts(None)), default=-1)
 
-    def read(self, as_of: int | None = None, near: DataFrame | None = None) -> DataFrame:
+    def read(self, as_of: int | None = None) -> DataFrame:
         """The table as it stood after version `as_of`, by default after the last one.
 
-        With `near`, most rows that do not match it in its columns are left out as they are scanned.
+        Only the rows of keys that have been replaced since the snapshot need a shuffle.
         """
         parts = self._parts(as_of)
-
-        def wanted(rows: DataFrame) -> DataFrame:
-            return rows if near is None else narrow_to(rows, near)
-
-        rows = wanted(self._scan(parts[:1]))
+        rows = self._scan(parts)
         if later := parts[1:]:
-            recent = self._scan(later)
-            newest = keep_latest(recent, self.key, _CHANGES) if len(later) > 1 else recent
-            rows = rows.join(recent, self.key, "left_anti").unionByName(wanted(newest))
+            replacing = self._scan(later).where(~F.col(_NEW).eqNullSafe(True))
+            contested, settled = split_by(rows, replacing.select(*self.key))
+            rows = settled.unionByName(keep_latest(contested, self.key, _CHANGES))
         return self._visible(rows)
 
     def past_rows(self, as_of: int, keys: DataFrame) -> DataFrame:
@@ -91,10 +89,20 @@ class KeyedTable:
         schema = StructType([*self.schema, StructField(PREVIOUS, self.schema)])
         return read_table(self.spark, self._folder(_Part(version, _CHANGES)), schema)
 
-    def upsert(self, version: int, rows: DataFrame, delete_where: Column | None = None) -> None:
-        """Insert or replace `rows`, one per key; those that meet `delete_where` are removed."""
-        marked = rows if delete_where is None else rows.withColumn(_DELETED, delete_where)
-        self._write(marked, _Part(version, _CHANGES))
+    def upsert(
+        self,
+        version: int,
+        rows: DataFrame,
+        new_where: Column | bool = False,
+        delete_where: Column | bool = False,
+    ) -> None:
+        """Insert or replace `rows`, one per key; those that meet `delete_where` are removed.
+
+        `new_where` marks keys that were never stored before, which makes reading cheaper.
+        """
+        kept = [*self.schema.names, *{PREVIOUS}.intersection(rows.columns)]
+        marks = [F.lit(new_where).alias(_NEW), F.lit(delete_where).alias(_DELETED)]
+        self._write(rows.select(*kept, *marks), _Part(version, _CHANGES))
         # This version may still be redone, so only the one before it can become a snapshot.
         if len(self._parts(version - 1)) > self.compact_after:
             self.replace(version - 1, self.read(version - 1))
@@ -128,7 +136,7 @@ class KeyedTable:
 
     def _scan(self, parts: list[_Part]) -> DataFrame:
         """All rows in `parts`. The column `changes` is their version, or null in the snapshot."""
-        stored = StructType([*self.schema, *fields(**{_DELETED: FLAG, _CHANGES: WHOLE})])
+        stored = StructType([*self.schema, *_BOOKKEEPING])
         reader = self.spark.read.schema(stored).option("basePath", self.path)
         scans = [
             reader.parquet(*map(self._folder, same_kind)).drop(_SNAPSHOT)

@@ -31,6 +31,13 @@ def test_upserts_and_deletes_read_the_same_before_and_after_compaction(spark, tm
     assert rows(table.read(as_of=1)) == [(1, "a"), (2, "b"), (3, "b")]
 
 
+def test_a_key_that_was_new_can_be_replaced_later(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), PAIRS, "id")
+    for version, batch in enumerate([[(1, "new")], [(2, "new"), (3, "new")], [(2, "again")]]):
+        table.upsert(version, frame(spark, batch, PAIRS), new_where=F.col("value") == "new")
+    assert rows(table.read()) == [(1, "new"), (2, "again"), (3, "new")]
+
+
 def test_a_version_can_be_redone_with_other_rows_even_when_it_is_time_to_compact(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), PAIRS, "id", compact_after=1)
     for version, key in ((0, 1), (1, 2), (1, 3), (2, 4), (2, 5)):

@@ -57,7 +57,7 @@ def test_a_history_is_reduced_to_days_and_compared_in_one_shuffle(spark, small_d
 
 def test_the_as_of_lookup_compares_no_pairs_of_orders_and_versions(spark, small_dir, plan):
     text = plan(history.scd2_orders_as_of(spark, small_dir))
-    assert "Join" not in text and shuffles(text) == 3
+    assert "Join" not in text and shuffles(text) == 2
 
 
 def test_narrowing_shuffles_only_the_keys(spark, small_dir, plan):
