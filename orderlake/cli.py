@@ -66,7 +66,8 @@ def dimension(spark: SparkSession, args: argparse.Namespace) -> None:
 def check(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run the standard checks on a table of orders."""
     table = spark.read.parquet(args.table_path)
-    enforce(run_checks(table, args.name, order_checks(args.drift_threshold)))
+    report = run_checks(table, args.name, order_checks(args.drift_threshold))
+    enforce(overwrite_table(report, args.report_path) if args.report_path else report)
 
 
 def medallion(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -116,7 +117,7 @@ def build_parser() -> argparse.ArgumentParser:
     option = add(bronze, "source_path", "bronze_path")
     option("--source-system", required=True)
     option("--by-name", action="store_true", help="accept any layout that names order_id")
-    option("--progress-path", help="remember the loaded files here, and load each only once")
+    option("--progress-path", help="load each file only once, dated by its modification time")
 
     option = add(silver, "bronze_path", "silver_path")
     option("--date", type=as_date, required=True)
@@ -134,6 +135,7 @@ def build_parser() -> argparse.ArgumentParser:
     option = add(check, "table_path")
     option("--name", default="orders")
     option("--drift-threshold", type=float, default=DRIFT_THRESHOLD_PCT, metavar="PERCENT")
+    option("--report-path", help="keep the results here, also if the command fails")
 
     option = add(medallion, "source_path", "lakehouse_path")
     option("--source-system", required=True)

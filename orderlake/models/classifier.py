@@ -1,5 +1,6 @@
 """Logistic regression on named feature columns, and a measure of how well it ranks."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -7,8 +8,16 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from orderlake.functions.numbers import rounded
+from orderlake.schemas import NUMBER, fields
+from orderlake.sources.literals import literal_table
+from orderlake.sources.parquet import create_table
+
+log = logging.getLogger(__name__)
+
+_QUALITY = StructType(fields(held_out_auc=NUMBER))
 
 _REGULARISATION = 0.001
 
@@ -61,6 +70,14 @@ class Scored:
     held_out_auc: float | None
 
 
+def record_quality(held_out: DataFrame, label: str, model_path: str) -> float | None:
+    """Measure the `score` of rows that the model never saw, and store that with the model."""
+    auc = area_under_curve(held_out, "score", label)
+    log.info("Area under the ROC curve of %s on held-out rows: %s", model_path, auc)
+    create_table(literal_table(held_out.sparkSession, [(auc,)], _QUALITY), f"{model_path}/quality")
+    return auc
+
+
 def area_under_curve(rows: DataFrame, score: str, label: str) -> float | None:
     """The area under the ROC curve, or None unless both outcomes occur.
 

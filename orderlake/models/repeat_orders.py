@@ -1,6 +1,5 @@
 """Predicting which customers will order again within a few weeks."""
 
-import logging
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -8,11 +7,9 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.columns import record
 from orderlake.functions.dates import as_date, date_literal
-from orderlake.models.classifier import Classifier, Scored, area_under_curve
+from orderlake.models.classifier import Classifier, Scored, record_quality
 from orderlake.sources.scratch import materialize
 
-log = logging.getLogger(__name__)
-
 HORIZON = timedelta(days=28)
 
 
@@ -36,7 +33,7 @@ def train_and_score(
     )
     training = customers.select("then.*").where(F.col("prior_orders") > 0)
     classifier = Classifier.fit(training, _features(), "ordered_again")
-    classifier.save(model_path)
+    classifier.save(f"{model_path}/classifier")
 
     scored = customers.select("customer_id", "now.*").select(
         "customer_id",
@@ -45,9 +42,7 @@ def train_and_score(
         "ordered_again",
         classifier.score(_features()).alias("score"),
     )
-    auc = area_under_curve(scored, "score", "ordered_again")
-    log.info("Repeat-order model: area under the ROC curve from %s on is %s", cutoff, auc)
-    return Scored(scored, auc)
+    return Scored(scored, record_quality(scored, "ordered_again", model_path))
 
 
 def _standing(cutoff: date, horizon: timedelta) -> Column:

@@ -1,6 +1,5 @@
 """Scoring orders for review, from stewards' verdicts on amounts that were keyed in wrongly."""
 
-import logging
 from dataclasses import dataclass
 from datetime import date
 
@@ -8,14 +7,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.functions.dates import date_literal
-from orderlake.models.classifier import Classifier, Scored, area_under_curve
+from orderlake.models.classifier import Classifier, Scored, record_quality
 from orderlake.models.prices import magnitude, price_gap, price_levels
 from orderlake.operators.joins import lookup_join
 from orderlake.sources.parquet import create_table
 from orderlake.sources.scratch import materialize
 
-log = logging.getLogger(__name__)
-
 TRAIN = "TRAIN"
 TEST = "TEST"
 UNLABELLED = "UNLABELLED"
@@ -59,8 +56,7 @@ def train_and_score(
     classifier.save(f"{model_path}/classifier")
 
     scored = WrongAmountModel(prices, classifier).score(labelled)
-    auc = area_under_curve(scored.where(F.col("split") == TEST), "score", "label")
-    log.info("Wrong-amount model: area under the ROC curve on the later verdicts is %s", auc)
+    auc = record_quality(scored.where(F.col("split") == TEST), "label", model_path)
     return Scored(scored.select("order_id", "split", "label", "score"), auc)
 
 

@@ -42,8 +42,7 @@ class KeyedTable:
     it, as a restarted stream does.
 
     An upsert writes only the rows that changed, whose keys must not be null. After `compact_after`
-    upserts they are folded into a new snapshot, and folders older than the last two snapshots are
-    no longer needed. There must be only one writer at a time.
+    upserts they are folded into a new snapshot. There must be only one writer at a time.
     """
 
     def __init__(
@@ -111,6 +110,11 @@ class KeyedTable:
         """Make `rows` the whole table."""
         self._write(rows.select(*self.schema.names), _Part(version, _SNAPSHOT))
 
+    def obsolete_folders(self, keep_versions: int = 3) -> list[str]:
+        """The folders that none of the last `keep_versions` versions needs. Nothing is deleted."""
+        needed = self._parts(self.last_version() - keep_versions + 1)
+        return [self._folder(part) for part in self._listing() if needed and part < needed[0]]
+
     def _write(self, rows: DataFrame, part: _Part) -> None:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.mode("overwrite").parquet(self._folder(part))
@@ -120,20 +124,22 @@ class KeyedTable:
 
     def _parts(self, as_of: int | None) -> list[_Part]:
         """The complete folders that make up a version: its last snapshot, then the changes."""
-        stored = [
-            _Part(int(version), kind)
-            for kind in (_CHANGES, _SNAPSHOT)
-            for version in partition_values(self.spark, self.path, kind)
-            if as_of is None or int(version) <= as_of
-        ]
         parts = []
-        for part in sorted(stored, reverse=True):
-            if exists(self.spark, f"{self._folder(part)}/_SUCCESS"):
+        for part in reversed(self._listing()):
+            is_due = as_of is None or part.version <= as_of
+            if is_due and exists(self.spark, f"{self._folder(part)}/_SUCCESS"):
                 parts.insert(0, part)
                 if part.kind == _SNAPSHOT:
                     break
         return parts
 
+    def _listing(self) -> list[_Part]:
+        return sorted(
+            _Part(int(version), kind)
+            for kind in (_CHANGES, _SNAPSHOT)
+            for version in partition_values(self.spark, self.path, kind)
+        )
+
     def _scan(self, parts: list[_Part]) -> DataFrame:
         """All rows in `parts`. The column `changes` is their version, or null in the snapshot."""
         stored = StructType([*self.schema, *_BOOKKEEPING])

@@ -10,7 +10,7 @@ from orderlake.plans.bronze import parse_files, with_lineage
 from orderlake.schemas import FLAG, LOAD_ID, ORDER_FEED, TEXT, WHOLE, fields
 from orderlake.sources.landing import inspect_files, read_lines
 from orderlake.sources.parquet import append_load, overwrite_table, read_or_empty
-from orderlake.streaming.runner import BATCH_BYTES, load_writer
+from orderlake.streaming.runner import file_reader, load_writer
 
 _FILE_LOG = StructType(fields(file_name=TEXT, header=TEXT, accepted=FLAG, data_lines=WHOLE))
 
@@ -39,8 +39,7 @@ def ingest_writer(
         logged = overwrite_table(files, f"{progress_path}/files/{LOAD_ID}={load_id}")
         append_load(parse_files(lines, logged, schema).rows, bronze_path, load_id)
 
-    stream = read_lines(spark.readStream.option("maxBytesPerTrigger", BATCH_BYTES), source_path)
-    return load_writer(stream, load, f"{progress_path}/stream")
+    return load_writer(read_lines(file_reader(spark), source_path), load, f"{progress_path}/stream")
 
 
 def file_log(spark: SparkSession, progress_path: str) -> DataFrame:

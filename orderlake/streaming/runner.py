@@ -8,7 +8,7 @@ import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from pyspark.sql.types import StructType
 
 log = logging.getLogger(__name__)
@@ -17,16 +17,21 @@ log = logging.getLogger(__name__)
 BATCH_BYTES = 256 * 1024**3
 
 
-def read_stream(
-    spark: SparkSession, path: str, schema: StructType, batch_bytes: int | None = BATCH_BYTES
-) -> DataFrame:
-    """The Parquet files under `path` as a stream, oldest file first.
+def file_reader(spark: SparkSession, batch_bytes: int | None = BATCH_BYTES) -> DataStreamReader:
+    """A reader of new files, oldest first. By default Spark would skip those over a week old.
 
     Without `batch_bytes` a micro-batch takes all new files. A job with a watermark needs that if
     the files were not written in the order of their rows' times.
     """
     limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
-    return spark.readStream.schema(schema).options(**limit).parquet(path)
+    return spark.readStream.options(maxFileAge="36500d", **limit)
+
+
+def read_stream(
+    spark: SparkSession, path: str, schema: StructType, batch_bytes: int | None = BATCH_BYTES
+) -> DataFrame:
+    """The Parquet files under `path` as a stream."""
+    return file_reader(spark, batch_bytes).schema(schema).parquet(path)
 
 
 def load_writer(

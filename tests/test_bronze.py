@@ -1,6 +1,7 @@
 """Loading landed files. All lines are made up for the tests, and some are corrupted on purpose."""
 
 import gzip
+import os
 from datetime import datetime
 
 import pytest
@@ -144,6 +145,16 @@ def test_the_stream_loads_each_file_once_even_if_it_stops_before_its_commit(
         append_by_date(bronze_frame(spark, order(1, "O2")), bronze)
 
 
+def test_the_stream_loads_a_file_that_lands_with_an_old_timestamp(spark, tmp_path, landing, bronze):
+    write_csv(landing, "a.csv", HEADER, line("O1"))
+    writer = ingest_writer(spark, str(landing), bronze, str(tmp_path / "progress"), "shop")
+    run_available(writer)
+    last_year = datetime.now().timestamp() - 365 * 24 * 3600
+    os.utime(write_csv(landing, "restored.csv", HEADER, line("O2")), (last_year, last_year))
+    run_available(writer)
+    assert rows(spark.read.parquet(bronze), "order_id") == [("O1",), ("O2",)]
+
+
 def test_a_large_archived_file_is_restored_in_parts_that_load_as_one(spark, landing, bronze):
     files = frame(spark, [("big.csv", "till", RUN_TIME, HEADER)], LANDING_FILES)
     lines = frame(spark, [(n, "big.csv", line(f"O{n}")) for n in range(100)], LANDING_LINES)

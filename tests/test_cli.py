@@ -20,12 +20,14 @@ def test_the_layers_can_be_run_one_by_one(spark, tmp_path):
     write_csv(landing, "a.csv", HEADER, line("O1"), line("O1"), line("O2", amount="5"))
 
     assert run("bronze", landing, bronze, "--source-system", "shop") == 0
-    assert run("check", bronze) == 1
+    assert run("check", bronze, "--report-path", tmp_path / "report") == 1
     assert run("silver", bronze, silver, "--date", "2025-05-01") == 1
     assert run("silver", bronze, silver, "--date", "2025-05-02", "--quarantine-path", rejects) == 0
     assert run("check", silver) == 0
     assert run("gold", silver, gold) == 0
 
+    failed = spark.read.parquet(f"{tmp_path}/report").where("status = 'FAILED'")
+    assert rows(failed, "check_name") == [("orders.order_id.no_duplicates",)]
     assert rows(spark.read.parquet(str(rejects)), "order_id") == [("O1",)]
     revenue = spark.read.parquet(f"{gold}/daily_revenue_by_region")
     assert rows(revenue, "total_revenue", "avg_order_value") == [(15.0, 7.5)]

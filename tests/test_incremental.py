@@ -29,6 +29,8 @@ def test_upserts_and_deletes_read_the_same_before_and_after_compaction(spark, tm
 
     assert (tmp_path / "snapshot=3").exists()
     assert rows(table.read(as_of=1)) == [(1, "a"), (2, "b"), (3, "b")]
+    assert table.obsolete_folders(keep_versions=3) == []
+    assert table.obsolete_folders(keep_versions=2) == [f"{tmp_path}/changes={n}" for n in range(4)]
 
 
 def test_a_key_that_was_new_can_be_replaced_later(spark, tmp_path):

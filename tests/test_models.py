@@ -50,6 +50,7 @@ def test_later_verdicts_change_no_score_of_the_stored_model(spark, small_dir, tm
     later = honest.rows.where("split = 'TEST'").toPandas()
     exact = area_under_curve(later.score, later.label)
     assert honest.held_out_auc == pytest.approx(exact, abs=0.01)
+    assert rows(spark.read.parquet(f"{tmp_path}/honest/quality")) == [(honest.held_out_auc,)]
     assert misled.held_out_auc == pytest.approx(1 - honest.held_out_auc)
 
 

@@ -1,4 +1,7 @@
-"""Streams that stop at the worst moment: after writing a micro-batch, before recording that."""
+"""Streams that stop at the worst moment: after writing a micro-batch, before recording that.
+
+The customers and the damaged file are made up for the tests.
+"""
 
 from datetime import date, datetime
 
