@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from orderlake.functions.columns import Names, hashed_key, names
 from orderlake.operators.skew import SALT, HotKeys
 from orderlake.schemas import INGESTION_DATE
+from orderlake.session import shuffle_partitions
 from orderlake.sources.scratch import materialize
 
 # Which version of an order is the latest. The order time decides first, so that a stale resend
@@ -68,8 +69,9 @@ def outranked(rows: DataFrame, key: Names, ranking: Names, label: Column) -> Dat
     hot = HotKeys.find(rows, key)
     placed = ranked(rows.where(~hot.is_hot()), key)
     if hot:
-        pieces = ranked(hot.spread(rows.where(hot.is_hot())), [*names(key), SALT])
-        pieces = materialize(pieces.drop(SALT, WINNER))
+        # Copies compress so well that one input partition may hold them all, with the same salt.
+        dealt = rows.where(hot.is_hot()).repartition(shuffle_partitions(rows.sparkSession))
+        pieces = materialize(ranked(hot.spread(dealt), [*names(key), SALT]).drop(SALT, WINNER))
         final = ranked(pieces.where(is_first), key)
         winners = F.broadcast(final.where(is_first).select(*names(key), WINNER))
         beaten = pieces.where(~is_first).join(winners, names(key))

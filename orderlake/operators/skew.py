@@ -60,13 +60,8 @@ class HotKeys:
         return self.digest.isin(list(self.pieces))
 
     def spread(self, rows: DataFrame) -> DataFrame:
-        """Add `SALT`, which cuts a hot key into pieces and is 0 for all other keys.
-
-        The salt is a hash of the row and its input partition, so exact copies are split too. Unlike
-        a random number it is the same when a lost task runs again.
-        """
-        exact = [named(name) for name, kind in rows.dtypes if kind in _EXACT_TYPES]
-        piece = F.pmod(F.hash(F.spark_partition_id(), *exact), self._piece_count())
+        """Add `SALT`, which cuts a hot key into pieces and is 0 for all other keys."""
+        piece = piece_number(rows, self._piece_count())
         return rows.withColumn(SALT, F.when(self.is_hot(), piece).otherwise(0))
 
     def replicate(self, rows: DataFrame) -> DataFrame:
@@ -78,3 +73,12 @@ class HotKeys:
             return F.lit(1)
         counts = F.create_map(*(F.lit(number) for pair in self.pieces.items() for number in pair))
         return F.when(self.is_hot(), counts[self.digest]).otherwise(1)
+
+
+def piece_number(rows: DataFrame, count: Column | int) -> Column:
+    """Deals `rows` out to `count` pieces by a hash of each row and its input partition.
+
+    Unlike a random number, the hash is the same when a lost task runs again.
+    """
+    exact = [named(name) for name, kind in rows.dtypes if kind in _EXACT_TYPES]
+    return F.pmod(F.hash(F.spark_partition_id(), *exact), count)

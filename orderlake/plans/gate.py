@@ -20,7 +20,7 @@ from orderlake.quality.monitors import BATCH, PASS, STOP, batch_outcomes
 from orderlake.schemas import INGESTION_DATE
 from orderlake.sources.parquet import (
     blank_dates,
-    gather_dates_if_mixed,
+    gather_dates_if_needed,
     replace_dates,
     stored_dates,
 )
@@ -58,5 +58,5 @@ def release_batches(bronze: DataFrame, released_path: str) -> DataFrame:
     withdrawn = (stopped_days - released_days).intersection(stored_dates(spark, released_path))
     blank_dates(spark, released_path, bronze.schema, withdrawn)
     released = lookup_join(bronze, outcomes.where(F.col("outcome") != STOP).select(*BATCH), BATCH)
-    replace_dates(gather_dates_if_mixed(released), released_path)
+    replace_dates(gather_dates_if_needed(released), released_path)
     return outcomes

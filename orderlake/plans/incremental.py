@@ -50,7 +50,11 @@ class MaintainedTable(ABC):
     inputs: list[str]
 
     def apply(self, rows: DataFrame, version: int | None = None) -> None:
-        version = self.table.last_version() + 1 if version is None else version
+        """Write the next version, or redo the last one."""
+        last = self.table.last_version()
+        version = last + 1 if version is None else version
+        if version not in (last, last + 1):
+            raise ValueError(f"{self.table.path} is at version {last} and cannot take {version}")
         self._write_version(rows.select(*self.inputs), version)
 
     def read(self) -> DataFrame:

@@ -43,7 +43,7 @@ INGESTED_ROWS = f"""
 WITH {PARSED_LINES}
 SELECT {FEED_COLUMNS}, _corrupt_record, source_system AS _source_system,
        arrived_at AS _ingestion_timestamp, arrived_at::DATE AS _ingestion_date,
-       file_name AS _source_file
+       string_split(file_name, '/')[-1] AS _source_file
 FROM parsed WHERE declared"""
 
 ROWS_INGESTED_BY_NAME = f"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlake import schemas
 from orderlake.operators.latest import latest_orders
-from orderlake.sources.parquet import append_by_date, gather_dates_if_mixed, read_table
+from orderlake.sources.parquet import append_by_date, gather_dates_if_needed, read_table
 
 # The queries stamp rows with a fixed time, so that their results can be reproduced.
 RUN_TIME = datetime(2025, 9, 1, 2)
@@ -39,7 +39,7 @@ def load_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def store_by_date(spark: SparkSession, data_dir: str, name: str, path: str) -> None:
     """Copy a table to `path` in the layout that the jobs keep: one folder per ingestion date."""
-    append_by_date(gather_dates_if_mixed(load(spark, data_dir, name)), path)
+    append_by_date(gather_dates_if_needed(load(spark, data_dir, name)), path)
 
 
 def load_orders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,12 +5,17 @@ from pyspark.sql import SparkSession
 RECOMMENDED_SETTINGS = {
     # Split hot join keys even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A job has more than the default 100 generated classes, and a stream needs them in every batch.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# On one machine, listing folders directly is faster than starting a job for it.
 _LOCAL_SETTINGS = {
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+    # Tasks are cheap on one machine, so even a small shuffle should keep every core busy.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Listing local folders directly is faster than starting a job for it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

@@ -99,7 +99,7 @@ class KeyedTable:
 
         `new_where` marks keys that were never stored before, which makes reading cheaper.
         """
-        kept = [*self.schema.names, *{PREVIOUS}.intersection(rows.columns)]
+        kept = [*self.schema.names, PREVIOUS] if PREVIOUS in rows.columns else self.schema.names
         marks = [F.lit(new_where).alias(_NEW), F.lit(delete_where).alias(_DELETED)]
         self._write(rows.select(*kept, *marks), _Part(version, _CHANGES))
         # This version may still be redone, so only the one before it can become a snapshot.

@@ -75,16 +75,18 @@ def gather_dates(rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance", INGESTION_DATE)
 
 
-def gather_dates_if_mixed(table: DataFrame) -> DataFrame:
-    """`gather_dates`, unless a scan of the date column shows that the shuffle would save few files.
+def gather_dates_if_needed(table: DataFrame) -> DataFrame:
+    """`gather_dates`, unless a scan of the date column finds enough tasks, each with few dates.
 
-    That is the usual case for a stored table, whose rows lie in the order of their arrival.
+    That is the usual case for a large stored table, whose rows lie in the order of their arrival.
     """
     pairs = table.select(F.spark_partition_id().alias("task"), INGESTION_DATE).distinct()
     files, tasks, dates = pairs.agg(
         F.count("*"), F.approx_count_distinct("task"), F.approx_count_distinct(INGESTION_DATE)
     ).first()
-    return table if files <= 2 * (tasks + dates) else gather_dates(table)
+    few_files = files <= 2 * (tasks + dates)
+    enough_tasks = 2 * tasks >= table.sparkSession.sparkContext.defaultParallelism
+    return table if few_files and enough_tasks else gather_dates(table)
 
 
 def append_by_date(rows: DataFrame, path: str) -> None:

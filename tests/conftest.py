@@ -9,12 +9,8 @@ from tests.awkward import write_awkward_tables
 @pytest.fixture(scope="session")
 def spark():
     """A session in a zone with daylight saving time, on which no result may depend."""
-    settings = {
-        "spark.driver.memory": "4g",
-        "spark.sql.session.timeZone": "America/New_York",
-        "spark.sql.shuffle.partitions": "8",
-    }
-    session = build_session("orderlake tests", os.cpu_count(), settings)
+    settings = {"spark.driver.memory": "4g", "spark.sql.session.timeZone": "America/New_York"}
+    session = build_session("orderlake tests", local_cores=8, settings=settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -10,7 +10,7 @@ from orderlake.operators.marts import daily_revenue
 from orderlake.quality.checks import NoNulls, NotEmpty, RowCountNear, ValidRows, run_checks
 from orderlake.queries import history
 from orderlake.queries.tables import load, load_orders, table_path
-from orderlake.sources.parquet import gather_dates_if_mixed, read_dates
+from orderlake.sources.parquet import gather_dates_if_needed, read_dates
 
 
 @pytest.fixture
@@ -71,5 +71,5 @@ def test_a_table_is_shuffled_by_date_only_if_its_tasks_hold_many_dates(spark, pl
         day = F.date_from_unix_date(day_number.cast("int")).alias("_ingestion_date")
         return spark.range(10_000, numPartitions=10).select(day)
 
-    assert shuffles(plan(gather_dates_if_mixed(dated(F.col("id") / 100)))) == 0
-    assert shuffles(plan(gather_dates_if_mixed(dated(F.col("id") % 100)))) == 1
+    assert shuffles(plan(gather_dates_if_needed(dated(F.col("id") / 100)))) == 0
+    assert shuffles(plan(gather_dates_if_needed(dated(F.col("id") % 100)))) == 1

@@ -6,6 +6,7 @@ The customers and the damaged file are made up for the tests.
 from datetime import date, datetime
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from orderlake.operators.cleaning import clean_orders
 from orderlake.operators.history import OPEN_END
@@ -110,6 +111,15 @@ def test_a_stream_can_take_over_a_table_and_withdraws_a_sale_only_once(spark, dr
     assert rows(revenue.read()) == [(may(1), "NORTH", 10.0, 1, 10.0)]
 
 
+def test_a_stream_that_lost_its_progress_cannot_overwrite_the_table(spark, drill):
+    orders = OrderActivity(spark, drill.output)
+    for batch in (SALES, LATER):
+        orders.apply(clean_orders(frame(spark, batch, BRONZE_ORDERS)))
+    with pytest.raises(StreamingQueryException, match="is at version 1"):
+        drill.deliver(SALES, update_writer(clean_orders(drill.rows), orders, drill.progress))
+    assert rows(orders.read(), "rows_seen") == [(2,), (2,)]
+
+
 def test_open_windows_keep_counting_after_a_restart(spark, drill):
     metrics = WindowMetrics(spark, drill.output)
     writer = update_writer(quality_windows(drill.rows), metrics, drill.progress)
