@@ -172,7 +172,7 @@ def with_validity(statements: DataFrame, day: str, key: Names, tracked: Sequence
     """Mark which statements, one per key and value of the column `day`, open a version.
 
     `OPENS_VERSION` is true on a key's first statement and on those that change a tracked value.
-    `valid_from`, `valid_to` and `is_current` are added too, and have meaning only on these rows.
+    These rows get their `valid_from` and `valid_to`, and the last of them `is_current`.
     """
     in_time = Window.partitionBy(*names(key)).orderBy(day)
     values = F.struct(*tracked)
@@ -249,7 +249,7 @@ def _with_intervals(marked: DataFrame, day: str, in_time: WindowSpec) -> DataFra
     validity = {
         "valid_from": F.col(day),
         "valid_to": F.coalesce("_next_start", date_literal(OPEN_END)),
-        "is_current": F.col("_next_start").isNull(),
+        "is_current": F.col(OPENS_VERSION) & F.col("_next_start").isNull(),
     }
     return marked.withColumn("_next_start", next_start).withColumns(validity).drop("_next_start")
 

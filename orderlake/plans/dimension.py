@@ -37,6 +37,7 @@ class MergeReport:
 
     outcomes: dict[str, int]
     refused_updates: DataFrame
+    keyless_updates: DataFrame
     dimension: DataFrame
 
 
@@ -66,12 +67,12 @@ def run_merge(
     decisions = materialize(decide(dimension, batches, key, tracked))
     enforce(run_checks(decisions, "updates", [NoDuplicates((*names(key), EFFECTIVE_DATE))]))
 
-    keyless = updates.where(any_null(key)).select(F.lit(NO_KEY).alias(CHANGE_TYPE))
-    kinds = decisions.select(CHANGE_TYPE).unionByName(keyless)
+    keyless = updates.where(any_null(key))
+    kinds = decisions.select(CHANGE_TYPE).union(keyless.select(F.lit(NO_KEY)))
     outcomes = dict(kinds.groupBy(CHANGE_TYPE).count().collect())
     level = logging.WARNING if outcomes.keys() & {REFUSED, NO_KEY} else logging.INFO
     log.log(level, "Updates for %s: %s", dimension_path, outcomes)
 
     merged = create_table(apply_decisions(dimension, decisions, key, run_time), output_path)
     refused = decisions.where(F.col(CHANGE_TYPE) == REFUSED).select(*batches.columns)
-    return MergeReport(outcomes, refused, merged)
+    return MergeReport(outcomes, refused, keyless, merged)

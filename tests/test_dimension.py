@@ -76,6 +76,7 @@ def test_a_merge_closes_only_the_current_rows_of_changed_keys(spark, report):
 def test_the_job_reports_refused_updates_and_those_without_a_key(report):
     assert report.outcomes == {"NEW": 1, "CHANGED": 2, "UNCHANGED": 1, "REFUSED": 1, "NO_KEY": 1}
     assert rows(report.refused_updates, KEY) == [("future",)]
+    assert rows(report.keyless_updates, "seq") == [(7,)]
 
 
 def test_the_same_batch_again_changes_nothing(spark, report):
