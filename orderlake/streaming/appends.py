@@ -62,14 +62,16 @@ def first_occurrence_writer(bronze: DataFrame, path: str, progress_path: str) ->
     written = StructType([*DAILY_CONTENT, StructField(LOAD_ID, TEXT)])
 
     def pass_on(batch: DataFrame, load_id: str) -> None:
-        open_days = read_partitions(batch.sparkSession, path, dates_in(batch), written)
+        days = dates_in(batch)
+        open_days = read_partitions(batch.sparkSession, path, days, written)
         firsts = (
             batch.unionByName(open_days.where(F.col(LOAD_ID) != load_id), allowMissingColumns=True)
             .groupBy(*DAILY_CONTENT.names)
             .agg(F.count(LOAD_ID).alias("_passed_on"))
             .where(F.col("_passed_on") == 0)
+            .drop("_passed_on")
         )
-        append_load(gather_dates(firsts.drop("_passed_on")), path, load_id)
+        append_load(gather_dates(firsts) if len(days) > 1 else firsts, path, load_id)
 
     readable = bronze.where(~is_corrupt()).select(*DAILY_CONTENT.names)
     return load_writer(readable, pass_on, progress_path)
