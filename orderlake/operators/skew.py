@@ -17,7 +17,7 @@ SALT = "_salt"
 
 _SAMPLE_SHARE = 0.01
 
-# A key with fewer rows than this in the sample is too small to hold up a task.
+# A key or piece with fewer rows than this in the sample is too small to hold up a task.
 _MIN_SAMPLED_ROWS = 10
 
 # Any further key has less than 0.4 percent of the rows, and is processed like all the others.
@@ -46,8 +46,9 @@ class HotKeys:
         frequent = counts.where(F.col("count") >= _MIN_SAMPLED_ROWS).orderBy(F.desc("count"))
         sampled = dict(frequent.take(_MAX_HOT_KEYS + 1))
         per_task = sampled.pop(None, 0) / shuffle_partitions(rows.sparkSession)
+        per_piece = max(per_task * _PIECE_SIZE, _MIN_SAMPLED_ROWS)
         pieces = {
-            value: math.ceil(count / (per_task * _PIECE_SIZE))
+            value: math.ceil(count / per_piece)
             for value, count in sampled.items()
             if count > per_task / 2
         }
