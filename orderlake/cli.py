@@ -21,7 +21,7 @@ from orderlake.plans.silver import load_quarantine, load_silver
 from orderlake.quality.checks import DRIFT_THRESHOLD_PCT, enforce, run_checks
 from orderlake.queries.catalog import all_queries, purpose
 from orderlake.session import build_session
-from orderlake.sources.parquet import create_table, overwrite_table, read_dates
+from orderlake.sources.parquet import create_table, read_dates
 from orderlake.streaming.ingest import ingest_writer
 from orderlake.streaming.runner import read_stream, run_available
 from orderlake.streaming.updates import update_writer
@@ -67,7 +67,7 @@ def check(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run the standard checks on a table of orders."""
     table = spark.read.parquet(args.table_path)
     report = run_checks(table, args.name, order_checks(args.drift_threshold))
-    enforce(overwrite_table(report, args.report_path) if args.report_path else report)
+    enforce(create_table(report, args.report_path) if args.report_path else report)
 
 
 def medallion(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -82,7 +82,7 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     target = _LIVE_TABLES[args.table](spark, f"{args.state_path}/table", version_ranking(rows))
     run_available(update_writer(clean_orders(rows), target, f"{args.state_path}/progress"))
     if args.publish_path:
-        overwrite_table(target.read(), args.publish_path)
+        create_table(target.read(), args.publish_path)
 
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -135,20 +135,20 @@ def build_parser() -> argparse.ArgumentParser:
     option = add(check, "table_path")
     option("--name", default="orders")
     option("--drift-threshold", type=float, default=DRIFT_THRESHOLD_PCT, metavar="PERCENT")
-    option("--report-path", help="keep the results here, also if the command fails")
+    option("--report-path", help="a new folder for the results, written even if checks fail")
 
     option = add(medallion, "source_path", "lakehouse_path")
     option("--source-system", required=True)
 
     option = add(stream, "bronze_path", "state_path")
     option("--table", choices=_LIVE_TABLES, required=True)
-    option("--publish-path", help="afterwards, write the whole table here as plain Parquet")
+    option("--publish-path", help="a new folder for a plain Parquet copy of the whole table")
 
     queries = all_queries()
     listing = "\n".join(f"  {name:27}{purpose(function)}" for name, function in queries.items())
     option = add(query, "data_dir", epilog=f"queries:\n{listing}")
     option("name", choices=queries, metavar="name")
-    option("--output-path", help="write the result here instead of showing its first rows")
+    option("--output-path", help="a new folder for the result; by default a preview is shown")
     return parser
 
 

@@ -12,7 +12,7 @@ RECOMMENDED_SETTINGS = {
 }
 
 _LOCAL_SETTINGS = {
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+    "spark.driver.extraJavaOptions": "-XX:-UseG1GC -XX:+UseParallelGC",
     # Tasks are cheap on one machine, so even a small shuffle should keep every core busy.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Listing local folders directly is faster than starting a job for it.

@@ -84,7 +84,7 @@ def enrichment_writer(
 
     The dimension is reduced to one row per customer once, here, so a running stream sees changes
     to it only after a restart. If it is too large to be broadcast, a micro-batch shuffles only the
-    customers that it needs and salts a marketplace's orders, which a stream-static join cannot do.
+    customers that it needs, and salts the orders of a marketplace.
     """
     current = current_versions(dimension, "customer_id", _ATTRIBUTES)
     customers = materialize(current.select("customer_id", *_ATTRIBUTES, "is_current"))

@@ -38,8 +38,9 @@ def test_a_live_table_follows_the_files_that_land(spark, tmp_path):
     for name, lines in (("a.csv", [line("O1")]), ("b.csv", [line("O1", "12"), line("O2")])):
         write_csv(landing, name, HEADER, *lines)
         run("bronze", landing, bronze, "--source-system", "shop", "--progress-path", progress)
-        run("stream", bronze, state, "--table", "revenue", "--publish-path", published)
-    assert rows(spark.read.parquet(str(published)), "total_revenue", "total_orders") == [(22.0, 2)]
+        run("stream", bronze, state, "--table", "revenue", "--publish-path", published / name)
+    copies = spark.read.parquet(f"{published}/*")
+    assert rows(copies, "total_revenue", "total_orders") == [(10.0, 1), (22.0, 2)]
 
 
 def test_the_dimension_command_writes_what_the_query_returns(spark, small_dir, tmp_path):
