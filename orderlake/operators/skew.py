@@ -20,10 +20,7 @@ _SAMPLE_SHARE = 0.01
 # A key or piece with fewer rows than this in the sample is too small to hold up a task.
 _MIN_SAMPLED_ROWS = 10
 
-# Any further key has less than 0.4 percent of the rows, and is processed like all the others.
-_MAX_HOT_KEYS = 256
-
-# A hot key is cut into pieces of this share of what an average task gets.
+# A hot key is cut into pieces of at most this share of what an average task gets.
 _PIECE_SIZE = 1 / 8
 
 # The types that enter a salt. A computed double can differ in its last digits on a second attempt.
@@ -39,16 +36,18 @@ class HotKeys:
 
     @classmethod
     def find(cls, rows: DataFrame, key: Names) -> "HotKeys":
-        """The keys with over half an average task's rows. This scans the key columns once."""
+        """All keys with over half an average task's rows. This scans the key columns once."""
         digest = key_digest(rows.schema, key)
         sample = rows.select(*names(key)).sample(_SAMPLE_SHARE, seed=0)
         counts = sample.select(digest.alias("digest")).rollup("digest").count()
         frequent = counts.where(F.col("count") >= _MIN_SAMPLED_ROWS).orderBy(F.desc("count"))
-        sampled = dict(frequent.take(_MAX_HOT_KEYS + 1))
-        per_task = sampled.pop(None, 0) / shuffle_partitions(rows.sparkSession)
+        tasks = shuffle_partitions(rows.sparkSession)
+        # The total comes first, and fewer than two keys per task can exceed half a task's share.
+        sampled = dict(frequent.take(1 + 2 * tasks))
+        per_task = sampled.pop(None, 0) / tasks
         per_piece = max(per_task * _PIECE_SIZE, _MIN_SAMPLED_ROWS)
         pieces = {
-            value: math.ceil(count / per_piece)
+            value: 1 << (math.ceil(count / per_piece) - 1).bit_length()
             for value, count in sampled.items()
             if count > per_task / 2
         }
@@ -70,10 +69,12 @@ class HotKeys:
         return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._piece_count() - 1)))
 
     def _piece_count(self) -> Column:
-        if not self:
-            return F.lit(1)
-        counts = F.create_map(*(F.lit(number) for pair in self.pieces.items() for number in pair))
-        return F.when(self.is_hot(), counts[self.digest]).otherwise(1)
+        """Counts are powers of two, so this takes few set lookups however many keys are hot."""
+        count = F.lit(1)
+        for pieces in sorted(set(self.pieces.values())):
+            digests = [digest for digest, own in self.pieces.items() if own == pieces]
+            count = F.when(self.digest.isin(digests), pieces).otherwise(count)
+        return count
 
 
 def piece_number(rows: DataFrame, count: Column | int) -> Column:

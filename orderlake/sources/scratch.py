@@ -3,6 +3,7 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,11 +40,11 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def _shared_folder(spark: SparkSession) -> str:
+    """The configured folder. Only a session on one machine may do without one."""
     context = spark.sparkContext
     configured = spark.conf.get(_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
     if not context.master.startswith("local"):
         raise ValueError(f"set {_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="orderlake-"))
-    return context.getCheckpointDir()
+    return Path(tempfile.gettempdir()).as_uri()
