@@ -26,13 +26,16 @@ def connected_components(links: DataFrame, links_per_task: int = _LINKS_PER_TASK
     `links` has the columns of `LINKS`, without nulls. Their direction, loops and repeats do not
     matter. Every step is stored in scratch space, so a lost executor costs one step at most.
     """
-    edges = materialize(_stars_in_partitions(links.select("node", "parent")))
-    while not _is_settled(edges):
+    ends = F.greatest("node", "parent").alias("node"), F.least("node", "parent").alias("parent")
+    pending = edges = materialize(links.where(F.col("node") != F.col("parent")).select(*ends))
+    settled = _is_settled(edges)
+    while not settled:
         tasks = edges.count() // links_per_task + 1
-        edges = materialize(_stars_in_partitions(edges.repartition(tasks, "node")))
-        if _is_settled(edges):
-            break
-        edges = materialize(_stars_in_partitions(_to_grandparents(edges)))
+        # Reducing before the shuffle leaves a node one link per task, however many it has.
+        by_node = _stars_in_partitions(pending).repartition(tasks, "node")
+        edges = materialize(_stars_in_partitions(by_node))
+        if not (settled := _is_settled(edges)):
+            pending = _to_grandparents(edges)
     return edges
 
 
