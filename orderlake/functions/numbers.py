@@ -11,18 +11,33 @@ from pyspark.sql import functions as F
 
 from orderlake.schemas import MONEY
 
+# A trillion amounts below this limit add up within `MONEY`. Anything larger is a keying error.
+AMOUNT_LIMIT = 1e24
+
+_CENT = Decimal("0.01")
+
 
 def is_finite(column: Column | str) -> Column:
     """True for a number that is not null, NaN or infinite; never null."""
     return F.isnotnull(column) & (F.abs(column) < float("inf"))
 
 
+def is_money(column: Column | str) -> Column:
+    """True for an amount that can be added up: within `AMOUNT_LIMIT` of 0. Never null."""
+    return F.isnotnull(column) & (F.abs(column) < AMOUNT_LIMIT)
+
+
+def is_oversized(column: Column | str) -> Column:
+    """True for a finite amount that is too large to be money; never null."""
+    return is_finite(column) & ~is_money(column)
+
+
 def to_money(column: str) -> Column:
     """The amount's shortest decimal form rounded to cents, halves away from zero.
 
-    1.005 becomes 1.01. NaN and infinities become null.
+    1.005 becomes 1.01. NaN, infinite and oversized amounts become null.
     """
-    return F.when(is_finite(column), F.col(column).cast(MONEY))
+    return F.when(is_money(column), F.col(column).cast(MONEY))
 
 
 def rounded(score: Column, digits: int) -> Column:
@@ -36,7 +51,7 @@ def total(column: Column | str) -> Column:
 
 
 def whole_quotient(dividend: Column, divisor: Column | int) -> Column:
-    """Integer division, truncated towards zero."""
+    """Integer division, truncated towards zero. It is for counts: the result has only 64 bits."""
     return F.call_function("div", dividend, F.lit(divisor))
 
 
@@ -47,8 +62,14 @@ def rounded_quotient(dividend: Column, divisor: Column) -> Column:
 
 
 def average_money(amount_sum: Column, count: Column) -> Column:
-    """`amount_sum / count` in cents. A decimal division would round twice."""
-    return rounded_quotient(amount_sum * 100, count) * F.lit(Decimal("0.01"))
+    """`amount_sum / count` in cents, halves away from zero.
+
+    A plain decimal division would round twice, so the remainder is taken off before dividing.
+    """
+    cent_each = count * F.lit(_CENT)
+    remainder = amount_sum % cent_each
+    step = F.when(remainder * 2 >= cent_each, _CENT).when(remainder * -2 >= cent_each, -_CENT)
+    return (((amount_sum - remainder) / count).cast(MONEY) + step.otherwise(0)).cast(MONEY)
 
 
 def spread(column: Column | str) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from orderlake.functions.columns import all_of
-from orderlake.functions.numbers import is_finite
+from orderlake.functions.numbers import is_finite, is_money
 from orderlake.functions.text import is_filled
 from orderlake.schemas import CORRUPT_RECORD
 
@@ -52,9 +52,10 @@ def is_completed() -> Column:
 
 
 def has_trusted_amount() -> Column:
-    """Silver accepted the amount, and it can be added up."""
+    """Silver accepted the amount, and it is finite."""
     return F.col("_dq_amount_valid") & is_finite("order_amount")
 
 
 def is_sale() -> Column:
-    return is_completed() & has_trusted_amount()
+    """A completed order whose amount silver accepted and gold can add up."""
+    return is_completed() & F.col("_dq_amount_valid") & is_money("order_amount")

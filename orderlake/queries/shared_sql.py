@@ -11,8 +11,10 @@ STATUSES = "('COMPLETED', 'PENDING', 'CANCELLED')"
 
 HAS_KEYS = "coalesce(trim(order_id, ' ') <> '' AND trim(customer_id, ' ') <> '', false)"
 VALID_AMOUNT = "coalesce(order_amount > 0 AND NOT isnan(order_amount), false)"
-CENTS = """CASE WHEN isfinite(order_amount)
-    THEN (round(order_amount::VARCHAR::DECIMAL(38, 18), 2) * 100)::HUGEINT END"""
+CENTS = """CASE
+    WHEN abs(order_amount) < 1e16
+    THEN (round(order_amount::VARCHAR::DECIMAL(38, 18), 2) * 100)::HUGEINT
+    WHEN abs(order_amount) < 1e24 THEN order_amount::VARCHAR::DECIMAL(38, 0)::HUGEINT * 100 END"""
 
 NEWEST_FIRST = "order_date DESC NULLS LAST, _ingestion_date DESC, seq DESC"
 GREATEST_VERSION = (
@@ -36,7 +38,7 @@ def orders_of(versions: str, ranking: str = NEWEST_FIRST) -> str:
     QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY {ranking}) = 1),
 sales AS (
     SELECT * REPLACE (order_date::DATE AS order_date) FROM orders
-    WHERE order_status = 'COMPLETED' AND _dq_amount_valid AND isfinite(order_amount))"""
+    WHERE order_status = 'COMPLETED' AND _dq_amount_valid AND cents IS NOT NULL)"""
 
 
 ORDERS = orders_of("silver_orders")

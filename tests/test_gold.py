@@ -7,7 +7,15 @@ import pytest
 from orderlake.errors import CriticalCheckFailed
 from orderlake.operators.latest import latest_orders
 from orderlake.operators.marts import customer_figures
-from orderlake.plans.gold import CUSTOMER_SUMMARY, DAILY_REVENUE, GoldReport, check_gold, run_gold
+from orderlake.plans.gold import (
+    CUSTOMER_SUMMARY,
+    DAILY_REVENUE,
+    OVERSIZED_ORDERS,
+    GoldReport,
+    build_gold,
+    check_gold,
+    run_gold,
+)
 from orderlake.sources.parquet import append_by_date
 from tests.build import RUN_TIME, data_files, may, order, silver_frame
 from tests.helpers import rows
@@ -73,3 +81,17 @@ def test_repeated_keys_in_gold_stop_the_run(gold):
 def test_flagged_amounts_can_be_left_out_of_lifetime_revenue(spark):
     figures = customer_figures(latest_orders(silver_frame(spark, *SILVER)), valid_only=True)
     assert rows(figures, "customer_id", "total_lifetime_revenue")[0] == ("C1", 3.01)
+
+
+def test_an_oversized_amount_is_listed_and_blocks_no_run(spark, tmp_path):
+    """Ids pasted into the amount column, made up for the test."""
+    pasted = [order(1, "O1", order_amount=1e39), order(2, "O2", order_amount=1e17)]
+    report = build_gold(silver_frame(spark, *pasted), str(tmp_path), RUN_TIME)
+    listing = f"{tmp_path}/{OVERSIZED_ORDERS}"
+    assert rows(report.daily_revenue, "total_orders", "avg_order_value") == [(1, 1e17)]
+    assert rows(report.customer_summary, "total_orders", "total_lifetime_revenue") == [(2, 1e17)]
+    assert rows(spark.read.parquet(listing), "order_id") == [("O1",)]
+    assert report.oversized_orders == 1
+
+    report = build_gold(silver_frame(spark, *pasted, order(3, "O1")), str(tmp_path), RUN_TIME)
+    assert report.oversized_orders == spark.read.parquet(listing).count() == 0
