@@ -14,7 +14,7 @@ from orderlake.functions.columns import Names, any_null, any_of, names
 from orderlake.functions.dates import date_literal, time_literal
 from orderlake.operators.joins import lookup_join
 from orderlake.operators.latest import keep_latest, keep_latest_per_day
-from orderlake.schemas import VALIDITY
+from orderlake.schemas import INGESTION_DATE, VALIDITY
 from orderlake.sources.scratch import materialize
 
 # `valid_to` of a version that still holds.
@@ -24,11 +24,13 @@ CHANGE_TYPE = "_change_type"
 EFFECTIVE_DATE = "effective_date"
 OPENS_VERSION = "_opens_version"
 UPDATED_AT = "_scd_updated_at"
+IS_INFERRED = "is_inferred"
 
 # The values of `CHANGE_TYPE`. A change is refused if it predates the version it would close.
 NEW = "NEW"
 CHANGED = "CHANGED"
 UNCHANGED = "UNCHANGED"
+REMOVED = "REMOVED"
 REFUSED = "REFUSED"
 
 
@@ -112,6 +114,21 @@ def decide(
     return dated.select(*carried, CHANGE_TYPE, *VALIDITY.names, "closes_stored")
 
 
+def removals(dimension: DataFrame, listed: DataFrame, key: Names, day: date | str) -> DataFrame:
+    """Decisions that close, on `day`, the current rows of the keys that are not `listed`."""
+    in_time = F.max("valid_from") <= date_literal(day)
+    verdicts = (
+        dimension.where("is_current")
+        .groupBy(*names(key))
+        .agg(
+            date_literal(day).alias(EFFECTIVE_DATE),
+            F.when(in_time, REMOVED).otherwise(REFUSED).alias(CHANGE_TYPE),
+            in_time.alias("closes_stored"),
+        )
+    )
+    return verdicts.join(listed, names(key), "anti")
+
+
 def apply_decisions(
     dimension: DataFrame, decisions: DataFrame, key: Names, run_time: datetime | str
 ) -> DataFrame:
@@ -133,7 +150,8 @@ def apply_decisions(
             UPDATED_AT: F.when(end.isNull(), F.col(UPDATED_AT)).otherwise(stamp),
         }
     )
-    added = decisions.where(F.col(CHANGE_TYPE).isin(NEW, CHANGED)).withColumn(UPDATED_AT, stamp)
+    added = decisions.where(F.col(CHANGE_TYPE).isin(NEW, CHANGED))
+    added = added.withColumns({UPDATED_AT: stamp, IS_INFERRED: F.lit(False)})
     return (
         dimension.where(~F.col("is_current").eqNullSafe(True))
         .unionByName(formerly_current, allowMissingColumns=True)
@@ -218,14 +236,16 @@ def splice(
 
 
 def with_inferred_members(
-    dimension: DataFrame, facts: DataFrame, moment: str, key: Names
+    dimension: DataFrame, facts: DataFrame, moment: str, key: Names, loaded_on: str = INGESTION_DATE
 ) -> DataFrame:
     """The dimension plus a placeholder version for each key whose facts came before its history.
 
     A placeholder has `is_inferred` set and no attributes. It holds from the key's first fact until
-    its first version, or is current if there is none, so that the next update closes it.
+    its first version, or is current if there is none, so that the next update closes it. A fact
+    counts from the day it was `loaded_on` at the latest, also if it is undated or dated ahead.
     """
-    first_facts = facts.groupBy(*names(key)).agg(F.min(F.to_date(moment)).alias("valid_from"))
+    known_from = F.min(F.least(F.to_date(moment), F.to_date(loaded_on)))
+    first_facts = facts.groupBy(*names(key)).agg(known_from.alias("valid_from"))
     histories = dimension.groupBy(*names(key)).agg(F.min("valid_from").alias("_known_since"))
     placeholders = (
         first_facts.dropna()
@@ -235,12 +255,12 @@ def with_inferred_members(
             "valid_from",
             F.coalesce("_known_since", date_literal(OPEN_END)).alias("valid_to"),
             F.col("_known_since").isNull().alias("is_current"),
-            F.lit(True).alias("is_inferred"),
+            F.lit(True).alias(IS_INFERRED),
         )
         .where(F.col("valid_from") < F.col("valid_to"))
     )
     extended = dimension.unionByName(placeholders, allowMissingColumns=True)
-    return extended.fillna({"is_inferred": False})
+    return extended.fillna({IS_INFERRED: False})
 
 
 def _with_intervals(marked: DataFrame, day: str, in_time: WindowSpec) -> DataFrame:

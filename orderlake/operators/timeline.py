@@ -24,6 +24,9 @@ VERSION = "version"
 
 _DAY = "_day"
 
+# Blocks of 2^21 days are the longest that fit between the years 1 and 9999.
+_LONGEST_BLOCK = 21
+
 
 def current_versions(dimension: DataFrame, key: Names, attributes: Sequence[str]) -> DataFrame:
     """One current row per key that has any, so that a join to it cannot multiply rows."""
@@ -51,34 +54,49 @@ def snapshot(
 def handovers(dimension: DataFrame, key: Names, attributes: Sequence[str]) -> DataFrame:
     """One row per key and day on which another `VERSION`, or none, may begin to hold.
 
-    Each version accounts for the days from its start to the next start. If it ends sooner, an
-    older version can show again, but only one that outlasts its own successor. Those alone are
-    carried along: none in a sound history, and never more than one per calendar day.
+    A version takes over on its first day. On its last, an overlapping version may show again. To
+    find it, such versions are cut into aligned blocks of 1, 2, 4, ... days, and each end asks the
+    22 blocks around it. The work is thus linear in the overlapping versions, however they nest, and
+    a sound history has none.
     """
     in_time = Window.partitionBy(*names(key)).orderBy("valid_from")
     earlier = in_time.rowsBetween(Window.unboundedPreceding, -1)
-    own, end, next_start = _version(attributes), F.col("valid_to"), F.col("_next_start")
-    successor = {
-        "_next_start": F.coalesce(F.lead("valid_from").over(in_time), date_literal(OPEN_END)),
-        "_next_end": F.lead("valid_to").over(in_time),
+    start, end, next_start = F.col("valid_from"), F.col("valid_to"), F.col("_next_start")
+    neighbours = {
+        "_next_start": F.coalesce(F.lead(start).over(in_time), date_literal(OPEN_END)),
+        "_reach": F.max(end).over(earlier),
     }
-    outlasting = F.collect_list(F.when(end > F.col("_next_end"), own)).over(earlier)
 
-    def handover(day: Column, version: Column) -> Column:
-        return F.struct(day.alias(_DAY), version.alias(VERSION))
+    def entry(day: Column | None, offers: bool, block: Column | None = None) -> Column:
+        """A row that `offers` its version, or asks for one, on a `day` or in a `block`."""
+        return record(_day=F.lit(day), _offers=F.lit(offers), _block=F.lit(block).cast("long"))
+
+    def blocks(level: Column) -> Column:
+        def containing(day: Column) -> Column:
+            return F.call_function("shiftright", day.cast("long"), level)
 
-    def fall_back(day: Column) -> Column:
-        return handover(day, F.array_max(F.filter("_older", lambda old: old["valid_to"] > day)))
+        first, stop = -containing(-F.unix_date(start)), containing(F.unix_date(end))
+        return F.array(
+            F.when((first < stop) & (first % 2 != 0), entry(None, True, first * 32 + level)),
+            F.when((first < stop) & (stop % 2 != 0), entry(None, True, (stop - 1) * 32 + level)),
+            F.when(~is_open_ended(), entry(end, False, stop * 32 + level)),
+        )
 
-    start = F.array(handover(F.col("valid_from"), own))
-    later_ends = F.filter("_older.valid_to", lambda day: (day > end) & (day < next_start))
-    in_gap = F.transform(F.array_union(F.array(end), later_ends), fall_back)
-    until_next = F.when(end < next_start, F.concat(start, in_gap)).otherwise(start)
+    overlaps = (end > next_start) | (F.col("_reach") > start)
+    tangled = F.flatten(F.transform(F.sequence(F.lit(0), F.lit(_LONGEST_BLOCK)), blocks))
+    alone = F.array(F.when(end < next_start, entry(end, False)))
+    entries = F.concat(F.array(entry(start, True)), F.when(overlaps, tangled).otherwise(alone))
+    in_block = F.max(VERSION).over(Window.partitionBy(*names(key), "_block"))
     return (
         _one_per_start(dimension, key, attributes)
-        .withColumns(successor)
-        .withColumn("_older", outlasting)
-        .select(*names(key), F.inline(until_next))
+        .withColumns(neighbours)
+        .select(*names(key), _version(attributes).alias(VERSION), F.inline(entries))
+        .where(F.col("_offers").isNotNull())
+        .withColumn(VERSION, F.when(F.col("_offers"), F.col(VERSION)))
+        .withColumn(VERSION, F.when(F.col("_block").isNull(), F.col(VERSION)).otherwise(in_block))
+        .where(F.col(_DAY).isNotNull())
+        .groupBy(*names(key), _DAY)
+        .agg(F.max(VERSION).alias(VERSION))
     )
 
 

@@ -21,6 +21,7 @@ from orderlake.operators.history import (
     as_single_batch,
     decide,
     one_per_key_and_day,
+    removals,
 )
 from orderlake.quality.checks import NoDuplicates, enforce, run_checks
 from orderlake.sources.parquet import create_table
@@ -33,7 +34,7 @@ NO_KEY = "NO_KEY"
 
 @dataclass(frozen=True)
 class MergeReport:
-    """`outcomes` counts the updates that were NEW, CHANGED, UNCHANGED, REFUSED or had NO_KEY."""
+    """`outcomes` counts what was NEW, CHANGED, UNCHANGED, REMOVED, REFUSED or had NO_KEY."""
 
     outcomes: dict[str, int]
     refused_updates: DataFrame
@@ -64,15 +65,55 @@ def run_merge(
     else:
         batches = as_single_batch(updates, key, effective_date, ranking)
 
-    decisions = materialize(decide(dimension, batches, key, tracked))
+    decisions = decide(dimension, batches, key, tracked)
+    return _carry_out(dimension, decisions, updates, output_path, key, run_time)
+
+
+def run_snapshot_merge(
+    spark: SparkSession,
+    dimension_path: str,
+    snapshot_path: str,
+    output_path: str,
+    key: Names,
+    tracked: Sequence[str],
+    snapshot_date: date | str,
+    run_time: datetime | str,
+    ranking: Names | None = None,
+) -> MergeReport:
+    """`run_merge` for a full export, which also closes the keys that it no longer lists.
+
+    A snapshot without any key is far more likely a failed export than the loss of every member. It
+    is logged as an error and changes nothing.
+    """
+    dimension, snapshot = spark.read.parquet(dimension_path), spark.read.parquet(snapshot_path)
+    listed = as_single_batch(snapshot, key, snapshot_date, ranking)
+    decisions = decide(dimension, listed, key, tracked)
+    if snapshot.where(~any_null(key)).isEmpty():
+        log.error("The snapshot %s is empty, so no version is closed", snapshot_path)
+    else:
+        absent = removals(dimension, snapshot.select(*names(key)).distinct(), key, snapshot_date)
+        decisions = decisions.unionByName(absent, allowMissingColumns=True)
+    return _carry_out(dimension, decisions, snapshot, output_path, key, run_time)
+
+
+def _carry_out(
+    dimension: DataFrame,
+    decisions: DataFrame,
+    updates: DataFrame,
+    output_path: str,
+    key: Names,
+    run_time: datetime | str,
+) -> MergeReport:
+    decisions = materialize(decisions)
     enforce(run_checks(decisions, "updates", [NoDuplicates((*names(key), EFFECTIVE_DATE))]))
 
     keyless = updates.where(any_null(key))
     kinds = decisions.select(CHANGE_TYPE).union(keyless.select(F.lit(NO_KEY)))
     outcomes = dict(kinds.groupBy(CHANGE_TYPE).count().collect())
     level = logging.WARNING if outcomes.keys() & {REFUSED, NO_KEY} else logging.INFO
-    log.log(level, "Updates for %s: %s", dimension_path, outcomes)
+    log.log(level, "Updates for %s: %s", output_path, outcomes)
 
     merged = create_table(apply_decisions(dimension, decisions, key, run_time), output_path)
-    refused = decisions.where(F.col(CHANGE_TYPE) == REFUSED).select(*batches.columns)
+    columns = dict.fromkeys([*updates.columns, EFFECTIVE_DATE])
+    refused = decisions.where(F.col(CHANGE_TYPE) == REFUSED).select(*columns)
     return MergeReport(outcomes, refused, keyless, merged)

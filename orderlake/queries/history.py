@@ -9,7 +9,7 @@ from orderlake.operators import history, timeline
 from orderlake.operators.cleaning import clean_orders
 from orderlake.operators.latest import BY_ARRIVAL_NUMBER, keep_latest_per_day, latest_orders
 from orderlake.operators.skew import HotKeys
-from orderlake.plans.dimension import run_merge
+from orderlake.plans.dimension import run_merge, run_snapshot_merge
 from orderlake.queries.tables import RUN_TIME, load, load_orders, table_path
 from orderlake.schemas import INGESTION_DATE
 from orderlake.sources.parquet import create_table
@@ -40,6 +40,14 @@ def scd2_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return _merge(spark, data_dir, latest or RUN_TIME.date())
 
 
+def scd2_snapshot_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dimension after merging a full export, which closes the customers missing from it."""
+    taken = load(spark, data_dir, "customer_snapshot").agg(F.max("snapshot_date")).first()[0]
+    inputs = (table_path(data_dir, name) for name in ("dim_customer", "customer_snapshot"))
+    output, day = f"{scratch_folder(spark)}/history", taken or RUN_TIME.date()
+    return run_snapshot_merge(spark, *inputs, output, KEY, TRACKED, day, RUN_TIME).dimension
+
+
 def scd2_replay_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dimension after merging the updates of each effective date in turn."""
     return _merge(spark, data_dir, effective_date=None).drop(history.UPDATED_AT)

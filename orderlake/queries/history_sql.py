@@ -53,6 +53,25 @@ FROM dim_customer d LEFT JOIN accepted a ON a.customer_id = d.customer_id AND is
 UNION ALL
 SELECT customer_id, customer_name, city, segment, day, {OPEN_END}, true, {RUN_TIME} FROM accepted"""
 
+DIMENSION_AFTER_SNAPSHOT = f"""
+WITH listed AS ({CLASSIFIED_UPDATES.replace("customer_updates", "customer_snapshot")}),
+verdicts AS (
+    FROM listed WHERE _change_type <> 'UNCHANGED'
+    UNION ALL BY NAME
+    SELECT DISTINCT customer_id, 'REMOVED' AS _change_type
+    FROM dim_customer ANTI JOIN listed USING (customer_id)
+    WHERE is_current AND EXISTS (FROM listed)),
+dated AS (SELECT *, (SELECT max(snapshot_date) FROM customer_snapshot) AS day FROM verdicts),
+accepted AS (
+    FROM dated u ANTI JOIN dim_customer d
+      ON d.customer_id = u.customer_id AND is_current AND valid_from > day)
+SELECT d.* REPLACE (coalesce(day, valid_to) AS valid_to, is_current AND day IS NULL AS is_current,
+                    if(day IS NULL, _scd_updated_at, {RUN_TIME}) AS _scd_updated_at)
+FROM dim_customer d LEFT JOIN accepted a ON a.customer_id = d.customer_id AND is_current
+UNION ALL
+SELECT customer_id, customer_name, city, segment, day, {OPEN_END}, true, {RUN_TIME}
+FROM accepted WHERE _change_type <> 'REMOVED'"""
+
 # The recursion applies each customer's updates one by one; `held` is the last accepted update.
 REPLAYED_DIMENSION = f"""
 WITH RECURSIVE steps AS (
@@ -129,10 +148,10 @@ FROM runs QUALIFY covered"""
 DIMENSION_WITH_PLACEHOLDERS = f"""
 WITH {ORDERS},
 early AS (
-    SELECT o.customer_id, min(order_date)::DATE AS first_day
-    FROM orders o ANTI JOIN dim_customer d
-      ON d.customer_id = o.customer_id AND valid_from <= order_date::DATE
-    WHERE order_date::DATE < {OPEN_END} GROUP BY ALL)
+    SELECT o.customer_id, min(day) AS first_day
+    FROM (SELECT customer_id, least(order_date::DATE, _ingestion_date) AS day FROM orders) o
+    ANTI JOIN dim_customer d ON d.customer_id = o.customer_id AND valid_from <= day
+    GROUP BY ALL)
 SELECT *, false AS is_inferred FROM dim_customer
 UNION ALL BY NAME
 SELECT customer_id, first_day AS valid_from, coalesce(min(d.valid_from), {OPEN_END}) AS valid_to,

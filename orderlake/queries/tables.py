@@ -14,6 +14,7 @@ RUN_TIME = datetime(2025, 9, 1, 2)
 _DECLARED = {
     "amount_reviews": schemas.AMOUNT_REVIEWS,
     "bronze_orders": schemas.BRONZE_ORDERS,
+    "customer_snapshot": schemas.CUSTOMER_SNAPSHOT,
     "customer_updates": schemas.CUSTOMER_UPDATES,
     "dim_customer": schemas.CUSTOMER_DIMENSION,
     "landing_files": schemas.LANDING_FILES,

@@ -89,6 +89,8 @@ CUSTOMER_UPDATES = StructType(
     [*fields(seq=WHOLE), *CUSTOMER, *fields(effective_date=DAY, received_at=TIME)]
 )
 
+CUSTOMER_SNAPSHOT = StructType([*fields(seq=WHOLE), *CUSTOMER, *fields(snapshot_date=DAY)])
+
 LANDING_FILES = StructType(fields(file_name=TEXT, source_system=TEXT, arrived_at=TIME, header=TEXT))
 
 LANDING_LINES = StructType(fields(seq=WHOLE, file_name=TEXT, line=TEXT))

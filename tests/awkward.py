@@ -83,6 +83,7 @@ def write_awkward_tables(folder: Path, seed: int = 7, size: int = 600) -> str:
         "landing_files": (files, schemas.LANDING_FILES),
         "landing_lines": ([maker.line(n, files) for n in range(size)], schemas.LANDING_LINES),
         "quality_rules": ([maker.rule(n) for n in range(40)], schemas.QUALITY_RULES),
+        "customer_snapshot": (maker.many(maker.listing, size // 12), schemas.CUSTOMER_SNAPSHOT),
     }
     for name, keys in (
         ("orders", ["o_orderkey"]),
@@ -97,6 +98,14 @@ def write_awkward_tables(folder: Path, seed: int = 7, size: int = 600) -> str:
     return str(folder)
 
 
+def _corrupt_line(seq: int) -> str:
+    pick = random.Random(seq)
+    when = pick.choice([*DATE_TEXTS, "31/03/2025 23:59", "31/04/2025 10:00"])
+    amount = pick.choice([*AMOUNT_TEXTS, *["2.50"] * 20])
+    fields = ["O1", '""', '"a ""b"";"', amount, " done", when, "", "surplus"]
+    return pick.choice(",;").join(fields[: pick.choice([3, 7, 7, 7, 8, 8])])
+
+
 class _Maker(random.Random):
     def many(self, make, count: int) -> list[dict]:
         """`count` rows and copies of some of them, in no order."""
@@ -140,7 +149,7 @@ class _Maker(random.Random):
             "product_id": self.mostly(row["product_id"], ["", " P1", "P99"], 0.1),
             "order_status": self.mostly(row["order_status"], ODD_STATUSES),
             "region": self.mostly(row["region"], ["", " north", "forêt ", "EAST"]),
-            "_corrupt_record": self.mostly(None, ["", "a;b;c"], 0.08),
+            "_corrupt_record": self.mostly(None, ["", _corrupt_line(seq)], 0.08),
         }
 
     def changed_row(self, seq: int) -> dict:
@@ -177,6 +186,9 @@ class _Maker(random.Random):
             "received_at": datetime(2025, 8, 3),
         }
 
+    def listing(self, seq: int) -> dict:
+        return self.update(seq) | {"snapshot_date": self.choice(HISTORY_DAYS[-5:-3])}
+
     def review(self, number: int) -> tuple:
         day = self.choice([date(2025, 3, 31), date(2025, 4, 1)])
         return f"O{number}", day, self.choice([None, True, False, False])

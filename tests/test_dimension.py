@@ -1,6 +1,6 @@
 """Merging updates into a type 2 history. All customers are made up for the tests."""
 
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -14,13 +14,13 @@ from orderlake.operators.history import (
     with_inferred_members,
 )
 from orderlake.operators.timeline import audit, snapshot
-from orderlake.plans.dimension import run_merge
+from orderlake.plans.dimension import run_merge, run_snapshot_merge
 from orderlake.queries.history import KEY, TRACKED
 from orderlake.queries.tables import load, table_path
-from orderlake.schemas import CUSTOMER_DIMENSION, CUSTOMER_UPDATES
+from orderlake.schemas import CUSTOMER_DIMENSION, CUSTOMER_SNAPSHOT, CUSTOMER_UPDATES
 from orderlake.sources.scratch import materialize
 from tests.build import RUN_TIME, frame, may, order, silver_frame, write_table
-from tests.helpers import rows
+from tests.helpers import assert_rows, rows
 
 LONG_AGO, LAST_YEAR = date(2020, 1, 1), date(2024, 1, 1)
 
@@ -158,6 +158,45 @@ def test_orders_that_predate_a_history_get_a_placeholder_version(spark):
 
     assert rows(extended.where("is_inferred"), KEY, "valid_from", "valid_to") == [
         ("future", may(4), may(20)),
+        ("undated", may(1), OPEN_END),
         ("unknown", may(3), OPEN_END),
     ]
     assert audit(extended, KEY).isEmpty()
+
+
+def test_a_real_record_closes_the_placeholder_of_an_undated_or_future_order(spark):
+    orders = silver_frame(
+        spark,
+        order(1, "O1", day=3, customer_id="new", order_date=datetime(2026, 5, 3)),
+        order(2, "O2", day=4, customer_id="undated", order_date=None),
+    )
+    extended = with_inferred_members(frame(spark, [], CUSTOMER_DIMENSION), orders, "order_date", KEY)
+    update = frame(spark, UPDATES[4:5], CUSTOMER_UPDATES)
+    merged = merge_batch(extended, update, KEY, TRACKED, may(7), RUN_TIME)
+    assert rows(merged, KEY, "valid_from", "valid_to", "is_inferred") == [
+        ("new", may(3), may(7), True),
+        ("new", may(7), OPEN_END, False),
+        ("undated", may(4), OPEN_END, True),
+    ]
+
+
+def merge_snapshot(spark, stored, folder, listed):
+    export = write_table(folder, "export", listed, CUSTOMER_SNAPSHOT)
+    return run_snapshot_merge(spark, stored, export, f"{folder}/out", KEY, TRACKED, may(7), RUN_TIME)
+
+
+def test_a_snapshot_closes_absent_customers_unless_their_version_lies_ahead(spark, paths, tmp_path):
+    listed = [update for update in UPDATES if update[1] != "future"]
+    report = merge_snapshot(spark, paths[0], tmp_path / "a", listed)
+    closed = ("silent", "Cy", "Lund", "home", LAST_YEAR, may(7), False, RUN_TIME)
+
+    assert_rows(report.dimension, [closed if row == STORED[3] else row for row in MERGED])
+    assert rows(report.refused_updates, KEY) == [("future",)]
+    assert (report.outcomes["REMOVED"], report.outcomes["NO_KEY"]) == (1, 1)
+    again = merge_snapshot(spark, f"{tmp_path}/a/out", tmp_path / "b", listed)
+    assert rows(again.dimension) == rows(report.dimension)
+
+
+def test_an_empty_snapshot_is_reported_and_closes_nobody(spark, paths, tmp_path, caplog):
+    assert_rows(merge_snapshot(spark, paths[0], tmp_path, UPDATES[-1:]).dimension, STORED)
+    assert "is empty" in caplog.text

@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderlake.operators.timeline import as_of_join, audit, repair
 from tests.build import frame, may
@@ -56,3 +57,15 @@ def test_repair_keeps_every_day_as_it_was_and_leaves_nothing_to_repair(versions,
     assert not any((key, start, city) in ends for key, start, _, city in found)
     assert audit(repaired, "id").where("overlap_rows + inverted_rows > 0").isEmpty()
     assert rows(repair(repaired, "id", ["city"])) == rows(repaired)
+
+
+def test_thousands_of_nested_versions_show_again_one_by_one(spark):
+    depth, level = 15_000, F.col("level").cast("int")
+    nested = spark.range(depth).toDF("level").select(
+        F.lit(1).alias("id"),
+        "level",
+        F.date_from_unix_date(level - depth).alias("valid_from"),
+        F.date_from_unix_date(depth - level).alias("valid_to"),
+    )
+    shown = [level for _, level in rows(repair(nested, "id", ["level"]), "valid_from", "level")]
+    assert shown == [*range(depth), *reversed(range(depth - 1))]
