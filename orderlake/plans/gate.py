@@ -1,6 +1,7 @@
 """The quality jobs: deciding whether an orders table, or a single batch of it, may be used."""
 
 import logging
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from orderlake.quality.checks import (
     ValidValues,
 )
 from orderlake.quality.monitors import BATCH, PASS, STOP, batch_outcomes
-from orderlake.schemas import INGESTION_DATE
+from orderlake.schemas import BRONZE_ORDERS, INGESTION_DATE
 from orderlake.sources.parquet import (
     blank_dates,
     gather_dates_if_needed,
@@ -28,15 +29,48 @@ from orderlake.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
+# A column that tells which table this is, and that table's key. The first match counts.
+_KEY_BY_MARKER = {
+    "_silver_processed_at": (INGESTION_DATE, "order_id"),
+    "avg_order_value": ("order_date", "region"),
+    "total_lifetime_revenue": ("customer_id",),
+    "order_id": ("order_id",),
+}
+
 
 def order_checks(threshold_pct: float = DRIFT_THRESHOLD_PCT) -> list[Check]:
     """The standard suite for a table of orders."""
+    return table_checks(BRONZE_ORDERS.names, threshold_pct=threshold_pct)
+
+
+def table_checks(
+    columns: Collection[str],
+    key: Sequence[str] | None = None,
+    mandatory: Sequence[str] | None = None,
+    allowed: Mapping[str, Collection] | None = None,
+    threshold_pct: float = DRIFT_THRESHOLD_PCT,
+) -> list[Check]:
+    """The suite for any table with these `columns`.
+
+    What is not given is taken from the layer that the columns belong to, if they belong to one.
+    Silver has an order once per date, and a gold table has its own key.
+    """
+
+    def present(*names: str) -> list[str]:
+        return [name for name in names if name in columns]
+
+    if key is None:
+        key = next((own for marker, own in _KEY_BY_MARKER.items() if marker in columns), ())
+    if mandatory is None:
+        mandatory = present(*MANDATORY_KEYS)
+    if allowed is None:
+        allowed = dict.fromkeys(present("order_status"), ORDER_STATUSES)
     return [
         NotEmpty(),
-        *(NoNulls(key) for key in MANDATORY_KEYS),
-        NoDuplicates("order_id"),
-        ValidValues("order_status", ORDER_STATUSES),
-        RowCountDrift(threshold_pct=threshold_pct),
+        *(NoNulls(name) for name in mandatory),
+        *([NoDuplicates(tuple(key))] if key else []),
+        *(ValidValues(name, values) for name, values in allowed.items()),
+        *(RowCountDrift(name, threshold_pct) for name in present(INGESTION_DATE)),
     ]
 
 

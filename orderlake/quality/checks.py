@@ -1,12 +1,12 @@
 """Reusable checks, the report they give, and the gate that reads it.
 
 A check is a description, not an action. `run_checks` turns any number of them into one DataFrame:
-the plain counts share a single scan, and the others each read only their own columns.
+the plain counts share the scan of a duplicate check, and the others read only their own columns.
 """
 
 import logging
 from abc import ABC, abstractmethod
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 from functools import reduce
@@ -47,7 +47,7 @@ class Check(ABC):
 
     @abstractmethod
     def measure(self, table: DataFrame) -> Column | DataFrame:
-        """An aggregate that can share a scan, or else a DataFrame with one row and one column."""
+        """A count of rows, which can share a scan, or a DataFrame with one row and one column."""
 
     @abstractmethod
     def judge(self, measure: Column) -> Column:
@@ -123,8 +123,7 @@ class NoDuplicates(_ColumnCheck):
     severity: str = CRITICAL
 
     def measure(self, table: DataFrame) -> DataFrame:
-        keys = table.groupBy(*map(named, names(self.columns))).agg(F.count("*").alias("_rows"))
-        return keys.agg(total(F.col("_rows") - 1))
+        return count_together(table, {self.kind: self})[0]
 
     def judge(self, measure: Column) -> Column:
         finding = f"rows repeat the {self.subject} of another row"
@@ -147,11 +146,16 @@ class ValidValues(_ColumnCheck):
         value = named(self.subject)
         unexpected = table.where(is_unexpected(value, self.allowed))
         found = unexpected.groupBy(value.cast("string").alias("value")).count()
-        frequent = found.orderBy(F.desc("count"), "value").limit(self.listed)
-        examples = frequent.select(F.format_string("'%s'", "value").alias("example"))
+        return self.summarise(found, found.orderBy(F.desc("count"), "value").limit(self.listed))
+
+    @staticmethod
+    def summarise(found: DataFrame, frequent: DataFrame, group: Sequence[str] = ()) -> DataFrame:
+        """The measure for each `group`, from the `count` of each `value` and those to be listed."""
+        examples = frequent.select(*group, F.format_string("'%s'", "value").alias("example"))
         return (
-            found.select("count")
+            found.select(*group, "count")
             .unionByName(examples, allowMissingColumns=True)
+            .groupBy(*group)
             .agg(
                 record(
                     values=F.count("count"),
@@ -265,43 +269,73 @@ def run_checks(table: DataFrame, table_name: str, checks: Sequence[Check]) -> Da
     if not checks:
         raise ValueError("there is no check to run")
 
-    def row(position: int, check: Check) -> Column:
-        return record(
-            table_name=F.lit(table_name),
-            position=F.lit(position),
-            check_type=F.lit(check.kind),
-            check_name=F.lit(f"{table_name}.{check.name}"),
-            verdict=check.judge(F.col(f"measure_{position}")),
-        )
-
-    parts, shared_measures, shared_rows = [], [], []
-    for position, check in enumerate(checks):
-        measure, label = check.measure(table), f"measure_{position}"
-        if isinstance(measure, Column):
-            shared_measures.append(measure.alias(label))
-            shared_rows.append(row(position, check))
-        else:
-            parts.append(measure.toDF(label).select(F.inline(F.array(row(position, check)))))
-    if shared_rows:
-        parts.append(table.agg(*shared_measures).select(F.inline(F.array(*shared_rows))))
-
-    stops = (F.col("status") == FAILED) & (F.col("severity") == CRITICAL)
-    return (
-        reduce(DataFrame.unionByName, parts)
-        .select("table_name", "position", "check_type", "check_name", "verdict.*")
-        .withColumn("may_proceed", ~F.bool_or(stops).over(Window.partitionBy("table_name")))
+    labelled = {f"measure_{position}": check for position, check in enumerate(checks)}
+    counted = {
+        label: check
+        for label, check in labelled.items()
+        if isinstance(check, NoDuplicates) or isinstance(check.measure(table), Column)
+    }
+    measures = count_together(table, counted)
+    measures += (labelled[n].measure(table).toDF(n) for n in labelled if n not in counted)
+    rows = {
+        label: report_row(table_name, position, check, F.col(label))
+        for position, (label, check) in enumerate(labelled.items())
+    }
+    parts = (part.select(F.inline(F.array(*map(rows.get, part.columns)))) for part in measures)
+    return with_decision(reduce(DataFrame.unionByName, parts))
+
+
+def count_together(
+    table: DataFrame, checks: Mapping[str, Check], group: Sequence[str] = ()
+) -> list[DataFrame]:
+    """Measure counts and duplicates for each `group`, as columns named like the keys of `checks`.
+
+    There is one table for each duplicate check. The first also holds all the counts.
+    """
+    keys = {n: names(check.columns) for n, check in checks.items() if isinstance(check, NoDuplicates)}
+    counts = {n: check.measure(table).alias(n) for n, check in checks.items() if n not in keys}
+    if not keys:
+        return [table.groupBy(*group).agg(*counts.values())] if counts else []
+    measures = []
+    for label, key in keys.items():
+        by_key = table.groupBy(*map(named, dict.fromkeys([*group, *key])))
+        per_key = by_key.agg((F.count("*") - 1).alias(label), *counts.values())
+        measures.append(per_key.groupBy(*group).agg(*(total(n).alias(n) for n in [label, *counts])))
+        counts = {}
+    return measures
+
+
+def report_row(table_name: str, position: int, check: Check, measure: Column) -> Column:
+    """A check's row of the report, as a struct."""
+    return record(
+        table_name=F.lit(table_name),
+        position=F.lit(position),
+        check_type=F.lit(check.kind),
+        check_name=F.lit(f"{table_name}.{check.name}"),
+        verdict=check.judge(measure),
     )
 
 
+def with_decision(rows: DataFrame) -> DataFrame:
+    """Unfold the verdicts of report rows, and add `may_proceed` for each table."""
+    failed = (F.col("status") == FAILED) & (F.col("severity") == CRITICAL)
+    decision = ~F.bool_or(failed).over(Window.partitionBy("table_name"))
+    return rows.select("*", "verdict.*").drop("verdict").withColumn("may_proceed", decision)
+
+
 def log_results(report: DataFrame) -> list[Row]:
     """Run the report, log each result at a level that suits it, and return the results."""
-    results = sorted(report.collect(), key=lambda result: (result.table_name, result.position))
+
+    def batch(result: Row) -> str:
+        return f" on {result[INGESTION_DATE]}" if INGESTION_DATE in result else ""
+
+    results = sorted(report.collect(), key=lambda row: (row.table_name, batch(row), row.position))
     for result in results:
         level = _FAILURE_LOG_LEVELS.get(result.severity) if result.status == FAILED else None
         log.log(
             level or logging.INFO,
-            "%(check_name)s %(status)s [%(severity)s]: found %(actual)s, expected %(expected)s",
-            result.asDict(),
+            "%(check)s %(status)s [%(severity)s]: found %(actual)s, expected %(expected)s",
+            result.asDict() | {"check": result.check_name + batch(result)},
         )
     return results
 
@@ -313,12 +347,16 @@ def may_proceed(report: DataFrame) -> bool:
 
 def enforce(report: DataFrame) -> list[Row]:
     """Run and log the report. Raise if a CRITICAL check failed, else return the results."""
-    results = log_results(report)
-    failures = [
-        f"{result.check_name} ({result.actual})"
-        for result in results
-        if result.status == FAILED and result.severity == CRITICAL
-    ]
+    return raise_on_critical(log_results(report))
+
+
+def stops(result: Row) -> bool:
+    return result.status == FAILED and result.severity == CRITICAL
+
+
+def raise_on_critical(results: list[Row]) -> list[Row]:
+    """Return the results, unless one of them `stops` later jobs."""
+    failures = [f"{result.check_name} ({result.actual})" for result in results if stops(result)]
     if failures:
         raise CriticalCheckFailed("critical checks failed: " + ", ".join(failures))
     return results

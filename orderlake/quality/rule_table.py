@@ -3,11 +3,13 @@
 from collections import defaultdict
 from collections.abc import Mapping
 from functools import reduce
+from itertools import islice
 
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from orderlake.operators.joins import lookup_join
 from orderlake.quality.checks import (
     CRITICAL,
     FAILED,
@@ -20,42 +22,38 @@ from orderlake.quality.checks import (
     run_checks,
 )
 from orderlake.schemas import NUMBER, TEXT, WHOLE, fields
-from orderlake.sources.literals import empty_table
+from orderlake.sources.parquet import read_table
+from orderlake.sources.scratch import scratch_folder
 
 SKIPPED = "SKIPPED"
 
-# Rules become part of a query plan, so the table must stay the size of a configuration file.
-MAX_RULES = 10_000
+# What a rule measures. Rules that agree in these are measured once.
+_DEFINITION = ("table_name", "check_type", "column_name", "allowed_values")
 
-_RESULTS = StructType(fields(rule_id=WHOLE, status=TEXT, measured=NUMBER))
+_RESULTS = StructType(fields(check=TEXT, status=TEXT, measured=NUMBER))
 
 
-def run_rules(rules: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+def run_rules(
+    rules: DataFrame, tables: Mapping[str, DataFrame], checks_per_job: int = 200
+) -> DataFrame:
     """One result per rule, and a verdict per table.
 
     A rule that cannot run, because its table, column or check type is unknown or does not fit, is
-    SKIPPED and keeps no other rule from running.
+    SKIPPED and keeps no other rule from running. Checks become part of a query plan, so they are
+    fetched and run `checks_per_job` at a time, until all are done.
     """
     default = F.when(F.col("check_type") == ValidRows.kind, WARNING).otherwise(CRITICAL)
-    rules = rules.withColumn("severity", F.coalesce("severity", default))
-    configured = rules.take(MAX_RULES + 1)
-    if len(configured) > MAX_RULES:
-        raise ValueError(f"the rule table has more than {MAX_RULES} rules; run it in parts")
+    definition = F.sha2(F.to_json(F.struct(*_DEFINITION)), 256)
+    rules = rules.withColumns({"severity": F.coalesce("severity", default), "check": definition})
+    waiting = rules.select("check", *_DEFINITION).distinct().toLocalIterator()
+    folder = scratch_folder(rules.sparkSession)
+    while definitions := list(islice(waiting, checks_per_job)):
+        if reports := _reports(definitions, tables):
+            reduce(DataFrame.unionByName, reports).write.mode("append").parquet(folder)
 
-    checks: dict[str, dict[int, Check]] = defaultdict(dict)
-    for rule in configured:
-        if rule.table_name in tables and (check := _to_check(rule, tables[rule.table_name].schema)):
-            checks[rule.table_name][rule.rule_id] = check
-
-    reports = [
-        run_checks(tables[name], name, list(by_id.values())).select(
-            F.lit(list(by_id))[F.col("position")].alias("rule_id"), "status", "measured"
-        )
-        for name, by_id in checks.items()
-    ]
-    results = reduce(DataFrame.unionByName, reports, empty_table(rules.sparkSession, _RESULTS))
+    results = read_table(rules.sparkSession, folder, _RESULTS)
     stops = F.col("status").eqNullSafe(FAILED) & (F.col("severity") == CRITICAL)
-    return rules.join(results, "rule_id", "left").select(
+    return lookup_join(rules, results, "check", "left").select(
         "rule_id",
         "table_name",
         F.coalesce("status", F.lit(SKIPPED)).alias("status"),
@@ -65,15 +63,29 @@ def run_rules(rules: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def _reports(definitions: list[Row], tables: Mapping[str, DataFrame]) -> list[DataFrame]:
+    """The results of the definitions that can run, as one report per table."""
+    checks: dict[str, dict[str, Check]] = defaultdict(dict)
+    for rule in definitions:
+        if rule.table_name in tables and (check := _to_check(rule, tables[rule.table_name].schema)):
+            checks[rule.table_name][rule.check] = check
+    return [
+        run_checks(tables[name], name, list(by_digest.values())).select(
+            F.lit(list(by_digest))[F.col("position")].alias("check"), "status", "measured"
+        )
+        for name, by_digest in checks.items()
+    ]
+
+
 def _to_check(rule: Row, schema: StructType) -> Check | None:
     if rule.check_type == NotEmpty.kind:
-        return NotEmpty(rule.severity)
+        return NotEmpty()
     if rule.column_name not in schema.names:
         return None
     if rule.check_type == NoNulls.kind:
-        return NoNulls(rule.column_name, rule.severity)
+        return NoNulls(rule.column_name)
     if rule.check_type == NoDuplicates.kind:
-        return NoDuplicates(rule.column_name, rule.severity)
+        return NoDuplicates(rule.column_name)
     if rule.check_type == ValidRows.kind and schema[rule.column_name].dataType == TEXT:
-        return ValidRows(rule.column_name, rule.allowed_values or [], rule.severity)
+        return ValidRows(rule.column_name, rule.allowed_values or [])
     return None

@@ -106,6 +106,14 @@ def test_a_configured_rule_that_cannot_run_is_skipped(spark, parcels):
     ]
 
 
+def test_any_number_of_rules_gets_a_result_each(spark, parcels):
+    lists = [["SENT"], ["LOST"], ["SENT", "LOST"], [], ["LOST", None]]
+    rules = [(n, "parcels", "valid_values", "state", None, lists[n % 5]) for n in range(10_001)]
+    report = run_rules(frame(spark, rules, QUALITY_RULES), {"parcels": parcels}, checks_per_job=2)
+    expected = [(n, [1, 2, 0, 3, 2][n % 5]) for n in range(10_001)]
+    assert rows(report, "rule_id", "measured") == expected
+
+
 def test_the_gate_releases_batches_with_warnings_and_holds_back_the_rest(spark, tmp_path):
     released = str(tmp_path / "released")
     feed = [
