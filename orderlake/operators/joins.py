@@ -1,19 +1,14 @@
-"""Joins with null keys, with hot keys, and between a small batch and a large table."""
+"""Joins with null keys and with hot keys."""
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.functions.columns import Names, all_of, key_digest, names
+from orderlake.functions.columns import Names, all_of, names
 from orderlake.functions.numbers import total
 from orderlake.operators.skew import SALT, HotKeys
 
 BROADCAST_BYTES = 32 * 1024**2
 
-# The Bloom filter of `split_by` has at most 2^20 words of 64 bits, however many keys it holds.
-_LOG_FILTER_WORDS = 20
-
 
 def join_null_safe(left: DataFrame, right: DataFrame, key: Names, how: str = "inner") -> DataFrame:
     """An inner or left join in which null keys match. The key columns appear once."""
@@ -45,28 +40,3 @@ def salted_join(facts: DataFrame, lookup: DataFrame, key: Names, how: str = "inn
     """`join_null_safe` to a `lookup` with one row per key, splitting the hot keys of `facts`."""
     hot, on = HotKeys.find(facts, key), [*names(key), SALT]
     return join_null_safe(hot.spread(facts), hot.replicate(lookup), on, how).drop(SALT)
-
-
-def narrow_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """All rows that match `keys` in its columns, and a few that do not."""
-    candidates, _ = split_by(rows, keys)
-    return candidates
-
-
-def split_by(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows that may match `keys` in its columns, and those that cannot. Neither is shuffled.
-
-    The keys are broadcast as a Bloom filter of fixed size. It mistakes one row in 2,500 for a match
-    if there are a million keys, and one in 18 if there are ten million.
-    """
-    digest = key_digest(rows.schema, keys.columns)
-    word = F.shiftrightunsigned(digest, 64 - _LOG_FILTER_WORDS)
-    marks = reduce(Column.bitwiseOR, (_bit(F.shiftright(digest, shift)) for shift in (0, 6, 12)))
-    bloom = keys.groupBy(word.alias("_word")).agg(F.bit_or(marks).alias("_marks"))
-    is_marked = (word == F.col("_word")) & (F.col("_marks").bitwiseAND(marks) == marks)
-    return tuple(rows.join(F.broadcast(bloom), is_marked, how) for how in ("semi", "anti"))
-
-
-def _bit(number: Column) -> Column:
-    """A 64-bit word with the one bit set that the last six bits of `number` name."""
-    return F.call_function("shiftleft", F.lit(1).cast("long"), number.bitwiseAND(63).cast("int"))

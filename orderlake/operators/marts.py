@@ -73,7 +73,7 @@ def customer_figures(orders: DataFrame, valid_only: bool = False) -> DataFrame:
         F.sum("completed").alias("completed_orders"),
         F.min("first").alias("first_order_date"),
         F.max("last").alias("last_order_date"),
-        F.min(_region_preference())["region"].alias("favourite_region"),
+        F.min(_preference())["region"].alias("favourite_region"),
     )
 
 
@@ -86,7 +86,7 @@ def customer_summary(
 
 def customer_region_mix(orders: DataFrame) -> DataFrame:
     """Each customer's regions, ranked by their orders. Rank 1 is the favourite region."""
-    ranked = Window.partitionBy("customer_id").orderBy(_region_preference())
+    ranked = Window.partitionBy("customer_id").orderBy(_preference())
     whole = ranked.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     count = F.col("region_order_count")
     highest, runner_up = F.max(count).over(whole), F.nth_value(count, 2).over(whole)
@@ -154,10 +154,10 @@ def revenue_by_city(orders: DataFrame, dimension: DataFrame) -> DataFrame:
     )
 
 
-def _region_preference() -> Column:
+def region_preference(region: Column, order_count: Column) -> Column:
     """Sorts a customer's regions: most orders first, then by name, with null last."""
-    return record(
-        fewer_orders=-F.col("region_order_count"),
-        unnamed=F.col("region").isNull(),
-        region=F.col("region"),
-    )
+    return record(fewer_orders=-order_count, unnamed=region.isNull(), region=region)
+
+
+def _preference() -> Column:
+    return region_preference(F.col("region"), F.col("region_order_count"))

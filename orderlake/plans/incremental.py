@@ -1,11 +1,11 @@
 """Tables that are kept up to date batch by batch instead of being rebuilt.
 
-Batch jobs and streams share these classes. `apply(rows, version)` writes one new version of a
-table from the versions below it, so repeating it after a failure counts nothing twice. A stream
-passes its batch number; a batch job leaves the version out and gets the next one.
+Batch jobs and streams share these classes. `apply` writes one new version of a table from the
+versions below it, and that version counts only once it is complete, so repeating it after a failure
+counts nothing twice.
 
-A batch scans the stored rows, but shuffles and rewrites only those of its own keys. The tables of
-orders take a `ranking` of versions; pass `BY_CONTENT` for rows without arrival numbers.
+A batch scans the stored rows where they lie, and only its own keys are shuffled and rewritten. The
+tables of orders take a `ranking` of versions; pass `BY_CONTENT` for rows without arrival numbers.
 """
 
 from abc import ABC, abstractmethod
@@ -13,13 +13,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, MapType, StructType
 
-from orderlake.functions.columns import Names, hashed_key, names
+from orderlake.functions.columns import Names, names, record
+from orderlake.functions.numbers import to_money, total
+from orderlake.functions.order_rules import is_completed
 from orderlake.operators.history import EFFECTIVE_DATE, OPENS_VERSION, one_per_key, with_validity
-from orderlake.operators.joins import narrow_to
-from orderlake.operators.latest import BY_ARRIVAL_NUMBER, keep_latest
-from orderlake.operators.marts import customer_figures, revenue_figures, sales
+from orderlake.operators.latest import BY_ARRIVAL_NUMBER
+from orderlake.operators.marts import region_preference, revenue_figures, sales
 from orderlake.plans.gold import CUSTOMER_SUMMARY, DAILY_REVENUE
 from orderlake.schemas import (
     DAY,
@@ -35,7 +36,7 @@ from orderlake.schemas import (
     fields,
     subset,
 )
-from orderlake.sources.keyed_table import PREVIOUS, KeyedTable
+from orderlake.sources.keyed_table import PREVIOUS, KeyedTable, Version
 
 # How a current order relates to the rows that the table was seeded with.
 KEPT = "KEPT"
@@ -49,20 +50,29 @@ class MaintainedTable(ABC):
     table: KeyedTable
     inputs: list[str]
 
-    def apply(self, rows: DataFrame, version: int | None = None) -> None:
-        """Write the next version, or redo the last one."""
+    def apply(self, rows: DataFrame) -> None:
+        """Fold in the rows of a batch job."""
         last = self.table.last_version()
-        version = last + 1 if version is None else version
-        if version not in (last, last + 1):
-            raise ValueError(f"{self.table.path} is at version {last} and cannot take {version}")
-        self._write_version(rows.select(*self.inputs), version)
+        self.write_version(rows.select(*self.inputs), last._replace(number=last.number + 1))
+
+    def apply_once(self, rows: DataFrame, stream: str, batch: int) -> None:
+        """Fold in a micro-batch, unless the table has it already.
+
+        Only one stream may ever feed a table. Another one, such as a stream that has lost its
+        progress, would deliver the same rows again.
+        """
+        last = self.table.last_version()
+        if last.stream not in (None, stream):
+            raise ValueError(f"{self.table.path} is fed by stream {last.stream}, not by {stream}")
+        if batch > last.batch:
+            self.write_version(rows.select(*self.inputs), Version(last.number + 1, stream, batch))
 
     def read(self) -> DataFrame:
         return self.table.read()
 
     @abstractmethod
-    def _write_version(self, rows: DataFrame, version: int) -> None:
-        """Write `version` from `rows` and the table as of `version - 1`."""
+    def write_version(self, rows: DataFrame, version: Version) -> None:
+        """Write `version` from `rows` and the version before it. `table` must be written last."""
 
 
 class CurrentOrders(MaintainedTable):
@@ -85,31 +95,31 @@ class CurrentOrders(MaintainedTable):
 
     def seed(self, silver: DataFrame) -> None:
         """Start the table with the latest version of each silver order."""
-        if self.table.last_version() >= 0:
+        if self.table.last_version().number >= 0:
             raise ValueError(f"{self.table.path} already holds orders")
-        orders = keep_latest(silver, "order_id", self.ranking)
-        self.table.replace(0, orders.withColumn("action", F.lit(KEPT)))
-
-    def _write_version(self, rows: DataFrame, version: int) -> None:
-        stored = self.table.past_rows(version - 1, rows.select("order_id"))
-        content, is_stored = self.inputs[1:], F.col("action").isNotNull()
-        was_seeded = F.col(PREVIOUS)["action"].isin(KEPT, UPDATED)
-
-        def rank(side: str) -> Column:
-            return F.struct(*(F.col(side)[name].alias(name) for name in self.ranking))
+        self.table.replace(Version(0), self._latest(silver).withColumn("action", F.lit(KEPT)))
 
+    def write_version(self, rows: DataFrame, version: Version) -> None:
+        previous = F.col(PREVIOUS)
+        stored_rank = record(**{name: previous[name] for name in self.ranking})
+        was_seeded = previous["action"].isin(KEPT, UPDATED)
         changed = (
-            rows.unionByName(stored, allowMissingColumns=True)
-            .groupBy(*hashed_key("order_id"))
-            .agg(
-                F.max(F.when(~is_stored, F.struct(*content))).alias("arrived"),
-                F.max(F.when(is_stored, F.struct(*content, "action"))).alias(PREVIOUS),
-            )
-            .where(F.col(PREVIOUS).isNull() | (rank("arrived") > rank(PREVIOUS)))
-            .select("order_id", "arrived.*", PREVIOUS)
+            self.table.with_previous(version.number - 1, self._latest(rows))
+            .where(previous.isNull() | (F.struct(*self.ranking) > stored_rank))
             .withColumn("action", F.when(was_seeded, UPDATED).otherwise(INSERTED))
         )
-        self.table.upsert(version, changed, new_where=F.col(PREVIOUS).isNull())
+        self.table.upsert(version, changed)
+
+    def signed_changes(self, version: Version) -> DataFrame:
+        """The orders that a version added, with `sign` 1, and those that it replaced, with -1."""
+        changed = self.table.changes(version.number)
+        replaced = changed.where(F.col(PREVIOUS).isNotNull()).select(f"{PREVIOUS}.*")
+        added = changed.drop(PREVIOUS).withColumn("sign", F.lit(1))
+        return added.unionByName(replaced.withColumn("sign", F.lit(-1)))
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        latest = F.max(F.struct(*self.inputs[1:])).alias("latest")
+        return self.table.by_group(rows).agg(latest).select("*", "latest.*").drop("latest")
 
 
 class OrderActivity(MaintainedTable):
@@ -122,23 +132,22 @@ class OrderActivity(MaintainedTable):
         schema = StructType([*order, *fields(rows_seen=WHOLE, first_loaded=TIME)])
         self.table = KeyedTable(spark, path, schema, "order_id")
 
-    def _write_version(self, rows: DataFrame, version: int) -> None:
-        stored = self.table.past_rows(version - 1, rows.select("order_id"))
-        rows_seen = F.zeroifnull("seen_before") + F.col("arrived")
-        merged = (
-            rows.unionByName(stored, allowMissingColumns=True)
-            .groupBy(*hashed_key("order_id"))
-            .agg(
-                F.max(F.struct(*self._content)).alias("latest"),
-                F.max("rows_seen").alias("seen_before"),
-                F.count_if(F.col("rows_seen").isNull()).alias("arrived"),
-                F.min(F.coalesce("first_loaded", "_ingestion_timestamp")).alias("first_loaded"),
-            )
-            .where(F.col("arrived") > 0)
-            .withColumn("rows_seen", rows_seen)
-            .select("order_id", "latest.*", "rows_seen", "first_loaded", "seen_before")
+    def write_version(self, rows: DataFrame, version: Version) -> None:
+        previous = F.col(PREVIOUS)
+        stored = F.when(previous.isNotNull(), record(**{n: previous[n] for n in self._content}))
+        arrived = self.table.by_group(rows).agg(
+            F.max(F.struct(*self._content)).alias("latest"),
+            F.count("*").alias("rows_seen"),
+            F.min("_ingestion_timestamp").alias("first_loaded"),
+        )
+        merged = self.table.with_previous(version.number - 1, arrived).withColumns(
+            {
+                "latest": F.greatest("latest", stored),
+                "rows_seen": _added("rows_seen"),
+                "first_loaded": F.least("first_loaded", previous["first_loaded"]),
+            }
         )
-        self.table.upsert(version, merged, new_where=F.col("seen_before").isNull())
+        self.table.upsert(version, merged.select("*", "latest.*").drop(PREVIOUS))
 
 
 class DailyRevenue(MaintainedTable):
@@ -170,58 +179,117 @@ class DailyRevenue(MaintainedTable):
     def read(self) -> DataFrame:
         return self.table.read().drop("revenue")
 
-    def _write_version(self, rows: DataFrame, version: int) -> None:
-        group = self.table.key
-
-        def contribution(orders: DataFrame, sign: int) -> DataFrame:
-            revenue = (F.col("revenue") * sign).alias("revenue")
-            return sales(orders).select(*group, revenue, F.lit(sign).alias("total_orders"))
-
-        self.orders.apply(rows, version)
-        changed = self.orders.table.changes(version)
+    def write_version(self, rows: DataFrame, version: Version) -> None:
+        self.orders.write_version(rows, version)
+        group, sign = self.table.key, F.col("sign")
+        stored = self.table.read(version.number - 1).select(*group, "revenue", "total_orders")
+        changes = sales(self.orders.signed_changes(version))
         totals = (
-            self.table.read(version - 1)
-            .select(*group, "revenue", "total_orders")
-            .unionByName(contribution(changed, 1))
-            .unionByName(contribution(changed.select(f"{PREVIOUS}.*"), -1))
-            .groupBy(*group)
+            self.table.by_group(stored.union(changes.select(*group, F.col("revenue") * sign, sign)))
             .agg(F.sum("revenue").alias("revenue"), F.sum("total_orders").alias("total_orders"))
             .where(F.col("total_orders") > 0)
         )
-        self.table.replace(version, totals.select(*group, *revenue_figures(), "revenue"))
+        carried = [name for name in totals.columns if name != "total_orders"]
+        self.table.replace(version, totals.select(*carried, *revenue_figures()))
 
 
 class CustomerSummary(MaintainedTable):
     """Lifetime figures per customer, fed with silver or clean rows.
 
-    A first or last order date cannot be withdrawn like a sum, so the customers who gain or lose an
-    order are worked out again from their current orders. All others are left alone.
+    Sums and counts take signed changes. A first or last order date cannot be withdrawn like that,
+    so a customer's row keeps them for each day, and a changed day is worked out again from the
+    table of `moments`. That table is bucketed by customer and day, which spreads a marketplace.
     """
 
-    _SCHEMA = StructType(
-        fields(
-            customer_id=TEXT,
-            total_lifetime_revenue=NUMBER,
-            total_orders=WHOLE,
-            completed_orders=WHOLE,
-            first_order_date=TIME,
-            last_order_date=TIME,
-            favourite_region=TEXT,
-        )
+    _MOMENTS = StructType(fields(customer_id=TEXT, day=DAY, order_date=TIME, orders=WHOLE))
+    _WORKING = fields(
+        revenue=MONEY,
+        regions=MapType(StructType(fields(region=TEXT)), WHOLE),
+        days=ArrayType(StructType(fields(day=DAY, first=TIME, last=TIME))),
+    )
+    _PUBLISHED = fields(
+        customer_id=TEXT,
+        total_lifetime_revenue=NUMBER,
+        total_orders=WHOLE,
+        completed_orders=WHOLE,
+        first_order_date=TIME,
+        last_order_date=TIME,
+        favourite_region=TEXT,
     )
 
     def __init__(self, spark: SparkSession, path: str, ranking: Sequence[str] = BY_ARRIVAL_NUMBER):
         self.orders = CurrentOrders(spark, f"{path}/orders", ranking, without=["product_id"])
         self.inputs = self.orders.inputs
-        self.table = KeyedTable(spark, f"{path}/{CUSTOMER_SUMMARY}", self._SCHEMA, "customer_id")
+        day = ["customer_id", "day"]
+        self.moments = KeyedTable(
+            spark, f"{path}/moments", self._MOMENTS, [*day, "order_date"], group=day
+        )
+        schema = StructType([*self._PUBLISHED, *self._WORKING])
+        self.table = KeyedTable(spark, f"{path}/{CUSTOMER_SUMMARY}", schema, "customer_id")
 
-    def _write_version(self, rows: DataFrame, version: int) -> None:
-        self.orders.apply(rows, version)
-        owner = F.explode(F.array("customer_id", f"{PREVIOUS}.customer_id")).alias("customer_id")
-        touched = self.orders.table.changes(version).select(owner).dropna().distinct()
-        their_orders = narrow_to(self.orders.table.read(version), touched)
-        figures = touched.join(customer_figures(their_orders), "customer_id", "left")
-        self.table.upsert(version, figures, delete_where=F.col("total_orders").isNull())
+    def read(self) -> DataFrame:
+        return self.table.read().select(*(field.name for field in self._PUBLISHED))
+
+    def write_version(self, rows: DataFrame, version: Version) -> None:
+        self.orders.write_version(rows, version)
+        signed, sign = self.orders.signed_changes(version), F.col("sign")
+        by_region = signed.groupBy("customer_id", "region").agg(
+            F.sum(F.when(is_completed(), to_money("order_amount") * sign)).alias("revenue"),
+            F.sum(sign).alias("orders"),
+            F.sum(F.when(is_completed(), sign)).alias("completed"),
+        )
+        entries = by_region.unionByName(self._redo_days(signed, version), allowMissingColumns=True)
+        region_entry = F.when(F.col("orders") != 0, F.struct(F.struct("region"), "orders"))
+        changes = self.table.by_group(entries).agg(
+            total("revenue").alias("revenue"),
+            total("orders").alias("total_orders"),
+            total("completed").alias("completed_orders"),
+            F.map_from_entries(F.collect_list(region_entry)).alias("regions"),
+            F.collect_list("span").alias("days"),
+        )
+        merged = self._merge(self.table.with_previous(version.number - 1, changes))
+        self.table.upsert(version, merged, delete_where=F.col("total_orders") == 0)
+
+    def _redo_days(self, signed: DataFrame, version: Version) -> DataFrame:
+        """Update `moments`, and return the `span` of each changed day, empty days included."""
+        dated = signed.withColumn("day", F.to_date("order_date")).where(F.col("day").isNotNull())
+        net = dated.groupBy(*self.moments.key).agg(F.sum("sign").alias("orders"))
+        counts = self.moments.with_previous(version.number - 1, net.where(F.col("orders") != 0))
+        counts = counts.withColumn("orders", _added("orders")).drop(PREVIOUS)
+        self.moments.upsert(version, counts, delete_where=F.col("orders") == 0)
+
+        touched = self.moments.changes(version.number).select(*self.moments.group)
+        left = self.moments.rows_of(version.number, touched).select(*self.moments.key)
+        span = record(day=F.col("day"), first=F.min("order_date"), last=F.max("order_date"))
+        days = left.unionByName(touched, allowMissingColumns=True).groupBy(*self.moments.group)
+        return days.agg(span.alias("span")).drop("day")
+
+    @staticmethod
+    def _merge(changes: DataFrame) -> DataFrame:
+        previous = F.col(PREVIOUS)
+        summed = F.map_zip_with(
+            "regions", previous["regions"], lambda _, new, old: F.zeroifnull(new) + F.zeroifnull(old)
+        )
+        unchanged_days = F.filter(
+            previous["days"], lambda span: ~F.exists("days", lambda new: new["day"] == span["day"])
+        )
+        filled_days = F.filter("days", lambda span: span["first"].isNotNull())
+        ranks = F.transform(
+            F.map_entries("regions"),
+            lambda entry: region_preference(entry["key"]["region"], entry["value"]),
+        )
+        working = {
+            **{name: _added(name) for name in ("revenue", "total_orders", "completed_orders")},
+            "regions": F.map_filter(F.coalesce(summed, "regions"), lambda _, orders: orders > 0),
+            "days": F.coalesce(F.concat(unchanged_days, filled_days), filled_days),
+        }
+        published = {
+            "total_lifetime_revenue": F.col("revenue").cast("double"),
+            "first_order_date": F.array_min("days.first"),
+            "last_order_date": F.array_max("days.last"),
+            "favourite_region": F.array_min(ranks)["region"],
+        }
+        return changes.withColumns(working).withColumns(published).drop(PREVIOUS)
 
 
 class AttributeHistory(MaintainedTable):
@@ -237,20 +305,25 @@ class AttributeHistory(MaintainedTable):
         self.record, self.key, self.tracked = record, names(key), tracked
         self.inputs = [*record.names, EFFECTIVE_DATE, "seq"]
         schema = StructType([*record, *VALIDITY, *fields(seq=WHOLE, **{OPENS_VERSION: FLAG})])
-        self.table = KeyedTable(spark, path, schema, [*self.key, "valid_from"])
+        self.table = KeyedTable(spark, path, schema, [*self.key, "valid_from"], group=key)
 
     def read(self) -> DataFrame:
         versions = self.table.read().where(F.col(OPENS_VERSION))
         return versions.select(*self.record.names, *VALIDITY.names)
 
-    def _write_version(self, rows: DataFrame, version: int) -> None:
-        stored = self.table.past_rows(version - 1, rows.select(*self.key))
+    def write_version(self, rows: DataFrame, version: Version) -> None:
+        stored = self.table.rows_of(version.number - 1, rows)
         known = stored.withColumnRenamed("valid_from", EFFECTIVE_DATE).select(*self.inputs)
         statements = one_per_key(rows.unionByName(known), [*self.key, EFFECTIVE_DATE])
         dated = with_validity(statements, EFFECTIVE_DATE, self.key, self.tracked)
         self.table.upsert(version, dated)
 
 
+def _added(name: str) -> Column:
+    """A figure of the batch plus the stored one."""
+    return F.col(name) + F.zeroifnull(F.col(PREVIOUS)[name])
+
+
 def _ranked_columns(ranking: Sequence[str], without: Sequence[str] = ()) -> list[str]:
     """An order's columns besides its id. The ranking leads, so a struct of them sorts by it."""
     placed = {"order_id", *ranking, *without}

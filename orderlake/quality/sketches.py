@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.columns import named, record
 from orderlake.functions.numbers import is_finite
-from orderlake.operators.joins import narrow_to
 from orderlake.schemas import INGESTION_DATE
 
 # 2^14 registers give a standard error of 0.8 percent in at most 16 KB.
@@ -85,7 +84,8 @@ def hot_keys(table: DataFrame, columns: Sequence[str], min_share: float = 0.0025
     candidates = sketched.select(F.explode(F.concat(*columns)).alias("key_value"))
     row_count = table.count()
     return (
-        narrow_to(table.unpivot([], list(columns), "column_name", "key_value").dropna(), candidates)
+        table.unpivot([], list(columns), "column_name", "key_value")
+        .join(F.broadcast(candidates), "key_value", "semi")
         .groupBy("column_name", "key_value")
         .agg(F.count("*").alias("approx_rows"))
         .where(F.col("approx_rows") >= min_share * row_count)

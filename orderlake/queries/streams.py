@@ -29,7 +29,6 @@ from orderlake.schemas import (
     SILVER_ORDERS,
     subset,
 )
-from orderlake.session import derived_session
 from orderlake.sources.parquet import read_table
 from orderlake.sources.replay import deliver_in_waves
 from orderlake.sources.scratch import scratch_folder, temporary_folder
@@ -41,12 +40,7 @@ from orderlake.streaming.appends import (
     first_occurrence_writer,
 )
 from orderlake.streaming.runner import read_stream, run_available
-from orderlake.streaming.updates import (
-    WINDOW_SETTINGS,
-    WindowMetrics,
-    quality_windows,
-    update_writer,
-)
+from orderlake.streaming.updates import WindowMetrics, update_writer
 
 _LOADED_AT = "_ingestion_timestamp"
 _VERSION = ("seq", *ORDER_FEED.names, INGESTION_DATE)
@@ -108,16 +102,14 @@ def stream_customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_quality_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume and faults per source in 24-hour windows that slide by six hours."""
-    spark = derived_session(spark, WINDOW_SETTINGS)
     bronze = _bronze(spark, data_dir, *MANDATORY_KEYS, "order_amount", "_source_system", _LOADED_AT)
-    metrics = WindowMetrics(spark, scratch_folder(spark))
-    return _maintain(metrics, bronze, quality_windows, order=_LOADED_AT)
+    return _maintain(WindowMetrics(spark, scratch_folder(spark)), bronze, order=_LOADED_AT)
 
 
 def stream_scd2_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer history built from nothing but the updates, late ones put in their place."""
     history = AttributeHistory(spark, scratch_folder(spark), CUSTOMER, KEY, TRACKED)
-    return _maintain(history, load(spark, data_dir, "customer_updates"), lambda updates: updates)
+    return _maintain(history, load(spark, data_dir, "customer_updates"))
 
 
 def _bronze(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -130,7 +122,7 @@ def _replay(
     """Stream `table` by `order` through a `job`, which takes the stream and a progress path."""
     spark = table.sparkSession
     with temporary_folder(spark) as inbox, temporary_folder(spark) as progress:
-        writers = job(read_stream(spark, f"{inbox}/*", table.schema, batch_bytes=None), progress)
+        writers = job(read_stream(spark, f"{inbox}/*", table.schema), progress)
         for _ in deliver_in_waves(table, order, inbox):
             run_available(*writers)
 
@@ -138,7 +130,7 @@ def _replay(
 def _maintain(
     target: MaintainedTable,
     table: DataFrame,
-    prepare: Callable[[DataFrame], DataFrame],
+    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     order: str = "seq",
 ) -> DataFrame:
     _replay(table, lambda rows, progress: [update_writer(prepare(rows), target, progress)], order)

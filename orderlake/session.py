@@ -36,11 +36,6 @@ def build_session(
     return builder.config(map=settings or {}).getOrCreate()
 
 
-def derived_session(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
-    """A copy of `spark` with other `settings`. `newSession` would lose those set at run time."""
-    return SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession(), settings)
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that share the rows of a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -1,12 +1,13 @@
-"""Folder listings through the session's Hadoop file systems, so any path Spark reads will do."""
+"""Listings and notes through the session's Hadoop file systems, so any Spark path will do."""
 
+import json
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
@@ -16,11 +17,47 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(file_system.globStatus(pattern))
 
 
+def matching_names(spark: SparkSession, path: str) -> list[str]:
+    """The last part of each path that matches `path`."""
+    file_system, pattern = _locate(spark, path)
+    return [found.getPath().getName() for found in file_system.globStatus(pattern) or []]
+
+
 def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
     """The values in the names of the `column=value` folders directly under `path`."""
-    file_system, pattern = _locate(spark, f"{path.rstrip('/')}/{column}=*")
-    folders = file_system.globStatus(pattern) or []
-    return [folder.getPath().getName().removeprefix(f"{column}=") for folder in folders]
+    folders = matching_names(spark, f"{path.rstrip('/')}/{column}=*")
+    return [folder.removeprefix(f"{column}=") for folder in folders]
+
+
+def write_note(spark: SparkSession, path: str, content: dict) -> None:
+    """Store a few facts about a job's progress as a JSON file."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.create(location, True)
+    try:
+        stream.write(json.dumps(content).encode())
+    finally:
+        stream.close()
+
+
+def read_note(spark: SparkSession, path: str) -> dict | None:
+    """The note at `path`. It is None if there is none, or if its writer stopped halfway."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return None
+    stream = file_system.open(location)
+    try:
+        return json.loads(stream.readAllBytes())
+    except json.JSONDecodeError:
+        return None
+    finally:
+        stream.close()
+
+
+def set_modified(spark: SparkSession, folder: str, unix_millis: int) -> None:
+    """Set the modification time of the files in a folder."""
+    file_system, location = _locate(spark, folder)
+    for found in file_system.listStatus(location):
+        file_system.setTimes(found.getPath(), unix_millis, -1)
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

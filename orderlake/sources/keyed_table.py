@@ -1,29 +1,39 @@
-"""A Parquet table that is updated by key, in numbered all-or-nothing steps."""
+"""A bucketed Parquet table that is updated by key, in numbered all-or-nothing steps."""
 
-from functools import reduce
-from itertools import groupby
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from orderlake.functions.columns import Names, names
-from orderlake.operators.joins import narrow_to, split_by
-from orderlake.operators.latest import keep_latest
+from orderlake.functions.columns import Names, key_digest, names
 from orderlake.schemas import FLAG, WHOLE, fields
-from orderlake.sources.files import exists, partition_values
+from orderlake.session import shuffle_partitions
+from orderlake.sources.buckets import Buckets
+from orderlake.sources.files import partition_values, read_note, write_note
 from orderlake.sources.literals import empty_table
 from orderlake.sources.parquet import read_table
 
-# An optional column of an upsert: the row that is being replaced.
+# The stored row that a row of a batch replaces.
 PREVIOUS = "_previous"
 
-_NEW = "_new"
+# Rows are grouped by a hash ahead of their key, because it is much quicker to sort by.
+_HASH = "_hash"
+_VERSION = "_version"
 _DELETED = "_deleted"
+_BOOKKEEPING = fields(**{_HASH: WHOLE, _VERSION: WHOLE, _DELETED: FLAG})
+
 _CHANGES = "changes"
 _SNAPSHOT = "snapshot"
-_BOOKKEEPING = fields(**{_NEW: FLAG, _DELETED: FLAG, _CHANGES: WHOLE})
+_COMMIT = "_commit"
+
+
+class Version(NamedTuple):
+    """A state of a table, and the last micro-batch of a stream that it includes."""
+
+    number: int
+    stream: str | None = None
+    batch: int = -1
 
 
 class _Part(NamedTuple):
@@ -32,17 +42,21 @@ class _Part(NamedTuple):
     version: int
     kind: str
 
+    def __str__(self) -> str:
+        return f"{self.kind}={self.version}"
+
 
 class KeyedTable:
     """One row per key, stored as a snapshot and the changes made since.
 
-    Version N is the folder `changes=N` or `snapshot=N` under `path`, and counts once Spark has
-    marked it `_SUCCESS`. Earlier folders are never touched, so a failed write leaves the previous
-    version readable. A writer that derives version N only from versions below N can safely repeat
-    it, as a restarted stream does.
+    Version N is the folder `changes=N` or `snapshot=N` under `path`, and counts once it has its
+    `_commit` note. Earlier folders are never touched, so a failed write leaves the previous version
+    readable. After `compact_after` upserts, they are folded into a new snapshot. There must be only
+    one writer at a time.
 
-    An upsert writes only the rows that changed, whose keys must not be null. After `compact_after`
-    upserts they are folded into a new snapshot. There must be only one writer at a time.
+    All folders have the same buckets, so the table is never shuffled: not to meet a batch, not
+    to be read and not to be compacted. Buckets go by `group`, which is the key or its first
+    columns. Their number is that of the shuffle partitions when the table is first written.
     """
 
     def __init__(
@@ -51,83 +65,102 @@ class KeyedTable:
         path: str,
         schema: StructType,
         key: Names,
+        group: Names | None = None,
         compact_after: int = 16,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
         self.key = names(key)
+        self.group = names(group or key)
         self.compact_after = compact_after
+        self._bucket_count = None
 
-    def last_version(self) -> int:
-        """The number of the last complete version, or -1 if there is none."""
-        return max((part.version for part in self._parts(None)), default=-1)
+    def last_version(self) -> Version:
+        """The last complete version. Its number is -1 if there is none."""
+        commit = self._last_commit()
+        return Version(**commit["version"]) if commit else Version(-1)
 
     def read(self, as_of: int | None = None) -> DataFrame:
-        """The table as it stood after version `as_of`, by default after the last one.
-
-        Only the rows of keys that have been replaced since the snapshot need a shuffle.
-        """
+        """The table as it stood after version `as_of`, by default after the last one."""
         parts = self._parts(as_of)
-        rows = self._scan(parts)
-        if later := parts[1:]:
-            replacing = self._scan(later).where(~F.col(_NEW).eqNullSafe(True))
-            contested, settled = split_by(rows, replacing.select(*self.key))
-            rows = settled.unionByName(keep_latest(contested, self.key, _CHANGES))
-        return self._visible(rows)
-
-    def past_rows(self, as_of: int, keys: DataFrame) -> DataFrame:
-        """The current and superseded rows of `keys`, and of a few other keys, without a shuffle.
-
-        This suits a merge that ranks stored and new rows together anyway.
-        """
-        return self._visible(narrow_to(self._scan(self._parts(as_of)), keys))
+        return self._current(self._scan(parts), parts).select(*self.schema.names)
+
+    def by_group(self, rows: DataFrame) -> GroupedData:
+        """`rows` grouped so that their aggregates come out in the buckets of the table."""
+        return self._hashed(rows).groupBy(_HASH, *self.group)
+
+    def with_previous(self, as_of: int, batch: DataFrame) -> DataFrame:
+        """Add `PREVIOUS` to a batch with one row per key, whose `group` must not be null."""
+        if not (parts := self._parts(as_of)):
+            return batch.withColumn(PREVIOUS, F.lit(None).cast(self.schema))
+        row = F.when(~F.col(_DELETED), F.struct(*self.schema.names))
+        stored = self._scan(parts).select(_HASH, *self.key, _VERSION, row.alias(PREVIOUS))
+        rest = self.key[len(self.group) :]
+        return self._newest(self._buckets().join(self._hashed(batch), stored, "left", rest), parts)
+
+    def rows_of(self, as_of: int, batch: DataFrame) -> DataFrame:
+        """The current rows of the groups that occur in `batch`, beside a bookkeeping column."""
+        if not (parts := self._parts(as_of)):
+            return self._current(self._scan(parts), parts)
+        groups = self._hashed(batch).select(_HASH, *self.group).distinct()
+        return self._current(self._buckets().join(groups, self._scan(parts), "inner"), parts)
 
     def changes(self, version: int) -> DataFrame:
-        """The rows of one upsert, with `PREVIOUS` if its writer supplied it."""
+        """The rows of one upsert, deleted ones too, with `PREVIOUS` if its writer supplied it."""
         schema = StructType([*self.schema, StructField(PREVIOUS, self.schema)])
-        return read_table(self.spark, self._folder(_Part(version, _CHANGES)), schema)
+        return read_table(self.spark, f"{self.path}/{_Part(version, _CHANGES)}", schema)
 
     def upsert(
-        self,
-        version: int,
-        rows: DataFrame,
-        new_where: Column | bool = False,
-        delete_where: Column | bool = False,
+        self, version: Version, rows: DataFrame, delete_where: Column | bool = False
     ) -> None:
-        """Insert or replace `rows`, one per key; those that meet `delete_where` are removed.
-
-        `new_where` marks keys that were never stored before, which makes reading cheaper.
-        """
-        kept = [*self.schema.names, PREVIOUS] if PREVIOUS in rows.columns else self.schema.names
-        marks = [F.lit(new_where).alias(_NEW), F.lit(delete_where).alias(_DELETED)]
-        self._write(rows.select(*kept, *marks), _Part(version, _CHANGES))
+        """Insert or replace `rows`, one per key; those that meet `delete_where` are removed."""
         # This version may still be redone, so only the one before it can become a snapshot.
-        if len(self._parts(version - 1)) > self.compact_after:
-            self.replace(version - 1, self.read(version - 1))
+        settled = self._parts(version.number - 1)
+        if len(settled) > self.compact_after:
+            before = Version(**self._commit_of(settled[-1])["version"])
+            self.replace(before, self._current(self._scan(settled), settled))
+        self._write(version, _CHANGES, rows, F.lit(delete_where))
 
-    def replace(self, version: int, rows: DataFrame) -> None:
+    def replace(self, version: Version, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
-        self._write(rows.select(*self.schema.names), _Part(version, _SNAPSHOT))
+        self._write(version, _SNAPSHOT, rows, F.lit(False))
 
     def obsolete_folders(self, keep_versions: int = 3) -> list[str]:
         """The folders that none of the last `keep_versions` versions needs. Nothing is deleted."""
-        needed = self._parts(self.last_version() - keep_versions + 1)
-        return [self._folder(part) for part in self._listing() if needed and part < needed[0]]
+        needed = self._parts(self.last_version().number - keep_versions + 1)
+        return [f"{self.path}/{part}" for part in self._listing() if needed and part < needed[0]]
+
+    def _write(self, version: Version, kind: str, rows: DataFrame, deleted: Column) -> None:
+        kept = [*self.schema.names, PREVIOUS] if PREVIOUS in rows.columns else self.schema.names
+        marks = [F.lit(version.number).cast(WHOLE).alias(_VERSION), deleted.alias(_DELETED)]
+        folder, buckets = f"{self.path}/{_Part(version.number, kind)}", self._buckets()
+        buckets.write(self._hashed(rows).select(*kept, _HASH, *marks), folder)
+        commit = {"version": version._asdict(), "buckets": buckets.count}
+        write_note(self.spark, f"{folder}/{_COMMIT}", commit)
+
+    def _buckets(self) -> Buckets:
+        if self._bucket_count is None:
+            commit = self._last_commit()
+            self._bucket_count = commit["buckets"] if commit else shuffle_partitions(self.spark)
+        return Buckets([_HASH, *self.group], self._bucket_count)
+
+    def _hashed(self, rows: DataFrame) -> DataFrame:
+        known = _HASH in rows.columns
+        return rows if known else rows.withColumn(_HASH, key_digest(self.schema, self.group))
 
-    def _write(self, rows: DataFrame, part: _Part) -> None:
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.mode("overwrite").parquet(self._folder(part))
+    def _last_commit(self) -> dict | None:
+        return next(filter(None, map(self._commit_of, reversed(self._listing()))), None)
 
-    def _folder(self, part: _Part) -> str:
-        return f"{self.path}/{part.kind}={part.version}"
+    def _commit_of(self, part: _Part) -> dict | None:
+        return read_note(self.spark, f"{self.path}/{part}/{_COMMIT}")
 
     def _parts(self, as_of: int | None) -> list[_Part]:
         """The complete folders that make up a version: its last snapshot, then the changes."""
         parts = []
         for part in reversed(self._listing()):
             is_due = as_of is None or part.version <= as_of
-            if is_due and exists(self.spark, f"{self._folder(part)}/_SUCCESS"):
+            if is_due and self._commit_of(part):
                 parts.insert(0, part)
                 if part.kind == _SNAPSHOT:
                     break
@@ -141,14 +174,17 @@ class KeyedTable:
         )
 
     def _scan(self, parts: list[_Part]) -> DataFrame:
-        """All rows in `parts`. The column `changes` is their version, or null in the snapshot."""
         stored = StructType([*self.schema, *_BOOKKEEPING])
-        reader = self.spark.read.schema(stored).option("basePath", self.path)
-        scans = [
-            reader.parquet(*map(self._folder, same_kind)).drop(_SNAPSHOT)
-            for _, same_kind in groupby(parts, key=lambda part: part.kind)
-        ]
-        return reduce(DataFrame.unionByName, scans) if scans else empty_table(self.spark, stored)
-
-    def _visible(self, rows: DataFrame) -> DataFrame:
-        return rows.where(~F.col(_DELETED).eqNullSafe(True)).select(*self.schema.names)
+        if not parts:
+            return empty_table(self.spark, stored)
+        return self._buckets().read(self.spark, self.path, list(map(str, parts)), stored)
+
+    def _newest(self, rows: DataFrame, parts: list[_Part]) -> DataFrame:
+        if len(parts) < 2:
+            return rows.drop(_VERSION)
+        newest_first = Window.partitionBy(_HASH, *self.key).orderBy(F.desc(_VERSION))
+        ranked = rows.withColumn(_VERSION, F.row_number().over(newest_first))
+        return ranked.where(F.col(_VERSION) == 1).drop(_VERSION)
+
+    def _current(self, rows: DataFrame, parts: list[_Part]) -> DataFrame:
+        return self._newest(rows, parts).where(~F.col(_DELETED)).drop(_DELETED)

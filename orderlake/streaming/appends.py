@@ -3,30 +3,38 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from orderlake.functions.order_rules import is_corrupt
 from orderlake.operators.cleaning import clean_orders, unusable_rows
-from orderlake.operators.joins import is_small, lookup_join, narrow_to
+from orderlake.operators.joins import is_small, lookup_join
 from orderlake.operators.timeline import current_versions
 from orderlake.schemas import (
     CUSTOMER,
+    DAY,
     FLAG,
     INGESTION_DATE,
     LINEAGE,
     LOAD_ID,
     ORDER_FEED,
     TEXT,
+    WHOLE,
     fields,
     subset,
 )
-from orderlake.sources.parquet import append_load, dates_in, gather_dates, read_partitions
-from orderlake.sources.scratch import materialize
-from orderlake.streaming.runner import load_writer
+from orderlake.session import shuffle_partitions
+from orderlake.sources.buckets import Buckets
+from orderlake.sources.files import read_note, write_note
+from orderlake.sources.parquet import dates_in, stored_dates
+from orderlake.sources.scratch import materialize, scratch_folder
+from orderlake.streaming.runner import batch_writer, load_id
 
 # What `first_occurrence_writer` compares and writes.
 DAILY_CONTENT = StructType([LINEAGE[INGESTION_DATE], *ORDER_FEED])
 
+# What it reads back. A bucketed scan lacks the values in folder names, so the files repeat them.
+_PASSED_ON = StructType([*ORDER_FEED, *fields(_content_hash=WHOLE, _day=DAY, _passed_by=TEXT)])
+
 _ATTRIBUTES = ("customer_name", "city", "segment")
 
 # What `enrichment_writer` adds to an order.
@@ -52,29 +60,38 @@ def cleaning_writers(
     ]
 
 
-def first_occurrence_writer(bronze: DataFrame, path: str, progress_path: str) -> DataStreamWriter:
+def first_occurrence_writer(
+    bronze: DataFrame, path: str, progress_path: str, bucket_count: int | None = None
+) -> DataStreamWriter:
     """Pass on the readable rows, but none whose content already came on the same ingestion date.
 
     The stream's only state is what it has written for the dates of the current micro-batch, so a
     day that is over is forgotten. A watermark would bound the state too, but it would lose late
     rows, and `dropDuplicates` on a stream sends every copy of a row to the same task.
+
+    The output is bucketed by a hash of the content, so only the batch is shuffled. The first run
+    fixes `bucket_count`, by default at the number of shuffle partitions.
     """
-    written = StructType([*DAILY_CONTENT, StructField(LOAD_ID, TEXT)])
-
-    def pass_on(batch: DataFrame, load_id: str) -> None:
-        days = dates_in(batch)
-        open_days = read_partitions(batch.sparkSession, path, days, written)
-        firsts = (
-            batch.unionByName(open_days.where(F.col(LOAD_ID) != load_id), allowMissingColumns=True)
-            .groupBy(*DAILY_CONTENT.names)
-            .agg(F.count(LOAD_ID).alias("_passed_on"))
-            .where(F.col("_passed_on") == 0)
-            .drop("_passed_on")
-        )
-        append_load(gather_dates(firsts) if len(days) > 1 else firsts, path, load_id)
+    spark, layout = bronze.sparkSession, f"{progress_path}/buckets"
+    if not read_note(spark, layout):
+        write_note(spark, layout, {"count": bucket_count or shuffle_partitions(spark)})
+    buckets = Buckets(["_content_hash"], read_note(spark, layout)["count"])
+
+    def pass_on(batch: DataFrame, stream: str, number: int) -> None:
+        load, content = F.lit(load_id(stream, number)), DAILY_CONTENT.names
+        firsts = batch.distinct().withColumn("_content_hash", F.xxhash64(*content))
+        written = set(stored_dates(spark, path))
+        if written and (open_days := written & dates_in(batch)):
+            folders = [f"{INGESTION_DATE}={day}/{LOAD_ID}=*" for day in open_days]
+            passed = buckets.read(spark, path, folders, _PASSED_ON)
+            passed = passed.where(F.col("_passed_by") != load)
+            passed = passed.withColumnRenamed("_day", INGESTION_DATE)
+            firsts = buckets.join(firsts, passed, "left", content).where(F.isnull("_passed_by"))
+        marks = {"_day": F.col(INGESTION_DATE), "_passed_by": load, LOAD_ID: load}
+        buckets.write(firsts.withColumns(marks), path, partition_by=[INGESTION_DATE, LOAD_ID])
 
     readable = bronze.where(~is_corrupt()).select(*DAILY_CONTENT.names)
-    return load_writer(readable, pass_on, progress_path)
+    return batch_writer(readable, pass_on, progress_path)
 
 
 def enrichment_writer(
@@ -83,18 +100,24 @@ def enrichment_writer(
     """Append each order row with `matched` and its customer's current name, city and segment.
 
     The dimension is reduced to one row per customer once, here, so a running stream sees changes
-    to it only after a restart. If it is too large to be broadcast, a micro-batch shuffles only the
-    customers that it needs, and salts the orders of a marketplace.
+    to it only after a restart. If it is too large to be broadcast, it is stored in buckets. A
+    micro-batch then takes out the customers that it needs, and salts the orders of a marketplace.
     """
+    spark = orders.sparkSession
     current = current_versions(dimension, "customer_id", _ATTRIBUTES)
     customers = materialize(current.select("customer_id", *_ATTRIBUTES, "is_current"))
-    small = is_small(customers)
-
-    def enrich(batch: DataFrame, load_id: str) -> None:
-        needed = customers if small else narrow_to(customers, batch.select("customer_id"))
+    buckets, small = Buckets(["customer_id"], shuffle_partitions(spark)), is_small(customers)
+    if not small:
+        folder = scratch_folder(spark)
+        buckets.write(customers, f"{folder}/customers")
+        customers = buckets.read(spark, folder, ["customers"], customers.schema)
+
+    def enrich(batch: DataFrame, stream: str, number: int) -> None:
+        asked_for = batch.select("customer_id").distinct()
+        needed = customers if small else buckets.join(asked_for, customers, "inner")
         enriched = lookup_join(batch, needed, "customer_id", "left", small).select(
             *batch.columns, F.col("is_current").isNotNull().alias("matched"), *_ATTRIBUTES
         )
-        enriched.write.mode("overwrite").parquet(f"{path}/{LOAD_ID}={load_id}")
+        enriched.write.mode("overwrite").parquet(f"{path}/{LOAD_ID}={load_id(stream, number)}")
 
-    return load_writer(orders, enrich, progress_path)
+    return batch_writer(orders, enrich, progress_path)

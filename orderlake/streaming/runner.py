@@ -4,48 +4,46 @@ The jobs in this package return a configured `DataStreamWriter`. Pass it to `run
 scheduler, or call its `start()` to keep it running.
 """
 
-import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from pyspark.sql.types import StructType
 
-log = logging.getLogger(__name__)
-
 # A backlog is worked off in micro-batches of this many bytes, so that a stop loses little work.
-BATCH_BYTES = 256 * 1024**3
-
+# No job has a watermark, so no result depends on this size or on the order of the files.
+BATCH_BYTES = 64 * 1024**3
 
-def file_reader(spark: SparkSession, batch_bytes: int | None = BATCH_BYTES) -> DataStreamReader:
-    """A reader of new files, oldest first. By default Spark would skip those over a week old.
 
-    Without `batch_bytes` a micro-batch takes all new files. A job with a watermark needs that if
-    the files were not written in the order of their rows' times.
-    """
-    limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
-    return spark.readStream.options(maxFileAge="36500d", **limit)
+def file_reader(spark: SparkSession, batch_bytes: int = BATCH_BYTES) -> DataStreamReader:
+    """A reader of new files, oldest first. By default Spark would skip those over a week old."""
+    return spark.readStream.options(maxFileAge="36500d", maxBytesPerTrigger=batch_bytes)
 
 
 def read_stream(
-    spark: SparkSession, path: str, schema: StructType, batch_bytes: int | None = BATCH_BYTES
+    spark: SparkSession, path: str, schema: StructType, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """The Parquet files under `path` as a stream."""
     return file_reader(spark, batch_bytes).schema(schema).parquet(path)
 
 
-def load_writer(
-    rows: DataFrame, load: Callable[[DataFrame, str], None], progress_path: str
+def batch_writer(
+    rows: DataFrame, write: Callable[[DataFrame, str, int], None], progress_path: str
 ) -> DataStreamWriter:
-    """Call `load` with each micro-batch and an id, which recurs only if the batch is repeated."""
+    """Call `write` with each micro-batch, the stream's lasting id, and the batch's number."""
 
     def with_id(batch: DataFrame, number: int) -> None:
-        stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        load(batch, f"{stream_id}-{number}")
+        context = batch.sparkSession.sparkContext
+        write(batch, context.getLocalProperty("sql.streaming.queryId"), number)
 
     return rows.writeStream.foreachBatch(with_id).option("checkpointLocation", progress_path)
 
 
+def load_id(stream: str, number: int) -> str:
+    """Names a micro-batch. The name recurs only if the batch is repeated."""
+    return f"{stream}-{number}"
+
+
 def run_available(*writers: DataStreamWriter) -> None:
     """Run the streams side by side on everything that has arrived, then stop them."""
     queries = []
@@ -57,12 +55,3 @@ def run_available(*writers: DataStreamWriter) -> None:
     finally:
         for query in queries:
             query.stop()
-
-    too_late = sum(
-        operator.numRowsDroppedByWatermark
-        for query in queries
-        for progress in query.recentProgress
-        for operator in progress.stateOperators
-    )
-    if too_late:
-        log.warning("%d rows or groups came after their watermark and were not counted", too_late)

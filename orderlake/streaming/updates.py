@@ -1,4 +1,4 @@
-"""Streams that keep a stored table up to date. Micro-batch N writes version N of the table."""
+"""Streams that keep a stored table up to date. Each micro-batch writes one version of it."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,84 +6,58 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from orderlake.functions.columns import any_null
-from orderlake.functions.dates import utc_instant, utc_wall_clock
 from orderlake.functions.order_rules import MANDATORY_KEYS, has_valid_amount, is_corrupt
 from orderlake.plans.incremental import MaintainedTable
-from orderlake.schemas import FLAG, TEXT, TIME, WHOLE, fields
-from orderlake.sources.keyed_table import KeyedTable
+from orderlake.schemas import CORRUPT_RECORD, FLAG, TEXT, TIME, WHOLE, fields
+from orderlake.sources.keyed_table import KeyedTable, Version
+from orderlake.streaming.runner import batch_writer
 
-# Session settings for `quality_windows`. Its state is a few rows per source, yet each shuffle
-# partition commits a state store in every micro-batch. It emits nothing in a batch without data.
-WINDOW_SETTINGS = {
-    "spark.sql.shuffle.partitions": "2",
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-}
 
+def update_writer(rows: DataFrame, target: MaintainedTable, progress_path: str) -> DataStreamWriter:
+    """Apply each micro-batch of `rows` to `target` once, on top of what batch jobs put there."""
+    return batch_writer(rows.select(*target.inputs), target.apply_once, progress_path)
 
-def update_writer(
-    rows: DataFrame, target: MaintainedTable, progress_path: str, first_version: int = 0
-) -> DataStreamWriter:
-    """Apply each micro-batch of `rows` to `target`, of which the stream must be the only writer.
 
-    To take over a table that batch jobs have filled, pass its next version as `first_version`, and
-    keep passing that same number after restarts.
-    """
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        target.apply(batch, first_version + batch_id)
-
-    writer = rows.select(*target.inputs).writeStream.outputMode("update").foreachBatch(apply)
-    return writer.option("checkpointLocation", progress_path)
-
-
-def quality_windows(
-    bronze: DataFrame, length: str = "24 hours", slide: str = "6 hours", lateness: str = "24 hours"
-) -> DataFrame:
-    """Volume and faults per source in sliding windows of load time, which start at midnight.
+class WindowMetrics(MaintainedTable):
+    """Volume and faults per source in sliding windows of load time, fed with bronze rows.
 
-    Rows are counted where they are read, and only the counts are shuffled. A window is forgotten
-    once the stream is `lateness` past its end. Open the stream with the `WINDOW_SETTINGS`.
+    Windows start at midnight. A batch is counted where it is read, and its counts are added to the
+    stored ones. No window is ever closed, so no row is too late to count.
     """
-    readable = ~is_corrupt()
-    return (
-        bronze.withColumn("loaded", utc_instant(F.col("_ingestion_timestamp")))
-        .withWatermark("loaded", lateness)
-        .groupBy(F.window("loaded", length, slide), "_source_system")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_if(is_corrupt()).alias("corrupt_rows"),
-            F.count_if(readable & any_null(MANDATORY_KEYS)).alias("null_key_rows"),
-            F.count_if(readable & ~has_valid_amount()).alias("invalid_amount_rows"),
-        )
-        .select(
-            utc_wall_clock(F.col("window.start")).alias("window_start"),
-            utc_wall_clock(F.col("window.end")).alias("window_end"),
-            "*",
-            (F.col("null_key_rows") > 0).alias("critical"),
-        )
-        .drop("window")
-    )
-
-
-class WindowMetrics(MaintainedTable):
-    """The output of `quality_windows`. Open windows are stored too, and replaced as they grow."""
 
+    _KEY = ("window_start", "window_end", "_source_system")
+    _COUNTS = ("row_count", "corrupt_rows", "null_key_rows", "invalid_amount_rows")
     _SCHEMA = StructType(
         fields(
             window_start=TIME,
             window_end=TIME,
             _source_system=TEXT,
-            row_count=WHOLE,
-            corrupt_rows=WHOLE,
-            null_key_rows=WHOLE,
-            invalid_amount_rows=WHOLE,
+            **dict.fromkeys(_COUNTS, WHOLE),
             critical=FLAG,
         )
     )
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.inputs = self._SCHEMA.names
-        self.table = KeyedTable(spark, path, self._SCHEMA, ["window_start", "_source_system"])
-
-    def _write_version(self, rows: DataFrame, version: int) -> None:
-        self.table.upsert(version, rows)
+    def __init__(
+        self, spark: SparkSession, path: str, length: str = "24 hours", slide: str = "6 hours"
+    ):
+        self.length, self.slide = length, slide
+        lineage = ["_source_system", "_ingestion_timestamp"]
+        self.inputs = [*MANDATORY_KEYS, "order_amount", CORRUPT_RECORD, *lineage]
+        self.table = KeyedTable(spark, path, self._SCHEMA, self._KEY)
+
+    def write_version(self, rows: DataFrame, version: Version) -> None:
+        readable, window = ~is_corrupt(), F.window("_ingestion_timestamp", self.length, self.slide)
+        arrived = (
+            rows.groupBy(window, "_source_system")
+            .agg(
+                F.count("*").alias("row_count"),
+                F.count_if(is_corrupt()).alias("corrupt_rows"),
+                F.count_if(readable & any_null(MANDATORY_KEYS)).alias("null_key_rows"),
+                F.count_if(readable & ~has_valid_amount()).alias("invalid_amount_rows"),
+            )
+            .select("window.start", "window.end", "_source_system", *self._COUNTS)
+        )
+        stored = self.table.read(version.number - 1).select(*self._KEY, *self._COUNTS)
+        sums = (F.sum(name).alias(name) for name in self._COUNTS)
+        totals = self.table.by_group(stored.union(arrived)).agg(*sums)
+        self.table.replace(version, totals.withColumn("critical", F.col("null_key_rows") > 0))

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderlake.operators.latest import BY_CONTENT, latest_orders
-from orderlake.operators.marts import daily_revenue
+from orderlake.operators.marts import customer_figures, daily_revenue
 from orderlake.plans.incremental import CurrentOrders, CustomerSummary, DailyRevenue
 from orderlake.queries.tables import load
 from orderlake.schemas import TEXT, WHOLE, fields
-from orderlake.sources.keyed_table import KeyedTable
+from orderlake.sources.keyed_table import KeyedTable, Version
 from tests.build import frame, may, order, silver_frame
 from tests.helpers import assert_rows, rows
 
@@ -23,7 +23,7 @@ def test_upserts_and_deletes_read_the_same_before_and_after_compaction(spark, tm
     batches = [[(1, "a"), (2, "a")], [(2, "b"), (3, "b")], [(1, None)], [(3, "d")], [(1, "e")]]
     state = {}
     for version, batch in enumerate(batches):
-        table.upsert(version, frame(spark, batch, PAIRS), delete_where=F.col("value").isNull())
+        table.upsert(Version(version), frame(spark, batch, PAIRS), delete_where=F.isnull("value"))
         state |= batch
         assert dict(rows(table.read())) == {key: value for key, value in state.items() if value}
 
@@ -33,17 +33,18 @@ def test_upserts_and_deletes_read_the_same_before_and_after_compaction(spark, tm
     assert table.obsolete_folders(keep_versions=2) == [f"{tmp_path}/changes={n}" for n in range(4)]
 
 
-def test_a_key_that_was_new_can_be_replaced_later(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), PAIRS, "id")
+def test_a_key_is_replaced_also_by_a_session_with_other_partitions(spark, configure, tmp_path):
     for version, batch in enumerate([[(1, "new")], [(2, "new"), (3, "new")], [(2, "again")]]):
-        table.upsert(version, frame(spark, batch, PAIRS), new_where=F.col("value") == "new")
+        configure("spark.sql.shuffle.partitions", str(3 + version))
+        table = KeyedTable(spark, str(tmp_path), PAIRS, "id")
+        table.upsert(Version(version), frame(spark, batch, PAIRS))
     assert rows(table.read()) == [(1, "new"), (2, "again"), (3, "new")]
 
 
 def test_a_version_can_be_redone_with_other_rows_even_when_it_is_time_to_compact(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), PAIRS, "id", compact_after=1)
     for version, key in ((0, 1), (1, 2), (1, 3), (2, 4), (2, 5)):
-        table.upsert(version, frame(spark, [(key, "a")], PAIRS))
+        table.upsert(Version(version), frame(spark, [(key, "a")], PAIRS))
     assert rows(table.read(), "id") == [(1,), (3,), (5,)]
 
 
@@ -67,9 +68,9 @@ def test_a_failed_merge_leaves_the_previous_table_readable(spark, tmp_path):
 def test_a_version_that_was_only_partly_committed_does_not_count(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), PAIRS, "id")
     for version, value in enumerate("ab"):
-        table.upsert(version, frame(spark, [(1, value)], PAIRS))
-    (tmp_path / "changes=1" / "_SUCCESS").unlink()
-    assert (table.last_version(), rows(table.read())) == (0, [(1, "a")])
+        table.upsert(Version(version), frame(spark, [(1, value)], PAIRS))
+    (tmp_path / "changes=1" / "_commit").unlink()
+    assert (table.last_version().number, rows(table.read())) == (0, [(1, "a")])
 
 
 def test_any_split_into_batches_gives_the_rebuilt_revenue(spark, awkward_dir, tmp_path):
@@ -83,6 +84,23 @@ def test_any_split_into_batches_gives_the_rebuilt_revenue(spark, awkward_dir, tm
     assert_rows(revenue.read(), rows(daily_revenue(latest_orders(silver)).drop("_last_updated")))
 
 
+def test_any_split_into_batches_gives_the_rebuilt_customers(spark, awkward_dir, tmp_path):
+    silver = load(spark, awkward_dir, "silver_orders")
+    summary = CustomerSummary(spark, str(tmp_path))
+    for batch in range(2):
+        summary.apply(silver.where(F.pmod("seq", 2) == batch))
+    assert_rows(summary.read(), rows(customer_figures(latest_orders(silver))))
+
+
+def test_a_stop_between_the_orders_and_their_totals_loses_nothing(spark, tmp_path):
+    revenue = DailyRevenue(spark, str(tmp_path))
+    revenue.apply(silver_frame(spark, order(1, "O1")))
+    batch = silver_frame(spark, order(2, "O1", order_amount=4.0))
+    revenue.orders.write_version(batch, Version(1))
+    revenue.apply(batch)
+    assert rows(revenue.read()) == [(may(1), "NORTH", 4.0, 1, 4.0)]
+
+
 def test_a_cancelled_sale_leaves_its_group_also_without_arrival_numbers(spark, tmp_path):
     revenue = DailyRevenue(spark, str(tmp_path), BY_CONTENT)
     sales = [order(1, "O1"), order(2, "O2", region="SOUTH")]

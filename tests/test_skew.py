@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlake.operators import joins, skew
-from orderlake.operators.joins import is_small, lookup_join, narrow_to
+from orderlake.operators.joins import is_small, lookup_join
 from orderlake.operators.latest import WINNER, outranked
 from orderlake.operators.ranks import (
     exact_quantiles,
@@ -57,6 +57,14 @@ def test_only_the_hot_key_is_found(facts):
     assert not HotKeys.find(facts.limit(0), "key")
 
 
+def test_every_hot_key_is_split_however_many_there_are(spark, monkeypatch):
+    monkeypatch.setattr(skew, "shuffle_partitions", lambda _: 20_000)
+    keys = spark.range(2_000_000, numPartitions=8).select((F.col("id") % 400).alias("key"))
+    hot = HotKeys.find(keys, "key")
+    pieces = hot.replicate(spark.range(400).toDF("key")).groupBy("key").count()
+    assert len(hot.pieces) == pieces.where(F.col("count") > 1).count() == 400
+
+
 def test_a_table_is_judged_by_its_bytes_and_not_by_its_rows(spark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 10_000)
     assert is_small(spark.range(100))
@@ -103,12 +111,6 @@ def test_quantiles_are_exact_for_negative_tiny_and_tied_values(facts):
     assert rows(found, *shares) == [tuple(ordered[int(q * SIZE) - 1] for q in shares.values())]
 
 
-def test_narrowing_keeps_every_match_and_little_else(spark, facts):
-    keys = spark.range(1, 3000, 3).select(F.col("id").cast("int").alias("key"))
-    kept = {key for (key,) in rows(narrow_to(facts, keys), "key")}
-    assert kept >= set(range(1, 3000, 3)) and len(kept) < 1010
-
-
 @pytest.mark.parametrize(
     "query",
     [

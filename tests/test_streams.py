@@ -10,19 +10,18 @@ from pyspark.errors import StreamingQueryException
 
 from orderlake.operators.cleaning import clean_orders
 from orderlake.operators.history import OPEN_END
-from orderlake.plans.incremental import AttributeHistory, DailyRevenue, OrderActivity
+from orderlake.plans.incremental import (
+    AttributeHistory,
+    CurrentOrders,
+    DailyRevenue,
+    OrderActivity,
+)
 from orderlake.queries.history import KEY, TRACKED
 from orderlake.schemas import BRONZE_ORDERS, CUSTOMER, CUSTOMER_DIMENSION, CUSTOMER_UPDATES
-from orderlake.session import derived_session, shuffle_partitions
 from orderlake.streaming.appends import cleaning_writers, enrichment_writer, first_occurrence_writer
 from orderlake.streaming.runner import read_stream, run_available
-from orderlake.streaming.updates import (
-    WINDOW_SETTINGS,
-    WindowMetrics,
-    quality_windows,
-    update_writer,
-)
-from tests.build import frame, may, order, write_table
+from orderlake.streaming.updates import WindowMetrics, update_writer
+from tests.build import frame, may, order, silver_frame, write_table
 from tests.helpers import forget_last_commit, rows
 
 SALES = [order(1, "O1"), order(2, "O2"), order(3, None)]
@@ -105,24 +104,30 @@ def test_a_repeated_batch_is_not_counted_twice(spark, drill):
 
 def test_a_stream_can_take_over_a_table_and_withdraws_a_sale_only_once(spark, drill):
     revenue = DailyRevenue(spark, drill.output)
-    revenue.apply(clean_orders(frame(spark, SALES, BRONZE_ORDERS)))
-    writer = update_writer(clean_orders(drill.rows), revenue, drill.progress, first_version=1)
+    revenue.apply(clean_orders(frame(spark, [*SALES, order(9, "OLD")], BRONZE_ORDERS)))
+    writer = update_writer(clean_orders(drill.rows), revenue, drill.progress)
     drill.deliver_and_repeat_the_last([LATER], writer)
-    assert rows(revenue.read()) == [(may(1), "NORTH", 10.0, 1, 10.0)]
+    assert rows(revenue.read()) == [(may(1), "NORTH", 20.0, 2, 10.0)]
+
+
+def test_a_stream_adds_to_a_seeded_table(spark, drill):
+    orders = CurrentOrders(spark, drill.output)
+    orders.seed(silver_frame(spark, order(9, "OLD")))
+    drill.deliver(SALES, update_writer(clean_orders(drill.rows), orders, drill.progress))
+    assert rows(orders.read(), "order_id") == [("O1",), ("O2",), ("OLD",)]
 
 
 def test_a_stream_that_lost_its_progress_cannot_overwrite_the_table(spark, drill):
     orders = OrderActivity(spark, drill.output)
-    for batch in (SALES, LATER):
-        orders.apply(clean_orders(frame(spark, batch, BRONZE_ORDERS)))
-    with pytest.raises(StreamingQueryException, match="is at version 1"):
-        drill.deliver(SALES, update_writer(clean_orders(drill.rows), orders, drill.progress))
-    assert rows(orders.read(), "rows_seen") == [(2,), (2,)]
+    drill.deliver(SALES, update_writer(clean_orders(drill.rows), orders, drill.progress))
+    with pytest.raises(StreamingQueryException, match="is fed by stream"):
+        drill.deliver(LATER, update_writer(clean_orders(drill.rows), orders, f"{drill.progress}2"))
+    assert rows(orders.read(), "seq", "rows_seen") == [(1, 1), (2, 1)]
 
 
 def test_open_windows_keep_counting_after_a_restart(spark, drill):
     metrics = WindowMetrics(spark, drill.output)
-    writer = update_writer(quality_windows(drill.rows), metrics, drill.progress)
+    writer = update_writer(drill.rows, metrics, drill.progress)
     drill.deliver_and_repeat_the_last([SALES, LATER], writer)
 
     assert rows(metrics.read(), "window_start", "row_count", "critical") == [
@@ -132,11 +137,16 @@ def test_open_windows_keep_counting_after_a_restart(spark, drill):
     ]
 
 
-def test_a_stream_can_have_its_own_settings_without_changing_the_session(spark, configure):
-    configure("spark.sql.files.maxPartitionBytes", "1m")
-    derived = derived_session(spark, WINDOW_SETTINGS)
-    assert derived.conf.get("spark.sql.files.maxPartitionBytes") == "1m"
-    assert (shuffle_partitions(derived), shuffle_partitions(spark)) == (2, 8)
+def test_windows_count_alike_for_any_batch_size_and_file_order(spark, tmp_path):
+    for day in (20, 1, 9):
+        write_table(tmp_path / "inbox", str(day), [order(day, "O1", day)], BRONZE_ORDERS)
+    tables = {}
+    for size in (1, 10**9):
+        stream = read_stream(spark, f"{tmp_path}/inbox", BRONZE_ORDERS, batch_bytes=size)
+        metrics = WindowMetrics(spark, f"{tmp_path}/metrics{size}")
+        run_available(update_writer(stream, metrics, f"{tmp_path}/progress{size}"))
+        tables[metrics.table.last_version().number] = rows(metrics.read())
+    assert tables[0] == tables[2] and len(tables[0]) == 12
 
 
 def test_a_backdated_update_can_make_an_earlier_one_open_a_version(spark, tmp_path):
