@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.columns import any_of
 
-_EPOCH = datetime(1970, 1, 1)
-
 
 def as_date(value: date | str) -> date:
     """A date from a `date` or from `yyyy-MM-dd` text. Anything else raises ValueError."""
@@ -55,13 +53,3 @@ def month_of(column: Column | str) -> Column:
 def month_number(column: Column | str) -> Column:
     """A number for the calendar month that rises by one each month."""
     return F.year(column) * 12 + F.month(column)
-
-
-def utc_instant(wall_clock: Column) -> Column:
-    """A wall-clock time read as UTC, to the second. Watermarks accept only instants."""
-    return F.timestamp_seconds((wall_clock - time_literal(_EPOCH)).cast("long"))
-
-
-def utc_wall_clock(instant: Column) -> Column:
-    """The inverse of `utc_instant`."""
-    return time_literal(_EPOCH) + F.unix_seconds(instant).cast("interval second")

@@ -11,13 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderlake.functions.columns import hashed_key, record
-from orderlake.functions.csv_lines import (
-    WRONG_WIDTH,
-    convert,
-    field_count,
-    header_names,
-    split_line,
-)
+from orderlake.functions.csv_lines import convert, field_text, header_names, split_fields
 from orderlake.functions.text import is_blank
 from orderlake.operators.joins import lookup_join
 from orderlake.schemas import ORDER_FEED
@@ -56,24 +50,19 @@ def parse_errors(
     A line with the wrong number of fields gets only FIELD_COUNT, as its fields may have shifted.
     """
     declared = files.where(header_names("header") == F.lit(schema.names))
-    fields = F.col("fields")
-    wrong_width = fields[WRONG_WIDTH]
-    errors = [
-        F.when(
-            wrong_width,
-            record(
-                error=F.lit("FIELD_COUNT"), bad_value=F.col("line"), field_count=field_count("line")
-            ),
-        )
-    ]
+    count = F.size("fields")
+    wrong_width = count != len(schema)
+    miscounted = record(error=F.lit("FIELD_COUNT"), bad_value=F.col("line"), field_count=count)
+    errors = [F.when(wrong_width, miscounted)]
     for name, error in field_errors.items():
-        text = fields[name]
+        text = F.col(name)
         unreadable = text.isNotNull() & convert(text, schema[name].dataType).isNull()
         found = record(error=F.lit(error), bad_value=text, field_count=F.lit(len(schema)))
         errors.append(F.when(~wrong_width & unreadable, found))
     return (
         lookup_join(lines.where(~is_blank("line")), declared.select("file_name"), "file_name")
-        .withColumn("fields", split_line("line", schema.names, list(field_errors)))
+        .withColumn("fields", split_fields("line"))
+        .withColumns({n: field_text("fields", schema.names.index(n)) for n in field_errors})
         .select("seq", "file_name", F.inline(F.array(*errors)))
         .where(F.col("error").isNotNull())
     )

@@ -1,16 +1,21 @@
 """The bronze job as a file stream: each landed file is loaded exactly once."""
 
+from collections.abc import Collection, Sequence
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from orderlake.functions.dates import utc_wall_clock
+from orderlake.functions.csv_lines import STRICT_TIME_FORMATS
+from orderlake.functions.dates import as_time, time_literal
 from orderlake.plans.bronze import parse_files, with_lineage
 from orderlake.schemas import FLAG, LOAD_ID, ORDER_FEED, TEXT, WHOLE, fields
+from orderlake.sources.files import matching_names, read_note, write_note
 from orderlake.sources.landing import inspect_files, read_lines
-from orderlake.sources.parquet import append_load, overwrite_table, read_or_empty
-from orderlake.streaming.runner import file_reader, load_writer
+from orderlake.sources.parquet import append_load, read_or_empty, read_table
+from orderlake.streaming.runner import batch_writer, file_reader, load_id
 
 _FILE_LOG = StructType(fields(file_name=TEXT, header=TEXT, accepted=FLAG, data_lines=WHOLE))
 
@@ -21,27 +26,58 @@ def ingest_writer(
     bronze_path: str,
     progress_path: str,
     source_system: str,
+    run_time: datetime | str | None = None,
     *,
     schema: StructType = ORDER_FEED,
     by_name: bool = False,
+    time_formats: Sequence[str] = STRICT_TIME_FORMATS,
     manifest: DataFrame | None = None,
+    full_names: bool = False,
 ) -> DataStreamWriter:
     """Load the files under `source_path` that earlier runs have not seen, as `run_bronze` would.
 
-    Each micro-batch owns a `LOAD_ID` folder within its ingestion dates and overwrites it when it is
-    repeated. For the repeat to pick the same dates, the load time of a file that the `manifest`
-    does not list is its modification time in UTC, not the time of the run.
+    A micro-batch is stamped with `run_time`, or else with the time in UTC at which it starts. That
+    time is recorded before any row is written, and a repeat of the batch uses it again. The batch
+    owns a `LOAD_ID` folder within its ingestion dates, which the repeat overwrites.
     """
 
-    def load(lines: DataFrame, load_id: str) -> None:
-        files = inspect_files(lines, schema, by_name)
-        files = with_lineage(files, source_system, utc_wall_clock(F.col("modified_at")), manifest)
-        logged = overwrite_table(files, f"{progress_path}/files/{LOAD_ID}={load_id}")
-        append_load(parse_files(lines, logged, schema).rows, bronze_path, load_id)
+    def load(lines: DataFrame, stream: str, number: int) -> None:
+        name = load_id(stream, number)
+        loaded_at = time_literal(_settle_run_time(spark, f"{progress_path}/loads/{name}", run_time))
+        files = inspect_files(lines, _listed(spark, progress_path, number), schema, by_name)
+        files = with_lineage(files, source_system, loaded_at, manifest, full_names)
+        folder = f"{progress_path}/files/{LOAD_ID}={name}"
+        files.write.mode("overwrite").parquet(folder)
+        report = parse_files(lines, read_table(spark, folder, files.schema), schema, time_formats)
+        append_load(report.rows, bronze_path, name)
 
-    return load_writer(read_lines(file_reader(spark), source_path), load, f"{progress_path}/stream")
+    lines = read_lines(file_reader(spark), source_path)
+    return batch_writer(lines, load, f"{progress_path}/stream")
 
 
 def file_log(spark: SparkSession, progress_path: str) -> DataFrame:
     """Every file that the stream has seen, with its header and whether it was accepted."""
     return read_or_empty(spark, f"{progress_path}/files", _FILE_LOG)
+
+
+def load_times(
+    spark: SparkSession, progress_path: str, without: Collection[str] = ()
+) -> dict[str, datetime]:
+    """The recorded run time of each load, by its `LOAD_ID`, apart from those in `without`."""
+    loads = set(matching_names(spark, f"{progress_path}/loads/*")).difference(without)
+    notes = {name: read_note(spark, f"{progress_path}/loads/{name}") for name in loads}
+    return {name: as_time(note["run_time"]) for name, note in notes.items() if note}
+
+
+def _settle_run_time(spark: SparkSession, path: str, run_time: datetime | str | None) -> str:
+    if not (note := read_note(spark, path)):
+        note = {"run_time": as_time(run_time or datetime.now(timezone.utc)).isoformat()}
+        write_note(spark, path, note)
+    return note["run_time"]
+
+
+def _listed(spark: SparkSession, progress_path: str, number: int) -> DataFrame:
+    """The files of a micro-batch according to the stream's own log, which has the empty ones too."""
+    log_file = f"{progress_path}/stream/sources/0/{{{number},{number}.compact}}"
+    entries = spark.read.schema("path string, batchId long").json(log_file)
+    return entries.where(F.col("batchId") == number).select("path")

@@ -1,6 +1,7 @@
 """Loading landed files. All lines are made up for the tests, and some are corrupted on purpose."""
 
 import gzip
+import logging
 import os
 from datetime import datetime
 
@@ -73,6 +74,40 @@ def test_a_file_with_another_header_is_refused_and_reported(spark, landing, bron
     assert rows(spark.read.parquet(bronze), "order_id") == [("O1",)]
 
 
+def test_a_very_wide_quoted_line_keeps_its_declared_fields(spark, landing, bronze):
+    product = "," * 25_000
+    wide = line("O1").replace("P1", f'"{product}"') + ',"x,"' * 20_001
+    write_csv(landing, "a.csv", HEADER, wide)
+    run_bronze(spark, str(landing), bronze, "shop", RUN_TIME)
+
+    columns = ["product_id", "order_amount", "region", "_corrupt_record"]
+    assert rows(spark.read.parquet(bronze), *columns) == [(product, 10.0, "NORTH", wide)]
+
+
+def test_stray_and_empty_files_are_all_listed_but_logged_once(spark, landing, bronze, caplog):
+    write_csv(landing, "good.csv", HEADER, line("O1"))
+    write_csv(landing, "no bytes.csv")
+    for number in range(30):
+        write_csv(landing, f"{number}.json", f'{{"order_id": {number}}}')
+    with caplog.at_level(logging.WARNING, "orderlake"):
+        report = run_bronze(spark, str(landing), bronze, "shop", RUN_TIME)
+
+    refused = dict(rows(report.refused_files))
+    assert len(refused) == 31 and refused["no bytes.csv"] is None
+    assert len(caplog.records) == 1 and "order_id" not in caplog.text
+    assert (report.raw_rows, report.files.count()) == (1, 32)
+
+
+def test_further_time_formats_are_read_only_on_request(spark, landing, bronze):
+    write_csv(landing, "a.csv", HEADER, line("O1").replace("01 09", "01T09"))
+    run_bronze(spark, str(landing), bronze, "strict", RUN_TIME)
+    formats = ["yyyy-MM-dd'T'HH:mm:ss"]
+    run_bronze(spark, str(landing), bronze, "iso", RUN_TIME, time_formats=formats)
+
+    loaded = rows(spark.read.parquet(bronze), "_source_system", "order_date")
+    assert loaded == [("iso", datetime(2025, 5, 1, 9)), ("strict", None)]
+
+
 def test_the_plain_scan_takes_any_schema_and_raises_on_another_header(spark, landing):
     write_csv(landing, "stock.csv", "item,count", "nails,3", "screws,many")
     schema = StructType(fields(item=TEXT, count=WHOLE))
@@ -86,7 +121,8 @@ def test_the_plain_scan_takes_any_schema_and_raises_on_another_header(spark, lan
 
 def test_by_name_matches_columns_in_any_order_and_reports_the_differences(spark, landing, bronze):
     write_csv(landing, "a.csv", "REGION,note,order_id,region", "NORTH,hello,O1,SOUTH")
-    (layout,) = run_bronze(spark, str(landing), bronze, "shop", RUN_TIME, by_name=True).layouts
+    report = run_bronze(spark, str(landing), bronze, "shop", RUN_TIME, by_name=True)
+    (layout,) = report.layouts.collect()
 
     assert layout.ignored_columns == ["note"]
     assert layout.missing_columns == ORDER_FEED.names[1:-1]
@@ -134,13 +170,15 @@ def test_the_stream_loads_each_file_once_even_if_it_stops_before_its_commit(
     forget_last_commit(progress)
     write_csv(landing, "a_again.csv", HEADER, line("O1"))
     write_csv(landing, "other.csv", "id,amount", "1,2")
+    write_csv(landing, "zero.csv")
     run_available(writer)
     loaded = data_files(bronze)
     run_available(writer)
 
     assert data_files(bronze) == loaded
     assert rows(spark.read.parquet(bronze), "_source_file") == [("a.csv",), ("a_again.csv",)]
-    assert rows(file_log(spark, progress).where("NOT accepted"), "file_name") == [("other.csv",)]
+    refused = file_log(spark, progress).where("NOT accepted")
+    assert rows(refused, "file_name") == [("other.csv",), ("zero.csv",)]
     with pytest.raises(ValueError, match="either by streams or by batch runs"):
         append_by_date(bronze_frame(spark, order(1, "O2")), bronze)
 
@@ -156,8 +194,8 @@ def test_the_stream_loads_a_file_that_lands_with_an_old_timestamp(spark, tmp_pat
 
 
 def test_a_large_archived_file_is_restored_in_parts_that_load_as_one(spark, landing, bronze):
-    files = frame(spark, [("big.csv", "till", RUN_TIME, HEADER)], LANDING_FILES)
-    lines = frame(spark, [(n, "big.csv", line(f"O{n}")) for n in range(100)], LANDING_LINES)
+    files = frame(spark, [("in/big.csv", "till", RUN_TIME, HEADER)], LANDING_FILES)
+    lines = frame(spark, [(n, "in/big.csv", line(f"O{n}")) for n in range(100)], LANDING_LINES)
     restore_files(files, lines, str(landing), part_bytes=2000)
     run_bronze(spark, str(landing), bronze, "shop", RUN_TIME, manifest=files)
 

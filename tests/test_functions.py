@@ -9,8 +9,8 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from orderlake.functions.csv_lines import WRONG_WIDTH, convert, field_count, split_line
-from orderlake.functions.dates import as_date, as_time, is_one_of, utc_instant, utc_wall_clock
+from orderlake.functions.csv_lines import convert, field_text, split_fields
+from orderlake.functions.dates import as_date, as_time, is_one_of
 from orderlake.functions.numbers import average_money, spread, to_money
 from orderlake.functions.order_rules import has_valid_amount
 from orderlake.functions.text import loose_spelling, plain_number, standard_code
@@ -48,6 +48,18 @@ def test_average_is_rounded_once_with_halves_away_from_zero(check):
     check(average_money(to_money("x"), F.lit(2)), "double", cases)
 
 
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_the_average_of_huge_amounts_is_exact(check, configure, ansi):
+    configure("spark.sql.ansi.enabled", ansi)
+    cases = {
+        1e17: Decimal("33333333333333333.33"),
+        2e20: Decimal("66666666666666666666.67"),
+        -1e20: Decimal("-33333333333333333333.33"),
+        1e39: None,
+    }
+    check(average_money(to_money("x"), F.lit(3).cast("long")), "double", cases)
+
+
 def test_spread_of_equal_values_is_exactly_zero(spark):
     equal = spark.range(1000, numPartitions=7).select(F.lit(0.1).alias("x"))
     assert equal.agg(spread("x")).first()[0] == 0.0
@@ -81,7 +93,7 @@ def test_csv_fields_are_converted_strictly(check):
 
 
 def test_lines_written_by_the_csv_module_are_split_back_into_their_fields(spark):
-    pick, layout = random.Random(1), ["a", "b", "c"]
+    pick = random.Random(1)
     texts = ["", "plain", " padded ", "x,y", ",", 'a "b" c', "back\\slash", "é", "#", "\t"]
     records = [pick.choices(texts, k=pick.choice([2, 3, 3, 4])) for _ in range(300)]
     written = io.StringIO()
@@ -90,10 +102,24 @@ def test_lines_written_by_the_csv_module_are_split_back_into_their_fields(spark)
         csv.writer(written, quoting=quoting).writerow(fields)
 
     lines = frame(spark, [(line,) for line in written.getvalue().splitlines()], "line string")
-    found = lines.select(split_line("line", layout, layout), field_count("line")).collect()
-    for fields, (split, count) in zip(records, found, strict=True):
-        assert [split[name] or "" for name in layout] == [*fields, ""][:3]
-        assert (count, split[WRONG_WIDTH]) == (len(fields), len(fields) != 3)
+    split = split_fields("line")
+    found = lines.select(F.size(split), *(field_text(split, n) for n in range(3))).collect()
+    for fields, (count, *texts) in zip(records, found, strict=True):
+        assert (count, texts) == (len(fields), [text or None for text in [*fields, ""][:3]])
+
+
+def test_times_are_read_in_each_declared_format_and_in_no_other(check):
+    formats = ["yyyy-MM-dd'T'HH:mm:ss.SSS", "dd/MM/yyyy HH:mm", "yyyyMMdd"]
+    cases = {
+        "2025-03-09T02:30:00.250": datetime(2025, 3, 9, 2, 30, 0, 250_000),
+        "01/05/2025 09:07": datetime(2025, 5, 1, 9, 7),
+        "20240229": datetime(2024, 2, 29),
+        **dict.fromkeys(["20250229", "1/5/2025 09:07", "01/05/2025 24:00", "2025-05-01 09:00:00"]),
+    }
+    check(convert(F.col("x"), TIME, formats), "string", cases)
+    for unusable in ("yyyy-MM", "yyyy-MM-dd hh"):
+        with pytest.raises(ValueError, match="time format"):
+            convert(F.col("x"), TIME, [unusable])
 
 
 @pytest.mark.parametrize(
@@ -110,11 +136,6 @@ def test_a_run_time_with_a_zone_becomes_utc():
     assert as_date("2025-05-01") == date(2025, 5, 1)
 
 
-def test_wall_clock_times_survive_daylight_saving_changes(check):
-    times = [datetime(2025, 3, 9, 2, 30), datetime(2025, 11, 2, 1, 30)]
-    check(utc_wall_clock(utc_instant(F.col("x"))), "timestamp_ntz", dict(zip(times, times)))
-
-
 def test_a_list_of_days_matches_those_days_only(check):
     days = [may(5), may(1), may(2)]
     check(is_one_of("x", days), "date", {may(day): may(day) in days for day in range(1, 7)})

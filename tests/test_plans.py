@@ -5,12 +5,25 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from orderlake.operators.joins import narrow_to
 from orderlake.operators.marts import daily_revenue
-from orderlake.quality.checks import NoNulls, NotEmpty, RowCountNear, ValidRows, run_checks
+from orderlake.plans.incremental import CurrentOrders, OrderActivity
+from orderlake.quality.checks import (
+    NoDuplicates,
+    NoNulls,
+    NotEmpty,
+    RowCountNear,
+    ValidRows,
+    run_checks,
+)
 from orderlake.queries import history
 from orderlake.queries.tables import load, load_orders, table_path
+from orderlake.schemas import BRONZE_ORDERS, ORDER_FEED
+from orderlake.sources.buckets import Buckets
+from orderlake.sources.landing import inspect_files, listed_files, read_lines
 from orderlake.sources.parquet import gather_dates_if_needed, read_dates
+from orderlake.streaming.appends import first_occurrence_writer
+from orderlake.streaming.runner import read_stream, run_available
+from tests.build import HEADER, order, write_csv, write_table
 
 
 @pytest.fixture
@@ -24,10 +37,34 @@ def plan(capsys):
     return explain
 
 
+@pytest.fixture
+def bucket_writes(monkeypatch, plan):
+    """The plan of each write of buckets so far."""
+    plans, write = [], Buckets.write
+
+    def explain_and_write(buckets, rows, *args, **options):
+        plans.append(plan(buckets.deal(rows)))
+        write(buckets, rows, *args, **options)
+
+    monkeypatch.setattr(Buckets, "write", explain_and_write)
+    return plans
+
+
 def shuffles(text):
     return len(re.findall(r"\bExchange ", text))
 
 
+def steps_above(text, marker):
+    """The steps that the rows of the line with `marker` pass through, the nearest first."""
+    lines = [re.match(r"([ :+-]*)(\w*)", line) for line in text[: text.index(marker)].splitlines()]
+    depth, steps = len(lines[-1][1]), []
+    for line in reversed(lines):
+        if len(line[1]) < depth:
+            depth = len(line[1])
+            steps.append(line[2])
+    return steps
+
+
 def test_orders_are_reduced_before_they_are_shuffled(spark, small_dir, plan):
     steps = re.findall(r"WindowGroupLimit|Exchange", plan(load_orders(spark, small_dir)))
     assert steps == ["WindowGroupLimit", "Exchange", "WindowGroupLimit"]
@@ -47,8 +84,9 @@ def test_a_date_range_reaches_the_scan(spark, small_dir, plan, configure):
 
 def test_plain_checks_share_one_scan(spark, small_dir, plan):
     checks = [NotEmpty(), NoNulls("order_id"), ValidRows("region", ["METRO"]), RowCountNear(5)]
-    report = run_checks(load(spark, small_dir, "bronze_orders"), "orders", checks)
-    assert plan(report).count("FileScan") == 1
+    for suite in (checks, [*checks, NoDuplicates("order_id")]):
+        report = run_checks(load(spark, small_dir, "bronze_orders"), "orders", suite)
+        assert plan(report).count("FileScan") == 1
 
 
 def test_a_history_is_reduced_to_days_and_compared_in_one_shuffle(spark, small_dir, plan):
@@ -60,10 +98,36 @@ def test_the_as_of_lookup_compares_no_pairs_of_orders_and_versions(spark, small_
     assert "Join" not in text and shuffles(text) == 2
 
 
-def test_narrowing_shuffles_only_the_keys(spark, small_dir, plan):
-    keys = load(spark, small_dir, "amount_reviews").select("order_id")
-    text = plan(narrow_to(load(spark, small_dir, "silver_orders"), keys))
-    assert shuffles(text) == 1 and "BroadcastHashJoin" in text
+@pytest.mark.parametrize("kind", [CurrentOrders, OrderActivity])
+def test_an_upsert_shuffles_its_batch_and_no_stored_row(
+    spark, small_dir, tmp_path, plan, bucket_writes, kind
+):
+    orders = kind(spark, str(tmp_path))
+    orders.table.compact_after = 1
+    for _ in range(3):
+        orders.apply(load(spark, small_dir, "silver_orders"))
+    *_, compaction, upsert = bucket_writes
+    reading = plan(orders.read())
+
+    assert shuffles(upsert) == 1 and "Exchange" not in steps_above(upsert, "Bucketed: true")
+    assert shuffles(compaction) == shuffles(reading) == 0
+    assert reading.count("FileScan") == 1
+
+
+def test_resends_are_found_without_shuffling_the_day_so_far(spark, tmp_path, bucket_writes):
+    for name in "ab":
+        write_table(tmp_path / "inbox", name, [order(1, "O1")], BRONZE_ORDERS)
+        stream = read_stream(spark, f"{tmp_path}/inbox", BRONZE_ORDERS)
+        run_available(first_occurrence_writer(stream, f"{tmp_path}/out", f"{tmp_path}/progress"))
+    assert "Exchange" not in steps_above(bucket_writes[-1], "Bucketed: true")
+
+
+def test_landed_lines_are_neither_sorted_nor_used_as_keys(spark, tmp_path, plan):
+    lines = read_lines(spark.read, str(write_csv(tmp_path, "a.csv", HEADER)))
+    text = plan(inspect_files(lines, listed_files(lines), ORDER_FEED))
+    steps = [step for step in steps_above(text, "FileScan text") if step != "Project"]
+    assert steps[:2] == ["ObjectHashAggregate", "Exchange"]
+    assert not re.search(r"hashpartitioning\([^)]*line", text)
 
 
 def test_a_table_is_shuffled_by_date_only_if_its_tasks_hold_many_dates(spark, plan):
