@@ -6,22 +6,30 @@ from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 from orderlake.errors import JobStopped
+from orderlake.functions.csv_lines import STRICT_TIME_FORMATS
 from orderlake.functions.dates import as_date, as_time
 from orderlake.operators.cleaning import clean_orders
 from orderlake.operators.latest import version_ranking
+from orderlake.operators.recovery import KNOWN_SEPARATORS, KNOWN_TIME_FORMATS
 from orderlake.plans.bronze import run_bronze
-from orderlake.plans.dimension import run_merge
-from orderlake.plans.gate import order_checks
+from orderlake.plans.dimension import run_merge, run_snapshot_merge
+from orderlake.plans.gate import table_checks
 from orderlake.plans.gold import check_gold, run_gold
 from orderlake.plans.incremental import CustomerSummary, DailyRevenue, OrderActivity
-from orderlake.plans.medallion import Lakehouse, run_medallion
+from orderlake.plans.medallion import Lakehouse, run_medallion, withdraw_files
+from orderlake.plans.recovery import run_recovery
+from orderlake.plans.scheduled import run_scheduled_load
 from orderlake.plans.silver import load_quarantine, load_silver
+from orderlake.quality.batches import run_batch_checks
 from orderlake.quality.checks import DRIFT_THRESHOLD_PCT, enforce, run_checks
 from orderlake.queries.catalog import all_queries, purpose
+from orderlake.schemas import LINEAGE, ORDER_FEED, landed
 from orderlake.session import build_session
-from orderlake.sources.parquet import create_table, read_dates
+from orderlake.sources.literals import literal_table
+from orderlake.sources.parquet import create_table, read_dates, read_table, stored_dates
 from orderlake.streaming.ingest import ingest_writer
 from orderlake.streaming.runner import read_stream, run_available
 from orderlake.streaming.updates import update_writer
@@ -35,17 +43,33 @@ _LIVE_TABLES = {"orders": OrderActivity, "revenue": DailyRevenue, "customers": C
 
 def bronze(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append landed CSV files to bronze."""
-    paths, source = (args.source_path, args.bronze_path), args.source_system
+    paths, stamp = (args.source_path, args.bronze_path), (args.source_system, args.run_time)
+    options = {"by_name": args.by_name, "time_formats": args.time_formats}
     if args.progress_path:
-        writer = ingest_writer(spark, *paths, args.progress_path, source, by_name=args.by_name)
-        run_available(writer)
+        run_available(ingest_writer(spark, *paths, args.progress_path, *stamp, **options))
     else:
-        run_bronze(spark, *paths, source, args.run_time, by_name=args.by_name)
+        run_bronze(spark, *paths, *stamp, **options)
+
+
+def load(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load new landed files once, and clean the date of the run into silver."""
+    paths = (args.source_path, args.bronze_path, args.silver_path, args.progress_path)
+    run_scheduled_load(spark, *paths, args.source_system, args.run_time)
+
+
+def recover(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Read the corrupt lines of bronze again, under further time formats and separators."""
+    bronze_rows = spark.read.parquet(args.bronze_path)
+    paths = (args.recovered_path, args.quarantine_path)
+    run_recovery(bronze_rows, *paths, args.time_formats, args.separators)
 
 
 def silver(spark: SparkSession, args: argparse.Namespace) -> None:
     """Clean one ingestion date, or a range of them, into silver."""
-    rows = read_dates(spark, args.bronze_path, args.date, args.through or args.date)
+    dates = (args.date, args.through or args.date)
+    rows = read_dates(spark, args.bronze_path, *dates)
+    if args.recovered_path and stored_dates(spark, args.recovered_path):
+        rows = rows.unionByName(read_dates(spark, args.recovered_path, *dates), True)
     if args.quarantine_path:
         load_quarantine(rows, args.quarantine_path)
     load_silver(rows, args.silver_path, args.run_time)
@@ -63,10 +87,19 @@ def dimension(spark: SparkSession, args: argparse.Namespace) -> None:
     run_merge(spark, *paths, *columns, args.effective_date, args.run_time, args.ranking)
 
 
+def snapshot(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge a full export into a type 2 dimension, closing the keys that it lacks."""
+    paths = (args.dimension_path, args.snapshot_path, args.output_path)
+    columns = (args.key, args.tracked)
+    run_snapshot_merge(spark, *paths, *columns, args.date, args.run_time, args.ranking)
+
+
 def check(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run the standard checks on a table of orders."""
+    """Check any stored table. Tables of the three layers need no options."""
     table = spark.read.parquet(args.table_path)
-    report = run_checks(table, args.name, order_checks(args.drift_threshold))
+    allowed = args.allowed and {column: values for column, *values in args.allowed}
+    checks = table_checks(table.columns, args.key, args.mandatory, allowed, args.drift_threshold)
+    report = (run_batch_checks if args.per_date else run_checks)(table, args.name, checks)
     enforce(create_table(report, args.report_path) if args.report_path else report)
 
 
@@ -76,6 +109,14 @@ def medallion(spark: SparkSession, args: argparse.Namespace) -> None:
     run_medallion(spark, args.source_path, lakehouse, args.source_system, args.run_time)
 
 
+def withdraw(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take source files back out of silver and gold, for good. Bronze keeps them."""
+    lakehouse, schema = Lakehouse.under(args.lakehouse_path), StructType([LINEAGE["_source_file"]])
+    files = literal_table(spark, [(name,) for name in args.files], schema)
+    bronze_rows = read_table(spark, lakehouse.bronze, landed(ORDER_FEED))
+    withdraw_files(bronze_rows, lakehouse, files, args.run_time)
+
+
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fold the bronze files that are new since the last run into a live table."""
     rows = read_stream(spark, args.bronze_path, spark.read.parquet(args.bronze_path).schema)
@@ -117,12 +158,21 @@ def build_parser() -> argparse.ArgumentParser:
     option = add(bronze, "source_path", "bronze_path")
     option("--source-system", required=True)
     option("--by-name", action="store_true", help="accept any layout that names order_id")
-    option("--progress-path", help="load each file only once, dated by its modification time")
+    option("--progress-path", help="remember the loaded files here, and load each only once")
+    option("--time-formats", nargs="+", default=STRICT_TIME_FORMATS, metavar="FORMAT")
+
+    option = add(load, "source_path", "bronze_path", "silver_path", "progress_path")
+    option("--source-system", required=True)
+
+    option = add(recover, "bronze_path", "recovered_path", "quarantine_path")
+    option("--time-formats", nargs="+", default=KNOWN_TIME_FORMATS, metavar="FORMAT")
+    option("--separators", nargs="+", default=KNOWN_SEPARATORS, metavar="CHARACTER")
 
     option = add(silver, "bronze_path", "silver_path")
     option("--date", type=as_date, required=True)
     option("--through", type=as_date, help="the last date of a backfill")
     option("--quarantine-path", help="keep the discarded rows here")
+    option("--recovered-path", help="also read the rows that the recover command wrote here")
 
     add(gold, "silver_path", "gold_path")
 
@@ -132,14 +182,27 @@ def build_parser() -> argparse.ArgumentParser:
     option("--effective-date", type=as_date, help="default: each update's own effective_date")
     option("--ranking", nargs="+", help="the columns that tell which update of a key is the last")
 
+    option = add(snapshot, "dimension_path", "snapshot_path", "output_path")
+    option("--key", nargs="+", required=True)
+    option("--tracked", nargs="+", required=True)
+    option("--date", type=as_date, required=True, help="the day on which the export was taken")
+    option("--ranking", nargs="+", help="the columns that tell which row of a key counts")
+
     option = add(check, "table_path")
     option("--name", default="orders")
+    option("--key", nargs="*", help="the columns that must be unique together")
+    option("--mandatory", nargs="*", help="the columns that must not be null")
+    option("--allowed", nargs="+", action="append", metavar=("COLUMN", "VALUE"))
+    option("--per-date", action="store_true", help="judge each ingestion date on its own")
     option("--drift-threshold", type=float, default=DRIFT_THRESHOLD_PCT, metavar="PERCENT")
     option("--report-path", help="a new folder for the results, written even if checks fail")
 
     option = add(medallion, "source_path", "lakehouse_path")
     option("--source-system", required=True)
 
+    option = add(withdraw, "lakehouse_path")
+    option("--files", nargs="+", required=True, help="the files, as _source_file names them")
+
     option = add(stream, "bronze_path", "state_path")
     option("--table", choices=_LIVE_TABLES, required=True)
     option("--publish-path", help="a new folder for a plain Parquet copy of the whole table")

@@ -194,6 +194,21 @@ def restatements(silver: DataFrame, closing_day: date | str) -> DataFrame:
     )
 
 
+def revenue_change(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Two states of the daily revenue table side by side. A group that one of them lacks has 0."""
+    group = ["order_date", "region"]
+    old, new = (
+        table.select(
+            *group,
+            F.col("total_revenue").alias(f"revenue_{state}"),
+            F.col("total_orders").alias(f"orders_{state}"),
+        )
+        for table, state in ((before, "before"), (after, "after"))
+    )
+    both = old.unionByName(new, allowMissingColumns=True)
+    return both.groupBy(*group).agg(*(total(name).alias(name) for name in both.columns[2:]))
+
+
 def status_transitions(silver: DataFrame) -> DataFrame:
     """How orders change status from one load to the next, and how many days that takes."""
     state = ["order_status", "order_date", INGESTION_DATE]

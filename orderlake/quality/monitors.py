@@ -119,6 +119,13 @@ def row_count_drift(
     )
 
 
+def corrupt_files(bronze: DataFrame, max_percent: int = 5) -> DataFrame:
+    """Each `_source_file` in which more than `max_percent` of the rows are corrupt."""
+    too_many = 100 * F.count_if(is_corrupt()) > max_percent * F.count("*")
+    judged = bronze.groupBy("_source_file").agg(too_many.alias("is_bad"))
+    return judged.where("is_bad").select("_source_file")
+
+
 def unexpected_values(
     bronze: DataFrame, column: str = "order_status", allowed: Collection = ORDER_STATUSES
 ) -> DataFrame:

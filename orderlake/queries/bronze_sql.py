@@ -59,6 +59,37 @@ SELECT file_name, coalesce(lower(header) = {_HEADER}, false) AS accepted,
 FROM landing_files LEFT JOIN (FROM parsed WHERE declared) USING (file_name)
 GROUP BY ALL"""
 
+_RECOVERED_TIMES = ", ".join(
+    f"if(strftime(try_strptime(f[6], {form}), {form}) = f[6], try_strptime(f[6], {form}), NULL)"
+    for form in ("'%Y-%m-%d %H:%M:%S'", "'%Y-%m-%dT%H:%M:%S'", "'%Y-%m-%d'", "'%d/%m/%Y %H:%M'")
+)
+_RECOVERED_VALUES = ", ".join(
+    f"if(outcome = 'RECOVERED', {value}, NULL) AS {name}"
+    for name, value in zip(
+        FEED_COLUMNS.split(", "), ["f[1]", "f[2]", "f[3]", "amount", "f[5]", "placed", "f[7]"]
+    )
+)
+
+REREAD_LINES = rf"""
+WITH split AS (
+    SELECT seq, _ingestion_date, _source_file,
+           list_transform(
+               if(contains(_corrupt_record, ','),
+                  regexp_extract_all(_corrupt_record || ',', '("(?:[^"]|"")*"|[^,]*),', 1),
+                  regexp_extract_all(_corrupt_record || ';', '("(?:[^"]|"")*"|[^;]*);', 1)),
+               lambda x: nullif(
+                   CASE WHEN x LIKE '"%"' THEN replace(x[2:-2], '""', '"') ELSE x END, '')) AS f
+    FROM bronze_orders WHERE _corrupt_record IS NOT NULL),
+typed AS (
+    SELECT *, CASE WHEN regexp_full_match(f[4], '-?\d+(\.\d+)?|NaN') THEN f[4]::DOUBLE END AS amount,
+           coalesce({_RECOVERED_TIMES}) AS placed,
+           CASE WHEN len(f) < 7 THEN 'TOO_SHORT'
+                WHEN f[4] IS NOT NULL AND amount IS NULL THEN 'BAD_AMOUNT'
+                WHEN f[6] IS NOT NULL AND placed IS NULL THEN 'BAD_DATE'
+                ELSE 'RECOVERED' END AS outcome
+    FROM split)
+SELECT seq, outcome, {_RECOVERED_VALUES}, _ingestion_date, _source_file FROM typed"""
+
 HEADER_VERDICTS = f"""
 WITH headers AS (
     SELECT file_name, string_split({_HEADER}, ',') AS declared,

@@ -1,22 +1,30 @@
 """The gold tables, the reports around them, and whole runs that end in them."""
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.functions.numbers import to_money, total
+from orderlake.errors import CriticalCheckFailed
+from orderlake.functions.numbers import total
 from orderlake.operators import marts, reports
 from orderlake.operators.cleaning import clean_orders
 from orderlake.operators.series import ingestion_calendar
 from orderlake.plans.gold import CUSTOMER_SUMMARY, DAILY_REVENUE, run_gold
 from orderlake.plans.incremental import DailyRevenue
-from orderlake.plans.medallion import Lakehouse, catch_up, run_medallion
+from orderlake.plans.medallion import Lakehouse, catch_up, run_medallion, withdraw_files
+from orderlake.quality.batches import QualityLog
+from orderlake.quality.checks import CRITICAL
+from orderlake.quality.monitors import corrupt_files
 from orderlake.queries.bronze import UNLISTED_SOURCE
 from orderlake.queries.tables import RUN_TIME, load, load_orders, store_by_date, table_path
+from orderlake.schemas import INGESTION_DATE, MONEY
 from orderlake.sources.parquet import overwrite_table
 from orderlake.sources.replay import restore_files
-from orderlake.sources.scratch import scratch_folder
+from orderlake.sources.scratch import materialize, scratch_folder
+
+log = logging.getLogger(__name__)
 
 
 def gold_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +61,7 @@ def gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
             F.lit(name).alias("table_name"),
             F.count("*").alias("row_count"),
             total("total_orders").alias("total_orders"),
-            total(to_money(revenue)).cast("double").alias("total_revenue"),
+            total(F.col(revenue).cast(MONEY)).cast("double").alias("total_revenue"),
         )
 
     return totals(DAILY_REVENUE, gold.daily_revenue, "total_revenue").unionByName(
@@ -132,5 +140,28 @@ def medallion_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     return catch_up(bronze, lakehouse, RUN_TIME).customer_summary.drop("_last_updated")
 
 
+def medallion_quality_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored results of all checks between the layers, for every date of bronze.
+
+    A date without a clean row counts as critical here, so it keeps gold from being written.
+    """
+    lakehouse = Lakehouse.under(scratch_folder(spark))
+    try:
+        catch_up(load(spark, data_dir, "bronze_orders"), lakehouse, RUN_TIME, empty_date=CRITICAL)
+    except CriticalCheckFailed as stop:
+        log.error("Gold was not written: %s", stop)
+    columns = ["table_name", INGESTION_DATE, "check_type", "severity", "measured", "status"]
+    return QualityLog(spark, lakehouse.quality_log).read().select(*columns)
+
+
+def medallion_withdraw_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily revenue before and after withdrawing the files with over 5 percent corrupt rows."""
+    lakehouse = Lakehouse.under(scratch_folder(spark))
+    bronze = load(spark, data_dir, "bronze_orders")
+    before = materialize(catch_up(bronze, lakehouse, RUN_TIME).daily_revenue)
+    after = withdraw_files(bronze, lakehouse, corrupt_files(bronze), RUN_TIME).daily_revenue
+    return reports.revenue_change(before, after)
+
+
 def _publish(rows: DataFrame, table_name: str) -> DataFrame:
     return overwrite_table(rows, f"{scratch_folder(rows.sparkSession)}/{table_name}")

@@ -13,9 +13,11 @@ from orderlake.queries.shared_sql import (
     REVENUE_PER_DAY,
     RUN_TIME,
     SERIES,
+    STATUSES,
     VALID_AMOUNT,
     orders_of,
 )
+from orderlake.queries.silver_sql import BACKFILLED_SILVER
 
 _MONTH = "date_trunc('month', order_date)::DATE"
 
@@ -201,3 +203,48 @@ versions AS (
     FROM clean UNION ALL BY NAME FROM silver_orders ANTI JOIN clean USING (_ingestion_date)),
 {orders_of("versions")}
 {FIGURES_PER_CUSTOMER}"""
+
+QUALITY_LOG = f"""
+WITH silver AS ({BACKFILLED_SILVER}),
+days AS (SELECT _ingestion_date, count(*) AS n FROM bronze_orders GROUP BY ALL),
+cleaned AS (
+    SELECT _ingestion_date, count(seq) AS n,
+           count(seq) FILTER (order_id IS NULL OR customer_id IS NULL) AS no_nulls,
+           count(seq) - count(DISTINCT order_id) AS no_duplicates,
+           count(DISTINCT order_status) FILTER (order_status NOT IN {STATUSES}) AS valid_values
+    FROM days LEFT JOIN silver USING (_ingestion_date) GROUP BY ALL),
+sizes AS (
+    SELECT *, nullif(lag(n) OVER (PARTITION BY layer ORDER BY _ingestion_date), 0) AS before
+    FROM (SELECT 'bronze' AS layer, * FROM days
+          UNION ALL SELECT 'silver', _ingestion_date, n FROM cleaned)),
+results AS (
+    SELECT layer AS table_name, _ingestion_date, 'not_empty' AS check_type, 'CRITICAL' AS severity,
+           n::DOUBLE AS measured, n > 0 AS passed
+    FROM sizes
+    UNION ALL
+    SELECT layer, _ingestion_date, 'row_count_drift', if(before IS NULL, 'INFO', 'WARNING'),
+           abs(n - before) * 100 / before, coalesce(abs(n - before) * 5 <= before, true)
+    FROM sizes
+    UNION ALL
+    SELECT 'silver', _ingestion_date, kind, if(kind = 'valid_values', 'WARNING', 'CRITICAL'),
+           found, found = 0
+    FROM (UNPIVOT cleaned ON no_nulls, no_duplicates, valid_values INTO NAME kind VALUE found))
+SELECT * EXCLUDE (passed), if(passed, 'PASSED', 'FAILED') AS status FROM results
+UNION ALL
+SELECT unnest(['daily_revenue_by_region', 'customer_order_summary']), NULL, 'no_duplicates',
+       'CRITICAL', 0, 'PASSED'
+WHERE NOT EXISTS (FROM results WHERE severity = 'CRITICAL' AND NOT passed)"""
+
+_FROM_SOUND_FILES = """(FROM clean WHERE _source_file IN (
+    SELECT _source_file FROM bronze_orders
+    GROUP BY ALL HAVING 20 * count(_corrupt_record) <= count(*)))"""
+
+REVENUE_AROUND_WITHDRAWAL = f"""
+WITH {CLEAN},
+b AS (WITH {orders_of("clean")} {REVENUE_PER_DAY}),
+a AS (WITH {orders_of(_FROM_SOUND_FILES)} {REVENUE_PER_DAY})
+SELECT coalesce(b.order_date, a.order_date) AS order_date, coalesce(b.region, a.region) AS region,
+       coalesce(b.total_revenue, 0) AS revenue_before, coalesce(b.total_orders, 0) AS orders_before,
+       coalesce(a.total_revenue, 0) AS revenue_after, coalesce(a.total_orders, 0) AS orders_after
+FROM b FULL JOIN a
+  ON b.order_date IS NOT DISTINCT FROM a.order_date AND b.region IS NOT DISTINCT FROM a.region"""

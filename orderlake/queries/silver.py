@@ -1,26 +1,33 @@
 """Cleaning bronze into silver, and accounting for what is left out."""
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.errors import EmptyBatch
+from orderlake.functions.dates import time_literal
 from orderlake.operators.cleaning import clean_orders, row_accounting, spelling_variants, to_silver
 from orderlake.operators.evolution import conform
 from orderlake.operators.series import Calendar, ingestion_calendar
 from orderlake.plans.incremental import CurrentOrders
+from orderlake.plans.scheduled import run_scheduled_load
 from orderlake.plans.silver import backfill_silver, load_quarantine, load_silver, run_silver
+from orderlake.queries.bronze import UNLISTED_SOURCE
 from orderlake.queries.tables import RUN_TIME, load, load_as_stored, store_by_date, table_path
 from orderlake.schemas import CORRUPT_RECORD, INGESTION_DATE, ORDER_FEED, SILVER_ORDERS
 from orderlake.sources.literals import empty_table
-from orderlake.sources.parquet import read_table
+from orderlake.sources.parquet import read_or_empty, read_table
+from orderlake.sources.replay import restore_arrival_times, restore_files
 from orderlake.sources.scratch import scratch_folder, temporary_folder
 
 log = logging.getLogger(__name__)
 
+SCHEDULE = (datetime(2025, 8, 15, 2), datetime(2025, 8, 20, 2), RUN_TIME)
+
 
 def silver_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The partition that the daily job writes for the latest date of bronze."""
@@ -72,6 +79,27 @@ def silver_evolved_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return written.select("seq", *ORDER_FEED.names, *added, INGESTION_DATE, *flags)
 
 
+def scheduled_load_runs(
+    spark: SparkSession, data_dir: str, schedule: Sequence[datetime] = SCHEDULE
+) -> DataFrame:
+    """Silver after scheduled runs, each of which loads the files that have landed since the last.
+
+    A file lands before the first run that starts after its arrival, or else before the last run.
+    """
+    work = scratch_folder(spark)
+    paths = [f"{work}/{name}" for name in ("landing", "bronze", "silver", "progress")]
+    landing, _, silver, _ = paths
+    waiting, lines = load(spark, data_dir, "landing_files"), load(spark, data_dir, "landing_lines")
+    for start in schedule:
+        has_landed = (F.col("arrived_at") < time_literal(start)) | F.lit(start == schedule[-1])
+        landed, waiting = waiting.where(has_landed), waiting.where(~has_landed)
+        restore_files(landed, lines, landing)
+        restore_arrival_times(landed, landing)
+        run_scheduled_load(spark, *paths, UNLISTED_SOURCE, start)
+    lineage = ["_ingestion_timestamp", INGESTION_DATE]
+    return read_or_empty(spark, silver, SILVER_ORDERS).select(*ORDER_FEED.names, *lineage)
+
+
 def silver_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bronze row that does not reach silver, with the reason."""
     path = f"{scratch_folder(spark)}/quarantine"

@@ -1,6 +1,6 @@
 """What the queries in `silver` return, as SQL."""
 
-from orderlake.queries.bronze_sql import TEXT_AMOUNT
+from orderlake.queries.bronze_sql import PARSED_LINES, TEXT_AMOUNT
 from orderlake.queries.shared_sql import (
     CLEAN,
     FEED_COLUMNS,
@@ -39,6 +39,23 @@ FROM (SELECT *, {TEXT_AMOUNT} AS amount, coalesce(trim(order_amount, ' ') <> '',
       FROM bronze_orders_v2 WHERE _corrupt_record IS NULL AND {HAS_KEYS})
 QUALIFY row_number() OVER (PARTITION BY _ingestion_date, order_id ORDER BY {NEWEST_FIRST}) = 1"""
 
+SILVER_OF_SCHEDULED_RUNS = f"""
+WITH {PARSED_LINES},
+loaded AS (
+    SELECT order_id, trim(customer_id, ' ') AS customer_id,
+           nullif(trim(product_id, ' '), '') AS product_id, order_amount,
+           upper(nullif(trim(order_status, ' '), '')) AS order_status, order_date,
+           upper(nullif(trim(region, ' '), '')) AS region,
+           CASE WHEN arrived_at < '2025-08-15 02:00:00' THEN TIMESTAMP '2025-08-15 02:00:00'
+                WHEN arrived_at < '2025-08-20 02:00:00' THEN TIMESTAMP '2025-08-20 02:00:00'
+                ELSE {RUN_TIME} END AS _ingestion_timestamp,
+           _ingestion_timestamp::DATE AS _ingestion_date
+    FROM parsed WHERE declared AND _corrupt_record IS NULL AND {HAS_KEYS})
+FROM loaded QUALIFY 1 = row_number() OVER (
+    PARTITION BY _ingestion_date, order_id
+    ORDER BY order_date DESC NULLS LAST, order_amount DESC NULLS LAST, order_status DESC NULLS LAST,
+             region DESC NULLS LAST, customer_id DESC, product_id DESC NULLS LAST)"""
+
 _FATES = f"""faults AS (
     SELECT *, CASE WHEN _corrupt_record IS NOT NULL THEN 'CORRUPT'
                    WHEN coalesce(trim(order_id, ' '), '') = '' THEN 'MISSING_ORDER_ID'

@@ -113,6 +113,19 @@ def blank_dates(spark: SparkSession, path: str, schema: StructType, days: Collec
         no_rows.write.mode("overwrite").parquet(_date_folder(path, day))
 
 
+def redo_dates(rows: DataFrame, path: str, source: DataFrame) -> DataFrame:
+    """Replace every date of `source` with the `rows` made from it, and return the whole table.
+
+    A date for which there are no such rows any more loses those that an earlier run wrote.
+    """
+    spark = rows.sparkSession
+    earlier = set(stored_dates(spark, path))
+    if earlier and (redone := earlier & dates_in(source)):
+        blank_dates(spark, path, rows.schema, redone - dates_in(rows))
+    replace_dates(gather_dates(rows), path)
+    return read_table(spark, path, rows.schema)
+
+
 def overwrite_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace a whole table with few, well-sized files, and return a scan of it.
 

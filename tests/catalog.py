@@ -21,6 +21,7 @@ EXACT = {
     bronze.bronze_ingest: bronze_sql.INGESTED_ROWS,
     bronze.bronze_ingest_by_name: bronze_sql.ROWS_INGESTED_BY_NAME,
     bronze.bronze_ingest_restart: bronze_sql.ROWS_PER_FILE,
+    bronze.bronze_corrupt_recovery: bronze_sql.REREAD_LINES,
     bronze.landing_header_check: bronze_sql.HEADER_VERDICTS,
     bronze.landing_parse_errors: bronze_sql.PARSE_ERRORS,
     bronze.landing_resent_files: bronze_sql.RESENT_FILES,
@@ -30,6 +31,7 @@ EXACT = {
     silver.silver_backfill: silver_sql.BACKFILLED_SILVER,
     silver.silver_partition_rerun: silver_sql.DATES_AFTER_RERUN,
     silver.silver_evolved_run: silver_sql.EVOLVED_SILVER,
+    silver.scheduled_load_runs: silver_sql.SILVER_OF_SCHEDULED_RUNS,
     silver.silver_quarantine: silver_sql.QUARANTINED_ROWS,
     silver.silver_row_accounting: silver_sql.ROW_ACCOUNTS,
     silver.silver_spelling_variants: silver_sql.SPELLING_VARIANTS,
@@ -50,8 +52,11 @@ EXACT = {
     gold.order_status_transitions: gold_sql.STATUS_TRANSITIONS,
     gold.medallion_end_to_end: gold_sql.REVENUE_OF_LANDED_FILES,
     gold.medallion_resume: gold_sql.CUSTOMERS_AFTER_CATCH_UP,
+    gold.medallion_quality_log: gold_sql.QUALITY_LOG,
+    gold.medallion_withdraw_files: gold_sql.REVENUE_AROUND_WITHDRAWAL,
     history.scd2_classify: history_sql.CLASSIFIED_UPDATES,
     history.scd2_merge: history_sql.MERGED_DIMENSION,
+    history.scd2_snapshot_merge: history_sql.DIMENSION_AFTER_SNAPSHOT,
     history.scd2_replay_batches: history_sql.REPLAYED_DIMENSION,
     history.scd2_backdated_updates: history_sql.SPLICED_DIMENSION,
     history.scd2_history_repair: history_sql.REPAIRED_DIMENSION,

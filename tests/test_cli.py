@@ -1,11 +1,14 @@
 """The commands, as a scheduler would call them."""
 
+import os
+
 import pytest
 
 from orderlake.cli import main
 from orderlake.queries.catalog import all_queries
 from orderlake.queries.tables import table_path
-from tests.build import HEADER, line, write_csv
+from orderlake.schemas import SILVER_ORDERS
+from tests.build import HEADER, line, order, write_csv, write_table
 from tests.helpers import rows
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -25,6 +28,8 @@ def test_the_layers_can_be_run_one_by_one(spark, tmp_path):
     assert run("silver", bronze, silver, "--date", "2025-05-02", "--quarantine-path", rejects) == 0
     assert run("check", silver) == 0
     assert run("gold", silver, gold) == 0
+    assert run("check", gold / "daily_revenue_by_region") == 0
+    assert run("check", gold / "customer_order_summary") == 0
 
     failed = spark.read.parquet(f"{tmp_path}/report").where("status = 'FAILED'")
     assert rows(failed, "check_name") == [("orders.order_id.no_duplicates",)]
@@ -33,6 +38,27 @@ def test_the_layers_can_be_run_one_by_one(spark, tmp_path):
     assert rows(revenue, "total_revenue", "avg_order_value") == [(15.0, 7.5)]
 
 
+def test_an_old_file_and_a_recovered_line_reach_the_silver_of_the_run_date(spark, tmp_path):
+    landing, bronze, silver, progress, won, lost = (tmp_path / name for name in "abcdef")
+    os.utime(write_csv(landing, "a.csv", HEADER, line("O1"), line("O2").replace(",", ";")), (1, 1))
+
+    assert run("bronze", landing, bronze, "--source-system", "x", "--progress-path", progress) == 0
+    assert run("recover", bronze, won, lost) == 0
+    assert run("silver", bronze, silver, "--date", "2025-05-02", "--recovered-path", won) == 0
+    assert rows(spark.read.parquet(str(silver)), "order_id") == [("O1",), ("O2",)]
+
+
+def test_any_table_is_checked_by_its_own_key_or_by_the_given_one(tmp_path):
+    resent = [order(1, "O1"), order(2, "O1", day=2, product_id=None)]
+    healthy = write_table(tmp_path, "healthy", resent, SILVER_ORDERS)
+
+    assert run("check", healthy, "--allowed", "region", "SOUTH") == 0
+    assert run("check", healthy, "--key", "order_id", "--per-date") == 0
+    assert run("check", healthy, "--key", "order_id") == 1
+    assert run("check", healthy, "--mandatory", "product_id") == 1
+    assert run("check", write_table(tmp_path, "damaged", resent * 2, SILVER_ORDERS)) == 1
+
+
 def test_a_live_table_follows_the_files_that_land(spark, tmp_path):
     landing, bronze, progress, state, published = (tmp_path / name for name in "abcde")
     for name, lines in (("a.csv", [line("O1")]), ("b.csv", [line("O1", "12"), line("O2")])):

@@ -1,13 +1,26 @@
 """Whole runs through all layers."""
 
+import logging
 from pathlib import Path
 
 import pytest
 
 from orderlake.errors import CriticalCheckFailed
 from orderlake.plans import medallion
-from orderlake.plans.medallion import Lakehouse, catch_up, run_medallion
-from tests.build import HEADER, RUN_TIME, bronze_frame, data_files, line, may, order, write_csv
+from orderlake.plans.medallion import Lakehouse, catch_up, run_medallion, withdraw_files
+from orderlake.quality.batches import QualityLog
+from orderlake.quality.checks import CRITICAL
+from tests.build import (
+    HEADER,
+    RUN_TIME,
+    bronze_frame,
+    data_files,
+    frame,
+    line,
+    may,
+    order,
+    write_csv,
+)
 from tests.helpers import rows
 
 
@@ -19,38 +32,39 @@ def lakehouse(tmp_path):
 def test_a_second_run_changes_nothing_and_a_new_file_corrects_gold(spark, tmp_path, lakehouse):
     landing = tmp_path / "landing"
 
-    def run():
-        gold = run_medallion(spark, str(landing), lakehouse, "shop", RUN_TIME)
+    def run(hour=2):
+        gold = run_medallion(spark, str(landing), lakehouse, "shop", RUN_TIME.replace(hour=hour))
         return rows(gold.daily_revenue, "order_date", "total_revenue", "total_orders")
 
     write_csv(landing, "a.csv", HEADER, line("O1"), line("O1"), line("O2"), "O3")
     assert run() == [(may(1), 20.0, 2)]
 
-    stored = data_files(lakehouse.bronze), data_files(lakehouse.silver)
+    stored = data_files(tmp_path)
     assert run() == [(may(1), 20.0, 2)]
-    assert (data_files(lakehouse.bronze), data_files(lakehouse.silver)) == stored
+    assert data_files(tmp_path) == stored
 
     write_csv(landing, "b.csv", HEADER, line("O2", amount="2.5"))
-    assert run() == [(may(1), 12.5, 2)]
+    assert run(hour=3) == [(may(1), 12.5, 2)]
 
 
 def test_an_empty_bronze_stops_the_later_layers(spark, tmp_path, lakehouse):
     write_csv(tmp_path / "landing", "a.csv", "id,amount", "1,2")
-    with pytest.raises(CriticalCheckFailed, match="bronze_orders.not_empty"):
+    with pytest.raises(CriticalCheckFailed, match="bronze.not_empty"):
         run_medallion(spark, str(tmp_path / "landing"), lakehouse, "shop", RUN_TIME)
     assert not Path(lakehouse.silver).exists() and not Path(lakehouse.gold).exists()
 
 
 def test_a_restart_skips_finished_dates_and_redoes_the_rest(spark, lakehouse, monkeypatch):
     bronze = bronze_frame(spark, *(order(day, f"O{day}", day) for day in (1, 2, 3)))
-    load_silver = medallion.load_silver
+    write_silver = medallion.write_silver
 
     def fail_after_second_date(*arguments):
-        if load_silver(*arguments).dates == [may(2)]:
+        if (intake := write_silver(*arguments)).dates == [may(2)]:
             raise ConnectionError("lost the cluster")
+        return intake
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(medallion, "load_silver", fail_after_second_date)
+        patch.setattr(medallion, "write_silver", fail_after_second_date)
         catch_up(bronze, lakehouse, RUN_TIME, dates_per_step=1)
     assert not Path(lakehouse.gold).exists()
 
@@ -65,3 +79,56 @@ def test_gold_waits_until_silver_is_complete(spark, lakehouse):
     bronze = bronze_frame(spark, order(1, "O1"), order(2, "O2", day=2))
     assert catch_up(bronze, lakehouse, RUN_TIME, max_dates=1) is None
     assert not Path(lakehouse.gold).exists()
+
+
+def test_a_load_of_only_corrupt_lines_gives_empty_gold_tables(spark, tmp_path, lakehouse):
+    write_csv(tmp_path / "landing", "a.csv", HEADER, "cut short on purpose")
+    gold = run_medallion(spark, str(tmp_path / "landing"), lakehouse, "shop", RUN_TIME)
+    assert rows(gold.daily_revenue) == rows(gold.customer_summary) == []
+
+
+def test_a_halved_feed_and_a_new_status_raise_alerts_and_stop_nothing(spark, lakehouse, caplog):
+    feed = [order(1, "O1"), order(2, "O2"), order(3, "O3", day=2, order_status="held")]
+    catch_up(bronze_frame(spark, *feed[:2]), lakehouse, RUN_TIME)
+    with caplog.at_level(logging.WARNING, "orderlake"):
+        gold = catch_up(bronze_frame(spark, *feed), lakehouse, RUN_TIME)
+
+    failed = QualityLog(spark, lakehouse.quality_log).read().where("status = 'FAILED'")
+    assert rows(failed, "table_name", "_ingestion_date", "check_type", "measured") == [
+        ("bronze", may(2), "row_count_drift", 50.0),
+        ("silver", may(2), "row_count_drift", 50.0),
+        ("silver", may(2), "valid_values", 1.0),
+    ]
+    assert len(caplog.records) == 3 and "'HELD'" in caplog.text
+    assert rows(gold.customer_summary, "total_orders") == [(3,)]
+
+
+def test_a_critical_failure_is_logged_and_holds_gold_back_until_it_is_mended(spark, lakehouse):
+    feed = [order(1, None), order(2, "O2", day=2)]
+    for _ in range(2):
+        with pytest.raises(CriticalCheckFailed, match="silver.not_empty"):
+            catch_up(bronze_frame(spark, *feed), lakehouse, RUN_TIME, empty_date=CRITICAL)
+    checked = QualityLog(spark, lakehouse.quality_log).read().groupBy("_ingestion_date").count()
+    assert rows(checked) == [(may(1), 14), (may(2), 7)]
+    assert not Path(lakehouse.gold).exists()
+
+    mended = bronze_frame(spark, *feed, order(3, "O3"))
+    assert catch_up(mended, lakehouse, RUN_TIME, empty_date=CRITICAL).silver_rows == 2
+
+
+def test_withdrawn_files_leave_silver_and_gold_for_good(spark, tmp_path, lakehouse):
+    wrong = order(3, "O1", day=2, order_amount=999.0, _source_file="bad.csv")
+    bronze = bronze_frame(spark, order(1, "O1"), wrong)
+    files = frame(spark, [("bad.csv",)] * 2, "_source_file string")
+    assert rows(catch_up(bronze, lakehouse, RUN_TIME).daily_revenue, "total_revenue") == [(999.0,)]
+    first_date = data_files(f"{lakehouse.silver}/_ingestion_date=2025-05-01")
+
+    gold = withdraw_files(bronze, lakehouse, files, RUN_TIME)
+    assert rows(gold.daily_revenue, "order_date", "total_revenue") == [(may(1), 10.0)]
+    assert rows(spark.read.parquet(lakehouse.silver), "_ingestion_date") == [(may(1),)]
+    assert first_date <= data_files(lakehouse.silver)
+
+    stored = data_files(tmp_path)
+    withdraw_files(bronze, lakehouse, files, RUN_TIME)
+    catch_up(bronze, lakehouse, RUN_TIME)
+    assert data_files(tmp_path) == stored
