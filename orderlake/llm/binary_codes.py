@@ -27,8 +27,8 @@ class HammingIndex:
 
     def keys(self, units: np.ndarray) -> np.ndarray:
         """The key of each unit vector in each table."""
-        bits = (units - self.mean) @ self.projection > 0
-        return bits.reshape(len(units), self.tables, self.key_bits) @ (1 << np.arange(self.key_bits))
+        bits, powers = (units - self.mean) @ self.projection > 0, 1 << np.arange(self.key_bits)
+        return bits.reshape(len(units), self.tables, self.key_bits) @ powers
 
 
 def fit_index(sample: np.ndarray, rows: int, threshold: float, recall: float) -> HammingIndex:
@@ -48,14 +48,15 @@ def fit_index(sample: np.ndarray, rows: int, threshold: float, recall: float) ->
 
     for key_bits in range(min(math.ceil(math.log2(rows)) + _SPARE_KEY_BITS, 62), 0, -1):
         found = np.zeros(len(probes), bool)
-        for tables in range(1, _MAX_TABLES + 1):
+        # As many tables as there are keys would be no less work than comparing everything.
+        for tables in range(1, min(_MAX_TABLES + 1, 2**key_bits)):
             used = tables * key_bits
             while projection.shape[1] < used:
                 added = axes @ learn_rotation(centred @ axes, random)
                 projection = np.hstack((projection, added))
                 flipped = np.hstack((flipped, np.not_equal(*(pairs @ added > 0))))
             found |= ~flipped[:, used - key_bits : used].any(axis=1)
-            if found.mean() >= recall and tables < 2**key_bits:
+            if found.mean() >= recall:
                 return HammingIndex(mean, projection[:, :used], tables, key_bits)
     return HammingIndex(mean, projection[:, :0], tables=1, key_bits=0)
 

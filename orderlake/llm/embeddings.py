@@ -113,7 +113,8 @@ def _search(
         return pa.ListArray.from_arrays(np.arange(len(keys) + 1) * index.tables, keys.ravel())
 
     keys = F.arrow_udf(encode, "array<long>")("embedding").alias("keys")
-    coded = materialize(distinct.select("number", "label", F.size("embedding").alias("width"), keys))
+    width = F.size("embedding").alias("width")
+    coded = materialize(distinct.select("number", "label", width, keys))
     entries = coded.select("*", F.posexplode("keys").alias("table", "key")).select(
         "number", F.struct("label", "width", "table", "key").alias("bucket")
     )

@@ -1,7 +1,7 @@
 """A gated recurrent language model (Cho et al., 2014), for the token ids that one task holds.
 
-The output is factored into classes (Goodman, 2001): P(word) = P(class) * P(word | class), so a token
-costs the classes and the words of one class, not the whole vocabulary. Arrays have the features
+The output is factored into classes (Goodman, 2001): P(word) = P(class) * P(word | class), so a
+token costs the classes and the words of one class, not the whole vocabulary. Arrays have features
 along their first axis, which keeps each gate contiguous and lets sums run across tokens.
 """
 
@@ -112,7 +112,9 @@ class Network:
             lanes, done = longest_first[first : first + _MAX_LANES], 0
             state = np.zeros((self.architecture.hidden, len(lanes)), np.float32)
             while len(lanes := lanes[lengths[lanes] > done]):
-                stop = min(done + _WINDOW * _MAX_LANES // len(lanes), lengths[lanes[len(lanes) // 2]])
+                # A window grows as lanes end, but at least half of them must fill it.
+                middling = lengths[lanes[len(lanes) // 2]]
+                stop = min(done + _WINDOW * _MAX_LANES // len(lanes), middling)
                 steps, done = np.arange(done, stop)[:, None], stop
                 inside = steps < lengths[lanes]
                 at = starts[lanes] + steps * inside

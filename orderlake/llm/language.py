@@ -90,7 +90,7 @@ def fit_language_model(
     has_letter = F.col("text").rlike(_LETTER)
     chosen = sample_per_class(usable, "doc_id", "lang", max_rows)
     sample = collect_texts(chosen.where(has_letter), max_bytes)
-    languages, classes = np.unique(np.array(sample["lang"].to_pylist(), object), return_inverse=True)
+    languages, classes = np.unique(sample["lang"].to_numpy(), return_inverse=True)
     idf = _inverse_document_frequencies(usable.where(has_letter))
 
     parts = slices(sample["text"].combine_chunks())

@@ -15,7 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlake.llm.texts import offsets, slices
+from orderlake.llm.texts import offsets, readable_text, slices
 from orderlake.llm.tokens import ID_BYTES, TokenEncoder
 from orderlake.operators.joins import lookup_join
 from orderlake.sources.parquet import read_table
@@ -58,7 +58,7 @@ def pack_documents(
         raise ValueError(f"batch_tokens must be a multiple of max_length, not {batch_tokens}")
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     cut = partial(_cut_partition, definition=definition, end_id=end_id, max_length=max_length)
-    pieces = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, _PIECES)
+    pieces = docs.select(F.col("doc_id").cast("long"), readable_text()).mapInArrow(cut, _PIECES)
     path = path or f"{scratch_folder(docs.sparkSession)}/buckets"
     pieces.write.partitionBy("length").parquet(path)
     return _numbered(read_table(docs.sparkSession, path, pieces.schema), batch_tokens)

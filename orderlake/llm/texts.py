@@ -1,4 +1,7 @@
-"""Texts inside a task: slices of bounded size, and their bytes and words as flat arrays."""
+"""Texts inside a task: slices of bounded size, and their bytes and words as flat arrays.
+
+A text is never cut, so the memory that a task needs follows its longest text.
+"""
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -98,11 +101,16 @@ class Parts:
         return run_sums(per_distinct[self.ids], self.counts)
 
 
-def per_text(compute: Callable[[pa.Array], dict], fields: str, text: str = "text") -> Column:
+def readable_text() -> Column:
+    """The column `text`, with U+FFFD for any bytes that are not UTF-8."""
+    return F.make_valid_utf8("text").alias("text")
+
+
+def per_text(compute: Callable[[pa.Array], dict], fields: str) -> Column:
     """A struct of `fields`, which `compute` returns as named arrays for each slice of texts."""
 
     def apply(texts: pa.Array) -> pa.Array:
         tables = (pa.record_batch(compute(part)) for part in slices(texts))
         return pa.concat_arrays([table.to_struct_array() for table in tables])
 
-    return F.arrow_udf(apply, f"struct<{fields}>")(text)
+    return F.arrow_udf(apply, f"struct<{fields}>")(readable_text())

@@ -26,7 +26,7 @@ def base_counts(text: str | None) -> tuple[int, ...]:
     lines = [line for line in (text or "").split("\n") if words(line)]
     windows = [tuple(found[start : start + 5]) for start in range(len(found) - 4)]
     uses = Counter(windows)
-    covered = {n + step for n, window in enumerate(windows) if uses[window] > 1 for step in range(5)}
+    covered = {n + k for n, window in enumerate(windows) if uses[window] > 1 for k in range(5)}
     symbols = len(re.findall(r"[#*$%&|<>]", text or ""))
     return len(found), sum(map(len, found)), symbols, len(lines) - len(set(lines)), len(covered)
 
