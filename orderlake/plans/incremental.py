@@ -268,7 +268,7 @@ class CustomerSummary(MaintainedTable):
     def _merge(changes: DataFrame) -> DataFrame:
         previous = F.col(PREVIOUS)
         summed = F.map_zip_with(
-            "regions", previous["regions"], lambda _, new, old: F.zeroifnull(new) + F.zeroifnull(old)
+            "regions", previous["regions"], lambda _, a, b: F.zeroifnull(a) + F.zeroifnull(b)
         )
         unchanged_days = F.filter(
             previous["days"], lambda span: ~F.exists("days", lambda new: new["day"] == span["day"])

@@ -270,13 +270,13 @@ def run_checks(table: DataFrame, table_name: str, checks: Sequence[Check]) -> Da
         raise ValueError("there is no check to run")
 
     labelled = {f"measure_{position}": check for position, check in enumerate(checks)}
-    counted = {
-        label: check
-        for label, check in labelled.items()
-        if isinstance(check, NoDuplicates) or isinstance(check.measure(table), Column)
-    }
-    measures = count_together(table, counted)
-    measures += (labelled[n].measure(table).toDF(n) for n in labelled if n not in counted)
+    counted, measures = {}, []
+    for label, check in labelled.items():
+        if isinstance(check, NoDuplicates) or isinstance(measure := check.measure(table), Column):
+            counted[label] = check
+        else:
+            measures.append(measure.toDF(label))
+    measures += count_together(table, counted)
     rows = {
         label: report_row(table_name, position, check, F.col(label))
         for position, (label, check) in enumerate(labelled.items())
@@ -292,13 +292,13 @@ def count_together(
 
     There is one table for each duplicate check. The first also holds all the counts.
     """
-    keys = {n: names(check.columns) for n, check in checks.items() if isinstance(check, NoDuplicates)}
-    counts = {n: check.measure(table).alias(n) for n, check in checks.items() if n not in keys}
-    if not keys:
+    unique = {n: check for n, check in checks.items() if isinstance(check, NoDuplicates)}
+    counts = {n: check.measure(table).alias(n) for n, check in checks.items() if n not in unique}
+    if not unique:
         return [table.groupBy(*group).agg(*counts.values())] if counts else []
     measures = []
-    for label, key in keys.items():
-        by_key = table.groupBy(*map(named, dict.fromkeys([*group, *key])))
+    for label, check in unique.items():
+        by_key = table.groupBy(*map(named, dict.fromkeys([*group, *names(check.columns)])))
         per_key = by_key.agg((F.count("*") - 1).alias(label), *counts.values())
         measures.append(per_key.groupBy(*group).agg(*(total(n).alias(n) for n in [label, *counts])))
         counts = {}

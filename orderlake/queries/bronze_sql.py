@@ -81,7 +81,8 @@ WITH split AS (
                    CASE WHEN x LIKE '"%"' THEN replace(x[2:-2], '""', '"') ELSE x END, '')) AS f
     FROM bronze_orders WHERE _corrupt_record IS NOT NULL),
 typed AS (
-    SELECT *, CASE WHEN regexp_full_match(f[4], '-?\d+(\.\d+)?|NaN') THEN f[4]::DOUBLE END AS amount,
+    SELECT *,
+           CASE WHEN regexp_full_match(f[4], '-?\d+(\.\d+)?|NaN') THEN f[4]::DOUBLE END AS amount,
            coalesce({_RECOVERED_TIMES}) AS placed,
            CASE WHEN len(f) < 7 THEN 'TOO_SHORT'
                 WHEN f[4] IS NOT NULL AND amount IS NULL THEN 'BAD_AMOUNT'

@@ -12,6 +12,7 @@ STATUSES = "('COMPLETED', 'PENDING', 'CANCELLED')"
 HAS_KEYS = "coalesce(trim(order_id, ' ') <> '' AND trim(customer_id, ' ') <> '', false)"
 VALID_AMOUNT = "coalesce(order_amount > 0 AND NOT isnan(order_amount), false)"
 CENTS = """CASE
+    WHEN NOT isfinite(order_amount) THEN NULL
     WHEN abs(order_amount) < 1e16
     THEN (round(order_amount::VARCHAR::DECIMAL(38, 18), 2) * 100)::HUGEINT
     WHEN abs(order_amount) < 1e24 THEN order_amount::VARCHAR::DECIMAL(38, 0)::HUGEINT * 100 END"""

@@ -1,7 +1,8 @@
 """Parquet folders in Spark's bucketed layout, to which a batch is joined without moving them.
 
 Spark reads and writes buckets only through its catalog. A folder is therefore registered as an
-external table under a fresh name for the length of one call, which leaves its files alone.
+external table under a fresh name for the length of one call, which leaves its files alone. Paths
+are made absolute first, because the catalog would look for a relative one in the warehouse.
 """
 
 import uuid
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderlake.functions.columns import all_of, record
+from orderlake.sources.files import qualified
 
 
 @dataclass(frozen=True)
@@ -29,17 +31,18 @@ class Buckets:
 
     def write(self, rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
         """Replace the folder, or only those of its partitions that occur in `rows`."""
-        writer = self.deal(rows).write.bucketBy(self.count, *self.columns).option("path", path)
+        spark, writer = rows.sparkSession, self.deal(rows).write.bucketBy(self.count, *self.columns)
         if partition_by:
             writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
-        with _table_name(rows.sparkSession) as name:
-            writer.saveAsTable(name, format="parquet", mode="overwrite")
+        with _table_name(spark) as name:
+            writer.saveAsTable(name, "parquet", "overwrite", path=qualified(spark, path))
 
     def read(
         self, spark: SparkSession, path: str, folders: Sequence[str], schema: StructType
     ) -> DataFrame:
         """Some `folders` under `path` as one scan, with one task per bucket."""
-        location = f"{path}/{{{','.join(folders)}}}".replace("\\", "\\\\").replace("'", "\\'")
+        pattern = f"{qualified(spark, path)}/{{{','.join(folders)}}}"
+        location = pattern.replace("\\", "\\\\").replace("'", "\\'")
         with _table_name(spark) as name:
             spark.sql(
                 f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet"

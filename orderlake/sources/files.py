@@ -17,6 +17,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(file_system.globStatus(pattern))
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of `path`, with its file system."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def matching_names(spark: SparkSession, path: str) -> list[str]:
     """The last part of each path that matches `path`."""
     file_system, pattern = _locate(spark, path)

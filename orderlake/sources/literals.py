@@ -17,4 +17,5 @@ def literal_table(spark: SparkSession, rows: Sequence[Sequence], schema: StructT
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table that the optimizer knows to be empty."""
-    return literal_table(spark, [], schema).limit(0)
+    no_rows = F.inline(F.array().cast(ArrayType(schema)))
+    return spark.range(1, numPartitions=1).select(no_rows).limit(0)

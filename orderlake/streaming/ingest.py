@@ -77,7 +77,7 @@ def _settle_run_time(spark: SparkSession, path: str, run_time: datetime | str |
 
 
 def _listed(spark: SparkSession, progress_path: str, number: int) -> DataFrame:
-    """The files of a micro-batch according to the stream's own log, which has the empty ones too."""
+    """The files of a micro-batch according to the stream's own log, which has empty ones too."""
     log_file = f"{progress_path}/stream/sources/0/{{{number},{number}.compact}}"
     entries = spark.read.schema("path string, batchId long").json(log_file)
     return entries.where(F.col("batchId") == number).select("path")

@@ -170,7 +170,8 @@ def test_a_real_record_closes_the_placeholder_of_an_undated_or_future_order(spar
         order(1, "O1", day=3, customer_id="new", order_date=datetime(2026, 5, 3)),
         order(2, "O2", day=4, customer_id="undated", order_date=None),
     )
-    extended = with_inferred_members(frame(spark, [], CUSTOMER_DIMENSION), orders, "order_date", KEY)
+    nobody = frame(spark, [], CUSTOMER_DIMENSION)
+    extended = with_inferred_members(nobody, orders, "order_date", KEY)
     update = frame(spark, UPDATES[4:5], CUSTOMER_UPDATES)
     merged = merge_batch(extended, update, KEY, TRACKED, may(7), RUN_TIME)
     assert rows(merged, KEY, "valid_from", "valid_to", "is_inferred") == [
@@ -181,8 +182,8 @@ def test_a_real_record_closes_the_placeholder_of_an_undated_or_future_order(spar
 
 
 def merge_snapshot(spark, stored, folder, listed):
-    export = write_table(folder, "export", listed, CUSTOMER_SNAPSHOT)
-    return run_snapshot_merge(spark, stored, export, f"{folder}/out", KEY, TRACKED, may(7), RUN_TIME)
+    export, output = write_table(folder, "export", listed, CUSTOMER_SNAPSHOT), f"{folder}/out"
+    return run_snapshot_merge(spark, stored, export, output, KEY, TRACKED, may(7), RUN_TIME)
 
 
 def test_a_snapshot_closes_absent_customers_unless_their_version_lies_ahead(spark, paths, tmp_path):

@@ -1,5 +1,6 @@
 """Tables that are updated batch by batch must end up as a full rebuild would leave them."""
 
+import os
 from datetime import datetime
 
 import pytest
@@ -12,7 +13,7 @@ from orderlake.plans.incremental import CurrentOrders, CustomerSummary, DailyRev
 from orderlake.queries.tables import load
 from orderlake.schemas import TEXT, WHOLE, fields
 from orderlake.sources.keyed_table import KeyedTable, Version
-from tests.build import frame, may, order, silver_frame
+from tests.build import data_files, frame, may, order, silver_frame
 from tests.helpers import assert_rows, rows
 
 PAIRS = StructType(fields(id=WHOLE, value=TEXT))
@@ -41,6 +42,12 @@ def test_a_key_is_replaced_also_by_a_session_with_other_partitions(spark, config
     assert rows(table.read()) == [(1, "new"), (2, "again"), (3, "new")]
 
 
+def test_a_table_may_have_a_relative_path_with_quotes_and_spaces(spark, tmp_path):
+    table = KeyedTable(spark, os.path.relpath(tmp_path / "it's 100%"), PAIRS, "id")
+    table.upsert(Version(0), frame(spark, [(1, "a")], PAIRS))
+    assert rows(table.read()) == [(1, "a")] and data_files(tmp_path)
+
+
 def test_a_version_can_be_redone_with_other_rows_even_when_it_is_time_to_compact(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), PAIRS, "id", compact_after=1)
     for version, key in ((0, 1), (1, 2), (1, 3), (2, 4), (2, 5)):
