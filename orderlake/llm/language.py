@@ -70,7 +70,7 @@ class LanguageModel:
         names = np.array([*self.languages, UNDETERMINED], object)
         best, score = np.full(len(texts), -1), np.zeros(len(texts))
         if self.languages:
-            logits = _HASHER.counts(texts).weighted(self.idf).dot(self.weights)
+            logits = _HASHER.counts(texts).tf_idf(self.idf).dot(self.weights)
             readable = pc.match_substring_regex(texts, _LETTER).to_numpy(zero_copy_only=False)
             chances = softmax(logits[readable] / self.temperature)
             best[readable], score[readable] = chances.argmax(axis=1), chances.max(axis=1)
@@ -94,7 +94,7 @@ def fit_language_model(
     idf = _inverse_document_frequencies(usable.where(has_letter))
 
     parts = slices(sample["text"].combine_chunks())
-    features = (row for texts in parts for row in _HASHER.counts(texts).weighted(idf))
+    features = (row for texts in parts for row in _HASHER.counts(texts).tf_idf(idf))
     seen, fitting, held_back = np.zeros(len(languages), int), [], []
     for (columns, values), label in zip(features, classes):
         seen[label] += 1

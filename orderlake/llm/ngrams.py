@@ -26,13 +26,14 @@ class SparseRows:
         cuts = offsets(self.sizes)[1:-1]
         return zip(np.split(self.columns, cuts), np.split(self.values, cuts))
 
-    def weighted(self, column_weights: np.ndarray | None = None) -> "SparseRows":
-        """Counts as 1 + ln(count), times any `column_weights`, in rows of unit length."""
-        values = 1 + np.log(self.values)
-        if column_weights is not None:
-            values *= column_weights.take(self.columns)
-        lengths = np.sqrt(run_sums(values * values, self.sizes))
-        return replace(self, values=values / np.repeat(np.maximum(lengths, 1e-12), self.sizes))
+    def normalised(self) -> "SparseRows":
+        """The rows at unit length."""
+        lengths = np.sqrt(run_sums(self.values * self.values, self.sizes))
+        return replace(self, values=self.values / np.repeat(np.maximum(lengths, 1e-12), self.sizes))
+
+    def tf_idf(self, idf: np.ndarray) -> "SparseRows":
+        """Counts as 1 + ln(count), times the `idf` of their column, in rows of unit length."""
+        return replace(self, values=(1 + np.log(self.values)) * idf.take(self.columns)).normalised()
 
     def dot(self, weights: np.ndarray) -> np.ndarray:
         """The product with a matrix that has a row for each column."""

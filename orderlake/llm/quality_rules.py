@@ -39,7 +39,7 @@ class NgramClassifier:
     bias: float
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
-        features = _HASHER.counts(texts).weighted()
+        features = _HASHER.counts(texts).normalised()
         return sigmoid(features.dot(self.weights[:, None])[:, 0] + self.bias)
 
 
@@ -66,7 +66,7 @@ def fit_ngram_classifier(
         return NgramClassifier(np.zeros(_HASHER.width, np.float32), float(prior))
 
     parts = slices(sample["text"].combine_chunks())
-    rows = [row for texts in parts for row in _HASHER.counts(texts).weighted()]
+    rows = [row for texts in parts for row in _HASHER.counts(texts).normalised()]
     fold = np.argsort(np.argsort(targets, kind="stable")) % _FOLDS
     scores, mean_weights, mean_bias = np.zeros(len(rows)), np.zeros(_HASHER.width), 0.0
     for left_out in range(_FOLDS):
