@@ -1,7 +1,7 @@
 """Language identification by multinomial logistic regression on TF-IDF character n-grams.
 
 The weights are learned by follow-the-regularised-leader (McMahan et al., 2013), whose elastic-net
-penalty leaves most of them at exactly zero, and the probabilities are calibrated by a temperature.
+penalty leaves the weak ones at exactly zero, and the probabilities are calibrated by a temperature.
 """
 
 from collections.abc import Iterator
@@ -78,17 +78,22 @@ class LanguageModel:
 
 
 def fit_language_model(
-    docs: DataFrame, max_rows: int = 4000, max_bytes: int = 32 * 1024**2, trainer: Ftrl = Ftrl()
+    docs: DataFrame,
+    max_rows: int = 4000,
+    max_bytes: int = 32 * 1024**2,
+    max_languages: int = 200,
+    trainer: Ftrl = Ftrl(),
 ) -> LanguageModel:
     """Learn from the documents that have a `lang` and a letter in their `text`.
 
     Document frequencies are counted over all of them. The weights are fitted on a sample of at most
-    `max_rows` whole texts and `max_bytes`, shared equally among the languages. Every fifth text of
-    a language is held back to set the temperature. Without such documents, no language is known.
+    `max_rows` whole texts and `max_bytes`, shared equally among the `max_languages` commonest
+    languages. Each adds 1 MiB to the model. Every fifth text of a language is held back to set the
+    temperature. Without such documents, no language is known.
     """
     usable = docs.where(F.col("lang").isNotNull()).select("doc_id", "lang", "text")
     has_letter = F.col("text").rlike(_LETTER)
-    chosen = sample_per_class(usable, "doc_id", "lang", max_rows)
+    chosen = sample_per_class(usable, "doc_id", "lang", max_rows, max_languages)
     sample = collect_texts(chosen.where(has_letter), max_bytes)
     languages, classes = np.unique(sample["lang"].to_numpy(), return_inverse=True)
     idf = _inverse_document_frequencies(usable.where(has_letter))

@@ -27,6 +27,7 @@ class Chunker:
 
     The hash covers `window` lines and allows a cut after one line in `divisor`. A chunk has at
     least `min_lines`, and is cut in any case at `max_lines`, unless too few lines would be left.
+    Chunks are told apart by `hash_bits` first; fewer bits only mean more bytes to compare.
     """
 
     window: int = 2

@@ -4,7 +4,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.operators.joins import lookup_join
 from orderlake.sources.scratch import materialize, materialized
 
 DRAW = "draw"
@@ -16,12 +15,15 @@ def sample_rows(rows: DataFrame, key: str, max_rows: int) -> DataFrame:
     return _lowest(drawn.where(F.col(DRAW) * rows.count() <= _with_margin(max_rows)), max_rows)
 
 
-def sample_per_class(rows: DataFrame, key: str, label: str, max_rows: int) -> DataFrame:
-    """`sample_rows` that gives each value of `label` the same room, so rare ones are present."""
-    sizes = materialize(rows.groupBy(label).agg(F.count("*").alias("class_size")))
+def sample_per_class(
+    rows: DataFrame, key: str, label: str, max_rows: int, max_classes: int
+) -> DataFrame:
+    """`sample_rows` with equal room for each of the `max_classes` commonest values of `label`."""
+    counts = rows.groupBy(label).agg(F.count("*").alias("class_size"))
+    sizes = materialize(counts.orderBy(F.desc("class_size"), label).limit(max_classes))
     quota = max_rows / max(sizes.count(), 1)
-    sized = lookup_join(_with_draw(rows, key), sizes, label)
-    ranked = sized.withColumn(DRAW, F.col(DRAW) * F.col("class_size")).drop("class_size")
+    sized = _with_draw(rows, key).join(F.broadcast(sizes), label)
+    ranked = sized.select(*rows.columns, (F.col(DRAW) * F.col("class_size")).alias(DRAW))
     return _lowest(ranked.where(F.col(DRAW) <= _with_margin(quota)), max_rows)
 
 

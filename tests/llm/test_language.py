@@ -65,10 +65,10 @@ def test_the_l1_penalty_keeps_an_uninformative_weight_at_exactly_zero():
 
 def test_a_sample_has_every_language_and_keeps_its_bounds_for_any_partitioning(training):
     labelled = training.where("doc_id >= 0").select("doc_id", "lang", "text")
-    sample = rows(sample_per_class(labelled, "doc_id", "lang", 45))
+    sample = rows(sample_per_class(labelled, "doc_id", "lang", 45, max_classes=3))
     assert len(sample) == 45 and min(Counter(row[1] for row in sample).values()) > 7
 
-    again = sample_per_class(labelled.repartition(3), "doc_id", "lang", 45)
+    again = sample_per_class(labelled.repartition(3), "doc_id", "lang", 45, max_classes=3)
     within_budget = rows(collect_texts(again, max_bytes=1000))
     assert set(within_budget) < set(sample)
     assert 900 < sum(len(row[2].encode()) for row in within_budget) <= 1000
