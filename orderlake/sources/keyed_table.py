@@ -100,11 +100,11 @@ class KeyedTable:
         return self._newest(self._buckets().join(self._hashed(batch), stored, "left", rest), parts)
 
     def rows_of(self, as_of: int, batch: DataFrame) -> DataFrame:
-        """The current rows of the groups that occur in `batch`, beside a bookkeeping column."""
-        if not (parts := self._parts(as_of)):
-            return self._current(self._scan(parts), parts)
+        """The current rows of the groups that occur in `batch`."""
+        parts = self._parts(as_of)
         groups = self._hashed(batch).select(_HASH, *self.group).distinct()
-        return self._current(self._buckets().join(groups, self._scan(parts), "inner"), parts)
+        matching = self._buckets().join(groups, self._scan(parts), "inner")
+        return self._current(matching, parts).select(*self.schema.names)
 
     def changes(self, version: int) -> DataFrame:
         """The rows of one upsert, deleted ones too, with `PREVIOUS` if its writer supplied it."""
