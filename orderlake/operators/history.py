@@ -10,7 +10,7 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from orderlake.functions.columns import Names, any_null, any_of, names
+from orderlake.functions.columns import Names, any_null, any_of, hashed_key, names, record
 from orderlake.functions.dates import date_literal, time_literal
 from orderlake.operators.joins import lookup_join
 from orderlake.operators.latest import keep_latest, keep_latest_per_day
@@ -129,6 +129,36 @@ def removals(dimension: DataFrame, listed: DataFrame, key: Names, day: date | st
     return verdicts.join(listed, names(key), "anti")
 
 
+def missed_changes(
+    dimension: DataFrame, updates: DataFrame, export: DataFrame, key: Names, tracked: Sequence[str]
+) -> DataFrame:
+    """The keys on which a full `export` contradicts what the dimension and its updates tell.
+
+    A key is known by its last update or, without one, by its newest current row. `finding` is
+    NEW or REMOVED for a key that only the export has or lacks, and CHANGED for one whose tracked
+    values differ. Each tracked column appears as `known_` and as `exported_`.
+    """
+
+    def claims(rows: DataFrame, side: str, *rank: Column) -> DataFrame:
+        values = {name: F.col(name) for name in tracked}
+        claim = record(rank=F.array(*rank).cast("array<long>"), **values)
+        return rows.where(~any_null(key)).select(*names(key), claim.alias(side))
+
+    stored = claims(dimension.where("is_current"), "known", F.lit(0), F.unix_date("valid_from"))
+    both = stored.union(claims(updates, "known", F.lit(1), F.col("seq"))).unionByName(
+        claims(export, "exported", F.col("seq")), allowMissingColumns=True
+    )
+    sides = ("known", "exported")
+    latest = both.groupBy(*hashed_key(key)).agg(*(F.max(side).alias(side) for side in sides))
+    known, exported = (F.col(side).dropFields("rank") for side in sides)
+    finding = F.when(known.isNull(), NEW).when(exported.isNull(), REMOVED).otherwise(CHANGED)
+    return latest.where(~known.eqNullSafe(exported)).select(
+        *names(key),
+        finding.alias("finding"),
+        *(F.col(side)[name].alias(f"{side}_{name}") for name in tracked for side in sides),
+    )
+
+
 def apply_decisions(
     dimension: DataFrame, decisions: DataFrame, key: Names, run_time: datetime | str
 ) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.csv_lines import convert, field_text, split_fields
 from orderlake.functions.order_rules import is_corrupt
-from orderlake.schemas import CORRUPT_RECORD, NUMBER, ORDER_FEED, TIME
+from orderlake.schemas import CORRUPT_RECORD, NUMBER, ORDER_FEED, TEXT, TIME
 
 RECOVERED = "RECOVERED"
 
@@ -64,3 +64,9 @@ def reread_corrupt(
         .withColumns(values)
         .select(*bronze.columns, "outcome")
     )
+
+
+def recovered_rows(reread: DataFrame) -> DataFrame:
+    """The RECOVERED rows of `reread_corrupt` as sound bronze rows, with their original lineage."""
+    recovered = reread.where(F.col("outcome") == RECOVERED).drop("outcome")
+    return recovered.withColumn(CORRUPT_RECORD, F.lit(None).cast(TEXT))

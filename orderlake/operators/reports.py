@@ -12,11 +12,13 @@ from orderlake.functions.columns import hashed_key, record
 from orderlake.functions.dates import date_literal, month_number, month_of
 from orderlake.functions.numbers import is_finite, to_money, total
 from orderlake.functions.order_rules import CANCELLED, PENDING, is_completed, is_sale
+from orderlake.operators.joins import lookup_join
 from orderlake.operators.latest import latest_orders, version_ranking
 from orderlake.operators.marts import sales, sales_totals
 from orderlake.operators.ranks import with_predecessor
 from orderlake.operators.series import Calendar, revenue_series
 from orderlake.schemas import INGESTION_DATE
+from orderlake.sources.scratch import materialize
 
 
 def revenue_trend(orders: DataFrame, calendar: Calendar) -> DataFrame:
@@ -209,6 +211,34 @@ def revenue_change(before: DataFrame, after: DataFrame) -> DataFrame:
     return both.groupBy(*group).agg(*(total(name).alias(name) for name in both.columns[2:]))
 
 
+def revenue_impact(loaded: DataFrame, offered: DataFrame) -> DataFrame:
+    """The days and regions whose sales would change if the `offered` versions joined the `loaded`.
+
+    Only the orders that are offered are ranked, once with the new versions and once without.
+    """
+    facts = ["order_amount", "order_status", "region", "_dq_amount_valid"]
+    version = F.struct(*dict.fromkeys([*version_ranking(loaded), *facts]))
+    rivals = lookup_join(loaded, materialize(offered.select("order_id").distinct()), "order_id")
+    winners = (
+        rivals.withColumn("is_loaded", F.lit(True))
+        .unionByName(offered, allowMissingColumns=True)
+        .groupBy(*hashed_key("order_id"))
+        .agg(
+            F.max(F.when(F.col("is_loaded"), version)).withField("sign", F.lit(-1)).alias("before"),
+            F.max(version).withField("sign", F.lit(1)).alias("after"),
+        )
+    )
+    return (
+        sales(winners.select(F.inline(F.array("before", "after"))))
+        .groupBy("order_date", "region")
+        .agg(
+            F.sum(F.col("revenue") * F.col("sign")).cast("double").alias("revenue_change"),
+            F.sum("sign").alias("orders_change"),
+        )
+        .where((F.col("revenue_change") != 0) | (F.col("orders_change") != 0))
+    )
+
+
 def status_transitions(silver: DataFrame) -> DataFrame:
     """How orders change status from one load to the next, and how many days that takes."""
     state = ["order_status", "order_date", INGESTION_DATE]

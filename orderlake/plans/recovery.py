@@ -11,9 +11,9 @@ from orderlake.operators.recovery import (
     KNOWN_SEPARATORS,
     KNOWN_TIME_FORMATS,
     RECOVERED,
+    recovered_rows,
     reread_corrupt,
 )
-from orderlake.schemas import CORRUPT_RECORD, TEXT
 from orderlake.sources.parquet import redo_dates
 from orderlake.sources.scratch import materialized
 
@@ -45,10 +45,8 @@ def run_recovery(
     with materialized(reread_corrupt(bronze, time_formats, separators)) as lines:
         outcomes = dict(lines.groupBy("outcome").count().collect())
         log.info("Corrupt lines by outcome: %s", outcomes)
-        is_recovered = F.col("outcome") == RECOVERED
-        orders = lines.where(is_recovered).withColumn(CORRUPT_RECORD, F.lit(None).cast(TEXT))
         return RecoveryReport(
             outcomes,
-            redo_dates(orders.drop("outcome"), recovered_path, source=bronze),
-            redo_dates(lines.where(~is_recovered), quarantine_path, source=bronze),
+            redo_dates(recovered_rows(lines), recovered_path, source=bronze),
+            redo_dates(lines.where(F.col("outcome") != RECOVERED), quarantine_path, source=bronze),
         )

@@ -10,6 +10,7 @@ from orderlake.errors import CriticalCheckFailed
 from orderlake.functions.numbers import total
 from orderlake.operators import marts, reports
 from orderlake.operators.cleaning import clean_orders
+from orderlake.operators.recovery import recovered_rows, reread_corrupt
 from orderlake.operators.series import ingestion_calendar
 from orderlake.plans.gold import CUSTOMER_SUMMARY, DAILY_REVENUE, run_gold
 from orderlake.plans.incremental import DailyRevenue
@@ -115,6 +116,13 @@ def gold_revenue_restatements(
     return reports.restatements(load(spark, data_dir, "silver_orders"), closing_day)
 
 
+def gold_recovery_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How daily revenue would change if the orders in bronze's corrupt lines were loaded too."""
+    bronze = load(spark, data_dir, "bronze_orders")
+    recovered = materialize(reread_corrupt(bronze))
+    return reports.revenue_impact(clean_orders(bronze), clean_orders(recovered_rows(recovered)))
+
+
 def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How orders change status between loads, and how long that takes."""
     return reports.status_transitions(load(spark, data_dir, "silver_orders"))

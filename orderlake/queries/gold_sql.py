@@ -1,6 +1,6 @@
 """What the queries in `gold` return, as SQL."""
 
-from orderlake.queries.bronze_sql import PARSED_LINES
+from orderlake.queries.bronze_sql import PARSED_LINES, REREAD_LINES
 from orderlake.queries.shared_sql import (
     CENTS,
     CLEAN,
@@ -248,3 +248,15 @@ SELECT coalesce(b.order_date, a.order_date) AS order_date, coalesce(b.region, a.
        coalesce(a.total_revenue, 0) AS revenue_after, coalesce(a.total_orders, 0) AS orders_after
 FROM b FULL JOIN a
   ON b.order_date IS NOT DISTINCT FROM a.order_date AND b.region IS NOT DISTINCT FROM a.region"""
+
+RECOVERY_IMPACT = f"""
+WITH mended AS (
+    FROM bronze_orders UNION ALL BY NAME FROM ({REREAD_LINES}) WHERE outcome = 'RECOVERED'),
+signed AS (
+    (WITH {CLEAN}, {orders_of("clean")} SELECT order_date, region, cents, -1 AS sign FROM sales)
+    UNION ALL
+    (WITH {CLEAN.replace("bronze_orders", "mended")}, {orders_of("clean")}
+     SELECT order_date, region, cents, 1 FROM sales))
+SELECT order_date, region, sum(cents * sign) / 100 AS revenue_change,
+       sum(sign)::BIGINT AS orders_change
+FROM signed GROUP BY ALL HAVING revenue_change <> 0 OR orders_change <> 0"""

@@ -48,6 +48,12 @@ def scd2_snapshot_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_snapshot_merge(spark, *inputs, output, KEY, TRACKED, day, RUN_TIME).dimension
 
 
+def scd2_missed_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customers whose full export shows a change that the feed of updates never delivered."""
+    tables = ("dim_customer", "customer_updates", "customer_snapshot")
+    return history.missed_changes(*(load(spark, data_dir, name) for name in tables), KEY, TRACKED)
+
+
 def scd2_replay_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dimension after merging the updates of each effective date in turn."""
     return _merge(spark, data_dir, effective_date=None).drop(history.UPDATED_AT)

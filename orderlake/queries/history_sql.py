@@ -72,6 +72,25 @@ UNION ALL
 SELECT customer_id, customer_name, city, segment, day, {OPEN_END}, true, {RUN_TIME}
 FROM accepted WHERE _change_type <> 'REMOVED'"""
 
+MISSED_CHANGES = """
+WITH known AS (
+    SELECT customer_id, customer_name, city
+    FROM (FROM customer_updates UNION ALL BY NAME FROM dim_customer WHERE is_current)
+    WHERE customer_id IS NOT NULL
+    QUALIFY 1 = row_number() OVER (PARTITION BY customer_id ORDER BY seq DESC NULLS LAST,
+        valid_from DESC, customer_name DESC NULLS LAST, city DESC NULLS LAST)),
+exported AS (
+    FROM customer_snapshot WHERE customer_id IS NOT NULL
+    QUALIFY 1 = row_number() OVER (PARTITION BY customer_id ORDER BY seq DESC))
+SELECT customer_id,
+       CASE WHEN k.customer_id IS NULL THEN 'NEW' WHEN e.customer_id IS NULL THEN 'REMOVED'
+            ELSE 'CHANGED' END AS finding,
+       k.customer_name AS known_customer_name, e.customer_name AS exported_customer_name,
+       k.city AS known_city, e.city AS exported_city
+FROM known k FULL JOIN exported e USING (customer_id)
+WHERE k.customer_id IS DISTINCT FROM e.customer_id OR k.city IS DISTINCT FROM e.city
+   OR k.customer_name IS DISTINCT FROM e.customer_name"""
+
 # The recursion applies each customer's updates one by one; `held` is the last accepted update.
 REPLAYED_DIMENSION = f"""
 WITH RECURSIVE steps AS (

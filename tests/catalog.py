@@ -49,6 +49,7 @@ EXACT = {
     gold.gold_cohort_retention: gold_sql.COHORT_RETENTION,
     gold.gold_reconciliation: gold_sql.RECONCILIATION,
     gold.gold_revenue_restatements: gold_sql.RESTATEMENTS,
+    gold.gold_recovery_impact: gold_sql.RECOVERY_IMPACT,
     gold.order_status_transitions: gold_sql.STATUS_TRANSITIONS,
     gold.medallion_end_to_end: gold_sql.REVENUE_OF_LANDED_FILES,
     gold.medallion_resume: gold_sql.CUSTOMERS_AFTER_CATCH_UP,
@@ -57,6 +58,7 @@ EXACT = {
     history.scd2_classify: history_sql.CLASSIFIED_UPDATES,
     history.scd2_merge: history_sql.MERGED_DIMENSION,
     history.scd2_snapshot_merge: history_sql.DIMENSION_AFTER_SNAPSHOT,
+    history.scd2_missed_changes: history_sql.MISSED_CHANGES,
     history.scd2_replay_batches: history_sql.REPLAYED_DIMENSION,
     history.scd2_backdated_updates: history_sql.SPLICED_DIMENSION,
     history.scd2_history_repair: history_sql.REPAIRED_DIMENSION,
