@@ -49,4 +49,5 @@ def hashed_key(key: Names) -> list[Column]:
 
 def key_digest(schema: StructType, key: Names) -> Column:
     """A 64-bit hash of the key under its types in `schema`, so that it agrees between tables."""
-    return F.xxhash64(*(F.col(name).try_cast(schema[name].dataType) for name in names(key)))
+    types = schema.toNullable()
+    return F.xxhash64(*(F.col(name).try_cast(types[name].dataType) for name in names(key)))

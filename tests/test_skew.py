@@ -17,6 +17,7 @@ from orderlake.operators.ranks import (
 from orderlake.operators.skew import HotKeys
 from orderlake.operators.timeline import as_of_join
 from orderlake.queries import bronze, gold, history, quality, silver, streams
+from orderlake.sources.scratch import materialize
 from tests.catalog import EXACT
 from tests.helpers import assert_matches_sql, rows
 
@@ -77,6 +78,12 @@ def test_a_salted_join_matches_every_fact_once_also_across_key_types(spark, fact
     assert list(found.id) == list(range(SIZE)) and found.x.equals(found.key)
 
 
+def test_a_hot_struct_key_matches_its_stored_form(facts):
+    keyed = facts.select("id", F.struct("key").alias("key"))
+    found = collect_spread(lookup_join(keyed, materialize(keyed.select("key").distinct()), "key"))
+    assert list(found.id) == list(range(SIZE))
+
+
 def test_an_as_of_join_spreads_a_key_whose_facts_all_fall_on_one_day(facts):
     dimension = facts.select("key", F.col("day").alias("valid_from"), F.lit("Lund").alias("city"))
     dimension = dimension.withColumn("valid_to", F.date_add("valid_from", 1))
