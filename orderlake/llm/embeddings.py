@@ -14,7 +14,7 @@ from orderlake.llm.binary_codes import HammingIndex, fit_index, unit_rows
 from orderlake.llm.components import connected_components, smallest_reachable
 from orderlake.llm.samples import DRAW, sample_rows
 from orderlake.llm.texts import offsets, owners, places
-from orderlake.llm.tiles import self_pairs, tiles
+from orderlake.llm.tiles import gather_tiles, seats, self_pairs
 from orderlake.operators.joins import salted_join
 from orderlake.sources.scratch import materialize
 
@@ -116,20 +116,19 @@ def _search(
     width = F.size("embedding").alias("width")
     coded = materialize(distinct.select("number", "label", width, keys))
     entries = coded.select("*", F.posexplode("keys").alias("table", "key")).select(
-        "number", F.struct("label", "width", "table", "key").alias("bucket")
+        F.col("number").alias("id"), F.struct("label", "width", "table", "key").alias("bucket")
     )
     counts = entries.groupBy("bucket").agg(F.count("*").alias("size"))
     sizes = materialize(counts.where(F.col("size") > 1))
-    shared = salted_join(entries, sizes.select("bucket"), "bucket")
+    seated = seats(entries, sizes, self_pairs(sizes), block_rows).withColumnRenamed("id", "number")
     member = record(
         id=F.col("number"),
         rows=F.col("rows"),
         vector=F.col("embedding"),
         earlier_keys=F.slice("keys", 1, F.col("bucket.table")),
     )
-    members = shared.join(coded.select("number", "keys"), "number").join(distinct, "number")
-    members = members.select("bucket", member.alias("member"))
-    work = tiles(members, sizes, self_pairs(sizes), block_rows)
+    members = seated.join(coded.select("number", "keys"), "number").join(distinct, "number")
+    work = gather_tiles(members, member)
     rerank = partial(_rerank, threshold=threshold)
     return materialize(work.mapInArrow(rerank, "node long, links long, parent long"))
 

@@ -20,7 +20,7 @@ from orderlake.functions.columns import record
 from orderlake.llm.components import LINKS, connected_components, spanning_links
 from orderlake.llm.rows import ROW, enclose, release
 from orderlake.llm.texts import byte_sizes, flat_bytes, offsets, owners, per_text, places, spans
-from orderlake.llm.tiles import self_pairs, tiles
+from orderlake.llm.tiles import gather_tiles, seats, self_pairs
 from orderlake.operators.joins import salted_join
 from orderlake.operators.latest import keep_latest
 from orderlake.sources.scratch import materialize
@@ -106,13 +106,12 @@ def linked_fingerprints(distinct: DataFrame, max_distance: int, block_rows: int)
         for low, high in zip(cuts, cuts[1:])
     ]
     members = distinct.select(
-        F.explode(F.array(*segments)).alias("bucket"),
-        record(id=F.col("fingerprint")).alias("member"),
+        F.explode(F.array(*segments)).alias("bucket"), F.col("fingerprint").alias("id")
     )
     sizes = materialize(members.groupBy("bucket").agg(F.count("*").alias("size")))
     pairs = self_pairs(sizes).unionByName(_one_bit_apart(sizes))
-    verify = partial(_verify_tiles, max_distance=max_distance)
-    return tiles(members, sizes, pairs, block_rows).mapInArrow(verify, LINKS)
+    tiles = gather_tiles(seats(members, sizes, pairs, block_rows), F.col("id"))
+    return tiles.mapInArrow(partial(_verify_tiles, max_distance=max_distance), LINKS)
 
 
 def _document() -> Column:
@@ -172,7 +171,7 @@ def _verify_tiles(batches: Iterator[pa.RecordBatch], max_distance: int) -> Itera
 def _close_pairs(batch: pa.RecordBatch, max_distance: int) -> Iterator[tuple[np.ndarray, ...]]:
     """Compare each left fingerprint with the right ones of its tile, many tiles at a time."""
     sides = batch["left"], pc.coalesce(batch["right"], batch["left"])
-    left, right = (side.flatten().field("id").to_numpy() for side in sides)
+    left, right = (side.flatten().to_numpy() for side in sides)
     left_sizes, right_sizes = (side.value_lengths().to_numpy() for side in sides)
     tile = owners(left_sizes)
     partners, first_partner = right_sizes[tile], offsets(right_sizes)[tile]

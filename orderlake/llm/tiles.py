@@ -7,6 +7,7 @@ exactly one tile, but no row is made for a pair: a task compares a tile in memor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.functions.columns import record
 from orderlake.operators.joins import lookup_join
 from orderlake.session import shuffle_partitions
 
@@ -19,21 +20,19 @@ def self_pairs(sizes: DataFrame) -> DataFrame:
     )
 
 
-def tiles(members: DataFrame, sizes: DataFrame, pairs: DataFrame, block_rows: int) -> DataFrame:
-    """The tiles for `pairs` of buckets, as lists of members `left` and `right`.
+def seats(members: DataFrame, sizes: DataFrame, pairs: DataFrame, block_rows: int) -> DataFrame:
+    """Each member once for every `tile` that it takes part in, with its side `is_right`.
 
-    `members` has a `bucket` and a struct `member` with a unique `id`. `sizes` is a stored table of
-    each `bucket` and its `size`, and `pairs` has these two for a `left_` and a `right_` bucket.
-    Where a block meets itself, `right` is null.
+    `members` has a `bucket` and an `id`. `sizes` is a stored table of each `bucket` and its `size`,
+    and `pairs` has these two for the `left_` and `right_` buckets that are to be compared.
     """
 
     def block_count(size: str) -> Column:
         return F.ceil(F.col(size) / block_rows)
 
     crowded = sizes.where(F.col("size") > block_rows)
-    block = F.pmod(F.xxhash64("member.id"), F.coalesce(block_count("size"), F.lit(1)))
+    block = F.pmod(F.xxhash64("id"), F.coalesce(block_count("size"), F.lit(1)))
     placed = lookup_join(members, crowded, "bucket", "left").withColumn("block", block)
-    blocks = placed.groupBy("bucket", "block").agg(F.collect_list("member").alias("members"))
 
     within = F.col("left_bucket") == F.col("right_bucket")
     left_blocks = F.sequence(F.lit(0), block_count("left_size") - 1)
@@ -42,14 +41,29 @@ def tiles(members: DataFrame, sizes: DataFrame, pairs: DataFrame, block_rows: in
     )
     grid = pairs.withColumn("left_block", F.explode(left_blocks))
     grid = grid.withColumn("right_block", F.explode(right_blocks))
-    for side in ("left", "right"):
-        key = [f"{side}_bucket", f"{side}_block"]
-        grid = grid.join(blocks.toDF(*key, side), key)
+    same_block = within & (F.col("left_block") == F.col("right_block"))
+    left, right = (
+        record(bucket=F.col(f"{side}_bucket"), block=F.col(f"{side}_block"))
+        for side in ("left", "right")
+    )
+    tiles = grid.select(record(left=left, right=F.when(~same_block, right)).alias("tile"))
+    sides = tiles.select("tile", F.posexplode(F.array("tile.left", "tile.right")))
+    wanted = sides.select("tile", "col.*", (F.col("pos") == 1).alias("is_right"))
+    return placed.join(wanted, ["bucket", "block"])
+
+
+def gather_tiles(seated: DataFrame, member: Column) -> DataFrame:
+    """One row per tile, with lists of `member` as `left` and `right`.
 
+    Where a block meets itself, `right` is null.
+    """
     # A tile is small in bytes and large in work, so its partitions must not be merged by size.
-    spread = grid.repartition(
-        shuffle_partitions(members.sparkSession),
-        F.xxhash64("left_bucket", "left_block", "right_bucket", "right_block"),
+    tasks = shuffle_partitions(seated.sparkSession)
+    spread = seated.select("tile", "is_right", member.alias("member")).repartition(tasks, "tile")
+    left, right = (
+        F.collect_list(F.when(F.col("is_right") == side, F.col("member"))) for side in (False, True)
     )
-    same_block = within & (F.col("left_block") == F.col("right_block"))
-    return spread.select("left", F.when(~same_block, F.col("right")).alias("right"))
+    tiles = spread.groupBy("tile").agg(
+        left.alias("left"), F.when(F.isnotnull("tile.right"), right).alias("right")
+    )
+    return tiles.where((F.size("left") > 0) & (F.isnull("right") | (F.size("right") > 0)))
