@@ -16,15 +16,14 @@ from orderlake.operators.latest import version_ranking
 from orderlake.operators.recovery import KNOWN_SEPARATORS, KNOWN_TIME_FORMATS
 from orderlake.plans.bronze import run_bronze
 from orderlake.plans.dimension import run_merge, run_snapshot_merge
-from orderlake.plans.gate import table_checks
+from orderlake.plans.gate import check_table
 from orderlake.plans.gold import check_gold, run_gold
 from orderlake.plans.incremental import CustomerSummary, DailyRevenue, OrderActivity
 from orderlake.plans.medallion import Lakehouse, run_medallion, withdraw_files
 from orderlake.plans.recovery import run_recovery
 from orderlake.plans.scheduled import run_scheduled_load
 from orderlake.plans.silver import load_quarantine, load_silver
-from orderlake.quality.batches import run_batch_checks
-from orderlake.quality.checks import DRIFT_THRESHOLD_PCT, enforce, run_checks
+from orderlake.quality.checks import DRIFT_THRESHOLD_PCT, enforce
 from orderlake.queries.catalog import all_queries, purpose
 from orderlake.schemas import LINEAGE, ORDER_FEED, landed
 from orderlake.session import build_session
@@ -54,7 +53,7 @@ def bronze(spark: SparkSession, args: argparse.Namespace) -> None:
 def load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load new landed files once, and clean the date of the run into silver."""
     paths = (args.source_path, args.bronze_path, args.silver_path, args.progress_path)
-    run_scheduled_load(spark, *paths, args.source_system, args.run_time)
+    run_scheduled_load(spark, *paths, args.source_system, args.run_time, args.time_formats)
 
 
 def recover(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -96,17 +95,24 @@ def snapshot(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def check(spark: SparkSession, args: argparse.Namespace) -> None:
     """Check any stored table. Tables of the three layers need no options."""
-    table = spark.read.parquet(args.table_path)
-    allowed = args.allowed and {column: values for column, *values in args.allowed}
-    checks = table_checks(table.columns, args.key, args.mandatory, allowed, args.drift_threshold)
-    report = (run_batch_checks if args.per_date else run_checks)(table, args.name, checks)
+    report = check_table(
+        spark,
+        args.table_path,
+        args.name,
+        args.per_date,
+        key=args.key,
+        mandatory=args.mandatory,
+        allowed=args.allowed and {column: values for column, *values in args.allowed},
+        threshold_pct=args.drift_threshold,
+    )
     enforce(create_table(report, args.report_path) if args.report_path else report)
 
 
 def medallion(spark: SparkSession, args: argparse.Namespace) -> None:
     """Take new landed files through bronze and silver to gold."""
     lakehouse = Lakehouse.under(args.lakehouse_path)
-    run_medallion(spark, args.source_path, lakehouse, args.source_system, args.run_time)
+    stamp = (args.source_system, args.run_time)
+    run_medallion(spark, args.source_path, lakehouse, *stamp, time_formats=args.time_formats)
 
 
 def withdraw(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -155,14 +161,17 @@ def build_parser() -> argparse.ArgumentParser:
         sub.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
         return sub.add_argument
 
-    option = add(bronze, "source_path", "bronze_path")
-    option("--source-system", required=True)
+    def add_loading(command: Command, *paths: str) -> Callable[..., argparse.Action]:
+        option = add(command, "source_path", *paths)
+        option("--source-system", required=True)
+        option("--time-formats", nargs="+", default=STRICT_TIME_FORMATS, metavar="FORMAT")
+        return option
+
+    option = add_loading(bronze, "bronze_path")
     option("--by-name", action="store_true", help="accept any layout that names order_id")
     option("--progress-path", help="remember the loaded files here, and load each only once")
-    option("--time-formats", nargs="+", default=STRICT_TIME_FORMATS, metavar="FORMAT")
 
-    option = add(load, "source_path", "bronze_path", "silver_path", "progress_path")
-    option("--source-system", required=True)
+    add_loading(load, "bronze_path", "silver_path", "progress_path")
 
     option = add(recover, "bronze_path", "recovered_path", "quarantine_path")
     option("--time-formats", nargs="+", default=KNOWN_TIME_FORMATS, metavar="FORMAT")
@@ -197,8 +206,7 @@ def build_parser() -> argparse.ArgumentParser:
     option("--drift-threshold", type=float, default=DRIFT_THRESHOLD_PCT, metavar="PERCENT")
     option("--report-path", help="a new folder for the results, written even if checks fail")
 
-    option = add(medallion, "source_path", "lakehouse_path")
-    option("--source-system", required=True)
+    add_loading(medallion, "lakehouse_path")
 
     option = add(withdraw, "lakehouse_path")
     option("--files", nargs="+", required=True, help="the files, as _source_file names them")

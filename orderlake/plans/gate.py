@@ -3,11 +3,12 @@
 import logging
 from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.functions.order_rules import MANDATORY_KEYS, ORDER_STATUSES
 from orderlake.operators.joins import lookup_join
+from orderlake.quality.batches import run_batch_checks
 from orderlake.quality.checks import (
     DRIFT_THRESHOLD_PCT,
     Check,
@@ -16,6 +17,7 @@ from orderlake.quality.checks import (
     NotEmpty,
     RowCountDrift,
     ValidValues,
+    run_checks,
 )
 from orderlake.quality.monitors import BATCH, PASS, STOP, batch_outcomes
 from orderlake.schemas import BRONZE_ORDERS, INGESTION_DATE
@@ -74,6 +76,15 @@ def table_checks(
     ]
 
 
+def check_table(
+    spark: SparkSession, path: str, name: str, per_date: bool = False, **suite
+) -> DataFrame:
+    """The report of `table_checks(**suite)` on a stored table, as a whole or for each date."""
+    table = spark.read.parquet(path)
+    run = run_batch_checks if per_date else run_checks
+    return run(table, name, table_checks(table.columns, **suite))
+
+
 def release_batches(bronze: DataFrame, released_path: str) -> DataFrame:
     """Publish the batches without a critical failure, and return the outcome of every batch.
 

@@ -1,11 +1,13 @@
 """The scheduled load: new files go to bronze, and the date of the run is cleaned into silver."""
 
 import logging
+from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import SparkSession
 
 from orderlake.errors import EmptyBatch
+from orderlake.functions.csv_lines import STRICT_TIME_FORMATS
 from orderlake.plans.silver import SilverReport, load_silver
 from orderlake.schemas import ORDER_FEED, landed
 from orderlake.sources.files import matching_names, write_note
@@ -24,6 +26,7 @@ def run_scheduled_load(
     progress_path: str,
     source_system: str,
     run_time: datetime | str,
+    time_formats: Sequence[str] = STRICT_TIME_FORMATS,
 ) -> dict[date, SilverReport]:
     """Load the files that no run has loaded, and return a report for each silver date written.
 
@@ -31,7 +34,7 @@ def run_scheduled_load(
     the next one, under its own run time. A run without clean rows is logged and holds up no other.
     """
     paths = (landing_path, bronze_path, progress_path)
-    run_available(ingest_writer(spark, *paths, source_system, run_time))
+    run_available(ingest_writer(spark, *paths, source_system, run_time, time_formats=time_formats))
 
     cleaned = f"{progress_path}/cleaned"
     waiting = load_times(spark, progress_path, without=matching_names(spark, f"{cleaned}/*"))

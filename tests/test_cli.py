@@ -59,6 +59,18 @@ def test_any_table_is_checked_by_its_own_key_or_by_the_given_one(tmp_path):
     assert run("check", write_table(tmp_path, "damaged", resent * 2, SILVER_ORDERS)) == 1
 
 
+def test_a_feed_with_iso_times_is_loaded_and_a_bad_file_withdrawn(spark, tmp_path):
+    landing, lake = tmp_path / "landing", tmp_path / "lake"
+    for name, amount in (("good.csv", "5"), ("bad.csv", "500")):
+        write_csv(landing, name, HEADER, line("O1", amount).replace("01 09", "01T09"))
+    options = ["--source-system", "shop", "--time-formats", "yyyy-MM-dd'T'HH:mm:ss"]
+
+    assert run("medallion", landing, lake, *options) == 0
+    assert run("withdraw", lake, "--files", "bad.csv") == 0
+    revenue = spark.read.parquet(f"{lake}/gold/daily_revenue_by_region")
+    assert rows(revenue, "total_revenue") == [(5.0,)]
+
+
 def test_a_live_table_follows_the_files_that_land(spark, tmp_path):
     landing, bronze, progress, state, published = (tmp_path / name for name in "abcde")
     for name, lines in (("a.csv", [line("O1")]), ("b.csv", [line("O1", "12"), line("O2")])):
