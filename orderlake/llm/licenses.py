@@ -6,7 +6,7 @@ The model is a literal in the plan, so a scan shuffles nothing and starts no Pyt
 """
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.ml.classification import LogisticRegression
@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from orderlake.functions.columns import record
 from orderlake.llm.license_texts import NEAR_MISSES, TEMPLATES
-from orderlake.llm.rows import enclose, release
+from orderlake.llm.rows import with_fields
 from orderlake.llm.samples import sample_rows
 from orderlake.sources.literals import literal_table
 from orderlake.sources.scratch import materialize
@@ -139,17 +139,18 @@ def scan_licenses(
             probability=finding["probability"], early=-finding["paragraph"], name=finding["family"]
         )
 
+    def summarise(findings: Column) -> Column:
+        confirmed = F.filter(findings, lambda finding: finding["confirmed"])
+        return record(
+            findings=findings,
+            licenses=F.array_sort(F.array_distinct(confirmed["family"])),
+            license=F.coalesce(F.array_max(F.transform(confirmed, rank))["name"], F.lit(UNKNOWN)),
+        )
+
     paragraphs = F.transform(F.split(F.coalesce("text", F.lit("")), PARAGRAPH_BREAK), _words)
     weighed = F.transform(F.transform(paragraphs, lambda words: model.known_ngrams(words)), weigh)
     likely = F.filter(weighed, lambda paragraph: paragraph["chances"][0] < max_unknown)
-    scanned = enclose(docs, findings=F.transform(likely, choose))
-    confirmed = F.filter("findings", lambda finding: finding["confirmed"])
-    return release(
-        scanned,
-        "findings",
-        licenses=F.array_sort(F.array_distinct(confirmed["family"])),
-        license=F.coalesce(F.array_max(F.transform(confirmed, rank))["name"], F.lit(UNKNOWN)),
-    )
+    return with_fields(docs, _let(F.transform(likely, choose), summarise))
 
 
 def _literal(value: list | dict, data_type: str) -> Column:
@@ -157,7 +158,7 @@ def _literal(value: list | dict, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
-def _let(value: Column, body) -> Column:
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)`, with `value` computed once however often `body` uses it."""
     return F.transform(F.array(value), body)[0]
 

@@ -1,5 +1,7 @@
 """Keeping the working columns of an operator apart from the columns of its caller."""
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +26,7 @@ def release(enclosed: DataFrame, *kept: str, **computed: Column) -> DataFrame:
 
 def with_fields(table: DataFrame, result: Column) -> DataFrame:
     """Add the fields of the struct `result` as columns. The struct is computed once."""
-    enclosed = enclose(table, result=result)
-    names = enclosed.schema["result"].dataType.names
-    return release(enclosed, **{name: F.col("result")[name] for name in names})
+    unique = f"result_{uuid.uuid4().hex}"
+    extended = table.withColumn(unique, result)
+    names = extended.schema[unique].dataType.names
+    return extended.withColumns({name: F.col(unique)[name] for name in names}).drop(unique)

@@ -64,6 +64,7 @@ def test_odd_texts_have_no_findings_and_the_scan_is_one_native_pass(spark, model
     assert all((row["license"], row["findings"]) == (UNKNOWN, []) for row in result)
     assert_clashing_columns_survive(result)
     assert "Python" not in plan and "Exchange" not in plan
+    assert plan.count("regexp_extract_all") == 1
 
 
 def test_own_families_can_be_learned_without_any_document(spark):

@@ -62,8 +62,13 @@ def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):
     ],
     ids=["quality", "language"],
 )
-def test_held_out_accuracy(spark, medium_dir, query, fold, folds, table, truth, guess):
-    result = query(spark, medium_dir).toPandas()
+def test_held_out_rows_are_predicted_from_their_text_alone(
+    spark, medium_dir, capsys, query, fold, folds, table, truth, guess
+):
+    (predictions := query(spark, medium_dir)).explain()
+    assert "ReadSchema: struct<doc_id:bigint,text:string>" in capsys.readouterr().out
+
+    result = predictions.toPandas()
     in_fold = [zlib.crc32(str(doc_id).encode()) % folds == fold for doc_id in result.doc_id]
     held_out = result[in_fold].merge(pd.read_parquet(table_path(medium_dir, table)), on="doc_id")
     assert result.held_out.tolist() == in_fold
