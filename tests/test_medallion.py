@@ -90,6 +90,7 @@ def test_a_load_of_only_corrupt_lines_gives_empty_gold_tables(spark, tmp_path, l
 def test_a_halved_feed_and_a_new_status_raise_alerts_and_stop_nothing(spark, lakehouse, caplog):
     feed = [order(1, "O1"), order(2, "O2"), order(3, "O3", day=2, order_status="held")]
     catch_up(bronze_frame(spark, *feed[:2]), lakehouse, RUN_TIME)
+    caplog.clear()
     with caplog.at_level(logging.WARNING, "orderlake"):
         gold = catch_up(bronze_frame(spark, *feed), lakehouse, RUN_TIME)
 
