@@ -15,9 +15,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderlake.functions.columns import all_of, record
+from orderlake.session import shuffle_partitions
 from orderlake.sources.files import qualified
 
 
+def default_bucket_count(spark: SparkSession) -> int:
+    """The number of shuffle partitions. One machine gets no more buckets than it has cores.
+
+    Unlike shuffle partitions, small buckets are never merged: each costs a task and a file.
+    """
+    context, count = spark.sparkContext, shuffle_partitions(spark)
+    return min(count, context.defaultParallelism) if context.master.startswith("local") else count
+
+
 @dataclass(frozen=True)
 class Buckets:
     """Rows dealt into `count` buckets by a hash of `columns`. A table keeps its count for good."""

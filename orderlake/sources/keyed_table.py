@@ -8,8 +8,7 @@ from pyspark.sql.types import StructField, StructType
 
 from orderlake.functions.columns import Names, key_digest, names
 from orderlake.schemas import FLAG, WHOLE, fields
-from orderlake.session import shuffle_partitions
-from orderlake.sources.buckets import Buckets
+from orderlake.sources.buckets import Buckets, default_bucket_count
 from orderlake.sources.files import partition_values, read_note, write_note
 from orderlake.sources.literals import empty_table
 from orderlake.sources.parquet import read_table
@@ -56,7 +55,7 @@ class KeyedTable:
 
     All folders have the same buckets, so the table is never shuffled: not to meet a batch, not
     to be read and not to be compacted. Buckets go by `group`, which is the key or its first
-    columns. Their number is that of the shuffle partitions when the table is first written.
+    columns. Their number is the `default_bucket_count` when the table is first written.
     """
 
     def __init__(
@@ -142,7 +141,7 @@ class KeyedTable:
     def _buckets(self) -> Buckets:
         if self._bucket_count is None:
             commit = self._last_commit()
-            self._bucket_count = commit["buckets"] if commit else shuffle_partitions(self.spark)
+            self._bucket_count = commit["buckets"] if commit else default_bucket_count(self.spark)
         return Buckets([_HASH, *self.group], self._bucket_count)
 
     def _hashed(self, rows: DataFrame) -> DataFrame:

@@ -22,8 +22,7 @@ from orderlake.schemas import (
     fields,
     subset,
 )
-from orderlake.session import shuffle_partitions
-from orderlake.sources.buckets import Buckets
+from orderlake.sources.buckets import Buckets, default_bucket_count
 from orderlake.sources.files import read_note, write_note
 from orderlake.sources.parquet import dates_in, stored_dates
 from orderlake.sources.scratch import materialize, scratch_folder
@@ -70,11 +69,11 @@ def first_occurrence_writer(
     rows, and `dropDuplicates` on a stream sends every copy of a row to the same task.
 
     The output is bucketed by a hash of the content, so only the batch is shuffled. The first run
-    fixes `bucket_count`, by default at the number of shuffle partitions.
+    fixes `bucket_count`, by default at the `default_bucket_count`.
     """
     spark, layout = bronze.sparkSession, f"{progress_path}/buckets"
     if not read_note(spark, layout):
-        write_note(spark, layout, {"count": bucket_count or shuffle_partitions(spark)})
+        write_note(spark, layout, {"count": bucket_count or default_bucket_count(spark)})
     buckets = Buckets(["_content_hash"], read_note(spark, layout)["count"])
 
     def pass_on(batch: DataFrame, stream: str, number: int) -> None:
@@ -106,7 +105,7 @@ def enrichment_writer(
     spark = orders.sparkSession
     current = current_versions(dimension, "customer_id", _ATTRIBUTES)
     customers = materialize(current.select("customer_id", *_ATTRIBUTES, "is_current"))
-    buckets, small = Buckets(["customer_id"], shuffle_partitions(spark)), is_small(customers)
+    buckets, small = Buckets(["customer_id"], default_bucket_count(spark)), is_small(customers)
     if not small:
         folder = scratch_folder(spark)
         buckets.write(customers, f"{folder}/customers")
