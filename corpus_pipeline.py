@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from orderlake.llm.language import fit_language_model, keep_identified
 from orderlake.llm.line_chunks import remove_repeated_chunks
 from orderlake.llm.queries import mix, pack
-from orderlake.llm.rows import enclose, release
+from orderlake.llm.rows import ROW, enclose, release
 from orderlake.llm.simhash import drop_near_duplicates
 from orderlake.queries.tables import load_as_stored
 from orderlake.sources.scratch import materialize
@@ -26,7 +26,8 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     cut = remove_repeated_chunks(_lend(docs, "doc_id", "text", "n_chars"))
     changed = F.col("removed_lines") > 0
     n_chars = F.when(changed, F.length("text")).otherwise(F.col("n_chars"))
-    return release(cut.where(~changed | F.col("text").rlike(r"\S")), "text", n_chars=n_chars)
+    kept = cut.where(~changed | F.col("text").rlike(r"\S"))
+    return release(kept, "doc_id", "text", n_chars=n_chars)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,7 +37,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat and drop documents to reach the target mix. Copies keep their `doc_id`."""
-    return release(mix(_lend(docs, "doc_id", "source", "n_chars")))
+    columns = ("doc_id", "source", "n_chars")
+    return release(mix(_lend(docs, *columns)), *columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,5 +64,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _lend(docs: DataFrame, *columns: str) -> DataFrame:
-    """Show an operator some `columns`, so that its results replace no column of the caller."""
-    return enclose(docs, **{name: F.col(name) for name in columns})
+    """Take `columns` out of each row for an operator, whose results then replace no others.
+
+    A placeholder keeps their position in the row, so that no text is carried twice.
+    """
+    lent = enclose(docs, **{name: F.col(name) for name in columns})
+    rest = F.col(ROW)
+    for name in columns:
+        rest = rest.withField(name, F.lit(False))
+    return lent.withColumn(ROW, rest)
