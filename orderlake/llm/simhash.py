@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.columns import record
@@ -22,7 +22,6 @@ from orderlake.llm.rows import ROW, enclose, release
 from orderlake.llm.texts import byte_sizes, flat_bytes, offsets, owners, per_text, places, spans
 from orderlake.llm.tiles import gather_tiles, seats, self_pairs
 from orderlake.operators.joins import salted_join
-from orderlake.operators.latest import keep_latest
 from orderlake.sources.scratch import materialize
 
 _SEED = 42
@@ -43,7 +42,10 @@ def near_duplicate_groups(
     Copies are reduced to one fingerprint before the search. A segment that more than `block_rows`
     fingerprints share is verified by several tasks.
     """
-    return _grouped(docs, shingle_words, max_distance, block_rows).select(
+    signed = _signed(docs, shingle_words)
+    rooted = materialize(_rooted(signed, max_distance, block_rows))
+    named = salted_join(rooted.drop("document"), _firsts(rooted), "parent").drop("parent")
+    return salted_join(signed, named, "fingerprint").select(
         "document.doc_id", "fingerprint", F.col("first.doc_id").alias("component_id")
     )
 
@@ -53,11 +55,14 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One whole row of each of the `near_duplicate_groups`: that with the smallest `doc_id`.
 
-    Of rows that share this id, or that all lack one, a hash of the content chooses one.
+    Of rows that share this id, or that all lack one, a hash of the content chooses one. The texts
+    are shuffled once, after each task has dropped its own repeats of a row.
     """
-    grouped = _grouped(docs, shingle_words, max_distance, block_rows)
-    kept = grouped.where(F.col("document") == F.col("first")).select("document")
-    once = keep_latest(enclose(docs, document=_document()), "document", [F.to_json(ROW)])
+    firsts = _firsts(_rooted(_signed(docs, shingle_words), max_distance, block_rows))
+    kept = firsts.select(F.col("first").alias("document"))
+    other_columns = F.xxhash64(F.col(ROW).dropFields("text").cast("string"))
+    place = F.row_number().over(Window.partitionBy("document").orderBy(other_columns))
+    once = enclose(docs, document=_document()).withColumn("place", place).where("place = 1")
     return release(once.join(kept, "document", "semi"))
 
 
@@ -117,25 +122,31 @@ def linked_fingerprints(distinct: DataFrame, max_distance: int, block_rows: int)
 def _document() -> Column:
     """What tells documents apart, and orders them by id with nulls last."""
     doc_id = F.col("doc_id").cast("long")
-    return record(unnamed=doc_id.isNull(), doc_id=doc_id, text_hash=F.xxhash64("text"))
+    key = F.struct(doc_id.isNull(), doc_id, F.xxhash64("text"))
+    # Stored fields are nullable. With any other type, a join would cast the key and shuffle again.
+    return key.cast("struct<unnamed boolean, doc_id long, text_hash long>")
 
 
-def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, block_rows: int) -> DataFrame:
-    """Each `document` with its `fingerprint` and the `first` document of its group."""
+def _signed(docs: DataFrame, shingle_words: int) -> DataFrame:
+    """A stored table of each row's `document` and `fingerprint`."""
     if shingle_words < 1:
         raise ValueError(f"a shingle needs at least one word, not {shingle_words}")
     hashed = per_text(lambda texts: {"value": fingerprints(texts, shingle_words)}, "value long")
-    signed = materialize(
+    return materialize(
         docs.select(_document().alias("document"), hashed["value"].alias("fingerprint"))
     )
-    distinct = materialize(signed.groupBy("fingerprint").agg(F.min("document").alias("own")))
-    roots = connected_components(linked_fingerprints(distinct, max_distance, block_rows))
 
+
+def _rooted(signed: DataFrame, max_distance: int, block_rows: int) -> DataFrame:
+    """Each distinct `fingerprint` with its first `document`, and a `parent` for its group."""
+    distinct = materialize(signed.groupBy("fingerprint").agg(F.min("document").alias("document")))
+    roots = connected_components(linked_fingerprints(distinct, max_distance, block_rows))
     rooted = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-    rooted = materialize(rooted.withColumn("parent", F.coalesce("parent", "fingerprint")))
-    firsts = rooted.groupBy("parent").agg(F.min("own").alias("first"))
-    named = salted_join(rooted.drop("own"), firsts, "parent").drop("parent")
-    return salted_join(signed, named, "fingerprint")
+    return rooted.withColumn("parent", F.coalesce("parent", "fingerprint"))
+
+
+def _firsts(rooted: DataFrame) -> DataFrame:
+    return rooted.groupBy("parent").agg(F.min("document").alias("first"))
 
 
 def _one_bit_apart(sizes: DataFrame) -> DataFrame:

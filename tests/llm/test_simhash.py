@@ -91,5 +91,12 @@ def test_exactly_one_row_of_a_group_stays_despite_repeated_and_null_ids(spark):
     assert_clashing_columns_survive(kept)
 
 
+def test_whole_rows_are_shuffled_once(spark, configure, capsys):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    drop_near_duplicates(documents(spark, ["a", "b"])).explain()
+    above_the_rows = capsys.readouterr().out.partition("LocalTableScan")[0]
+    assert above_the_rows.count("Exchange") == 1
+
+
 def test_no_documents_give_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()
