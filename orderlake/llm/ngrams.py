@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from orderlake.llm.texts import flat_bytes, offsets, run_sums
+from orderlake.llm.texts import flat_bytes, is_one_long_text, offsets, run_sums, summands
 
 _STEP = np.uint32(0x01000193)
 _SPREAD = np.uint32(0x9E3779B1)
@@ -58,6 +58,24 @@ class NgramHasher:
         return 1 << self.bits
 
     def counts(self, texts: pa.Array) -> SparseRows:
+        """How often each whole text has each column. A long text is counted part by part."""
+        if not is_one_long_text(texts):
+            return self._count_at_once(texts)
+        totals = np.zeros(self.width)
+        for sign, part in summands(texts, self._overlap()):
+            found = self._count_at_once(part)
+            totals[found.columns] += sign * found.values
+        columns = np.flatnonzero(totals).astype(np.int32)
+        return SparseRows(np.array([len(columns)]), columns, totals[columns].astype(np.float32))
+
+    def _overlap(self) -> bytes:
+        """A pattern for enough whole words, or else UTF-8 characters, to hold any n-gram."""
+        longest = max(self.char_lengths + self.word_lengths)
+        if self.word_lengths:
+            return rb"[\x00-\x20](?:[^\x00-\x20]++[\x00-\x20]++){%d}" % longest
+        return rb"(?:[^\x80-\xBF][\x80-\xBF]*+){%d}" % longest
+
+    def _count_at_once(self, texts: pa.Array) -> SparseRows:
         space, nothing = pa.scalar(" ", texts.type), pa.scalar("", texts.type)
         cased = pc.utf8_lower(texts) if self.lower else texts
         padded = pc.binary_join_element_wise(space, cased, space, nothing)

@@ -19,7 +19,16 @@ from pyspark.sql import functions as F
 from orderlake.functions.columns import record
 from orderlake.llm.components import LINKS, connected_components, spanning_links
 from orderlake.llm.rows import ROW, enclose, release
-from orderlake.llm.texts import byte_sizes, flat_bytes, offsets, owners, per_text, places, spans
+from orderlake.llm.texts import (
+    byte_sizes,
+    flat_bytes,
+    offsets,
+    owners,
+    per_text,
+    places,
+    spans,
+    summands,
+)
 from orderlake.llm.tiles import gather_tiles, seats, self_pairs
 from orderlake.operators.joins import salted_join
 from orderlake.sources.scratch import materialize
@@ -72,28 +81,9 @@ def fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:
     A shingle is a run of words, with A to Z lowered, joined by spaces. A shorter text is one
     shingle.
     """
-    lists = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(pc.ascii_lower(texts)))
-    joined = pc.binary_join(lists, pa.scalar(" ", texts.type))
-    counts = pc.list_value_length(lists).to_numpy().astype(np.int64)
-    word_sizes = byte_sizes(lists.flatten())
-    word_ends = np.cumsum(word_sizes + 1) - owners(counts) - 1
-
-    shingles = np.where(byte_sizes(joined) > 0, np.maximum(counts - shingle_words + 1, 1), 0)
-    owner = owners(shingles)
-    first = offsets(counts)[owner] + places(shingles)
-    last = first + np.minimum(counts, shingle_words)[owner] - 1
-    ranges = map(slice, (word_ends - word_sizes)[first].tolist(), word_ends[last].tolist())
-    pieces = map(flat_bytes(joined).tobytes().__getitem__, ranges)
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, pieces, repeat(_SEED)), "<u8", len(owner))
-
-    # Counting the values of each byte is eight times less work than counting each bit.
-    bits = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(np.float64)
-    votes = [
-        np.bincount(owner * 256 + byte, minlength=256 * len(texts)).reshape(-1, 256) @ bits
-        for byte in hashes.view(np.uint8).reshape(-1, 8).T
-    ]
-    majority = 2 * np.hstack(votes) > shingles[:, None]
-    return np.packbits(majority, axis=1, bitorder="little").view("<i8").ravel()
+    parts = summands(texts, overlap=rb"\s(?:\S++\s++){%d}" % shingle_words)
+    leads = sum(sign * _leads(part, shingle_words) for sign, part in parts)
+    return np.packbits(leads > 0, axis=1, bitorder="little").view("<i8").ravel()
 
 
 def linked_fingerprints(distinct: DataFrame, max_distance: int, block_rows: int) -> DataFrame:
@@ -119,6 +109,31 @@ def linked_fingerprints(distinct: DataFrame, max_distance: int, block_rows: int)
     return tiles.mapInArrow(partial(_verify_tiles, max_distance=max_distance), LINKS)
 
 
+def _leads(texts: pa.Array, shingle_words: int) -> np.ndarray:
+    """For each text and bit, by how many the shingles that set it outnumber the others."""
+    lists = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(pc.ascii_lower(texts)))
+    joined = pc.binary_join(lists, pa.scalar(" ", texts.type))
+    counts = pc.list_value_length(lists).to_numpy().astype(np.int64)
+    word_sizes = byte_sizes(lists.flatten())
+    word_ends = np.cumsum(word_sizes + 1) - owners(counts) - 1
+
+    shingles = np.where(byte_sizes(joined) > 0, np.maximum(counts - shingle_words + 1, 1), 0)
+    owner = owners(shingles)
+    first = offsets(counts)[owner] + places(shingles)
+    last = first + np.minimum(counts, shingle_words)[owner] - 1
+    ranges = map(slice, (word_ends - word_sizes)[first].tolist(), word_ends[last].tolist())
+    pieces = map(flat_bytes(joined).tobytes().__getitem__, ranges)
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, pieces, repeat(_SEED)), "<u8", len(owner))
+
+    # Counting the values of each byte is eight times less work than counting each bit.
+    bits = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(np.float64)
+    votes = [
+        np.bincount(owner * 256 + byte, minlength=256 * len(texts)).reshape(-1, 256) @ bits
+        for byte in hashes.view(np.uint8).reshape(-1, 8).T
+    ]
+    return 2 * np.hstack(votes) - shingles[:, None]
+
+
 def _document() -> Column:
     """What tells documents apart, and orders them by id with nulls last."""
     doc_id = F.col("doc_id").cast("long")

@@ -1,8 +1,9 @@
 """Texts inside a task: slices of bounded size, and their bytes and words as flat arrays.
 
-A text is never cut, so the memory that a task needs follows its longest text.
+A slice holds whole texts. Counts that add up are taken from a very long one in overlapping parts.
 """
 
+import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -66,6 +67,31 @@ def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
     return (texts[span] for span in spans(byte_sizes(texts) + 64, max_bytes))
 
 
+def is_one_long_text(texts: pa.Array) -> bool:
+    return len(texts) == 1 and len(flat_bytes(texts)) > SLICE_BYTES
+
+
+def summands(texts: pa.Array, overlap: bytes) -> Iterator[tuple[int, pa.Array]]:
+    """Parts of a slice, each with the sign under which its counts add up to those of the slice.
+
+    Only one long text is cut. Neighbouring parts share a match of the pattern `overlap`, which is
+    subtracted again, so a run of words or characters that is no longer is counted exactly once.
+    """
+    if not is_one_long_text(texts):
+        yield 1, texts
+        return
+    content, pattern, start = flat_bytes(texts).data, re.compile(overlap), 0
+
+    def part(first: int, stop: int) -> pa.Array:
+        return pa.array([bytes(content[first:stop])], texts.type)
+
+    while shared := pattern.search(content, start + SLICE_BYTES):
+        yield 1, part(start, shared.end())
+        yield -1, part(*shared.span())
+        start = shared.start()
+    yield 1, part(start, len(content))
+
+
 @dataclass(frozen=True)
 class Parts:
     """The words or lines of some texts, in order, as positions in their `distinct` values."""
