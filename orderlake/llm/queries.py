@@ -24,10 +24,13 @@ END_OF_DOCUMENT = 2
 SOURCE_WEIGHTS = {"src1": 3.0, "src2": 2.0}
 
 
-def pack(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack `docs` and list the pieces. The tokenizer's folder defaults to $TOKENIZER_DIR."""
+def pack(docs: DataFrame, tokenizer_dir: str | None = None, path: str | None = None) -> DataFrame:
+    """Pack `docs` into buckets under `path`, or in scratch space, and list the pieces.
+
+    The tokenizer's folder defaults to $TOKENIZER_DIR.
+    """
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    return pack_documents(docs, tokenizer_file, END_OF_DOCUMENT).select(
+    return pack_documents(docs, tokenizer_file, END_OF_DOCUMENT, path=path).select(
         "doc_id",
         "start",
         "length",
