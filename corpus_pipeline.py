@@ -2,8 +2,16 @@
 
 A stage takes a session, the documents that the stage before it kept, and the data folder. All but
 the last return the columns that they were given. No documents give no rows in every stage.
+
+`run` returns the list of sequences. `prepare`, which this file runs as a command, also keeps the
+token ids and each stage's documents, and resumes after a stop.
 """
 
+import argparse
+import logging
+from collections.abc import Sequence
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,8 +20,10 @@ from orderlake.llm.line_chunks import remove_repeated_chunks
 from orderlake.llm.queries import mix, pack
 from orderlake.llm.rows import ROW, enclose, release
 from orderlake.llm.simhash import drop_near_duplicates
+from orderlake.llm.stages import StoredStage, run_once
 from orderlake.queries.tables import load_as_stored
-from orderlake.sources.scratch import materialize
+from orderlake.session import build_session
+from orderlake.sources.scratch import materialize, materialized
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,11 +66,51 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table `documents`, and list the pieces of the sequences."""
+    """Apply all stages to the table `documents`, and list the pieces of the sequences.
+
+    A stage's scratch copy of the corpus is removed as soon as the next stage is written.
+    """
     docs = load_as_stored(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    *cleaning, (_, packing) = STAGES
+    with ExitStack() as latest:
+        for _, stage in cleaning:
+            with latest.pop_all():
+                docs = latest.enter_context(materialized(stage(spark, docs, sf_dir)))
+        return materialize(packing(spark, docs, sf_dir))
+
+
+def prepare(
+    spark: SparkSession, data_dir: str, output_path: str, tokenizer_dir: str | None = None
+) -> list[StoredStage]:
+    """Apply all stages, and keep their results under `output_path`.
+
+    The token ids lie in `buckets/length=N` within the folder of the last stage. A stage is skipped
+    if it has finished before on the same files; after changing a stage, choose a new `output_path`.
+    """
+    docs, finished = load_as_stored(spark, data_dir, "documents"), []
+    *cleaning, (packing, _) = STAGES
+    for name, stage in cleaning:
+        done = run_once(name, lambda rows, _: stage(spark, rows, data_dir), docs, output_path)
+        finished.append(done)
+        docs = done.rows
+
+    def pack_into(rows: DataFrame, folder: str) -> DataFrame:
+        return pack(rows, tokenizer_dir, f"{folder}/buckets")
+
+    return [*finished, run_once(packing, pack_into, docs, output_path)]
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into training sequences.")
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output_path", help="a folder for the results; name it again to resume")
+    parser.add_argument("--tokenizer-dir", help="by default, $TOKENIZER_DIR")
+    parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
+    args = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("orderlake").setLevel(logging.INFO)
+    spark = build_session("corpus pipeline", args.local)
+    prepare(spark, args.data_dir, args.output_path, args.tokenizer_dir)
 
 
 def _lend(docs: DataFrame, *columns: str) -> DataFrame:
@@ -73,3 +123,7 @@ def _lend(docs: DataFrame, *columns: str) -> DataFrame:
     for name in columns:
         rest = rest.withField(name, F.lit(False))
     return lent.withColumn(ROW, rest)
+
+
+if __name__ == "__main__":
+    main()
