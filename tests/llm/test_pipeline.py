@@ -12,6 +12,7 @@ from orderlake.llm import queries
 from orderlake.queries.tables import table_path
 from orderlake.sources.scratch import materialize
 from tests.build import frame, write_table
+from tests.helpers import rows
 from tests.llm.corpus import (
     DOCUMENTS,
     assert_clashing_columns_survive,
@@ -54,6 +55,22 @@ def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
 
 
+def test_the_command_keeps_the_token_ids_and_a_second_run_redoes_nothing(
+    spark, small_dir, tmp_path
+):
+    corpus_pipeline.main([small_dir, str(tmp_path)])
+    stages = corpus_pipeline.prepare(spark, small_dir, str(tmp_path))
+    assert [(done.name, done.reused) for done in stages] == [
+        (name, True) for name, _ in corpus_pipeline.STAGES
+    ]
+
+    buckets = spark.read.parquet(f"{stages[-1].folder}/buckets")
+    piece = ("doc_id", "start", "length", "ids_crc32")
+    stored = rows(buckets.withColumn("ids_crc32", F.crc32("ids")), *piece)
+    assert stored and stored == rows(stages[-1].rows, *piece)
+    assert stored == rows(corpus_pipeline.run(spark, small_dir), *piece)
+
+
 @pytest.mark.parametrize(
     ("query", "fold", "folds", "table", "truth", "guess"),
     [
