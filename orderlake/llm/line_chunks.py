@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.columns import record
@@ -92,8 +92,7 @@ def remove_repeated_chunks(docs: DataFrame, chunker: Chunker = Chunker()) -> Dat
     earliest = F.min(F.struct("document", "first", "last")).alias("place")
     originals = _lists(contents.groupBy("content").agg(earliest).select("place.*"), "originals")
 
-    none = F.array().cast("array<struct<first int, last int>>")
-    copies = F.array_except(F.coalesce("suspects", none), F.coalesce("originals", none))
+    copies = _spans_except("suspects", "originals")
     judged = marked.join(originals, "document", "left").select(ROW, copies.alias("removed_chunks"))
     return _cut_out(judged)
 
@@ -122,6 +121,24 @@ def _lists(chunks: DataFrame, name: str) -> DataFrame:
     return chunks.groupBy("document").agg(spans.alias(name))
 
 
+def _spans_except(spans: str, unwanted: str) -> Column:
+    """The difference of two lists of chunks, where null is the empty list.
+
+    Each chunk becomes one number, as Spark hashes numbers but compares all pairs of structs. Its
+    low half is the extent: the last line would nearly cancel the first in that hash.
+    """
+
+    def pack(span: Column) -> Column:
+        return span["first"].cast("long") * 2**32 + (span["last"] - span["first"])
+
+    def unpack(number: Column) -> Column:
+        first = F.shiftright(number, 32)
+        return record(first=first.cast("int"), last=(first + number % 2**32).cast("int"))
+
+    numbers = (F.coalesce(F.transform(name, pack), F.array()) for name in (spans, unwanted))
+    return F.transform(F.array_except(*numbers), unpack)
+
+
 def _chunk_contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         suspects, contents = batch["suspects"], []

@@ -69,3 +69,11 @@ def test_repeated_rows_share_a_result_and_a_null_id_comes_first(spark):
     result = by_id(remove_repeated_chunks(docs.union(documents(spark, {1: text}))))
     assert [row["text"] for row in result] == [text, text, "", "", other]
     assert remove_repeated_chunks(documents(spark, [])).isEmpty()
+
+
+def test_the_copy_of_a_text_with_very_many_chunks_goes_whole(spark):
+    text = "\n".join(f"line {number}" for number in range(300_000))
+    result = by_id(remove_repeated_chunks(documents(spark, [text, text])))
+    assert [(row["text"], row["removed_lines"]) for row in result] == [(text, 0), ("", 300_000)]
+    spans = [(span["first"], span["last"]) for span in result[1]["removed_chunks"]]
+    assert spans == [chunk[:2] for chunk in Chunker().chunks(text.encode())]
