@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 import corpus_pipeline
 from orderlake.llm import queries
+from orderlake.llm.__main__ import main as run_command
 from orderlake.queries.tables import table_path
 from orderlake.sources.scratch import materialize
 from tests.build import frame, write_table
@@ -90,3 +91,18 @@ def test_held_out_rows_are_predicted_from_their_text_alone(
     held_out = result[in_fold].merge(pd.read_parquet(table_path(medium_dir, table)), on="doc_id")
     assert result.held_out.tolist() == in_fold
     assert (held_out[guess] == held_out[truth]).mean() > 0.97
+
+
+def test_the_command_writes_verdicts_that_agree_with_labels_it_was_not_given(
+    spark, medium_dir, tmp_path
+):
+    labels = pd.read_parquet(table_path(medium_dir, "labels"))
+    given = labels.sample(frac=0.6, random_state=0)
+    given.to_parquet(tmp_path / "labels.parquet", index=False)
+    (tmp_path / "documents.parquet").symlink_to(table_path(medium_dir, "documents"))
+
+    run_command([str(tmp_path), "quality_verdicts", str(tmp_path / "verdicts")])
+    held_out = pd.read_parquet(tmp_path / "verdicts").merge(labels.drop(given.index), on="doc_id")
+    is_right = (held_out.probability >= 0.5) == held_out.quality
+    assert is_right.groupby(held_out.quality).mean().min() > 0.8
+    assert is_right.mean() > 0.95
