@@ -103,6 +103,14 @@ def _cut_partition(
                 }
             )
             done += len(texts)
+    del encoder
+    _release_freed_memory()
+
+
+def _release_freed_memory() -> None:
+    """Spark keeps a worker for later tasks, and allocators keep what it has freed until asked."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def _numbered(pieces: DataFrame, batch_tokens: int) -> DataFrame:
