@@ -1,11 +1,13 @@
 """Removing passages that repeat anywhere in a corpus, found as content-defined chunks of lines.
 
-A hash rolls over the hashes of the last few lines, and a chunk ends where it has a rare value. The
-cuts depend on nearby lines only, so a passage is cut alike wherever it stands in a document.
+A hash rolls over the hashes of the last few lines, and a chunk ends where it has a rare value. Such
+cuts need not fall on the edges of a passage. So all overlapping pairs of lines are counted over the
+corpus, and a text is also cut where a run of repeated ones begins and ends.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import pyarrow as pa
 import xxhash
@@ -27,7 +29,8 @@ class Chunker:
 
     The hash covers `window` lines and allows a cut after one line in `divisor`. A chunk has at
     least `min_lines`, and is cut in any case at `max_lines`, unless too few lines would be left.
-    Chunks are told apart by `hash_bits` first; fewer bits only mean more bytes to compare.
+    A shingle is any `min_lines` lines in a row, and so the shortest passage that can be removed.
+    Shingles are told apart by `hash_bits` first; fewer bits only mean more bytes to compare.
     """
 
     window: int = 2
@@ -42,15 +45,35 @@ class Chunker:
 
     def chunks(self, text: bytes) -> list[tuple[int, int, int]]:
         """The first line, last line and hash of each chunk."""
-        lines = text.split(b"\n")
-        numbers = [number for number, line in enumerate(lines) if line and not line.isspace()]
+        lines, numbers = _lines(text)
         hashes = [xxhash.xxh3_64_intdigest(lines[number]) for number in numbers]
-        found, first = [], 0
-        for stop in self._cuts(hashes):
-            top, bottom, first = numbers[first], numbers[stop - 1], stop
-            digest = xxhash.xxh3_64_intdigest(b"\n".join(lines[top : bottom + 1]))
-            found.append((top, bottom, digest >> (64 - self.hash_bits)))
-        return found
+        bounds = pairwise([0, *self._cuts(hashes)])
+        return [self._hashed(lines, numbers[first], numbers[stop - 1]) for first, stop in bounds]
+
+    def shingles(self, text: bytes) -> list[tuple[int, int, int]]:
+        """The first line, last line and hash of each shingle."""
+        lines, numbers = _lines(text)
+        return [self._hashed(lines, *span) for span in zip(numbers, numbers[self.min_lines - 1 :])]
+
+    def chunks_within(
+        self, text: bytes, shingles: Iterable[tuple[int, int]]
+    ) -> list[tuple[int, int]]:
+        """The first and last line of the chunks in each run of sorted, overlapping `shingles`."""
+        lines, runs = text.split(b"\n"), []
+        for first, last in shingles:
+            if runs and first <= runs[-1][1]:
+                runs[-1][1] = last
+            else:
+                runs.append([first, last])
+        return [
+            (top + first, top + last)
+            for top, bottom in runs
+            for first, last, _ in self.chunks(b"\n".join(lines[top : bottom + 1]))
+        ]
+
+    def _hashed(self, lines: list[bytes], first: int, last: int) -> tuple[int, int, int]:
+        digest = xxhash.xxh3_64_intdigest(b"\n".join(lines[first : last + 1]))
+        return first, last, digest >> (64 - self.hash_bits)
 
     def _cuts(self, hashes: list[int]) -> Iterator[int]:
         """How many lines lie before the end of each chunk."""
@@ -67,64 +90,87 @@ class Chunker:
 
 
 def remove_repeated_chunks(docs: DataFrame, chunker: Chunker = Chunker()) -> DataFrame:
-    """All rows, with every chunk but its first occurrence cut out of `text`.
+    """All rows, with every later copy of a passage of `min_lines` or more cut out of `text`.
 
+    A line goes if it lies in a shingle that has occurred before, whatever lines surround the two.
     The first occurrence is the topmost one in the smallest `doc_id`, nulls first. Equal hashes only
-    nominate chunks; they are removed if their bytes are equal. Added columns: `removed_lines`, the
+    nominate shingles; they are copies if their bytes are equal. Added columns: `removed_lines`, the
     number of lines cut, and `removed_chunks`, their `first` and `last` line numbers from 0.
 
     A null text stays null, a text with fewer than `min_lines` stays whole, and a text that loses
     all its chunks keeps only the blank lines between them. Rows equal in `doc_id` and `text` are
     one document, and each gets its result. No rows give no rows.
 
-    Texts are shuffled once. Chunks travel as hashes, unless the hash repeats, and copies of one
-    chunk are reduced within each task.
+    Texts are shuffled once. Shingles travel as hashes, unless the hash repeats, and copies of one
+    shingle are reduced within each task.
     """
     document = record(doc_id=F.col("doc_id").cast("long"), text_hash=F.xxhash64("text"))
-    suspects = _chunks_with_repeated_hash(docs.select(document.alias("document"), "text"), chunker)
+    suspects = _suspect_shingles(docs.select(document.alias("document"), "text"), chunker)
     marked = enclose(docs, document=document).join(suspects, "document", "left")
 
     # Whole rows go in, so that this branch and the result read the same shuffle of the texts.
     contents = marked.where(F.col("suspects").isNotNull()).mapInArrow(
-        _chunk_contents,
+        _shingle_contents,
         "document struct<doc_id long, text_hash long>, first int, last int, content binary",
     )
     earliest = F.min(F.struct("document", "first", "last")).alias("place")
     originals = _lists(contents.groupBy("content").agg(earliest).select("place.*"), "originals")
 
     copies = _spans_except("suspects", "originals")
-    judged = marked.join(originals, "document", "left").select(ROW, copies.alias("removed_chunks"))
-    return _cut_out(judged)
+    judged = marked.join(originals, "document", "left").select(ROW, copies.alias("copies"))
+    # Marked as nondeterministic only so that a filter on the result does not run it a second time.
+    cut = F.arrow_udf(_cutter(chunker), "array<struct<first int, last int>>").asNondeterministic()
+    removed = cut(F.when(F.size("copies") > 0, F.col(ROW)["text"]), "copies")
+    return _cut_out(judged.select(ROW, removed.alias("removed_chunks")))
 
 
-def _chunks_with_repeated_hash(texts: DataFrame, chunker: Chunker) -> DataFrame:
-    """For each document that has some, the list of these chunks as `suspects`."""
-    cut = F.arrow_udf(_cutter(chunker), "array<struct<first int, last int, hash long>>")
-    chunks = materialize(texts.select("document", F.inline(cut("text"))))
-    counts = chunks.groupBy("hash").count()
+def _lines(text: bytes) -> tuple[list[bytes], list[int]]:
+    """All lines, and the numbers of those that are not blank."""
+    lines = text.split(b"\n")
+    return lines, [number for number, line in enumerate(lines) if line and not line.isspace()]
+
+
+def _suspect_shingles(texts: DataFrame, chunker: Chunker) -> DataFrame:
+    """For each document that has shingles whose hash repeats, the list of these as `suspects`."""
+    split = F.arrow_udf(_shingler(chunker), "array<struct<first int, last int, hash long>>")
+    shingles = materialize(texts.select("document", F.inline(split("text"))))
+    counts = shingles.groupBy("hash").count()
     repeated = counts.where(F.col("count") > 1).select("hash")
-    return _lists(salted_join(chunks, repeated, "hash"), "suspects")
+    return _lists(salted_join(shingles, repeated, "hash"), "suspects")
 
 
-def _cutter(chunker: Chunker):
-    chunk = pa.struct([("first", pa.int32()), ("last", pa.int32()), ("hash", pa.int64())])
+def _shingler(chunker: Chunker):
+    spans = pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32()), ("hash", pa.int64())]))
 
-    def cut(texts: pa.Array) -> pa.Array:
+    def split(texts: pa.Array) -> pa.Array:
         contents = texts.cast(pa.large_binary())
-        return pa.array([chunker.chunks(text.as_py() or b"") for text in contents], pa.list_(chunk))
+        return pa.array([chunker.shingles(text.as_py() or b"") for text in contents], spans)
+
+    return split
+
+
+def _cutter(chunker: Chunker):
+    spans = pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())]))
+
+    def cut(texts: pa.Array, copies: pa.Array) -> pa.Array:
+        found = []
+        for text, shingles in zip(texts.cast(pa.large_binary()), copies):
+            bounds = [(shingle["first"], shingle["last"]) for shingle in shingles.as_py()]
+            found.append(chunker.chunks_within(text.as_py() or b"", bounds))
+        return pa.array(found, spans)
 
     return cut
 
 
-def _lists(chunks: DataFrame, name: str) -> DataFrame:
+def _lists(shingles: DataFrame, name: str) -> DataFrame:
     spans = F.array_sort(F.collect_set(F.struct("first", "last")))
-    return chunks.groupBy("document").agg(spans.alias(name))
+    return shingles.groupBy("document").agg(spans.alias(name))
 
 
 def _spans_except(spans: str, unwanted: str) -> Column:
-    """The difference of two lists of chunks, where null is the empty list.
+    """The difference of two lists of spans, where null is the empty list.
 
-    Each chunk becomes one number, as Spark hashes numbers but compares all pairs of structs. Its
+    Each span becomes one number, as Spark hashes numbers but compares all pairs of structs. Its
     low half is the extent: the last line would nearly cancel the first in that hash.
     """
 
@@ -139,7 +185,7 @@ def _spans_except(spans: str, unwanted: str) -> Column:
     return F.transform(F.array_except(*numbers), unpack)
 
 
-def _chunk_contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _shingle_contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         suspects, contents = batch["suspects"], []
         texts = batch[ROW].field("text").cast(pa.large_binary())

@@ -1,4 +1,4 @@
-"""Removing repeated chunks, compared with a single pass that remembers every chunk's bytes."""
+"""Removing repeated chunks, compared with a single pass that remembers every passage's bytes."""
 
 import random
 
@@ -26,10 +26,14 @@ def without_repeats(texts, chunker):
     seen = set()
     for text in texts:
         lines, gone = (text or "").split("\n"), set()
-        for first, last, _ in chunker.chunks((text or "").encode()):
+        filled, runs = [n for n, line in enumerate(lines) if line.encode().strip()], []
+        for first, last in zip(filled, filled[chunker.min_lines - 1 :]):
             if (content := tuple(lines[first : last + 1])) in seen:
-                gone.update(range(first, last + 1))
+                runs.append((runs.pop()[0] if runs and runs[-1][1] >= first else first, last))
             seen.add(content)
+        for top, bottom in runs:
+            for first, last, _ in chunker.chunks("\n".join(lines[top : bottom + 1]).encode()):
+                gone.update(range(top + first, top + last + 1))
         yield text and "\n".join(line for n, line in enumerate(lines) if n not in gone), len(gone)
 
 
@@ -63,6 +67,28 @@ def test_only_later_chunks_with_equal_bytes_are_removed(spark, chunker):
     assert_clashing_columns_survive(result)
 
 
+def test_a_short_passage_between_different_neighbours_goes_whole(spark):
+    texts, expected = [], []
+    for number in range(200):
+        words, size = prose(number, words=51).split(), 2 + number % 5
+        passage = [" ".join(words[line::size]) for line in range(size)]
+        for copy in range(3):
+            own = [f"line {line} of copy {copy} of {number}" for line in range(8)]
+            place = 1 + (number + copy) % 7
+            texts.append("\n".join([*own[:place], *passage, *own[place:]]))
+            expected.append("\n".join(own) if copy else texts[-1])
+    result = by_id(remove_repeated_chunks(documents(spark, texts)))
+    assert [row["text"] for row in result] == expected
+
+
+def test_overlapping_excerpts_go_whole_and_their_source_stays(spark):
+    excerpts = [PASSAGE[start : start + size] for start in range(30) for size in range(2, 7)]
+    quoting = ["\n".join([f"above {n}", *lines, f"below {n}"]) for n, lines in enumerate(excerpts)]
+    source, *rest = by_id(remove_repeated_chunks(documents(spark, ["\n".join(PASSAGE), *quoting])))
+    assert source["removed_lines"] == 0
+    assert [row["text"] for row in rest] == [f"above {n}\nbelow {n}" for n in range(len(excerpts))]
+
+
 def test_repeated_rows_share_a_result_and_a_null_id_comes_first(spark):
     text, other = "\n".join(PASSAGE[:5]), "\n".join(PASSAGE[5:9])
     docs = documents(spark, {1: text, 2: text, 3: other, None: other})
