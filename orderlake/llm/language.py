@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.llm.ngrams import NgramHasher
+from orderlake.llm.ngrams import NgramHasher, SparseRows
 from orderlake.llm.probabilities import fit_temperature, softmax
 from orderlake.llm.rows import with_fields
 from orderlake.llm.samples import collect_texts, sample_per_class
@@ -51,7 +51,9 @@ class Ftrl:
                 squares[columns] = after = before + gradient * gradient
                 slowdown = (np.sqrt(after) - np.sqrt(before)) / self.rate
                 pull[columns] = pulled + gradient - slowdown * weights
-        return self._leader(pull, squares)
+        for label in range(classes):
+            pull[:, label] = self._leader(pull[:, label], squares[:, label])
+        return pull
 
     def _leader(self, pull: np.ndarray, squares: np.ndarray) -> np.ndarray:
         """The weights that minimise the linearised losses so far, plus the penalties."""
@@ -61,54 +63,71 @@ class Ftrl:
 
 @dataclass(frozen=True)
 class LanguageModel:
+    """`weights` has, for each language, the columns and values of those that are not zero."""
+
     languages: tuple[str, ...]
     idf: np.ndarray
-    weights: np.ndarray
+    weights: tuple[tuple[np.ndarray, np.ndarray], ...]
     temperature: float
 
     def predict(self, texts: pa.Array) -> dict:
         names = np.array([*self.languages, UNDETERMINED], object)
         best, score = np.full(len(texts), -1), np.zeros(len(texts))
         if self.languages:
-            logits = _HASHER.counts(texts).tf_idf(self.idf).dot(self.weights)
+            logits = self._logits(_HASHER.counts(texts).tf_idf(self.idf))
             readable = pc.match_substring_regex(texts, _LETTER).to_numpy(zero_copy_only=False)
             chances = softmax(logits[readable] / self.temperature)
             best[readable], score[readable] = chances.argmax(axis=1), chances.max(axis=1)
         return {"lang_pred": pa.array(names[best], pa.string()), "score": score}
 
+    def _logits(self, features: SparseRows) -> np.ndarray:
+        """One language at a time, so that only one has its weights and products in full."""
+        logits = []
+        for columns, values in self.weights:
+            dense = np.zeros((_HASHER.width, 1), np.float32)
+            dense[columns, 0] = values
+            logits.append(features.dot(dense))
+        return np.hstack(logits)
+
 
 def fit_language_model(
     docs: DataFrame,
     max_rows: int = 4000,
     max_bytes: int = 32 * 1024**2,
-    max_languages: int = 200,
+    min_rows: int = 20,
     trainer: Ftrl = Ftrl(),
 ) -> LanguageModel:
     """Learn from the documents that have a `lang` and a letter in their `text`.
 
-    Document frequencies are counted over all of them. The weights are fitted on a sample of at most
-    `max_rows` whole texts and `max_bytes`, shared equally among the `max_languages` commonest
-    languages. Each adds 1 MiB to the model. Every fifth text of a language is held back to set the
-    temperature. Without such documents, no language is known.
+    Document frequencies are counted over all of them. The weights are fitted on a sample of
+    `max_rows` whole texts and `max_bytes`, shared equally among all languages. Both bounds give way
+    so that each language has `min_rows` texts, or all that there are. Every fifth text of a
+    language is held back to set the temperature. Without such documents, no language is known.
     """
-    usable = docs.where(F.col("lang").isNotNull()).select("doc_id", "lang", "text")
-    has_letter = F.col("text").rlike(_LETTER)
-    chosen = sample_per_class(usable, "doc_id", "lang", max_rows, max_languages)
-    sample = collect_texts(chosen.where(has_letter), max_bytes)
+    is_usable = F.col("lang").isNotNull() & F.col("text").rlike(_LETTER)
+    usable = docs.where(is_usable).select("doc_id", "lang", "text")
+    chosen = sample_per_class(usable, "doc_id", "lang", max_rows, min_rows)
+    sample = collect_texts(chosen, max_bytes)
     languages, classes = np.unique(sample["lang"].to_numpy(), return_inverse=True)
-    idf = _inverse_document_frequencies(usable.where(has_letter))
+    idf = _inverse_document_frequencies(usable)
 
     parts = slices(sample["text"].combine_chunks())
-    features = (row for texts in parts for row in _HASHER.counts(texts).tf_idf(idf))
+    features = [row for texts in parts for row in _HASHER.counts(texts).tf_idf(idf)]
+    # A column that the sample lacks keeps the weight 0, so only the others are fitted.
+    is_used = np.zeros(_HASHER.width, bool)
+    for columns, _ in features:
+        is_used[columns] = True
+    used, places = np.flatnonzero(is_used).astype(np.int32), np.cumsum(is_used, dtype=np.int32) - 1
     seen, fitting, held_back = np.zeros(len(languages), int), [], []
     for (columns, values), label in zip(features, classes):
         seen[label] += 1
-        (fitting if seen[label] % 5 else held_back).append((columns, values, label))
+        (fitting if seen[label] % 5 else held_back).append((places[columns], values, label))
 
-    weights = trainer.fit(fitting, _HASHER.width, len(languages))
+    weights = trainer.fit(fitting, len(used), len(languages))
     logits = np.array([values @ weights[columns] for columns, values, _ in held_back], np.float64)
     temperature = fit_temperature(logits, np.array([label for *_, label in held_back]))
-    return LanguageModel(tuple(languages), idf, weights, temperature)
+    sparse = tuple((used[own != 0], own[own != 0]) for own in weights.T)
+    return LanguageModel(tuple(languages), idf, sparse, temperature)
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:

@@ -1,7 +1,7 @@
 """Bounded samples to fit classifiers and indexes on. They depend on ids, not on partitioning."""
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.sources.scratch import materialize, materialized
@@ -16,15 +16,23 @@ def sample_rows(rows: DataFrame, key: str, max_rows: int) -> DataFrame:
 
 
 def sample_per_class(
-    rows: DataFrame, key: str, label: str, max_rows: int, max_classes: int
+    rows: DataFrame, key: str, label: str, max_rows: int, min_rows: int = 1
 ) -> DataFrame:
-    """`sample_rows` with equal room for each of the `max_classes` commonest values of `label`."""
-    counts = rows.groupBy(label).agg(F.count("*").alias("class_size"))
-    sizes = materialize(counts.orderBy(F.desc("class_size"), label).limit(max_classes))
-    quota = max_rows / max(sizes.count(), 1)
-    sized = _with_draw(rows, key).join(F.broadcast(sizes), label)
-    ranked = sized.select(*rows.columns, (F.col(DRAW) * F.col("class_size")).alias(DRAW))
-    return _lowest(ranked.where(F.col(DRAW) <= _with_margin(quota)), max_rows)
+    """`sample_rows` with equal room for every value of `label`.
+
+    The first `min_rows` of each are assured, which a negative `DRAW` marks. `max_rows` is raised if
+    it would not hold that many for every value.
+    """
+    drawn = _with_draw(rows, key)
+    figures = F.count("*").alias("class_size"), F.min(DRAW).alias("first_draw")
+    sizes = materialize(drawn.groupBy(label).agg(*figures))
+    classes = max(sizes.count(), 1)
+    room, rank = max(max_rows, min_rows * classes), F.col(DRAW) * F.col("class_size")
+    is_near = (rank <= _with_margin(room / classes)) | (F.col(DRAW) == F.col("first_draw"))
+    near = drawn.join(F.broadcast(sizes), label).where(is_near)
+    place = F.row_number().over(Window.partitionBy(label).orderBy(DRAW, F.xxhash64(*rows.columns)))
+    draw = F.when(place <= min_rows, place - min_rows - 1).otherwise(rank)
+    return _lowest(near.select(*rows.columns, draw.alias(DRAW)), room)
 
 
 def sample_labelled(
@@ -41,12 +49,15 @@ def sample_labelled(
 
 
 def collect_texts(sample: DataFrame, max_bytes: int) -> pa.Table:
-    """The rows of a sample by `DRAW`, leaving out each whose `text` would exceed the budget."""
+    """The rows of a sample by `DRAW`, leaving out each whose `text` would exceed the budget.
+
+    Rows with a negative `DRAW` count towards the budget first, and are kept even beyond it.
+    """
     with materialized(sample) as stored:
         sizes = stored.groupBy(DRAW).agg(F.sum(F.octet_length("text")))
         room, skipped = max_bytes, []
         for draw, size in sorted(sizes.collect()):
-            if (size or 0) > room:
+            if draw >= 0 and (size or 0) > room:
                 skipped.append(draw)
             else:
                 room -= size or 0

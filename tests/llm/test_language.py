@@ -65,10 +65,10 @@ def test_the_l1_penalty_keeps_an_uninformative_weight_at_exactly_zero():
 
 def test_a_sample_has_every_language_and_keeps_its_bounds_for_any_partitioning(training):
     labelled = training.where("doc_id >= 0").select("doc_id", "lang", "text")
-    sample = rows(sample_per_class(labelled, "doc_id", "lang", 45, max_classes=3))
+    sample = rows(sample_per_class(labelled, "doc_id", "lang", 45))
     assert len(sample) == 45 and min(Counter(row[1] for row in sample).values()) > 7
 
-    again = sample_per_class(labelled.repartition(3), "doc_id", "lang", 45, max_classes=3)
+    again = sample_per_class(labelled.repartition(3), "doc_id", "lang", 45)
     within_budget = rows(collect_texts(again, max_bytes=1000))
     assert set(within_budget) < set(sample)
     assert 900 < sum(len(row[2].encode()) for row in within_budget) <= 1000
@@ -85,6 +85,28 @@ def test_held_out_texts_get_their_language_and_a_mix_gets_less_confidence(spark,
     assert unsure["score"] < 0.95 < np.median([row["score"] for row in found])
 
 
+def test_each_of_very_many_languages_is_learned_and_kept(spark):
+    def text(language, number):
+        """A made-up language, written in three letters of its own."""
+        letters = [chr(0x4E00 + 3 * language + offset) for offset in range(3)]
+        return "".join(np.random.default_rng(number).choice([*letters, " "], 60))
+
+    records = [(n, text(n % 230, n), f"l{n % 230}") for n in range(230 * 6)]
+    docs = frame(spark, records, DOCUMENTS).coalesce(2)
+    model = fit_language_model(docs.where("doc_id >= 230"))
+    assert len(model.languages) == 230
+    assert all(row["lang_pred"] == row["lang"] for row in by_id(identify_language(docs, model)))
+    assert keep_identified(docs, model).count() == len(records)
+
+
+def test_no_language_is_lost_to_tight_bounds_letterless_texts_or_a_shared_id(spark):
+    records = [(n, prose(n, 9), "aa") for n in range(100)]
+    records += [(n, "12" if n > 100 else prose(n, 9, "bb"), "bb") for n in range(100, 900)]
+    records += [(None, prose(n, 9, "cc"), "cc") for n in range(800)]
+    docs = frame(spark, records, DOCUMENTS).coalesce(2)
+    assert fit_language_model(docs, max_rows=2, max_bytes=10).languages == tuple(SYLLABLES)
+
+
 def test_texts_without_a_letter_are_undetermined_and_rejected(spark, model):
     docs = with_clashing_columns(documents(spark, ODD_TEXTS))
     result = by_id(identify_language(docs.union(docs), model))
