@@ -1,7 +1,7 @@
 """Finding licence notices with a paragraph classifier, in built-in functions only.
 
 A multinomial logistic regression over word unigrams and bigrams gives each paragraph a licence
-family or the class `unknown`. A family is confirmed by comparing the paragraph with its templates.
+family or the class `unknown`. Unless it is unknown, it is compared with every family's templates.
 The model is a literal in the plan, so a scan shuffles nothing and starts no Python worker.
 """
 
@@ -11,7 +11,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -40,11 +40,13 @@ class LicenseModel:
     """Class 0 is `UNKNOWN`, and class i is the family at i - 1.
 
     `weights` has a list by class for each n-gram of the vocabulary, most frequent first.
-    `templates` has the bigrams of each template of each family.
+    `templates` has the bigrams of each template of each family. `marks` has those of them that
+    no other family and no near miss uses, or all of them for a template without such.
     """
 
     families: list[str]
     templates: list[list[list[str]]]
+    marks: list[list[list[str]]]
     weights: dict[str, list[float]]
     intercepts: list[float]
 
@@ -66,6 +68,40 @@ class LicenseModel:
         templates = _literal(self.templates, "array<array<array<string>>>")
         return _containment(ngrams, F.element_at(templates, family))
 
+    def confirmed(self, ngrams: Column, likeliest: Column, min_similarity: float) -> Column:
+        """The numbers of the families with a template of which `ngrams` has `min_similarity`.
+
+        Families share most of their wording, so all but the `likeliest` need as great a share of
+        the template's marks too. A match that lies within a longer one gives way to it.
+        """
+        entries = [
+            {"family": family, "bigrams": bigrams, "marks": marks}
+            for family, wordings in enumerate(zip(self.templates, self.marks), 1)
+            for bigrams, marks in zip(*wordings)
+        ]
+        entry = "struct<family int, bigrams array<string>, marks array<string>>"
+
+        def is_met(template: Column) -> Column:
+            is_named = _share(ngrams, template["marks"]) >= min_similarity
+            is_alike = _share(ngrams, template["bigrams"]) >= min_similarity
+            return ((template["family"] == likeliest) | is_named) & is_alike
+
+        def match(template: Column) -> Column:
+            found = F.array_intersect(template["bigrams"], ngrams)
+            return record(family=template["family"], found=found)
+
+        def is_within(inner: Column, outer: Column) -> Column:
+            return (F.size(inner) < F.size(outer)) & (F.size(F.array_except(inner, outer)) == 0)
+
+        def longest(matches: Column) -> Column:
+            def stands(one: Column) -> Column:
+                return ~F.exists(matches, lambda other: is_within(one["found"], other["found"]))
+
+            return F.filter(matches, stands)["family"]
+
+        met = F.filter(_literal(entries, f"array<{entry}>"), is_met)
+        return _let(F.transform(met, match), longest)
+
 
 def fit_license_model(
     docs: DataFrame,
@@ -89,9 +125,16 @@ def fit_license_model(
     parsed = seeds.withColumn("bigrams", F.array_distinct(_bigrams(F.col("words")))).collect()
     if not all(row.bigrams for row in parsed if row.label):
         raise ValueError("a template needs at least two words")
+
+    def marks(template: Row) -> list[str]:
+        foreign = {pair for row in parsed if row.label != template.label for pair in row.bigrams}
+        return [pair for pair in template.bigrams if pair not in foreign] or template.bigrams
+
+    by_family = [[row for row in parsed if row.label == 1 + n] for n in range(len(families))]
     blank = LicenseModel(
         families,
-        [[row.bigrams for row in parsed if row.label == 1 + n] for n in range(len(families))],
+        [[row.bigrams for row in family] for family in by_family],
+        [[marks(row) for row in family] for family in by_family],
         {ngram: [] for row in parsed for ngram in row.words + row.bigrams},
         [],
     )
@@ -108,36 +151,41 @@ def scan_licenses(
 ) -> DataFrame:
     """Classify every paragraph of every `text`, and add three columns.
 
-    - `findings`: the paragraphs whose probability of `unknown` is below `max_unknown`, in order.
-      Each has its `paragraph` number from 0, likeliest `family` and its `probability`, template
-      `similarity`, and whether that is `confirmed` by reaching `min_similarity`.
+    - `findings`: for each paragraph whose probability of `unknown` is below `max_unknown`, its
+      likeliest family and every other confirmed one, in order of paragraph and name. Each has the
+      `paragraph` number from 0, the `family` and its `probability`, template `similarity`, and
+      whether it is `confirmed`, as `LicenseModel.confirmed` decides with `min_similarity`.
     - `licenses`: the confirmed families, sorted.
     - `license`: the most probable confirmed family, or `unknown`.
 
-    A paragraph has one family; a tie goes to the first by name, and between paragraphs to the
-    earlier. A null or empty text has no findings. Each row is scanned on its own, so repeated rows
-    agree and no rows give no rows.
+    A tie goes to the earlier paragraph, and within one to the first family by name. A null or empty
+    text has no findings. Each row is scanned on its own, so repeated rows agree and no rows give no
+    rows.
     """
 
     def weigh(ngrams: Column, number: Column) -> Column:
         return record(paragraph=number, ngrams=ngrams, chances=_softmax(model.logits(ngrams)))
 
-    def choose(paragraph: Column) -> Column:
-        chances = F.slice(paragraph["chances"], 2, len(model.families))
-        family = F.array_position(chances, F.array_max(chances)).cast("int")
-        similarity = model.similarity(paragraph["ngrams"], family)
-        return record(
-            paragraph=paragraph["paragraph"],
-            family=F.element_at(_literal(model.families, "array<string>"), family),
-            probability=F.array_max(chances),
-            similarity=similarity,
-            confirmed=similarity >= min_similarity,
-        )
+    def judge(paragraph: Column) -> Column:
+        ngrams, chances = paragraph["ngrams"], F.slice(paragraph["chances"], 2, len(model.families))
+        likeliest = F.array_position(chances, F.array_max(chances)).cast("int")
 
-    def rank(finding: Column) -> Column:
-        return record(
-            probability=finding["probability"], early=-finding["paragraph"], name=finding["family"]
-        )
+        def report(confirmed: Column) -> Column:
+            return F.transform(
+                F.sort_array(F.array_union(confirmed, F.array(likeliest))),
+                lambda family: record(
+                    paragraph=paragraph["paragraph"],
+                    family=F.element_at(_literal(model.families, "array<string>"), family),
+                    probability=F.element_at(chances, family),
+                    similarity=model.similarity(ngrams, family),
+                    confirmed=F.array_contains(confirmed, family),
+                ),
+            )
+
+        return _let(model.confirmed(ngrams, likeliest, min_similarity), report)
+
+    def rank(finding: Column, place: Column) -> Column:
+        return record(probability=finding["probability"], early=-place, name=finding["family"])
 
     def summarise(findings: Column) -> Column:
         confirmed = F.filter(findings, lambda finding: finding["confirmed"])
@@ -150,7 +198,7 @@ def scan_licenses(
     paragraphs = F.transform(F.split(F.coalesce("text", F.lit("")), PARAGRAPH_BREAK), _words)
     weighed = F.transform(F.transform(paragraphs, lambda words: model.known_ngrams(words)), weigh)
     likely = F.filter(weighed, lambda paragraph: paragraph["chances"][0] < max_unknown)
-    return with_fields(docs, _let(F.transform(likely, choose), summarise))
+    return with_fields(docs, _let(F.flatten(F.transform(likely, judge)), summarise))
 
 
 def _literal(value: list | dict, data_type: str) -> Column:
@@ -172,11 +220,12 @@ def _bigrams(words: Column) -> Column:
     return F.transform(following, lambda word, n: F.concat_ws(" ", F.get(words, n), word))
 
 
-def _containment(ngrams: Column, templates: Column) -> Column:
-    def share(bigrams: Column) -> Column:
-        return F.size(F.array_intersect(bigrams, ngrams)) / F.size(bigrams)
+def _share(ngrams: Column, bigrams: Column) -> Column:
+    return F.size(F.array_intersect(bigrams, ngrams)) / F.size(bigrams)
 
-    return F.array_max(F.transform(templates, share))
+
+def _containment(ngrams: Column, templates: Column) -> Column:
+    return F.array_max(F.transform(templates, lambda bigrams: _share(ngrams, bigrams)))
 
 
 def _softmax(logits: Column) -> Column:

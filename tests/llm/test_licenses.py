@@ -56,6 +56,31 @@ def test_every_paragraph_is_read_and_only_a_template_confirms(spark, model):
     assert row["licenses"] == ["MIT", "proprietary"]
 
 
+def test_every_notice_of_a_paragraph_is_reported_but_no_family_that_only_sounds_alike(spark, model):
+    gpl, lgpl = (f"under the GNU {kind} Public License" for kind in ("General", "Lesser General"))
+    apache = "Licensed under the Apache License, Version 2.0"
+    expected = {
+        f"{apache} or under the MIT License": ["Apache", "MIT"],
+        "SPDX-License-Identifier: MIT\nSPDX-License-Identifier: Apache-2.0": ["Apache", "MIT"],
+        f"The tool comes {gpl} and the library {lgpl}": ["GPL", "LGPL"],
+        "GNU Affero, Affero General, AGPL 3: no, it is under the ISC License": ["ISC"],
+        "Licensed under CC BY-NC-SA 4.0.": ["CC-BY-NC"],
+        **{text: [family] for text, family in NOTICES.items()},
+    }
+    result = by_id(scan_licenses(documents(spark, list(expected)), model))
+    assert [row["licenses"] for row in result] == list(expected.values())
+    assert all(row["license"] in row["licenses"] for row in result)
+
+
+def test_a_wording_within_that_of_another_family_gives_way(spark):
+    short = "For use within the company"
+    templates = {"house": [short], "partners": [f"{short} and by its partners"]}
+    model = fit_license_model(documents(spark, []), templates)
+    docs = documents(spark, [text for (text,) in templates.values()])
+    result = by_id(scan_licenses(docs, model))
+    assert [row["licenses"] for row in result] == [["house"], ["partners"]]
+
+
 def test_odd_texts_have_no_findings_and_the_scan_is_one_native_pass(spark, model, capsys):
     scanned = scan_licenses(with_clashing_columns(documents(spark, ODD_TEXTS)), model)
     scanned.explain()
