@@ -47,10 +47,13 @@ class Settings:
     head_words: int = 1 << 18
     shard_tokens: int = 2_000_000
     rate: float = 0.02
+    epochs: int = 1
 
     def __post_init__(self):
         if not _FIRST_WORD <= self.vocabulary <= 1 << 16:
             raise ValueError(f"the vocabulary must have 2 to 65536 tokens, not {self.vocabulary}")
+        if self.epochs < 1:
+            raise ValueError(f"training needs at least one epoch, not {self.epochs}")
 
 
 @dataclass(frozen=True)
@@ -194,14 +197,14 @@ def _store(encoded: DataFrame, shards: int) -> DataFrame:
 
 
 def _train(encoded: DataFrame, head: _Head, shards: int, settings: Settings) -> Network:
-    """One pass over all training tokens, in waves whose tasks start from the same weights.
+    """Learn from all training tokens, in waves whose tasks start from the same weights.
 
-    Each task trains on one shard, and Spark averages their changes by the tokens behind them. A
-    corpus far smaller than a shard is gone through several times.
+    Each task goes through one shard `epochs` times, whatever the size of the corpus, and Spark
+    averages their changes by the tokens behind them.
     """
     architecture = Architecture.for_counts(head.token_counts, settings.hidden, settings.classes)
     network = Network.initial(architecture, head.token_counts)
-    epochs = min(max(settings.shard_tokens // max(2 * head.tokens, 1), 1), 2)
+    schedule = {"rate": settings.rate, "epochs": settings.epochs}
     for number, members in enumerate(_waves(shards)):
         rows = encoded.where(F.col("wave") == number).select("shard", "doc_id", "ids")
         dealt = rows.repartitionById(len(members), F.col("shard") - members.start)
@@ -210,7 +213,7 @@ def _train(encoded: DataFrame, head: _Head, shards: int, settings: Settings) ->
             _train_shard,
             architecture=architecture,
             weights=network.flat,
-            schedule={"rate": settings.rate, "updates": 200 if number else 600, "epochs": epochs},
+            schedule=schedule | {"updates": 200 if number else 600},
             scale=_FIXED_POINT / (len(members) * settings.shard_tokens),
         )
         changes = ordered.mapInArrow(learn, "weight long, change long")

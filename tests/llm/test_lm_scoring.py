@@ -88,6 +88,18 @@ def test_held_out_texts_and_partitioning_do_not_change_the_model(spark):
     assert_rows(scores("z", 3), found)
 
 
+def test_the_epochs_follow_the_settings_and_not_how_full_the_shard_is(spark):
+    def scores(**settings):
+        docs = documents(spark, ["a b c d " * 20] * 10)
+        return [row["score"] for row in by_id(score_documents(docs, settings=Settings(**settings)))]
+
+    once = scores()
+    assert scores(shard_tokens=1000) == pytest.approx(once, rel=1e-3)
+    assert min(scores(epochs=2)) > max(once)
+    with pytest.raises(ValueError, match="epoch"):
+        Settings(epochs=0)
+
+
 def test_without_training_rows_nothing_is_known(spark):
     scored = score_documents(documents(spark, ["a b", None]), F.lit(False))
     assert rows(scored, *BASE) == [(1, 0, 0, 0.0), (3, 0, 0, 0.0)]
