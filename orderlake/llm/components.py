@@ -86,9 +86,12 @@ def _stars_in_partitions(edges: DataFrame) -> DataFrame:
 
 
 def _to_grandparents(edges: DataFrame) -> DataFrame:
-    """The join is salted, as one parent may have a third of all nodes."""
+    """The join is salted, as one parent may have a third of all nodes.
+
+    It is never a broadcast: stored links compress so well that millions would pass for few.
+    """
     above = edges.groupBy(F.col("node").alias("parent")).agg(F.min("parent").alias("above"))
-    joined = salted_join(edges, above, "parent", "left")
+    joined = salted_join(edges, above.hint("merge"), "parent", "left")
     return joined.select("node", F.coalesce("above", "parent").alias("parent"))
 
 

@@ -3,6 +3,9 @@
 Fingerprints within k bits are cut into k // 2 + 1 segments, of which one must differ in one bit at
 most. Two such segments are equal, or become equal when that bit is replaced by a wildcard. An
 equality join of the wildcard variants therefore finds every link.
+
+Tables with a row per document, fingerprint or variant are joined by sorting and merging. Spark
+would judge them by their compressed files, and broadcast some that are far larger in memory.
 """
 
 from collections.abc import Iterator
@@ -72,7 +75,7 @@ def drop_near_duplicates(
     other_columns = F.xxhash64(F.col(ROW).dropFields("text").cast("string"))
     place = F.row_number().over(Window.partitionBy("document").orderBy(other_columns))
     once = enclose(docs, document=_document()).withColumn("place", place).where("place = 1")
-    return release(once.join(kept, "document", "semi"))
+    return release(once.join(kept.hint("merge"), "document", "semi"))
 
 
 def fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:
@@ -156,7 +159,8 @@ def _rooted(signed: DataFrame, max_distance: int, block_rows: int) -> DataFrame:
     """Each distinct `fingerprint` with its first `document`, and a `parent` for its group."""
     distinct = materialize(signed.groupBy("fingerprint").agg(F.min("document").alias("document")))
     roots = connected_components(linked_fingerprints(distinct, max_distance, block_rows))
-    rooted = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    parents = roots.withColumnRenamed("node", "fingerprint")
+    rooted = distinct.join(parents.hint("merge"), "fingerprint", "left")
     return rooted.withColumn("parent", F.coalesce("parent", "fingerprint"))
 
 
@@ -182,7 +186,7 @@ def _one_bit_apart(sizes: DataFrame) -> DataFrame:
     def bucket(value: Column) -> Column:
         return record(low=F.col("low"), width=F.col("width"), value=value)
 
-    return zeros.join(ones, key).select(
+    return zeros.join(ones.hint("merge"), key).select(
         bucket(F.col("rest")).alias("left_bucket"),
         "left_size",
         bucket(F.col("rest").bitwiseOR(bit)).alias("right_bucket"),

@@ -49,7 +49,8 @@ def seats(members: DataFrame, sizes: DataFrame, pairs: DataFrame, block_rows: in
     tiles = grid.select(record(left=left, right=F.when(~same_block, right)).alias("tile"))
     sides = tiles.select("tile", F.posexplode(F.array("tile.left", "tile.right")))
     wanted = sides.select("tile", "col.*", (F.col("pos") == 1).alias("is_right"))
-    return placed.join(wanted, ["bucket", "block"])
+    # Spark's size estimates ignore `explode`, so either side can look small enough to broadcast.
+    return placed.join(wanted.hint("merge"), ["bucket", "block"])
 
 
 def gather_tiles(seated: DataFrame, member: Column) -> DataFrame:

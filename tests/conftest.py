@@ -1,8 +1,10 @@
 import os
+import re
 
 import pytest
 
 from orderlake.session import build_session
+from orderlake.sources.parquet import create_table
 from tests.awkward import write_awkward_tables
 
 
@@ -33,6 +35,22 @@ def configure(spark):
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def broadcast_keys(monkeypatch, capsys):
+    """A function giving the first key of each broadcast join in a result or its scratch tables."""
+
+    def explain_and_create(rows, path):
+        rows.explain()
+        return create_table(rows, path)
+
+    def keys(result):
+        result.explain()
+        return re.findall(r"Broadcast\w+Join .*?(\w+)#", capsys.readouterr().out)
+
+    monkeypatch.setattr("orderlake.sources.scratch.create_table", explain_and_create)
+    return keys
+
+
 def _data_dir(scale: str) -> str:
     if "TEST_DATA_DIR" not in os.environ:
         pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", 2)

@@ -18,6 +18,7 @@ from tests.llm.corpus import (
     DOCUMENTS,
     assert_clashing_columns_survive,
     by_id,
+    documents,
     prose,
     with_clashing_columns,
 )
@@ -51,6 +52,11 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark):
     assert [row["doc_id"] for row in kept["packing"] if not row["start"]] == ids["source_mixing"]
 
 
+def test_dropping_near_copies_broadcasts_only_the_crowded_buckets(spark, broadcast_keys):
+    docs = documents(spark, [prose(n % 5, words=400) + " edit" * (n // 5) for n in range(30)])
+    assert broadcast_keys(corpus_pipeline.drop_near_copies(spark, docs, "")) == ["bucket"]
+
+
 def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):
     write_table(tmp_path, "documents", [], StructType.fromDDL(DOCUMENTS))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()

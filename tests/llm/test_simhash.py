@@ -69,6 +69,12 @@ def test_components_span_many_tasks_along_chains_and_around_hubs(spark):
     assert found == sorted((node, root) for node, root in expected.items() if node != root)
 
 
+def test_components_broadcast_no_links(spark, broadcast_keys):
+    nodes = random.Random(3).sample(range(40), 40)
+    chain = frame(spark, list(zip(nodes, nodes[1:])), "node long, parent long").repartition(4)
+    assert broadcast_keys(connected_components(chain, links_per_task=20)) == []
+
+
 def test_groups_of_documents_equal_those_of_all_pairs(spark):
     edited = [prose(number % 5, words=400) + " edit" * (number // 5) for number in range(30)]
     texts = [*ODD_TEXTS, *edited, *[prose(99)] * 20, "TWO words"]
