@@ -56,8 +56,9 @@ def near_duplicate_groups(
     """
     signed = _signed(docs, shingle_words)
     rooted = materialize(_rooted(signed, max_distance, block_rows))
-    named = salted_join(rooted.drop("document"), _firsts(rooted), "parent").drop("parent")
-    return salted_join(signed, named, "fingerprint").select(
+    firsts = _firsts(rooted).hint("merge")
+    named = salted_join(rooted.drop("document"), firsts, "parent").drop("parent")
+    return salted_join(signed, named.hint("merge"), "fingerprint").select(
         "document.doc_id", "fingerprint", F.col("first.doc_id").alias("component_id")
     )
 

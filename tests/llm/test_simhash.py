@@ -104,5 +104,10 @@ def test_whole_rows_are_shuffled_once(spark, configure, capsys):
     assert above_the_rows.count("Exchange") == 1
 
 
+def test_naming_the_groups_broadcasts_only_the_crowded_buckets(spark, broadcast_keys):
+    docs = documents(spark, [prose(n % 5, words=400) + " edit" * (n // 5) for n in range(30)])
+    assert broadcast_keys(near_duplicate_groups(docs)) == ["bucket"]
+
+
 def test_no_documents_give_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()
