@@ -112,10 +112,16 @@ class CurrentOrders(MaintainedTable):
 
     def signed_changes(self, version: Version) -> DataFrame:
         """The orders that a version added, with `sign` 1, and those that it replaced, with -1."""
-        changed = self.table.changes(version.number)
-        replaced = changed.where(F.col(PREVIOUS).isNotNull()).select(f"{PREVIOUS}.*")
-        added = changed.drop(PREVIOUS).withColumn("sign", F.lit(1))
-        return added.unionByName(replaced.withColumn("sign", F.lit(-1)))
+        columns, is_added = self.table.schema.names, F.col("sign") == 1
+        replaced = {f"_old_{name}": F.col(PREVIOUS)[name] for name in columns}
+        changed = self.table.changes(version.number).withColumns(replaced)
+        # Every stored order has an action, so a row without an old one has replaced nothing.
+        signs = F.when(F.isnull("_old_action"), F.lit([1])).otherwise(F.lit([1, -1]))
+        order = (
+            F.when(is_added, F.col(name)).otherwise(F.col(f"_old_{name}")).alias(name)
+            for name in columns
+        )
+        return changed.withColumn("sign", F.explode(signs)).select(*order, "sign")
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         latest = F.max(F.struct(*self.inputs[1:])).alias("latest")
@@ -258,11 +264,11 @@ class CustomerSummary(MaintainedTable):
         counts = counts.withColumn("orders", _added("orders")).drop(PREVIOUS)
         self.moments.upsert(version, counts, delete_where=F.col("orders") == 0)
 
-        touched = self.moments.changes(version.number).select(*self.moments.group)
-        left = self.moments.rows_of(version.number, touched).select(*self.moments.key)
-        span = record(day=F.col("day"), first=F.min("order_date"), last=F.max("order_date"))
-        days = left.unionByName(touched, allowMissingColumns=True).groupBy(*self.moments.group)
-        return days.agg(span.alias("span")).drop("day")
+        touched = self.moments.changes(version.number)
+        moments = self.moments.rows_of(version.number, touched, with_deleted=True)
+        left = F.when(F.col("orders") != 0, F.col("order_date"))
+        span = record(day=F.col("day"), first=F.min(left), last=F.max(left))
+        return moments.groupBy(*self.moments.group).agg(span.alias("span")).drop("day")
 
     @staticmethod
     def _merge(changes: DataFrame) -> DataFrame:

@@ -78,6 +78,13 @@ class Buckets:
         dealt = self.deal(batch).hint("shuffle_hash")
         return dealt.join(stored.withColumnsRenamed(twins), condition, how).drop(*twins.values())
 
+    def semi_join(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
+        """The rows of a scan from `read` whose `columns` occur in `batch`, however often.
+
+        As in `join`, the stored rows stay where they are. A task holds each key of its bucket once.
+        """
+        return stored.join(self.deal(batch).hint("shuffle_hash"), list(self.columns), "left_semi")
+
 
 @contextmanager
 def _table_name(spark: SparkSession) -> Iterator[str]:

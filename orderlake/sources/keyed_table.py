@@ -4,14 +4,13 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from orderlake.functions.columns import Names, key_digest, names
 from orderlake.schemas import FLAG, WHOLE, fields
 from orderlake.sources.buckets import Buckets, default_bucket_count
 from orderlake.sources.files import partition_values, read_note, write_note
 from orderlake.sources.literals import empty_table
-from orderlake.sources.parquet import read_table
 
 # The stored row that a row of a batch replaces.
 PREVIOUS = "_previous"
@@ -98,17 +97,27 @@ class KeyedTable:
         rest = self.key[len(self.group) :]
         return self._newest(self._buckets().join(self._hashed(batch), stored, "left", rest), parts)
 
-    def rows_of(self, as_of: int, batch: DataFrame) -> DataFrame:
-        """The current rows of the groups that occur in `batch`."""
+    def rows_of(self, as_of: int, batch: DataFrame, with_deleted: bool = False) -> DataFrame:
+        """The current rows of the groups that occur in `batch`.
+
+        `with_deleted` adds the rows by which keys have been deleted since the last snapshot.
+        """
         parts = self._parts(as_of)
-        groups = self._hashed(batch).select(_HASH, *self.group).distinct()
-        matching = self._buckets().join(groups, self._scan(parts), "inner")
-        return self._current(matching, parts).select(*self.schema.names)
+        groups = self._hashed(batch).select(_HASH, *self.group)
+        if _HASH not in batch.columns:
+            # The batch is yet to be shuffled into the buckets, where a hot group would pile up.
+            groups = groups.distinct()
+        matching = self._buckets().semi_join(self._scan(parts), groups)
+        rows = self._newest(matching, parts) if with_deleted else self._current(matching, parts)
+        return rows.select(*self.schema.names)
 
     def changes(self, version: int) -> DataFrame:
-        """The rows of one upsert, deleted ones too, with `PREVIOUS` if its writer supplied it."""
-        schema = StructType([*self.schema, StructField(PREVIOUS, self.schema)])
-        return read_table(self.spark, f"{self.path}/{_Part(version, _CHANGES)}", schema)
+        """The rows of one upsert, deleted ones too, with `PREVIOUS` if its writer supplied it.
+
+        They keep their hash and their buckets, so they can meet the table without a shuffle.
+        """
+        schema = StructType([*self.schema, *fields(**{PREVIOUS: self.schema, _HASH: WHOLE})])
+        return self._buckets().read(self.spark, self.path, [str(_Part(version, _CHANGES))], schema)
 
     def upsert(
         self, version: Version, rows: DataFrame, delete_where: Column | bool = False

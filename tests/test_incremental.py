@@ -128,3 +128,22 @@ def test_an_order_that_moves_leaves_no_trace_with_its_old_customer(spark, tmp_pa
         ("C1", 1, datetime(2025, 5, 2, 9)),
         ("C3", 2, datetime(2025, 5, 3, 9)),
     ]
+
+
+def test_a_day_can_be_emptied_and_refilled_among_repeats_nulls_and_empty_batches(spark, tmp_path):
+    summary = CustomerSummary(spark, str(tmp_path))
+    summary.moments.compact_after = 2
+    bare = order(4, "O4", order_date=None, order_amount=None, order_status=None, region=None)
+    first, second, third = (datetime(2025, 5, day, 9) for day in (1, 2, 3))
+
+    def after(*batch):
+        summary.apply(silver_frame(spark, *batch, *batch))
+        columns = ["customer_id", "total_orders", "first_order_date", "last_order_date"]
+        return rows(summary.read(), *columns)
+
+    assert after(order(1, "O1"), order(2, "O2", day=2), order(3, "O3", day=2), bare) == [
+        ("C1", 4, first, second)
+    ]
+    moves = [order(4 + n, f"O{n}", day=3, customer_id="C2") for n in (1, 2, 4)]
+    assert after(*moves) == after() == [("C1", 1, second, second), ("C2", 3, third, third)]
+    assert after(order(9, "O5")) == [("C1", 2, first, second), ("C2", 3, third, third)]

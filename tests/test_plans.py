@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlake.operators.marts import daily_revenue
-from orderlake.plans.incremental import CurrentOrders, OrderActivity
+from orderlake.plans.incremental import CurrentOrders, CustomerSummary, OrderActivity
 from orderlake.quality.checks import (
     NoDuplicates,
     NoNulls,
@@ -23,7 +23,7 @@ from orderlake.sources.landing import inspect_files, listed_files, read_lines
 from orderlake.sources.parquet import gather_dates_if_needed, read_dates
 from orderlake.streaming.appends import first_occurrence_writer
 from orderlake.streaming.runner import read_stream, run_available
-from tests.build import HEADER, order, write_csv, write_table
+from tests.build import HEADER, order, silver_frame, write_csv, write_table
 
 
 @pytest.fixture
@@ -114,6 +114,20 @@ def test_an_upsert_shuffles_its_batch_and_no_stored_row(
     assert reading.count("FileScan") == 1
 
 
+def test_a_customer_summary_reads_the_changes_of_a_batch_once_per_write(
+    spark, tmp_path, configure, bucket_writes
+):
+    configure("spark.sql.maxMetadataStringLength", "1000")
+    summary = CustomerSummary(spark, str(tmp_path))
+    for day in (1, 2):
+        summary.apply(silver_frame(spark, order(day, "O1", day)))
+    *_, moments, customers = bucket_writes
+
+    assert (moments.count("FileScan"), customers.count("FileScan")) == (2, 4)
+    assert not re.search("order_id|order_amount|region", moments)
+    assert shuffles(customers) == 3
+
+
 def test_resends_are_found_without_shuffling_the_day_so_far(spark, tmp_path, bucket_writes):
     for name in "ab":
         write_table(tmp_path / "inbox", name, [order(1, "O1")], BRONZE_ORDERS)
