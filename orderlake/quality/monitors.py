dq_duplicate_orders: shuffle each row once, by order id

Symptom: The report of repeated order ids shuffled over four times the size of its input.
Evidence: Grouping sets turned each row into a version row and a date row, and nearly all of them crossed two shuffles. On 1,950,900 rows (0.04 GB): 181 MB of shuffle written and read, and 126 MB in the largest task.
Fix: Shuffle the rows once by order id and count versions and dates in one sorted pass. Only ids too large for one task keep the two-step aggregation that spreads them. Nothing is broadcast.
Effect: at 1 GB of input CPU 403 -> 361 s, shuffle 2.19 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.81 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 738 -> 235 MB; at 6 GB of input CPU 2009 -> 993 s, shuffle 13.88 -> 6.19 GB, spill 8.15 -> 0.00 GB, read 2.18 -> 4.86 GB, longest task 42 -> 11 s, peak JVM execution memory of a task 1376 -> 235 MB; with hot keys, at 1 GB of input CPU 385 -> 324 s, shuffle 2.17 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.79 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 738 -> 235 MB.

@@ -6,7 +6,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlake.functions.columns import any_null, any_of, record
+from orderlake.functions.columns import any_null, any_of, hashed_key, record
 from orderlake.functions.numbers import total
 from orderlake.functions.order_rules import (
     MANDATORY_KEYS,
@@ -19,6 +19,7 @@ from orderlake.functions.order_rules import (
 from orderlake.functions.text import is_blank, is_filled, loose_spelling, standard_code
 from orderlake.operators.ranks import FREQUENCY, histogram, quantile_position
 from orderlake.operators.series import fill_days, ingestion_calendar
+from orderlake.operators.skew import HotKeys
 from orderlake.quality.checks import (
     CRITICAL,
     DRIFT_THRESHOLD_PCT,
@@ -167,11 +168,43 @@ def invalid_rows(bronze: DataFrame, statuses: Collection = ORDER_STATUSES) -> Da
 
 
 def duplicate_orders(bronze: DataFrame) -> DataFrame:
-    """The order ids with several rows: RESENT if the rows agree in content, else CONFLICTING."""
+    """The order ids with several rows: RESENT if the rows agree in content, else CONFLICTING.
+
+    Rows are shuffled once, by order id. Only ids with too many rows for one task, such as null or
+    a placeholder, take a second shuffle. Finding those costs a scan of the id column.
+    """
     content = [name for name in ORDER_FEED.names if name != "order_id"]
+    rows = bronze.select("order_id", *content, INGESTION_DATE, "_ingestion_timestamp")
+    hot = HotKeys.find(rows, "order_id")
+    orders = _tally_orders(rows.where(~hot.is_hot()), content)
+    if hot:
+        orders = orders.unionByName(_tally_hot_orders(rows.where(hot.is_hot()), content))
+    kind = F.when(F.col("distinct_versions") == 1, "RESENT").otherwise("CONFLICTING")
+    return orders.where(F.col("row_count") > 1).withColumn("kind", kind)
+
+
+def _tally_orders(rows: DataFrame, content: Sequence[str]) -> DataFrame:
+    """The figures of each order id. Sorted by `content`, its last rank counts its versions."""
+    by_content = Window.partitionBy(*hashed_key("order_id")).orderBy(*content)
+    whole = by_content.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # The hash only speeds up the sort. Partitioning by the id alone keeps it out of the shuffle.
+    tallied = rows.repartition("order_id").select(
+        "order_id",
+        F.count("*").over(whole).alias("row_count"),
+        F.dense_rank().over(by_content).cast("long").alias("distinct_versions"),
+        F.size(F.collect_set(INGESTION_DATE).over(whole)).cast("long").alias("ingestion_dates"),
+        F.min("_ingestion_timestamp").over(whole).alias("first_loaded"),
+        F.max("_ingestion_timestamp").over(whole).alias("last_loaded"),
+        F.row_number().over(by_content).alias("place"),
+    )
+    return tallied.where(F.col("place") == F.col("row_count")).drop("place")
+
+
+def _tally_hot_orders(rows: DataFrame, content: Sequence[str]) -> DataFrame:
+    """`_tally_orders` in two steps, the first of which spreads an id's versions over all tasks."""
     is_date = F.col("is_date")
     return (
-        bronze.groupingSets(
+        rows.groupingSets(
             [["order_id", *content], ["order_id", INGESTION_DATE]],
             *["order_id", *content, INGESTION_DATE],
         )
@@ -189,10 +222,6 @@ def duplicate_orders(bronze: DataFrame) -> DataFrame:
             F.min("first").alias("first_loaded"),
             F.max("last").alias("last_loaded"),
         )
-        .where(F.col("row_count") > 1)
-        .withColumn(
-            "kind", F.when(F.col("distinct_versions") == 1, "RESENT").otherwise("CONFLICTING")
-        )
     )
 
 

@@ -15,7 +15,7 @@ from orderlake.quality.checks import (
     ValidRows,
     run_checks,
 )
-from orderlake.queries import history
+from orderlake.queries import history, quality
 from orderlake.queries.tables import load, load_orders, table_path
 from orderlake.schemas import BRONZE_ORDERS, ORDER_FEED
 from orderlake.sources.buckets import Buckets
@@ -89,6 +89,12 @@ def test_plain_checks_share_one_scan(spark, small_dir, plan):
         assert plan(report).count("FileScan") == 1
 
 
+def test_duplicate_orders_are_found_in_one_shuffle_and_one_sort(spark, small_dir, plan):
+    text = plan(quality.dq_duplicate_orders(spark, small_dir))
+    assert shuffles(text) == text.count("- Sort ") == 1
+    assert "Expand" not in text
+
+
 def test_a_history_is_reduced_to_days_and_compared_in_one_shuffle(spark, small_dir, plan):
     assert shuffles(plan(history.scd2_change_log(spark, small_dir))) == 1
 
