@@ -7,9 +7,17 @@ import pytest
 
 from orderlake.errors import CriticalCheckFailed
 from orderlake.plans import medallion
-from orderlake.plans.medallion import Lakehouse, catch_up, run_medallion, withdraw_files
+from orderlake.plans.medallion import (
+    Lakehouse,
+    catch_up,
+    count_files,
+    run_medallion,
+    withdraw_files,
+)
 from orderlake.quality.batches import QualityLog
 from orderlake.quality.checks import CRITICAL
+from orderlake.queries.gold import medallion_withdraw_files
+from orderlake.schemas import BRONZE_ORDERS
 from tests.build import (
     HEADER,
     RUN_TIME,
@@ -20,6 +28,7 @@ from tests.build import (
     may,
     order,
     write_csv,
+    write_table,
 )
 from tests.helpers import rows
 
@@ -133,3 +142,51 @@ def test_withdrawn_files_leave_silver_and_gold_for_good(spark, tmp_path, lakehou
     withdraw_files(bronze, lakehouse, files, RUN_TIME)
     catch_up(bronze, lakehouse, RUN_TIME)
     assert data_files(tmp_path) == stored
+
+
+def test_a_build_and_a_withdrawal_share_their_row_counts(spark, tmp_path, monkeypatch):
+    frames, counted = type(spark.range(0)), []
+    collect = frames.collect
+
+    def note_and_collect(table):
+        if table.columns[0] == "_ingestion_date" and (files := table.inputFiles()):
+            counted.append((table.columns[1:], files))
+        return collect(table)
+
+    # The corrupt line is made up for the test.
+    feed = [order(1, "O1", _source_file="a"), order(2, "O2"), order(3, None, _corrupt_record="?")]
+    write_table(tmp_path, "bronze_orders", feed, BRONZE_ORDERS)
+    monkeypatch.setattr(frames, "collect", note_and_collect)
+    change = medallion_withdraw_files(spark, str(tmp_path))
+
+    assert rows(change) == [(may(1), "NORTH", 20.0, 2, 10.0, 1)]
+    assert counted and not any("bronze_orders" in file for _, files in counted for file in files)
+    assert ["count"] not in [figures for figures, _ in counted]
+
+
+@pytest.mark.parametrize("shared", [False, True])
+def test_a_withdrawal_counts_repeats_unusable_rows_and_emptied_dates(spark, lakehouse, shared):
+    # The corrupt line is made up for the test.
+    bronze = bronze_frame(
+        spark,
+        *[order(1, "O1", region=None)] * 2,
+        order(2, "O2", _source_file="bad.csv"),
+        order(3, "O1", day=2, _source_file="bad.csv"),
+        order(4, None, day=3),
+        order(5, "O3", day=3, _corrupt_record="O3,?"),
+        order(6, "O4", day=3, _source_file="bad.csv"),
+        order(7, "O5", day=4, customer_id=" "),
+    )
+    options = {"file_counts": count_files(bronze)} if shared else {}
+    files, later = frame(spark, [("bad.csv",)], "_source_file string"), RUN_TIME.replace(hour=3)
+    assert catch_up(bronze, lakehouse, RUN_TIME, dates_per_step=3, **options).silver_rows == 4
+    gold = withdraw_files(bronze, lakehouse, files, later, **options)
+
+    assert rows(gold.daily_revenue, "order_date", "region", "total_orders") == [(may(1), None, 1)]
+    finished = spark.read.parquet(lakehouse.finished_dates).where("withdrawn_rows > 0")
+    assert rows(finished) == [(may(1), 3, 1), (may(2), 1, 1), (may(3), 3, 1)]
+    sizes = QualityLog(spark, lakehouse.quality_log).read().where("check_name = 'silver.not_empty'")
+    assert rows(sizes, "checked_at", "_ingestion_date", "measured") == [
+        *((RUN_TIME, may(day), size) for day, size in enumerate([2, 1, 1, 0], 1)),
+        *((later, may(day), size) for day, size in enumerate([1, 0, 0], 1)),
+    ]
